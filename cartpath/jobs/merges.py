@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.clock import date_of, month_of
+from cartpath.functions.columns import first_match
 from cartpath.functions.money import total
 from cartpath.operators.kpis import kpis_by_day
 from cartpath.operators.orders import order_owners
@@ -14,7 +15,7 @@ from cartpath.operators.segment_changes import dimension_changes
 from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import join_matching_nulls
 from cartpath.schemas import EVENT_DELIVERIES, TIME
-from cartpath.sources.arrivals import arrival_batches
+from cartpath.sources.arrivals import MIN_BATCHES, Arrivals
 from cartpath.sources.batch_table import Batch
 from cartpath.sources.warehouse import CUSTOMER_TABLE, EVENT_FACT_TABLE, Warehouse
 
@@ -24,13 +25,18 @@ Period = Callable[[str], Column]
 
 
 def upsert_event_fact(
-    warehouse: Warehouse, deliveries: DataFrame, batches: int = 3, period: Period = month_of
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    min_batches: int = MIN_BATCHES,
+    period: Period = month_of,
 ) -> DataFrame:
     """Merge the deliveries not yet taken in into the event fact, the latest of each id winning."""
     fact = warehouse.batch_table(EVENT_FACT_TABLE, period("received_at"))
     deliveries = deliveries.select(*EVENT_DELIVERIES.names)
-    for batch, rows in arrival_batches(deliveries, batches, fact.batches()).items():
-        fact.merge(batch, latest_deliveries(rows), ["event_id"], latest_deliveries)
+    pending = Arrivals.pending(deliveries, fact.batches(), min_batches)
+    for batch, in_batch in pending.batches().items():
+        winners = latest_deliveries(deliveries.where(in_batch))
+        fact.merge(batch, winners, ["event_id"], latest_deliveries)
     return fact.read(EVENT_DELIVERIES)
 
 
@@ -47,7 +53,7 @@ def merge_payments(
     orders: DataFrame,
     payments: DataFrame,
     customers: DataFrame,
-    batches: int = 3,
+    min_batches: int = MIN_BATCHES,
     period: Period = month_of,
 ) -> DataFrame:
     """Add the payments not yet taken in to the totals in ``prepared_orders``, and return it."""
@@ -62,38 +68,38 @@ def merge_payments(
         )
         return owners.join(totals, "order_id")
 
-    for batch, rows in arrival_batches(payments, batches, table.batches()).items():
-        table.merge(batch, paid_orders(rows), ["order_id"], _add_up_payments)
+    pending = Arrivals.pending(payments, table.batches(), min_batches)
+    for batch, in_batch in pending.batches().items():
+        table.merge(batch, paid_orders(payments.where(in_batch)), ["order_id"], _add_up_payments)
     return table.read(paid_orders(payments).schema)
 
 
-def refresh_daily_kpis(
-    warehouse: Warehouse, events: DataFrame, batch: Batch, is_new: Column | None = None
-) -> DataFrame:
-    """Recompute ``daily_kpis`` for the dates on which the log has new rows, and return the table.
+def refresh_daily_kpis(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Recompute ``daily_kpis`` for the dates touched by deliveries not yet taken in.
 
-    ``events`` is the whole log and ``is_new`` picks out the batch, by default all of it.
-    ``refresh_action`` tells what the batch did to each date: ``added``, ``replaced`` or ``kept``.
+    ``deliveries`` is the whole log, since a touched date is judged afresh on all of its rows.
+    Returns the table, in which ``refresh_action`` tells what the last refresh that found new rows
+    did to each date: ``added``, ``replaced`` or ``kept``.
     """
     table = warehouse.batch_table("daily_kpis", month_of("event_date"))
-    if not table.has(batch):
-        touched = events if is_new is None else events.where(_on_dates_of(events.where(is_new)))
-        recomputed = kpis_by_day(touched)
-        stamped = recomputed.withColumns({"batch": F.lit(str(batch)), "was_known": F.lit(False)})
-        known_dates = table.read(stamped.schema).select("event_date", F.lit(True).alias("known"))
-        changes = (
-            join_matching_nulls(stamped, F.broadcast(known_dates), ["event_date"], "left")
-            .withColumn("was_known", F.col("known").isNotNull())
-            .drop("known")
-        )
-        table.merge(batch, changes, ["event_date"])
-
-    action = (
-        F.when(F.col("batch") != str(batch), "kept")
-        .when(F.col("was_known"), "replaced")
-        .otherwise("added")
+    done = table.batches()
+    pending = Arrivals.pending(deliveries, done)
+    if pending.batches() or not done:
+        batch = F.lit(str(pending.last))
+        touched = _on_dates_of(deliveries.where(pending.covers())) if done else F.lit(True)
+        recomputed = kpis_by_day(deliveries.where(touched)).withColumn("refreshed_in", batch)
+        stored = table.read(recomputed.withColumn("added_in", batch).schema)
+        one_row_per_date = F.broadcast(stored.select("event_date", "added_in"))
+        changes = join_matching_nulls(recomputed, one_row_per_date, ["event_date"], "left")
+        changes = changes.withColumn("added_in", F.coalesce("added_in", batch))
+        table.merge(pending.last, changes, ["event_date"])
+
+    latest = table.batches()[-1]
+    action = first_match(
+        [(F.col("added_in") == latest, "added"), (F.col("refreshed_in") == latest, "replaced")],
+        "kept",
     )
-    return table.read().withColumn("refresh_action", action).drop("batch", "was_known")
+    return table.read().withColumn("refresh_action", action).drop("added_in", "refreshed_in")
 
 
 def _on_dates_of(events: DataFrame) -> Column:

@@ -20,7 +20,8 @@ from cartpath.models.fitting import (
     training_rows,
     with_probability,
 )
-from cartpath.plans.scratch import constant, materialize
+from cartpath.plans.literals import constant
+from cartpath.plans.scratch import materialize
 from cartpath.sources.warehouse import Warehouse
 
 VANTAGE_POINTS = 3

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.columns import ratio_or_zero, record
 from cartpath.models.fitting import feature_vector
-from cartpath.plans.scratch import constant, materialize
+from cartpath.operators.rfm import rfm_segments
+from cartpath.plans.literals import constant
+from cartpath.plans.scratch import materialize
 from cartpath.sources.warehouse import Warehouse
 
 MEASURES = ("Recency", "Frequency", "Monetary")
@@ -24,13 +26,14 @@ def _coordinates(customers: DataFrame) -> dict[str, Column]:
 
 
 def rfm_clusters(
-    warehouse: Warehouse, customers: DataFrame, clusters: int = 6, starts: int = 2
+    warehouse: Warehouse, events: DataFrame, clusters: int = 6, starts: int = 2
 ) -> DataFrame:
-    """Give each customer a k-means ``cluster_no``, keeping the tightest of several ``starts``.
+    """Give each recent buyer a k-means ``cluster_no``, keeping the tightest of several ``starts``.
 
     The centres and sizes are stored as ``rfm_cluster_centres``.
     """
     kept = ["user_id", *MEASURES, "Customer_Segment"]
+    customers = rfm_segments(events)
     coordinates = _coordinates(customers)
     points = materialize(customers.select(*kept).withColumns(coordinates))
     points = points.select("*", feature_vector([F.col(name) for name in coordinates]))

@@ -9,7 +9,10 @@ from cartpath.functions.clock import DAY, MICROSECOND, month_of
 from cartpath.functions.columns import one_row_each, or_zero, ratio, record
 from cartpath.functions.money import total
 from cartpath.functions.stages import CART, CHECKOUT, PAYMENT, first_time_of, has_stage, is_stage
+from cartpath.operators.kpis import session_facts
+from cartpath.operators.ranking import Score, quantile_scores
 from cartpath.plans.ordered import first_at_or_after
+from cartpath.plans.scratch import materialize
 from cartpath.schemas import TOTAL
 
 
@@ -87,6 +90,56 @@ def cart_recovery(events: DataFrame, within: timedelta = 7 * DAY) -> DataFrame:
     )
 
 
+def abandonment_by_cart_value(events: DataFrame, bands: int = 10) -> DataFrame:
+    """Whether dearer carts are abandoned more often: carting sessions in exact value quantiles."""
+    carts = materialize(
+        session_facts(events.where(F.col("session_id").isNotNull()))
+        .where("carted")
+        .select("cart_value", "paid")
+    )
+    lost = ~F.col("paid")
+    return (
+        quantile_scores(carts, [Score("value_band", "cart_value")], bands)
+        .groupBy("value_band")
+        .agg(
+            F.min("cart_value").alias("lowest_inr"),
+            F.max("cart_value").alias("highest_inr"),
+            F.count("*").alias("carted_sessions"),
+            F.count_if(lost).alias("abandoned_sessions"),
+            total(F.when(lost, F.col("cart_value"))).alias("lost_gmv_inr"),
+        )
+        .withColumn("abandonment_rate", ratio("abandoned_sessions", "carted_sessions"))
+    )
+
+
+def payment_failure_impact(events: DataFrame, failure: str = "Payment Failed") -> DataFrame:
+    """Per month of first failure: sessions with a failed payment, and the value lost with them.
+
+    A session is recovered if it pays at or after its first failure, and lost if it never pays.
+    """
+    last_paid_at = F.max(F.when(is_stage(PAYMENT), F.col("event_timestamp")))
+    lost = ~F.col("paid")
+    return (
+        events.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(
+            first_time_of(failure).alias("failed_at"),
+            last_paid_at.alias("last_paid_at"),
+            has_stage(PAYMENT).alias("paid"),
+            F.max("cart_value_inr").alias("cart_value"),
+        )
+        .where(F.col("failed_at").isNotNull())
+        .groupBy(month_of("failed_at").alias("failure_month"))
+        .agg(
+            F.count("*").alias("failed_sessions"),
+            F.count_if(F.col("last_paid_at") >= F.col("failed_at")).alias("recovered_sessions"),
+            F.count_if(lost).alias("lost_sessions"),
+            total(F.when(lost, F.col("cart_value"))).alias("lost_gmv_inr"),
+        )
+        .withColumn("recovery_rate", ratio("recovered_sessions", "failed_sessions"))
+    )
+
+
 def lost_gmv_reconciliation(events: DataFrame) -> DataFrame:
     """Lost value under four definitions, each against the dashboard's, from one scan.
 

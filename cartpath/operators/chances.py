@@ -89,8 +89,7 @@ def _solved(chains: DataFrame) -> DataFrame:
             {
                 _flow(source, target): F.col(_flow(source, target))
                 + F.col(_flow(source, stage)) * share(stage, target)
-                for source in _SOURCES
-                if source > stage
+                for source in _OPEN_STAGES[stage + 1 :]
                 for target in onward(stage)
             }
         )

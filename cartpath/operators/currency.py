@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.clock import date_of
 from cartpath.functions.money import INR_PER_BRL, Rate, exchanged
-from cartpath.plans.scratch import constant
+from cartpath.plans.literals import constant
 from cartpath.schemas import AMOUNT, TOTAL
 
 

@@ -12,8 +12,9 @@ from cartpath.functions.stages import CART, PAYMENT, has_stage, is_stage
 from cartpath.operators.kpis import kpis_by_user_attribute
 from cartpath.operators.rfm import events_of_stage, segment_counts
 from cartpath.operators.segment_changes import monthly_segments
+from cartpath.plans.literals import constant
 from cartpath.plans.ordered import running_totals
-from cartpath.plans.scratch import constant, materialize
+from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import lookup_join
 from cartpath.schemas import TOTAL
 

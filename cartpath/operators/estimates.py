@@ -8,7 +8,8 @@ from cartpath.functions.columns import or_zero, ratio, ratio_or_zero
 from cartpath.functions.stages import CART, PAYMENT, VIEW, is_any_stage, is_stage
 from cartpath.operators.carts import lost_carts_by_month
 from cartpath.operators.rfm import LOOKBACK_DAYS, rfm_base
-from cartpath.plans.scratch import constant, materialize
+from cartpath.plans.literals import constant
+from cartpath.plans.scratch import materialize
 
 # HyperLogLog sketches of 2**bits registers have a standard error of about 1.04 / sqrt(2**bits):
 # 0.4% for sessions and 0.8% for users.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import previous_month
 from cartpath.functions.clock import DAY, date_of, month_of
-from cartpath.functions.columns import one_row_each, ratio, record
+from cartpath.functions.columns import first_match, one_row_each, ratio, record
 from cartpath.functions.money import total
 from cartpath.functions.stages import (
     CART,
@@ -27,6 +27,7 @@ from cartpath.functions.stages import (
     is_stage,
     stage_number,
 )
+from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import hot_keys, lookup_join
 from cartpath.schemas import AMOUNT
 
@@ -117,6 +118,28 @@ def funnel_by_month(events: DataFrame) -> DataFrame:
     return monthly.withColumn("conversion_change_pts", change)
 
 
+def funnel_by_buyer_history(events: DataFrame) -> DataFrame:
+    """The funnel of ``returning`` shoppers beside that of ``new`` and of ``anonymous`` ones.
+
+    A session is returning if its user paid in a session that started before it.
+    """
+    flags = materialize(session_stage_flags(events))
+    first_purchases = (
+        flags.where(F.col("completed_payment") == 1)
+        .groupBy("user_id")
+        .agg(F.min("session_start").alias("first_purchase_at"))
+    )
+    history = first_match(
+        [
+            (F.col("user_id").isNull(), "anonymous"),
+            (F.col("first_purchase_at") < F.col("session_start"), "returning"),
+        ],
+        "new",
+    )
+    labelled = lookup_join(flags, first_purchases, ["user_id"], "left")
+    return with_conversion_pct(funnel_counts(labelled.withColumn("shopper", history), ["shopper"]))
+
+
 def stage_leakage(events: DataFrame) -> DataFrame:
     """For each stage, the sessions that got this far, and those and their value that stopped."""
     furthest = F.col("furthest")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.functions.clock import SECOND, elapsed, month_of
-from cartpath.functions.columns import one_row_each, ratio, record
+from cartpath.functions.columns import ratio, record
 from cartpath.functions.money import total
 from cartpath.functions.stages import (
     CART,

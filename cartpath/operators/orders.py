@@ -1,10 +1,12 @@
 """From raw order, payment and customer exports to orders keyed by person, and checks on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.functions.clock import DAY, HOUR, elapsed
-from cartpath.functions.columns import all_matches, first_match, or_zero
+from cartpath.functions.clock import DAY, HOUR, elapsed, month_of
+from cartpath.functions.columns import all_matches, first_match, or_zero, ratio
 from cartpath.functions.money import INR_PER_BRL, Rate, exchanged, total
 from cartpath.functions.stages import PAYMENT, is_stage
 from cartpath.plans.ordered import first_at_or_after
@@ -117,6 +119,36 @@ def order_join_audit(orders: DataFrame, payments: DataFrame, customers: DataFram
     )
 
 
+def unfulfilled_order_impact(
+    orders: DataFrame,
+    payments: DataFrame,
+    statuses: Sequence[str] = ("canceled", "unavailable"),
+    rate: Rate = INR_PER_BRL,
+) -> DataFrame:
+    """Per month, how much of what was paid belongs to orders that were never fulfilled.
+
+    Order preparation ignores the status, so this much inflates revenue and monetary scores. An
+    order that was exported several times counts once, and as unfulfilled if any export says so.
+    """
+    unfulfilled, paid = F.col("unfulfilled"), F.col("payment_total")
+    return (
+        orders.groupBy("order_id")
+        .agg(
+            month_of(F.min("order_purchase_timestamp")).alias("order_month"),
+            F.bool_or(F.col("order_status").isin(*statuses)).alias("unfulfilled"),
+        )
+        .join(payment_totals(payments), "order_id")
+        .groupBy("order_month")
+        .agg(
+            F.count("*").alias("paid_orders"),
+            F.count_if(unfulfilled).alias("unfulfilled_orders"),
+            exchanged(total(paid), rate).alias("paid_inr"),
+            exchanged(total(F.when(unfulfilled, paid)), rate).alias("unfulfilled_inr"),
+        )
+        .withColumn("unfulfilled_share", ratio("unfulfilled_inr", "paid_inr"))
+    )
+
+
 def order_event_reconciliation(
     orders: DataFrame, events: DataFrame, rate: Rate = INR_PER_BRL
 ) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.columns import one_row_each, record
+from cartpath.plans.literals import constant
 from cartpath.plans.ordered import running_totals
-from cartpath.plans.scratch import constant, materialize
+from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import join_matching_nulls, lookup_join
 
 

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.functions.clock import DAY, elapsed
-from cartpath.functions.columns import ratio
+from cartpath.functions.columns import one_row_each, ratio, record
 from cartpath.functions.money import total
 from cartpath.functions.segments import assign_segment, rfm_code, threshold_score
 from cartpath.functions.stages import PAYMENT, is_stage
 from cartpath.operators.ranking import Score, distribution, percentile, quantile_scores
-from cartpath.plans.scratch import constant, materialize
+from cartpath.plans.literals import constant
+from cartpath.plans.scratch import materialize
+from cartpath.schemas import TOTAL
 
 LOOKBACK_DAYS = 365
 
@@ -122,6 +124,23 @@ def segment_counts(customers: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("customers"), "Customer_Segment")
 
 
+def score_ranges(customers: DataFrame) -> DataFrame:
+    """What each score stands for: the customers who got it and their range of its measure."""
+    scores = [
+        record(measure=name, score=F.col(f"{name[0]}_Score"), value=F.col(name).cast(TOTAL))
+        for name in ("Recency", "Frequency", "Monetary")
+    ]
+    return (
+        customers.select(one_row_each(scores))
+        .groupBy("measure", "score")
+        .agg(
+            F.count("*").alias("customers"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
+    )
+
+
 def segment_profile(customers: DataFrame) -> DataFrame:
     """Size, value and typical behaviour of each segment, with its exact median spend."""
     medians = (

@@ -21,7 +21,7 @@ from cartpath.operators.rfm import (
     snapshot_of,
     within_lookback,
 )
-from cartpath.plans.scratch import constant
+from cartpath.plans.literals import constant
 from cartpath.schemas import TIME
 
 PERIOD_DAYS = 90

@@ -11,7 +11,7 @@ from cartpath.functions.stages import CART, PAYMENT, has_stage
 from cartpath.plans.components import component_roots
 from cartpath.plans.ordered import running_totals
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import hot_keys, join_keeping_copies, lookup_join
+from cartpath.plans.skew import join_keeping_copies, lookup_join
 
 
 def sessionize_by_inactivity(events: DataFrame, timeout: timedelta = 30 * MINUTE) -> DataFrame:

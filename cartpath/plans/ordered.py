@@ -6,49 +6,61 @@ runs inside each range, and one row per range carries what must cross its bounda
 decides balance alone; results are exact.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cartpath.functions.columns import or_zero
-from cartpath.plans.scratch import constant, materialize
+from cartpath.plans.literals import as_json, json_literal
+from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import piece_count
 
 RANGES_PER_PIECE = 4
 SAMPLES_PER_RANGE = 16
 
+_ALL_NULL_KEY = "{}"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 class KeyRanges:
     """A cut of the ascending, nulls-first order of some columns into balanced ranges.
 
-    ``starts`` is a literal array with the first key of every range but the lowest, each taken
-    from a row. Its size depends on the number of shuffle partitions, not on the data.
+    ``starts`` is a literal array with the first key of every range: the lowest possible key,
+    then keys of real rows. Its size depends on the number of shuffle partitions, not on the data.
+    ``has_hot_key`` tells whether the copies of some key alone would fill a range.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self.key = F.struct(*columns)
-        self._most_starts = RANGES_PER_PIECE * piece_count(rows.sparkSession)
-        row_count = max(rows.count(), 1)
-        sample_size = min(row_count, self._most_starts * SAMPLES_PER_RANGE)
-        stride = -(-sample_size // self._most_starts)
-        sample = rows.select(*columns).sample(sample_size / row_count, seed=0)
-        sorted_keys = F.sort_array(F.collect_list(self.key))
-        spaced = F.array_distinct(F.filter(sorted_keys, lambda _, at: at % stride == 0))
-        self.starts = constant(sample, F.slice(spaced, 1, self._most_starts))
-
-    def number(self) -> Column:
-        """The row's range: how many starts lie at or before its key, found by bisection."""
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.starts, passed + step - 1) <= self.key
-            return F.when(reached, passed + step).otherwise(passed)
-
-        steps = [1 << bit for bit in reversed(range(self._most_starts.bit_length()))]
-        # Declared non-null, or a join on the range would run the search again as a filter.
-        return or_zero(F.aggregate(F.lit(steps), F.lit(0), advance))
+        keys = rows.select(*columns)
+        wanted = RANGES_PER_PIECE * piece_count(rows.sparkSession)
+        row_count = max(keys.count(), 1)
+        sample_size = min(row_count, wanted * SAMPLES_PER_RANGE)
+        stride = math.ceil(sample_size / wanted)
+        spaced = F.filter(F.sort_array(F.collect_list(self.key)), lambda _, at: at % stride == 0)
+        sample = keys.sample(sample_size / row_count, seed=0)
+        [[picked]] = sample.agg(F.transform(spaced, as_json)).collect()
+
+        starts = list(dict.fromkeys([_ALL_NULL_KEY, *picked]))
+        self.has_hot_key = len(set(picked)) < len(picked)
+        self.starts = json_literal(f"[{','.join(starts)}]", ArrayType(keys.schema))
+        self._search_steps = [1 << bit for bit in reversed(range(len(starts).bit_length()))]
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's range: how many starts lie at or before its key, found by bisection.
+
+        Each step is a projection of its own, which Spark compiles. One ``aggregate`` over the
+        steps would be interpreted, and ten times slower.
+        """
+        passed = F.col(name)
+        rows = rows.withColumns({"_sort_key": self.key, name: F.lit(0)})
+        for step in self._search_steps:
+            reached = F.get(self.starts, passed + (step - 1)) <= F.col("_sort_key")
+            rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
+        return rows.drop("_sort_key")
 
 
 def running_totals(
@@ -59,8 +71,8 @@ def running_totals(
     ``order`` must identify a row within its group. Without ``by`` the table is one group.
     """
     rows = materialize(rows)
-    range_no = KeyRanges(rows, [*by, *order]).number()
-    pieces = rows.withColumn("_piece", F.struct(*by, range_no.alias("_range")))
+    ranged = KeyRanges(rows, [*by, *order]).assign(rows, "_range")
+    pieces = ranged.withColumn("_piece", F.struct(*by, "_range"))
 
     # This window sees one row per range of a group, however large the group is.
     group = Window.partitionBy(*(F.col("_piece")[name] for name in by))
@@ -104,11 +116,11 @@ def distinct_with_next(
     first needs no further shuffle.
     """
     ranges = KeyRanges(rows, [by, *order])
-    pieces = (
-        rows.groupBy(by, *order)
-        .agg(F.count("*").alias("copies"), *aggregates)
-        .withColumn("piece", ranges.number())
-    )
+    pieces = ranges.assign(rows, "piece")
+    if not ranges.has_hot_key:
+        # With few copies, one shuffle can serve both the grouping and the window.
+        pieces = pieces.repartition(by, "piece")
+    pieces = pieces.groupBy(by, "piece", *order).agg(F.count("*").alias("copies"), *aggregates)
     next_in_piece = F.lead(ranges.key).over(Window.partitionBy(by, "piece").orderBy(*order))
     # Ranges start at keys of real rows, so the row after a range's last one is already known.
     next_start = F.get(ranges.starts, F.col("piece"))
@@ -133,8 +145,7 @@ def first_at_or_after(
         {"_at": since, "_is_offer": F.lit(False), "_tie": F.xxhash64(*rows.columns)}
     )
     timeline = materialize(requests.unionByName(offers, allowMissingColumns=True))
-    range_no = KeyRanges(timeline, [*on, "_at", "_is_offer", "_tie"]).number()
-    timeline = timeline.withColumn("_range", range_no)
+    timeline = KeyRanges(timeline, [*on, "_at", "_is_offer", "_tie"]).assign(timeline, "_range")
 
     # One row per range, so bounded by the partition count: the first offer beyond that range.
     key = F.struct(*on)

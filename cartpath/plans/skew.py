@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_PIECES = 4096
+MAX_PIECES = 2048
 MAX_HOT_KEYS = 1000
 COPIES_PER_TASK = 100_000
 

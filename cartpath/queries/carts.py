@@ -60,6 +60,43 @@ ORDER BY recovered_at, recovery_session_id
 """
 
 
+def abandonment_by_cart_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abandonment and lost value in each tenth of carts by value."""
+    return carts.abandonment_by_cart_value(read_events(spark, data_dir))
+
+
+ABANDONMENT_BY_CART_VALUE_SQL = f"""
+WITH carts AS (
+    SELECT max(cart_value_inr) AS worth, {_UNPAID} AS lost
+    FROM user_events WHERE session_id IS NOT NULL GROUP BY session_id HAVING bool_or({sql.CART})),
+sorted AS (SELECT list_sort(list(worth)) AS amounts FROM carts WHERE worth IS NOT NULL)
+SELECT {sql.quantile_score("worth", "edges", 10)} AS value_band, min(worth) AS lowest_inr,
+       max(worth) AS highest_inr, count(*) AS carted_sessions,
+       count(*) FILTER (lost) AS abandoned_sessions, {sql.total("worth", "lost")} AS lost_gmv_inr,
+       abandoned_sessions / carted_sessions AS abandonment_rate
+FROM (SELECT *, (SELECT {sql.scaled_edges("amounts", 10)} FROM sorted) AS edges FROM carts)
+GROUP BY value_band
+"""
+
+
+def payment_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions pay after a failed payment each month, and what the others cost."""
+    return carts.payment_failure_impact(read_events(spark, data_dir))
+
+
+PAYMENT_FAILURE_IMPACT_SQL = f"""
+SELECT {sql.month("failed_at")} AS failure_month, count(*) AS failed_sessions,
+       count(*) FILTER (paid_at >= failed_at) AS recovered_sessions,
+       count(*) FILTER (lost) AS lost_sessions, {sql.total("worth", "lost")} AS lost_gmv_inr,
+       recovered_sessions / failed_sessions AS recovery_rate
+FROM (SELECT min(event_timestamp) FILTER (event_type = 'Payment Failed') AS failed_at,
+             max(event_timestamp) FILTER ({sql.PAYMENT}) AS paid_at, {_UNPAID} AS lost,
+             max(cart_value_inr) AS worth
+      FROM user_events WHERE session_id IS NOT NULL GROUP BY session_id)
+WHERE failed_at IS NOT NULL GROUP BY failure_month
+"""
+
+
 def lost_gmv_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost value according to the funnel, the dashboard and two discarded definitions."""
     return carts.lost_gmv_reconciliation(read_events(spark, data_dir))

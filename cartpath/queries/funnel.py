@@ -97,6 +97,22 @@ FROM monthly m LEFT JOIN monthly p ON p.start_month + INTERVAL 1 MONTH = m.start
 """
 
 
+def funnel_by_buyer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel of returning buyers beside that of new and of anonymous shoppers."""
+    return funnel.funnel_by_buyer_history(read_events(spark, data_dir))
+
+
+_SHOPPER = f"""
+CASE WHEN user_id IS NULL THEN 'anonymous'
+     WHEN EXISTS (FROM ({sql.stage_flags()}) earlier
+                  WHERE earlier.user_id = flags.user_id AND earlier.completed_payment = 1
+                    AND earlier.session_start < flags.session_start) THEN 'returning'
+     ELSE 'new' END
+"""
+
+FUNNEL_BY_BUYER_HISTORY_SQL = sql.funnel(slices=f"{_SHOPPER} AS shopper,")
+
+
 def stage_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the funnel leaks: sessions and cart value by the furthest stage reached."""
     return funnel.stage_leakage(read_events(spark, data_dir))

@@ -112,6 +112,26 @@ FROM problems LEFT JOIN totals USING (order_id)
 """
 
 
+def unfulfilled_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's paid value belongs to canceled or unavailable orders."""
+    raw_orders, payments, _ = read_raw_exports(spark, data_dir)
+    return orders.unfulfilled_order_impact(raw_orders, payments)
+
+
+UNFULFILLED_ORDER_IMPACT_SQL = f"""
+SELECT order_month, count(DISTINCT order_id) AS paid_orders,
+       count(DISTINCT order_id) FILTER (unfulfilled) AS unfulfilled_orders,
+       {sql.total("payment_value * 19")} AS paid_inr,
+       {sql.total("payment_value * 19", "unfulfilled")} AS unfulfilled_inr,
+       unfulfilled_inr / nullif(paid_inr, 0) AS unfulfilled_share
+FROM raw_payments
+JOIN (SELECT order_id, {sql.month("min(order_purchase_timestamp)")} AS order_month,
+             bool_or(order_status IN ('canceled', 'unavailable')) AS unfulfilled
+      FROM raw_orders GROUP BY order_id) USING (order_id)
+GROUP BY order_month
+"""
+
+
 def order_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every order shows up in the event log as a payment of the same amount."""
     prepared = canonical_orders(spark, data_dir)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.models import buyer_outlook, cart_conversion, clusters, sales_forecast
-from cartpath.queries.rfm import customer_segments
 from cartpath.sources.tables import read_events, read_table
 from cartpath.sources.warehouse import Warehouse
 
@@ -28,7 +27,7 @@ def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six learned customer groups beside the six rule-based segments."""
-    return clusters.rfm_clusters(Warehouse.temporary(spark), customer_segments(spark, data_dir))
+    return clusters.rfm_clusters(Warehouse.temporary(spark), read_events(spark, data_dir))
 
 
 def daily_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,21 @@ SELECT Customer_Segment, count(*) AS customers FROM ({CUSTOMER_SEGMENTS_SQL}) GR
 """
 
 
+def rfm_score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days, purchases and spend that each recency, frequency and monetary score stands for."""
+    return rfm.score_ranges(customer_segments(spark, data_dir))
+
+
+RFM_SCORE_RANGES_SQL = f"""
+SELECT measure, score, count(*) AS customers, min(worth) AS lowest, max(worth) AS highest
+FROM (SELECT unnest(['Recency', 'Frequency', 'Monetary']) AS measure,
+             unnest([R_Score, F_Score, M_Score]) AS score,
+             unnest([Recency, Frequency, Monetary]) AS worth
+      FROM ({CUSTOMER_SEGMENTS_SQL}))
+GROUP BY measure, score
+"""
+
+
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and value of each customer segment, largest first."""
     return rfm.segment_profile(customer_segments(spark, data_dir))

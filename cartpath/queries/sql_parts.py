@@ -60,7 +60,7 @@ def funnel(events: str = "user_events", slices: str = "") -> str:
                AS session_conversion_rate_pct,
            sum(if(added_to_cart > completed_payment, coalesce(final_cart_value, 0), 0))
                ::DECIMAL(22, 2) AS lost_cart_gmv_inr
-    FROM ({stage_flags(events)}) GROUP BY ALL
+    FROM ({stage_flags(events)}) flags GROUP BY ALL
     """
 
 

@@ -10,7 +10,8 @@ from cartpath.queries.warehouse import VALID_EVENT
 from cartpath.sources.tables import read_events, read_table
 from cartpath.sources.warehouse import EVENT_FACT_TABLE, Warehouse
 from cartpath.streaming import live_tables, windows
-from cartpath.streaming.feed import StreamJob, replay
+from cartpath.streaming.feed import StreamJob
+from cartpath.streaming.replay import replay
 
 _ON_TIME = f"abs(epoch_us(event_timestamp) - epoch_us(received_at)) <= {sql.DAY_MICROS}"
 

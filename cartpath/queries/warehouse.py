@@ -12,7 +12,7 @@ from cartpath.queries.orders import CONVERT_CURRENCY_SQL, convert_currency
 from cartpath.queries.quality import LATEST_DELIVERIES
 from cartpath.queries.rfm import CUSTOMER_SEGMENTS_SQL
 from cartpath.schemas import EVENT_FACT
-from cartpath.sources.arrivals import recent_arrivals
+from cartpath.sources.arrivals import as_known_days_ago
 from cartpath.sources.tables import read_events, read_raw_exports, read_table
 from cartpath.sources.warehouse import EVENT_FACT_TABLE, Warehouse
 
@@ -203,9 +203,8 @@ JOIN (SELECT order_id, count(*) AS payment_rows,
 def daily_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily measures table after taking in the last 30 days of deliveries."""
     warehouse, events = Warehouse.temporary(spark), read_events(spark, data_dir)
-    batch, is_recent = recent_arrivals(events, RECENT_DAYS)
-    merges.refresh_daily_kpis(warehouse, events.where(~is_recent), "initial")
-    return merges.refresh_daily_kpis(warehouse, events, batch, is_recent)
+    merges.refresh_daily_kpis(warehouse, as_known_days_ago(events, RECENT_DAYS))
+    return merges.refresh_daily_kpis(warehouse, events)
 
 
 DAILY_KPI_REFRESH_SQL = f"""
@@ -221,9 +220,9 @@ JOIN (SELECT event_timestamp::DATE AS day,
 def rfm_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes to the stored customer dimension from the last 30 days of deliveries."""
     warehouse, events = Warehouse.temporary(spark), read_events(spark, data_dir)
-    batch, is_recent = recent_arrivals(events, RECENT_DAYS)
-    merges.merge_customer_dimension(warehouse, rfm_segments(events.where(~is_recent)), "initial")
-    return merges.merge_customer_dimension(warehouse, rfm_segments(events), batch)
+    earlier = as_known_days_ago(events, RECENT_DAYS)
+    merges.merge_customer_dimension(warehouse, rfm_segments(earlier), "earlier")
+    return merges.merge_customer_dimension(warehouse, rfm_segments(events), "current")
 
 
 RFM_DIMENSION_MERGE_SQL = f"""

@@ -1,43 +1,73 @@
-"""Cutting a table of deliveries into batches by the time they were received."""
+"""Cutting a table of deliveries into batches by the time they were received.
 
+A batch is named after the last microsecond of ``received_at`` that it covers. So a later run, even
+on a table that has grown, starts exactly where the last finished batch ended.
+"""
+
+import math
 from collections.abc import Iterable
-from itertools import pairwise
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.functions.clock import DAY, from_epoch_micros, since_epoch
-
-
-def arrival_batches(
-    deliveries: DataFrame, count: int, done: Iterable[str] = ()
-) -> dict[str, DataFrame]:
-    """Split what arrived after the batches ``done`` into ``count`` equal spans of ``received_at``.
-
-    A batch is named after the last microsecond it covers. So a later run, even on a table that
-    has grown, starts exactly where the last finished batch ended and never offers a row twice.
-    """
-    if count < 1:
-        raise ValueError("at least one batch is needed")
-    received = F.col("received_at")
-    covered = max(map(int, done), default=None)
-    if covered is not None:
-        deliveries = deliveries.where(received > from_epoch_micros(covered))
-    [(first, last)] = deliveries.agg(
-        since_epoch(F.min(received)), since_epoch(F.max(received))
-    ).collect()
-    if first is None:
-        return {}
-    cuts = sorted({first - 1 + (last - first + 1) * step // count for step in range(count + 1)})
-    return {
-        str(until): deliveries.where(
-            (received > from_epoch_micros(after)) & (received <= from_epoch_micros(until))
-        )
-        for after, until in pairwise(cuts)
-    }
-
-
-def recent_arrivals(deliveries: DataFrame, days: int) -> tuple[str, Column]:
-    """A batch name for the table's last ``days`` of receipts, and the test for their rows."""
-    [[last]] = deliveries.agg(F.coalesce(since_epoch(F.max("received_at")), F.lit(0))).collect()
-    return str(last), F.col("received_at") >= from_epoch_micros(last) - days * DAY
+from cartpath.functions.clock import DAY, MICROSECOND, elapsed, from_epoch_micros, since_epoch
+from cartpath.plans.literals import constant
+
+MIN_BATCHES = 3
+
+# More batches are made where the average one would give a core more rows than this.
+ROWS_PER_CORE = 2_000_000
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The microseconds from ``first`` to ``last``, cut into batches of equal ``width``."""
+
+    first: int
+    last: int
+    width: int
+
+    @classmethod
+    def pending(
+        cls, deliveries: DataFrame, done: Iterable[str], min_batches: int = MIN_BATCHES
+    ) -> "Arrivals":
+        """The batches for whatever was received after the batches that are ``done``."""
+        if min_batches < 1:
+            raise ValueError("at least one batch is needed")
+        received = F.col("received_at")
+        covered = max(map(int, done), default=None)
+        if covered is not None:
+            deliveries = deliveries.where(received > from_epoch_micros(covered))
+        [(first, last, rows)] = deliveries.agg(
+            since_epoch(F.min(received)), since_epoch(F.max(received)), F.count(received)
+        ).collect()
+        if not rows:
+            return cls(first=0, last=-1, width=1)
+        cores = deliveries.sparkSession.sparkContext.defaultParallelism
+        count = max(min_batches, math.ceil(rows / (cores * ROWS_PER_CORE)))
+        return cls(first, last, (last - first) // count + 1)
+
+    def covers(self) -> Column:
+        """The test for the rows of all batches together."""
+        return _received_between(self.first, self.last)
+
+    def batches(self) -> dict[str, Column]:
+        """The name of each batch, oldest first, and a test for its rows that a scan can use."""
+        starts = range(self.first, self.last + 1, self.width)
+        spans = ((start, min(start + self.width - 1, self.last)) for start in starts)
+        return {str(end): _received_between(start, end) for start, end in spans}
+
+    def batch_no(self) -> Column:
+        """The position, from 0, of the batch that a covered row belongs to."""
+        return elapsed(from_epoch_micros(self.first), "received_at", self.width * MICROSECOND)
+
+
+def _received_between(first: int, last: int) -> Column:
+    return F.col("received_at").between(from_epoch_micros(first), from_epoch_micros(last))
+
+
+def as_known_days_ago(deliveries: DataFrame, days: int) -> DataFrame:
+    """The rows that were received more than ``days`` before the last one."""
+    cut = constant(deliveries, F.max("received_at") - days * DAY)
+    return deliveries.where(F.col("received_at") < cut)

@@ -1,6 +1,6 @@
 """What the streams share: their source, the rule for late rows and how they are started."""
 
-import uuid
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartpath.functions.clock import DAY, HOUR, as_utc_instant, from_epoch_micros
-from cartpath.sources.arrivals import arrival_batches
+from cartpath.functions.clock import HOUR, as_utc_instant
 from cartpath.sources.warehouse import Warehouse
 
 # A row is on time if its own clock and the collector's differ by no more than this.
@@ -33,6 +32,7 @@ _STREAM_SETTINGS = {
     # Merges a session's rows before the shuffle, so that a crawler does not flood one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def read_feed(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
@@ -63,14 +63,15 @@ def watermarked(events: DataFrame, wanted: Column) -> DataFrame:
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those settings that the session leaves open; a stream copies them when it starts."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        added = [name for name in settings if spark.conf.get(name, None) is None]
         for name in added:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -112,48 +113,3 @@ def run_until_stopped(streams: Sequence[StreamingQuery]) -> None:
     finally:
         for stream in streams:
             stream.stop()
-
-
-def replay(
-    warehouse: Warehouse,
-    deliveries: DataFrame,
-    job: StreamJob,
-    batches: int = 3,
-    *,
-    close: bool = False,
-) -> None:
-    """Backfill a stream job from stored deliveries, landing them in the order they were received.
-
-    The job is resumed from its checkpoint after each batch, and a replay that was interrupted
-    continues after the last batch that landed. With ``close``, a final heartbeat lets everything
-    that is still open time out; the stream cannot be continued afterwards.
-    """
-    spark, landing = warehouse.spark, warehouse.root / "landing"
-    landing.make_folder()
-
-    def land(name: str, rows: DataFrame) -> None:
-        draft = warehouse.root / "landing_drafts" / uuid.uuid4().hex
-        rows.write.parquet(draft.path)
-        draft.publish_as(landing / name)
-
-    def catch_up() -> None:
-        run_until_stopped(job(read_feed(spark, landing.path, deliveries.schema), Sink(warehouse)))
-
-    pending = arrival_batches(deliveries, batches, landing.names())
-    if not pending and not landing.names():
-        pending = {"0": deliveries}
-    if pending and close:
-        last = next(reversed(pending))
-        closing = _heartbeat(spark, from_epoch_micros(int(last)) + ON_TIME + WATERMARK_DELAY + DAY)
-        pending[last] = pending[last].unionByName(closing, allowMissingColumns=True)
-    for name, rows in pending.items():
-        land(name, rows)
-        catch_up()
-    if not pending:
-        catch_up()
-
-
-def _heartbeat(spark: SparkSession, at: Column) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(
-        F.lit(HEARTBEAT).alias("event_type"), at.alias("event_timestamp"), at.alias("received_at")
-    )

@@ -11,8 +11,8 @@ from cartpath.functions.clock import MINUTE, SECOND, elapsed, from_utc_instant
 from cartpath.functions.money import total
 from cartpath.functions.stages import CHECKOUT, PAYMENT, has_stage, is_any_stage, is_stage
 from cartpath.operators.carts import is_abandoned
+from cartpath.plans.literals import constant
 from cartpath.plans.ordered import first_at_or_after
-from cartpath.plans.scratch import constant
 from cartpath.sources.warehouse import Warehouse
 from cartpath.streaming.feed import ON_TIME, Sink, is_heartbeat, is_on_time, watermarked
 
@@ -68,9 +68,13 @@ def hourly_stages(events: DataFrame, sink: Sink) -> list[StreamingQuery]:
 
 def abandoned_carts(events: DataFrame, sink: Sink) -> list[StreamingQuery]:
     """Bursts of a session's activity that filled a cart and then went quiet without paying."""
+    burst = F.session_window("event_time", f"{QUIET_TIME // SECOND} seconds")
+    # Session ids rise with time, so closed sessions would leave one long run of deleted keys that
+    # RocksDB steps over on every lookup. A hash in front scatters the open ones among them.
+    scatter = F.xxhash64("session_id").alias("scatter")
     bursts = (
         watermarked(events, F.col("session_id").isNotNull())
-        .groupBy("session_id", F.session_window("event_time", f"{QUIET_TIME // SECOND} seconds"))
+        .groupBy(scatter, "session_id", burst)
         .agg(
             F.min("event_timestamp").alias("started_at"),
             F.max("event_timestamp").alias("last_activity_at"),
@@ -79,7 +83,7 @@ def abandoned_carts(events: DataFrame, sink: Sink) -> list[StreamingQuery]:
             is_abandoned().alias("abandoned"),
         )
     )
-    abandoned = bursts.where("abandoned").drop("abandoned", "session_window")
+    abandoned = bursts.where("abandoned").drop("abandoned", "scatter", "session_window")
     return [sink.append_to(ABANDONED_TABLE, abandoned)]
 
 

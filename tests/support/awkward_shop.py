@@ -40,7 +40,7 @@ DELAYS += [timedelta(hours=24) + TICK, -timedelta(hours=24) - TICK]
 
 ODD_TEXT = ["", " u1", "U1", "u1 ", 'a,"b"', "two\nlines", "é" * 64, "é" * 65, "😀", "～", None]
 USERS = [f"u{n}" for n in range(120)] + ["guest"] * 60 + ODD_TEXT
-ODD_TYPES = ["ADD TO CART", " product view ", "ChecKout Initiated", "Add to Cart\n"]
+ODD_TYPES = ["ADD TO CART", " product\u00a0view ", "Chec\u212aout Initiated", "Add to Cart\n"]
 TYPES = [*STAGES] * 8 + ODD_TYPES + ["Payment Failed", "Coupon Applied", "x" * 33, "", None]
 AMOUNTS = [Decimal(text) for text in ("0", "-5.25", "0.01", "0.50", "10", "190", "9999999999.99")]
 AMOUNTS += [Decimal("10")] * 6 + [Decimal(n * 7) for n in range(12)] + [None] * 2
