@@ -11,8 +11,8 @@ from cartpath.functions.money import total
 from cartpath.functions.stages import CART, CHECKOUT, PAYMENT, first_time_of, has_stage, is_stage
 from cartpath.operators.kpis import session_facts
 from cartpath.operators.ranking import Score, quantile_scores
-from cartpath.plans.ordered import first_at_or_after
 from cartpath.plans.scratch import materialize
+from cartpath.plans.successors import first_at_or_after
 from cartpath.schemas import TOTAL
 
 

@@ -22,7 +22,7 @@ from cartpath.functions.stages import (
     VIEW_NO,
 )
 from cartpath.operators.orders import order_span
-from cartpath.plans.ordered import running_totals, with_position
+from cartpath.plans.ordered import with_position
 from cartpath.schemas import AMOUNT, EVENT_FACT, SESSION_SUMMARIES
 
 FIRST_SESSION_NO = 800_001
@@ -64,10 +64,6 @@ def combine_sessions(paid: DataFrame, unpaid: DataFrame | None) -> DataFrame:
     return _tidied(sessions)
 
 
-def _event_count() -> Column:
-    return F.col("reach_stage") + 1 + F.col("non_linear").cast("int")
-
-
 def event_clock(start: ColumnOrName, step: ColumnOrName, gap_minutes: Column | int) -> Column:
     """The time of a session's step: its start plus the gaps after all earlier steps.
 
@@ -86,25 +82,22 @@ def event_clock(start: ColumnOrName, step: ColumnOrName, gap_minutes: Column | i
 
 def _with_steps(sessions: DataFrame, gap_minutes: Column | int) -> DataFrame:
     route = F.when(F.col("non_linear"), F.lit(list(LOOPED_ROUTE))).otherwise(F.lit(list(STAGES)))
-    steps = F.posexplode(F.slice(route, 1, _event_count())).alias("step", "event_type")
-    return sessions.select("*", steps).withColumns(
-        {
-            "event_timestamp": event_clock("base_ts", "step", gap_minutes),
-            "cart_value_inr": F.col("cart_value"),
-        }
+    length = F.col("reach_stage") + 1 + F.col("non_linear").cast("int")
+    steps = F.posexplode(F.slice(route, 1, length)).alias("step", "event_type")
+    return sessions.select("*", steps).select(
+        "session_id",
+        "step",
+        "user_id",
+        event_clock("base_ts", "step", gap_minutes).alias("event_timestamp"),
+        "event_type",
+        F.col("cart_value").alias("cart_value_inr"),
     )
 
 
 def expand_sessions(sessions: DataFrame, gap_minutes: Column | int = 1) -> DataFrame:
     """The one to five timed events of each summary; stages outside the funnel yield nothing."""
     known = _tidied(sessions.where(F.col("reach_stage").between(VIEW_NO, PAYMENT_NO)))
-    return _with_steps(known, gap_minutes).select(
-        "session_id", "step", "user_id", "event_timestamp", "event_type", "cart_value_inr"
-    )
-
-
-def _prefixed(prefix: str, number: Column) -> Column:
-    return F.concat(F.lit(prefix), number.cast("string"))
+    return _with_steps(known, gap_minutes)
 
 
 def sequential_ids(
@@ -112,7 +105,8 @@ def sequential_ids(
 ) -> DataFrame:
     """Set the column ``name`` to gap-free ids such as ``SES_800001``, rising along ``order``."""
     numbered = with_position(rows, order, "_number", first)
-    return numbered.withColumn(name, _prefixed(prefix, F.col("_number"))).drop("_number")
+    new_id = F.concat(F.lit(prefix), F.col("_number").cast("string"))
+    return numbered.withColumn(name, new_id).drop("_number")
 
 
 def sort_events(events: DataFrame) -> DataFrame:
@@ -130,7 +124,6 @@ def build_event_log(
     """The event fact for a set of orders and, optionally, the visits that ended without one.
 
     Sessions are numbered orders first, and events in the text order of the new session ids.
-    Both numberings run on sessions, before they multiply into events.
     """
     sessions = combine_sessions(orders_to_sessions(orders, non_linear), unpaid_sessions)
     # The content hash makes the numbering repeatable even where an order id occurs twice.
@@ -141,10 +134,9 @@ def build_event_log(
         "session_id",
         "SES_",
         FIRST_SESSION_NO,
-    ).drop(*sort_keys)
-    placed = running_totals(renamed.withColumn("events", _event_count()), ["session_id"], ["events"])
-    event_no = F.col("events_before") + F.col("step") + FIRST_EVENT_NO
-    events = _with_steps(placed, gap_minutes).withColumn("event_id", _prefixed("EVT_", event_no))
+    )
+    steps = _with_steps(renamed, gap_minutes)
+    events = sequential_ids(steps, ["session_id", "step"], "event_id", "EVT_", FIRST_EVENT_NO)
     return events.select(*EVENT_FACT.names)
 
 

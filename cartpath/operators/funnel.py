@@ -34,19 +34,21 @@ from cartpath.schemas import AMOUNT
 STAGE_FLAGS = ("visited_product", "added_to_cart", "initiated_checkout", "completed_payment")
 
 
-def session_stage_flags(
-    events: DataFrame, stages: Stages = STAGES, by: Sequence[str] = ()
-) -> DataFrame:
+def stage_flags(label: str = "event_type", stages: Stages = STAGES) -> list[Column]:
+    """Aggregates: for each stage, 1 if the column ``label`` names it on any row, else 0."""
+    return [
+        F.max(F.col(label).eqNullSafe(stage).cast("int")).alias(flag)
+        for flag, stage in zip(STAGE_FLAGS, stages)
+    ]
+
+
+def session_stage_flags(events: DataFrame, stages: Stages = STAGES) -> DataFrame:
     """Per session and user: the start, a 0/1 flag for each stage and the largest cart value."""
-    single_events = events.select(
-        *by,
-        "session_id",
-        "user_id",
-        F.col("event_timestamp").alias("session_start"),
-        *(is_stage(label).cast("int").alias(flag) for flag, label in zip(STAGE_FLAGS, stages)),
-        F.col("cart_value_inr").alias("final_cart_value"),
+    return events.groupBy("session_id", "user_id").agg(
+        F.min("event_timestamp").alias("session_start"),
+        *stage_flags(stages=stages),
+        F.max("cart_value_inr").alias("final_cart_value"),
     )
-    return merge_stage_flags(single_events, by)
 
 
 def merge_stage_flags(flags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -86,9 +88,9 @@ def with_conversion_pct(counts: DataFrame) -> DataFrame:
     )
 
 
-def funnel_summary(events: DataFrame, stages: Stages = STAGES, by: Sequence[str] = ()) -> DataFrame:
+def funnel_summary(events: DataFrame, stages: Stages = STAGES) -> DataFrame:
     """Sessions per stage, conversion and the value of carts that were never paid for."""
-    return with_conversion_pct(funnel_counts(session_stage_flags(events, stages, by), by))
+    return with_conversion_pct(funnel_counts(session_stage_flags(events, stages)))
 
 
 def funnel_summary_text() -> str:

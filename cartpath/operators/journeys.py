@@ -23,34 +23,28 @@ from cartpath.functions.stages import (
     stage_number,
 )
 from cartpath.operators.ranking import distribution, percentile
-from cartpath.plans.ordered import distinct_with_next, running_totals
+from cartpath.plans.ordered import running_totals
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import join_keeping_copies, repeat_rows
+from cartpath.plans.skew import join_keeping_copies
+from cartpath.plans.successors import with_next
 
 STAGE_LETTERS = "VCKP"
 
-_EVENT_ORDER = ("event_timestamp", "event_id", "event_type")
-
 
 def next_event(events: DataFrame) -> DataFrame:
     """Every row with the type of the next row in its session; a copy follows its original."""
-    steps = distinct_with_next(events, "session_id", _EVENT_ORDER).select(
-        "session_id", *_EVENT_ORDER, "copies", F.col("next.event_type").alias("after_last_copy")
-    )
-    has_copy_after = F.col("copy_no") < F.col("copies")
-    following = F.when(has_copy_after, F.col("event_type")).otherwise(F.col("after_last_copy"))
-    return repeat_rows(steps, "copies").select(
-        "event_id", "session_id", "event_timestamp", "event_type", following.alias("next_event")
+    following = F.col("next.event_type").alias("next_event")
+    return with_next(events, "session_id", ["event_timestamp", "event_id", "event_type"]).select(
+        "event_id", "session_id", "event_timestamp", "event_type", following
     )
 
 
 def next_event_audit(events: DataFrame) -> DataFrame:
-    """One row on how wrong it is to call a cart abandoned when its next event is no step forward."""
-    moves_on = F.col("next.event_type").isin(CHECKOUT, PAYMENT).eqNullSafe(True)
-    stalls = is_stage(CART) & ((F.col("copies") > 1) | ~moves_on)
+    """One row on how wrong it is to call a cart abandoned unless its next event moves it on."""
+    stalls = is_stage(CART) & ~F.col("next_event").isin(CHECKOUT, PAYMENT).eqNullSafe(True)
     carted, flagged, paid = F.col("carted"), F.col("flagged"), F.col("paid")
     return (
-        distinct_with_next(events, "session_id", _EVENT_ORDER)
+        next_event(events)
         .groupBy("session_id")
         .agg(
             has_stage(CART).alias("carted"),
@@ -68,42 +62,44 @@ def next_event_audit(events: DataFrame) -> DataFrame:
     )
 
 
-def stage_steps(events: DataFrame) -> DataFrame:
-    """The distinct timed stage events of each session, each with ``next_stage_no``.
-
-    Events at the same time are taken in funnel order. A long session comes in several pieces,
-    numbered along its order by ``piece``.
-    """
+def _stage_events(events: DataFrame, *carried: str) -> DataFrame:
+    """Timed stage events with ``next_stage_no``; those at the same time are in funnel order."""
     staged = events.where(
         is_any_stage() & F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
     ).withColumn("stage_no", stage_number())
-    largest = F.max("cart_value_inr").alias("cart_value_inr")
-    steps = distinct_with_next(staged, "session_id", ["event_timestamp", "stage_no"], [largest])
-    return steps.withColumn("next_stage_no", F.col("next.stage_no")).drop("next", "copies")
+    ordered = with_next(staged, "session_id", ["event_timestamp", "stage_no", *carried])
+    return ordered.withColumn("next_stage_no", F.col("next.stage_no"))
+
+
+def stage_steps(events: DataFrame) -> DataFrame:
+    """Each session's distinct timed stage events, with ``stage_no`` and ``next_stage_no``.
+
+    A long session comes in several pieces, numbered along its order by ``piece``.
+    """
+    this_step = F.struct("session_id", "event_timestamp", "stage_no")
+    return _stage_events(events).where(~F.col("next").eqNullSafe(this_step)).drop("next")
 
 
 def stage_transitions(events: DataFrame) -> DataFrame:
     """How often, and in how many sessions, shoppers move between stages, ``Start`` and ``Exit``."""
-    move = record(
-        from_stage=stage_label("stage_no"),
-        to_stage=F.coalesce(stage_label("next_stage_no"), F.lit("Exit")),
-        times=F.col("times"),
-    )
-    entry = record(from_stage="Start", to_stage=stage_label("stage_no"), times=F.lit(1).cast("long"))
-    # A session has at most twenty kinds of move, so this window is small for every session.
+    stage = stage_label("stage_no")
+    next_stage = F.coalesce(stage_label("next_stage_no"), F.lit("Exit"))
+    move = record(from_stage=stage, to_stage=next_stage, times=F.col("times"))
+    entry = record(from_stage="Start", to_stage=stage, times=1)
+    # A piece has at most twenty kinds of move, so a whole session may meet in one task from there.
     by_first_use = Window.partitionBy("session_id").orderBy("first_at", "stage_no")
+    same_origin = Window.partitionBy("from_stage")
     return (
         stage_steps(events)
         .groupBy("session_id", "piece", "stage_no", "next_stage_no")
         .agg(F.count("*").alias("times"), F.min("event_timestamp").alias("first_at"))
-        .repartition("session_id")
-        .groupBy("session_id", "stage_no", "next_stage_no")
-        .agg(F.sum("times").alias("times"), F.min("first_at").alias("first_at"))
         .withColumn("opens", F.row_number().over(by_first_use) == 1)
+        .groupBy("session_id", "stage_no", "next_stage_no")
+        .agg(F.sum("times").alias("times"), F.bool_or("opens").alias("opens"))
         .select(F.inline(F.when(F.col("opens"), F.array(entry, move)).otherwise(F.array(move))))
         .groupBy("from_stage", "to_stage")
         .agg(F.sum("times").alias("moves"), F.count("*").alias("sessions"))
-        .withColumn("move_share", ratio("moves", F.sum("moves").over(Window.partitionBy("from_stage"))))
+        .withColumn("move_share", ratio("moves", F.sum("moves").over(same_origin)))
     )
 
 
@@ -123,7 +119,7 @@ def session_paths(events: DataFrame) -> DataFrame:
     letter = F.when(ends_run, F.get(F.lit(list(STAGE_LETTERS)), F.col("stage_no")))
     largest = F.max("cart_value_inr").alias("cart_value_inr")
     paths = (
-        stage_steps(events)
+        _stage_events(events, "cart_value_inr")
         .groupBy("session_id", "piece")
         .agg(_joined_in_order(letter, "event_timestamp", "stage_no").alias("letters"), largest)
         .groupBy("session_id")

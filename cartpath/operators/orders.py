@@ -9,8 +9,8 @@ from cartpath.functions.clock import DAY, HOUR, elapsed, month_of
 from cartpath.functions.columns import all_matches, first_match, or_zero, ratio
 from cartpath.functions.money import INR_PER_BRL, Rate, exchanged, total
 from cartpath.functions.stages import PAYMENT, is_stage
-from cartpath.plans.ordered import first_at_or_after
 from cartpath.plans.skew import hot_keys, join_keeping_copies, lookup_join, many_to_many_join
+from cartpath.plans.successors import first_at_or_after
 from cartpath.schemas import AMOUNT, RAW_CUSTOMERS, RAW_ORDERS, TOTAL
 
 TRACKING_DELAY = 2 * HOUR

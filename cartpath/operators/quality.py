@@ -9,7 +9,12 @@ from cartpath.functions.clock import SECOND, date_of, elapsed
 from cartpath.functions.columns import first_match, one_row_each, or_zero, record
 from cartpath.functions.money import total
 from cartpath.functions.stages import CART, PAYMENT, is_any_stage, is_stage, repaired_event_type
-from cartpath.operators.funnel import funnel_summary
+from cartpath.operators.funnel import (
+    funnel_counts,
+    session_stage_flags,
+    stage_flags,
+    with_conversion_pct,
+)
 from cartpath.operators.visitors import automated_traffic
 from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import hot_keys, lookup_join
@@ -132,22 +137,27 @@ def funnel_after_cleaning(deliveries: DataFrame) -> DataFrame:
     and 3 leaves out automated sessions. Steps 1 to 3 share one pass over the winning deliveries.
     """
     robots = automated_traffic(deliveries).select("session_id", F.lit(True).alias("automated"))
-    winners = lookup_join(
-        latest_deliveries(deliveries.select(*EVENT_FACT.names, "received_at")),
-        materialize(robots),
-        ["session_id"],
-        "left",
-        hot=hot_keys(deliveries, ["session_id"]),
-    ).withColumn("repaired", repaired_event_type())
-
-    step = F.col("step_no")
+    sessions = (
+        latest_deliveries(deliveries.select(*EVENT_FACT.names, "received_at"))
+        .withColumn("repaired", repaired_event_type())
+        .groupBy("session_id", "user_id")
+        .agg(
+            F.struct(*stage_flags("event_type")).alias("as_written"),
+            F.struct(*stage_flags("repaired")).alias("repaired"),
+            F.max("cart_value_inr").alias("final_cart_value"),
+        )
+    )
+    hot = hot_keys(deliveries, ["session_id"])
     last_step = F.when(F.col("automated"), 2).otherwise(3)
-    cleaned = winners.withColumn("step_no", F.explode(F.sequence(F.lit(1), last_step))).withColumn(
-        "event_type", F.when(step == 1, F.col("event_type")).otherwise(F.col("repaired"))
+    flags = F.when(F.col("step_no") == 1, F.col("as_written")).otherwise(F.col("repaired"))
+    cleaned = (
+        lookup_join(sessions, materialize(robots), ["session_id"], "left", hot=hot)
+        .withColumn("step_no", F.explode(F.sequence(F.lit(1), last_step)))
+        .withColumn("flags", flags)
+        .select("step_no", "session_id", "flags.*", "final_cart_value")
     )
-    columns = ["step_no", *EVENT_FACT.names]
-    as_delivered = deliveries.withColumn("step_no", F.lit(0))
-    every_step = as_delivered.select(*columns).unionByName(cleaned.select(*columns))
+    as_delivered = session_stage_flags(deliveries).withColumn("step_no", F.lit(0))
+    every_step = as_delivered.select(*cleaned.columns).unionByName(cleaned)
     four_steps = deliveries.sparkSession.range(4).select(F.col("id").cast("int").alias("step_no"))
-    funnels = F.broadcast(funnel_summary(every_step, by=["step_no"]))
+    funnels = F.broadcast(with_conversion_pct(funnel_counts(every_step, ["step_no"])))
     return four_steps.join(funnels, "step_no", "left").fillna({"total_sessions": 0})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import month_number
-from cartpath.functions.clock import DAY, month_of
+from cartpath.functions.clock import DAY, elapsed, month_of
 from cartpath.functions.columns import all_matches, first_match, or_zero, ratio, record
 from cartpath.functions.money import total
 from cartpath.functions.segments import SEGMENTS, UNSCORED, or_unscored
@@ -137,19 +137,45 @@ def monthly_segments(events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
 
     ``is_latest`` marks the last of those months.
     """
+    latest = constant(events, month_of(F.max("event_timestamp")))
+    measures = _monthly_measures(events, latest, lookback_days)
+    return score_buyers(measures, ["month"], few_groups=True).select(
+        "user_id", "month", "Customer_Segment", (F.col("month") == latest).alias("is_latest")
+    )
+
+
+def _monthly_measures(events: DataFrame, latest: Column, lookback_days: int) -> DataFrame:
+    """The three measures at every first of a month up to ``latest``.
+
+    A payment counts from the next first of a month until it falls out of the lookback. Payments
+    are shuffled with that span, and copied to its months only in the task that finishes a user.
+    """
     time, month = F.col("event_timestamp"), F.col("month")
-    latest = constant(events, month_of(F.max(time)))
-    # A payment counts from the next first of a month until it falls out of the lookback.
-    first = F.add_months(month_of(time), 1)
-    last = F.least(month_of(time + lookback_days * DAY), latest)
-    payments = (
+    span = {
+        "since": F.add_months(month_of(time), 1),
+        "until": F.least(month_of(time + lookback_days * DAY), latest),
+    }
+    paid = [total("cart_value_inr").alias("cart_value_inr"), F.max(time).alias("event_timestamp")]
+    session_spans = Window.partitionBy("user_id", "session_id").orderBy(*span)
+    # A session that pays in several spans adds to the frequency only where no earlier one does.
+    is_uncounted = F.col("counted_until").isNull() | (month > F.col("counted_until"))
+    return (
         events_of_stage(events)
-        .where(first <= last)
-        .withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-    )
-    measures = measure_buyers(payments, month.cast(TIME), ["month"])
-    return score_buyers(measures, ["month"], few_groups=True).select(
-        "user_id", month, "Customer_Segment", (month == latest).alias("is_latest")
+        .withColumns(span)
+        .where(F.col("user_id").isNotNull() & (F.col("since") <= F.col("until")))
+        .groupBy("user_id", "session_id", *span)
+        .agg(*paid)
+        .withColumn("counted_until", F.lag("until").over(session_spans))
+        .groupBy("user_id", *span, "counted_until")
+        .agg(*paid, F.count("session_id").alias("sessions"))
+        .repartition("user_id")
+        .withColumn("month", F.explode(F.sequence(*span, F.expr("INTERVAL 1 MONTH"))))
+        .groupBy(month, "user_id")
+        .agg(
+            F.sum(F.when(is_uncounted, F.col("sessions")).otherwise(0)).alias("Frequency"),
+            total("cart_value_inr").alias("Monetary"),
+            elapsed(F.max(time), month.cast(TIME), DAY).alias("Recency"),
+        )
     )
 
 

@@ -1,68 +1,20 @@
-"""Order-dependent work on groups too large for one task.
+"""Running totals and row numbers over groups, or whole tables, too large for one task.
 
-A window sends each group to one task, which fails for a global ranking or for a crawler's
-session. Here the sort order is cut into ranges of about equal size at sampled keys. The window
-runs inside each range, and one row per range carries what must cross its boundary. The sample
-decides balance alone; results are exact.
+The rows are range-partitioned and stored with the number of their range, which fixes the cut for
+all later passes. Each range is then worked on alone and shifted by the sum of the ranges before.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cartpath.functions.columns import or_zero
-from cartpath.plans.literals import as_json, json_literal
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import piece_count
 
-RANGES_PER_PIECE = 4
-SAMPLES_PER_RANGE = 16
-
-_ALL_NULL_KEY = "{}"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
-class KeyRanges:
-    """A cut of the ascending, nulls-first order of some columns into balanced ranges.
-
-    ``starts`` is a literal array with the first key of every range: the lowest possible key,
-    then keys of real rows. Its size depends on the number of shuffle partitions, not on the data.
-    ``has_hot_key`` tells whether the copies of some key alone would fill a range.
-    """
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self.key = F.struct(*columns)
-        keys = rows.select(*columns)
-        wanted = RANGES_PER_PIECE * piece_count(rows.sparkSession)
-        row_count = max(keys.count(), 1)
-        sample_size = min(row_count, wanted * SAMPLES_PER_RANGE)
-        stride = math.ceil(sample_size / wanted)
-        spaced = F.filter(F.sort_array(F.collect_list(self.key)), lambda _, at: at % stride == 0)
-        sample = keys.sample(sample_size / row_count, seed=0)
-        [[picked]] = sample.agg(F.transform(spaced, as_json)).collect()
-
-        starts = list(dict.fromkeys([_ALL_NULL_KEY, *picked]))
-        self.has_hot_key = len(set(picked)) < len(picked)
-        self.starts = json_literal(f"[{','.join(starts)}]", ArrayType(keys.schema))
-        self._search_steps = [1 << bit for bit in reversed(range(len(starts).bit_length()))]
-
-    def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's range: how many starts lie at or before its key, found by bisection.
-
-        Each step is a projection of its own, which Spark compiles. One ``aggregate`` over the
-        steps would be interpreted, and ten times slower.
-        """
-        passed = F.col(name)
-        rows = rows.withColumns({"_sort_key": self.key, name: F.lit(0)})
-        for step in self._search_steps:
-            reached = F.get(self.starts, passed + (step - 1)) <= F.col("_sort_key")
-            rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
-        return rows.drop("_sort_key")
-
-
 def running_totals(
     rows: DataFrame, order: Sequence[str], amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -70,9 +22,9 @@ def running_totals(
 
     ``order`` must identify a row within its group. Without ``by`` the table is one group.
     """
-    rows = materialize(rows)
-    ranged = KeyRanges(rows, [*by, *order]).assign(rows, "_range")
-    pieces = ranged.withColumn("_piece", F.struct(*by, "_range"))
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    # As one struct, a piece matches null groups and lets the join and the window share a shuffle.
+    pieces = materialize(ranged).withColumn("_piece", F.struct("_range", *by))
 
     # This window sees one row per range of a group, however large the group is.
     group = Window.partitionBy(*(F.col("_piece")[name] for name in by))
@@ -100,75 +52,20 @@ def running_totals(
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows without gaps from ``first``, in an order that identifies each row."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), order, ["_one"])
-    return counted.select(*rows.columns, (F.col("_one_before") + first).alias(name))
-
-
-def distinct_with_next(
-    rows: DataFrame, by: str, order: Sequence[str], aggregates: Sequence[Column] = ()
-) -> DataFrame:
-    """One row per distinct ``(by, *order)``, with its successor in the group.
-
-    Adds ``copies`` (how many rows it stands for), any ``aggregates`` over those rows, ``next``
-    (a struct of the successor's columns, null at the group's end) and ``piece``, which rises
-    along the order. The result is partitioned by ``(by, piece)``, so aggregating on those two
-    first needs no further shuffle.
-    """
-    ranges = KeyRanges(rows, [by, *order])
-    pieces = ranges.assign(rows, "piece")
-    if not ranges.has_hot_key:
-        # With few copies, one shuffle can serve both the grouping and the window.
-        pieces = pieces.repartition(by, "piece")
-    pieces = pieces.groupBy(by, "piece", *order).agg(F.count("*").alias("copies"), *aggregates)
-    next_in_piece = F.lead(ranges.key).over(Window.partitionBy(by, "piece").orderBy(*order))
-    # Ranges start at keys of real rows, so the row after a range's last one is already known.
-    next_start = F.get(ranges.starts, F.col("piece"))
-    across_boundary = F.when(next_start[by].eqNullSafe(F.col(by)), next_start)
-    return pieces.withColumn("next", F.coalesce(next_in_piece, across_boundary))
-
-
-def first_at_or_after(
-    rows: DataFrame, since: Column, candidates: DataFrame, time: str, on: Sequence[str]
-) -> DataFrame:
-    """A forward as-of join that never pairs up the rows of a key.
-
-    Adds to each of the distinct ``rows`` a struct ``match``: the candidate with the same ``on``
-    columns (null matching null) whose ``time`` is the earliest at or after ``since``, or null.
-    Ties go to the smallest remaining columns. Neither time may be null.
-    """
-    details = [name for name in candidates.columns if name not in (*on, time)]
-    offers = candidates.groupBy(*on, F.col(time).alias("_at")).agg(
-        F.lit(True).alias("_is_offer"), F.min(F.struct(time, *details)).alias("match")
-    )
-    requests = rows.withColumns(
-        {"_at": since, "_is_offer": F.lit(False), "_tie": F.xxhash64(*rows.columns)}
-    )
-    timeline = materialize(requests.unionByName(offers, allowMissingColumns=True))
-    timeline = KeyRanges(timeline, [*on, "_at", "_is_offer", "_tie"]).assign(timeline, "_range")
-
-    # One row per range, so bounded by the partition count: the first offer beyond that range.
-    key = F.struct(*on)
-    offer = F.when(F.col("_is_offer"), F.struct(key.alias("key"), "match"))
-    later_ranges = Window.orderBy(F.desc("_range")).rowsBetween(*_EARLIER_ROWS)
-    beyond = (
-        timeline.groupBy("_range")
-        .agg(F.min(offer).alias("_first"))
-        .select("_range", F.min("_first").over(later_ranges).alias("_beyond"))
-    )
-
-    later_in_range = (
-        Window.partitionBy(*on, "_range")
-        .orderBy(F.desc("_at"), F.desc("_is_offer"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Number all rows without gaps from ``first``, at the cost of one sort."""
+    # Within a task these ids are consecutive, so each range needs only a shift.
+    counters = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    ranged = materialize(
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(counters)
     )
-    nearest = F.coalesce(
-        F.last("match", ignorenulls=True).over(later_in_range),
-        F.when(F.col("_beyond.key") == key, F.col("_beyond.match")),
+    earlier_ranges = Window.orderBy("_range").rowsBetween(*_EARLIER_ROWS)
+    shift = first + or_zero(F.sum("rows").over(earlier_ranges)) - F.col("lowest")
+    one_row_per_range = (
+        ranged.groupBy("_range")
+        .agg(F.count("*").alias("rows"), F.min("_counter").alias("lowest"))
+        .coalesce(1)
+        .select("_range", shift.alias("_shift"))
     )
-    return (
-        timeline.join(F.broadcast(beyond), "_range")
-        .withColumn("match", nearest)
-        .where(~F.col("_is_offer"))
-        .select(*rows.columns, "match")
+    return ranged.join(F.broadcast(one_row_per_range), "_range").select(
+        *rows.columns, (F.col("_counter") + F.col("_shift")).alias(name)
     )

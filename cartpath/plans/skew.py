@@ -2,8 +2,8 @@
 
 Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, and a
 lookup table that was just aggregated on the join key does not. So hot keys are found first, in
-one pass with a sketch of fixed size, and only those keys are salted. The sketch decides balance
-alone: the result is the same whichever keys it names.
+one pass that feeds a sample to a sketch of fixed size, and only those keys are salted. The sketch
+decides balance alone: the result is the same whichever keys it names.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 MAX_PIECES = 2048
 MAX_HOT_KEYS = 1000
+SKETCHED_SHARE = 0.2
 COPIES_PER_TASK = 100_000
 
 HotKeys = list[int]
@@ -28,7 +29,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Hashes of the keys, null included, that would fill over half a shuffle partition alone."""
     halves = 2 * piece_count(rows.sparkSession)
     top = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(min(halves, MAX_HOT_KEYS)))
-    [(row_count, busiest)] = rows.agg(F.count("*"), top).collect()
+    [(row_count, busiest)] = rows.sample(SKETCHED_SHARE, seed=0).agg(F.count("*"), top).collect()
     return [key_hash for key_hash, count in busiest if count > max(1, row_count / halves)]
 
 
@@ -74,9 +75,9 @@ def join_matching_nulls(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join in which null is a key like any other. The key columns are the left's."""
-    key = F.struct(*on)
-    keyed_right = right.withColumn("_key", key).drop(*on)
-    return left.withColumn("_key", key).join(keyed_right, "_key", how).drop("_key")
+    names = {name: f"_right_{name}" for name in on}
+    same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in names.items()]
+    return left.join(right.withColumnsRenamed(names), same_key, how).drop(*names.values())
 
 
 def join_keeping_copies(

@@ -12,7 +12,7 @@ from cartpath.functions.money import total
 from cartpath.functions.stages import CHECKOUT, PAYMENT, has_stage, is_any_stage, is_stage
 from cartpath.operators.carts import is_abandoned
 from cartpath.plans.literals import constant
-from cartpath.plans.ordered import first_at_or_after
+from cartpath.plans.successors import first_at_or_after
 from cartpath.sources.warehouse import Warehouse
 from cartpath.streaming.feed import ON_TIME, Sink, is_heartbeat, is_on_time, watermarked
 

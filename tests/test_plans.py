@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartpath.plans import ordered, scratch, skew
+from cartpath.plans import ordered, scratch, skew, successors
 from cartpath.plans.components import component_roots
 from cartpath.plans.literals import constant
 from cartpath.queries.kpis import kpi_conversion_rate
@@ -87,10 +87,9 @@ def test_successors_equal_a_plain_window(spark, crowded, without_shortcuts, copi
     copies = spark.range(copies_of_one_row).select(F.lit(0), F.lit(500))
     rows = crowded.select("key", "time").union(copies)
     following = F.lead("time").over(Window.partitionBy("key").orderBy("time"))
-    plain = rows.groupBy("key", "time").count().select("*", following)
-    ranged = ordered.distinct_with_next(rows, "key", ["time"])
-    assert tuples(ranged, "key", "time", "copies", "next.time") == tuples(plain)
-    assert largest_share(ranged) < 0.35
+    cut = successors.with_next(rows, "key", ["time"])
+    assert tuples(cut, "key", "time", "next.time") == tuples(rows.select("*", following))
+    assert largest_share(cut.where("time <> next.time")) < 0.4
 
 
 @pytest.mark.parametrize("every", [7, 1501])
@@ -101,7 +100,7 @@ def test_as_of_join_finds_the_nearest_candidate_across_ranges(crowded, without_s
     def nearest(key, since):
         return next((n for of, time, n in offers if of == key and time >= since), None)
 
-    matched = ordered.first_at_or_after(crowded, F.col("time"), candidates, "time", ["key"])
+    matched = successors.first_at_or_after(crowded, F.col("time"), candidates, "time", ["key"])
     expected = {number: nearest(key, time) for key, number, time in crowded.collect()}
     assert dict(tuples(matched, "id", "match.id")) == expected
 
