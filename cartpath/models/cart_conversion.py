@@ -28,7 +28,10 @@ def first_carts(events: DataFrame) -> DataFrame:
     carts = materialize(
         events.where(is_stage(CART) | is_stage(PAYMENT))
         .groupBy("session_id")
-        .agg(F.min(F.when(is_stage(CART), cart)).alias("cart"), first_time_of(PAYMENT).alias("paid_at"))
+        .agg(
+            F.min(F.when(is_stage(CART), cart)).alias("cart"),
+            first_time_of(PAYMENT).alias("paid_at"),
+        )
         .where(F.col("cart").isNotNull())
         .select("session_id", "cart.*", "paid_at")
     )

@@ -29,7 +29,8 @@ def training_rows(examples: DataFrame, features: list[Column], label: Column) ->
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         feature_vector([F.lit(0)] * len(features)), F.col("id").cast("double").alias("label")
     )
-    return examples.select(feature_vector(features), label.cast("double").alias("label")).union(prior)
+    observed = examples.select(feature_vector(features), label.cast("double").alias("label"))
+    return observed.union(prior)
 
 
 def fit_and_store(warehouse: Warehouse, name: str, estimator: Estimator, rows: DataFrame) -> Model:
@@ -61,4 +62,5 @@ def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> dic
     ).collect()
     has_both_outcomes = 0 < (quality.observed_share or 0) < 1
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
-    return {**quality.asDict(), "roc_auc": evaluator.evaluate(labelled) if has_both_outcomes else None}
+    area = evaluator.evaluate(labelled) if has_both_outcomes else None
+    return {**quality.asDict(), "roc_auc": area}

@@ -46,6 +46,7 @@ def daily_gmv_forecast(warehouse: Warehouse, events: DataFrame, days: int = 28)
     All windows here run over one row per calendar day.
     """
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("event_date"))
+    days_to_end = F.datediff(F.max("event_date").over(all_days), "event_date")
     ahead, actual = F.col("days_ahead"), F.col("actual_gmv_inr").cast("double")
     past = F.when(F.col("in_log") & (ahead <= 0), actual)
     recent = F.when(ahead > -7 * HISTORY_WEEKS, past)
@@ -55,13 +56,14 @@ def daily_gmv_forecast(warehouse: Warehouse, events: DataFrame, days: int = 28)
         F.regr_intercept(recent, ahead).over(all_days)
         + F.regr_slope(recent, ahead).over(all_days) * ahead
     )
+    trend = F.greatest(F.coalesce(line, flat), F.lit(0.0))
     weekday_factor = F.median(ratio(recent, "trend")).over(same_weekday)
     forecast = F.greatest(F.col("trend") * F.coalesce(weekday_factor, F.lit(1.0)), F.lit(0.0))
     tested = warehouse.replace_table(
         "daily_gmv_forecast",
         daily_gmv(events, days)
-        .withColumn("days_ahead", days - F.datediff(F.max("event_date").over(all_days), "event_date"))
-        .withColumns({"flat_gmv_inr": flat, "trend": F.greatest(F.coalesce(line, flat), F.lit(0.0))})
+        .withColumn("days_ahead", days - days_to_end)
+        .withColumns({"flat_gmv_inr": flat, "trend": trend})
         .withColumn("forecast_gmv_inr", forecast)
         .where(ahead > 0)
         .select("event_date", "actual_gmv_inr", "forecast_gmv_inr", "flat_gmv_inr"),

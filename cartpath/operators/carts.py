@@ -37,7 +37,7 @@ def abandoned_sessions(events: DataFrame) -> DataFrame:
 
 
 def lost_carts_by_month(events: DataFrame) -> DataFrame:
-    """Abandoned sessions that have an id, a value and a time, with the month of their first cart."""
+    """Abandoned sessions with an id, a value and a time, and the month of their first cart."""
     return (
         abandoned_sessions(events.where(F.col("session_id").isNotNull()))
         .select(month_of("carted_at").alias("cart_month"), "session_id", "lost_value_inr")

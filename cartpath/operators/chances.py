@@ -1,4 +1,4 @@
-"""The chance of eventually paying from each stage, treating each month's moves as a Markov chain."""
+"""The chance of eventually paying from each stage, with each month's moves as a Markov chain."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

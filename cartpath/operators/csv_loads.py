@@ -75,7 +75,9 @@ def parse_order_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
         )
     )
     passed = F.col("reason").isNull()
-    return Checked(parsed.where(passed).select("file_id", *order), parsed.where(~passed).drop(*order))
+    return Checked(
+        parsed.where(passed).select("file_id", *order), parsed.where(~passed).drop(*order)
+    )
 
 
 def parse_event_lines(lines: DataFrame) -> Checked:

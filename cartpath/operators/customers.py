@@ -28,7 +28,7 @@ def distinct_buyers(orders: DataFrame) -> DataFrame:
 
 
 def buyer_directory(main_orders: DataFrame, store_orders: DataFrame) -> DataFrame:
-    """Everyone who ordered in either shop, with distinct orders per shop and first and last time."""
+    """Everyone who ordered in either shop: distinct orders per shop, first and last time."""
 
     def tagged(orders: DataFrame, in_main_shop: bool) -> DataFrame:
         shop = F.lit(in_main_shop).alias("in_main_shop")
@@ -135,7 +135,7 @@ def purchase_frequency_distribution(orders: DataFrame) -> DataFrame:
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
-    """For buyers grouped by the month of their first payment: who paid in later months, and what."""
+    """For buyers grouped by the month of their first payment: who paid what in later months."""
     # Both windows run over rows that are already one per month.
     first_month = F.min("month").over(Window.partitionBy("user_id"))
     cohort_so_far = Window.partitionBy("cohort_month").orderBy("months_since")

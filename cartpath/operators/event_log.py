@@ -23,6 +23,8 @@ from cartpath.functions.stages import (
 )
 from cartpath.operators.orders import order_span
 from cartpath.plans.ordered import with_position
+from cartpath.plans.scratch import materialize
+from cartpath.plans.skew import hot_keys
 from cartpath.schemas import AMOUNT, EVENT_FACT, SESSION_SUMMARIES
 
 FIRST_SESSION_NO = 800_001
@@ -128,13 +130,12 @@ def build_event_log(
     sessions = combine_sessions(orders_to_sessions(orders, non_linear), unpaid_sessions)
     # The content hash makes the numbering repeatable even where an order id occurs twice.
     sort_keys = {"_unpaid": _ended_unpaid(), "_content": F.xxhash64(*sessions.columns)}
-    renamed = sequential_ids(
-        sessions.withColumns(sort_keys),
-        ["_unpaid", "session_id", "_content"],
-        "session_id",
-        "SES_",
-        FIRST_SESSION_NO,
-    )
+    sessions, order = sessions.withColumns(sort_keys), ["_unpaid", "session_id", "_content"]
+    if hot_keys(orders, ["order_id"]):
+        # A sort cannot split a run of equal keys, so the copies of a hot order are told apart.
+        sessions = materialize(sessions.withColumn("_copy", F.monotonically_increasing_id()))
+        order.append("_copy")
+    renamed = sequential_ids(sessions, order, "session_id", "SES_", FIRST_SESSION_NO)
     steps = _with_steps(renamed, gap_minutes)
     events = sequential_ids(steps, ["session_id", "step"], "event_id", "EVT_", FIRST_EVENT_NO)
     return events.select(*EVENT_FACT.names)

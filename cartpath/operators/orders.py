@@ -94,8 +94,9 @@ def order_join_audit(orders: DataFrame, payments: DataFrame, customers: DataFram
         F.count("customer_unique_id").alias("person_rows"),
     )
     placed = orders.groupBy("order_id", "customer_id").agg(F.count("*").alias("order_rows"))
+    hot = hot_keys(orders, ["customer_id"])
     checked = (
-        lookup_join(placed, mappings, ["customer_id"], "left", hot=hot_keys(orders, ["customer_id"]))
+        lookup_join(placed, mappings, ["customer_id"], "left", hot=hot)
         .groupBy("order_id")
         .agg(
             F.sum("order_rows").alias("order_rows"),

@@ -47,14 +47,11 @@ def event_contract_audit(events: DataFrame) -> DataFrame:
     tests["unknown_stage", "event_type"] = ~is_any_stage()
     counts = {rule: F.count_if(test) for rule, test in tests.items()}
     counts["duplicate_key", "event_id"] = F.count("event_id") - F.countDistinct("event_id")
-    return events.select(
-        one_row_each(
-            [
-                record(rule_name=rule, column_name=name, violations=count, rows_checked=F.count("*"))
-                for (rule, name), count in counts.items()
-            ]
-        )
-    )
+    findings = [
+        record(rule_name=rule, column_name=name, violations=count, rows_checked=F.count("*"))
+        for (rule, name), count in counts.items()
+    ]
+    return events.select(one_row_each(findings))
 
 
 def _one_delivery_per_event(deliveries: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:

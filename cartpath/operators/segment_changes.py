@@ -3,7 +3,7 @@
 Several scorings are computed side by side as groups of one table, not one after another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from cartpath.schemas import TIME
 
 PERIOD_DAYS = 90
 
+Formula = Callable[[Column], Column]
+
 
 def lookback_comparison(
     events: DataFrame, lookbacks: Sequence[int] = (90, 180, 365, 730), usual: int = LOOKBACK_DAYS
@@ -100,11 +102,11 @@ def segment_size_projection(migration: DataFrame, periods: int = 8) -> DataFrame
     states = F.lit([*SEGMENTS, UNSCORED])
     moves, exits = F.col("moves"), F.col("exits")
 
-    def arriving(among: Column, state: Column, customers_of) -> Column:
+    def arriving(among: Column, state: Column, customers_of: Formula) -> Column:
         inbound = F.filter(among, lambda move: move["to_segment"] == state)
         return F.aggregate(inbound, F.lit(0.0), lambda so_far, move: so_far + customers_of(move))
 
-    def per_state(holding_of) -> Column:
+    def per_state(holding_of: Formula) -> Column:
         return F.map_from_arrays(states, F.transform(states, holding_of))
 
     def today(state: Column) -> Column:

@@ -29,10 +29,11 @@ def conversion_anomalies(
     )
     viewed, paid, rate = F.col("viewed_sessions"), F.col("paid_sessions"), F.col("baseline_rate")
     before = previous_days("event_date", baseline_days)
+    baseline = ratio(F.sum(paid).over(before), F.sum(viewed).over(before))
     variance = viewed * rate * (1 - rate)
     z_score = F.when(variance > 0, F.round((paid - viewed * rate) / F.sqrt(variance), 4))
     return (
-        daily.withColumn("baseline_rate", ratio(F.sum(paid).over(before), F.sum(viewed).over(before)))
+        daily.withColumn("baseline_rate", baseline)
         .withColumn("z_score", z_score)
         .withColumn("is_anomaly", (F.abs("z_score") > z_limit).eqNullSafe(True))
     )

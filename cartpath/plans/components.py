@@ -27,10 +27,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    node, neighbour = F.col("node"), F.col("neighbour")
-    return edges.select(
-        one_row_each([record(node=node, neighbour=neighbour), record(node=neighbour, neighbour=node)])
-    )
+    reverse = record(node=F.col("neighbour"), neighbour=F.col("node"))
+    return edges.select(one_row_each([F.struct("node", "neighbour"), reverse]))
 
 
 def _all_stars(edges: DataFrame) -> bool:

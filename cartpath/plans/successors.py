@@ -68,7 +68,8 @@ def with_next(rows: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
 
     Adds ``next``, a struct of the successor's columns that is null at the group's end, and
     ``piece``, which rises along the order. Aggregating on ``by`` and ``piece`` first keeps a hot
-    group spread, and normally needs no further shuffle.
+    group spread, and normally needs no further shuffle. ``rows`` is read more than once and must
+    be the same each time.
     """
     cuts = HotGroupCuts(rows, [by], order)
     next_in_piece = F.lead(cuts.row_key).over(Window.partitionBy(by, "piece").orderBy(*order))

@@ -117,10 +117,11 @@ WITH outcomes AS (
     SELECT user_id, count(session_id) AS sessions,
            count(session_id) FILTER (added_to_cart = 1) AS carted_sessions,
            count(session_id) FILTER (completed_payment = 1) AS paid_sessions,
-           count(session_id) FILTER (added_to_cart > completed_payment) AS abandoned_sessions,
-           {sql.total("final_cart_value", "added_to_cart > completed_payment AND session_id NOT NULL")}
-               AS lost_gmv_inr
-    FROM ({sql.stage_flags()}) GROUP BY user_id)
+           count(*) FILTER (lost) AS abandoned_sessions,
+           {sql.total("final_cart_value", "lost")} AS lost_gmv_inr
+    FROM (SELECT *, added_to_cart > completed_payment AND session_id IS NOT NULL AS lost
+          FROM ({sql.stage_flags()}))
+    GROUP BY user_id)
 SELECT outcomes.*, completed_gmv_inr, last_seen_at,
        coalesce(Customer_Segment, 'Unscored') AS Customer_Segment
 FROM outcomes

@@ -10,7 +10,8 @@ from cartpath.sources.tables import read_table
 
 
 def _store_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "store_orders"), read_table(spark, data_dir, "unpaid_sessions")
+    orders = read_table(spark, data_dir, "store_orders")
+    return orders, read_table(spark, data_dir, "unpaid_sessions")
 
 
 def orders_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ EXPAND_SESSIONS_SQL = f"""
 SELECT session_id, step::INT AS step, user_id,
        base_ts + to_minutes(sum(CASE WHEN step = 0 THEN 0
                                      WHEN gap_minutes[step] >= 0 THEN gap_minutes[step] ELSE 1 END)
-                            OVER (PARTITION BY session_id ORDER BY step)::BIGINT) AS event_timestamp,
+                            OVER (PARTITION BY session_id ORDER BY step)::BIGINT)
+           AS event_timestamp,
        event_type, if(reach_stage = 0, 0, cart_value) AS cart_value_inr
 FROM (SELECT *, unnest(route) AS event_type, generate_subscripts(route, 1) - 1 AS step
       FROM (SELECT *, {_ROUTE} AS route FROM unpaid_sessions WHERE reach_stage BETWEEN 0 AND 3))
@@ -98,7 +100,8 @@ WITH sessions AS (
 SELECT 'EVT_' || (899999 + row_number() OVER (ORDER BY session_id, step)) AS event_id, user_id,
        session_id, base_ts + to_minutes(step) AS event_timestamp, event_type,
        cart_value AS cart_value_inr
-FROM (SELECT *, unnest(route) AS event_type, generate_subscripts(route, 1) - 1 AS step FROM sessions)
+FROM (SELECT *, unnest(route) AS event_type, generate_subscripts(route, 1) - 1 AS step
+      FROM sessions)
 """
 
 

@@ -21,7 +21,8 @@ _STAGE_COUNTS = (
 def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline funnel, from the log stored as the warehouse's event fact."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace_table(EVENT_FACT_TABLE, read_events(spark, data_dir).select(*EVENT_FACT.names))
+    fact = read_events(spark, data_dir).select(*EVENT_FACT.names)
+    warehouse.replace_table(EVENT_FACT_TABLE, fact)
     return warehouse.sql(funnel.funnel_summary_text())
 
 
@@ -126,7 +127,8 @@ SELECT stage_no::INT AS stage_no, {sql.STAGE_LABELS}[stage_no + 1] AS stage,
        if(stage_no = 3, NULL, stopped_sessions / nullif(reached_sessions, 0)) AS drop_off_rate
 FROM range(4) stages(stage_no)
 LEFT JOIN (SELECT max({sql.STAGE_NO}) AS furthest, max(cart_value_inr) AS largest
-           FROM user_events WHERE session_id IS NOT NULL GROUP BY session_id) ON furthest >= stage_no
+           FROM user_events WHERE session_id IS NOT NULL GROUP BY session_id)
+       ON furthest >= stage_no
 GROUP BY stage_no
 """
 

@@ -17,7 +17,8 @@ DASHBOARD_KPIS_SQL = f"""
 SELECT * EXCLUDE (hundredths),
        format('₹{{}}{{:,}}.{{:02d}} Cr', if(lost_gmv_inr < 0 AND hundredths > 0, '-', ''),
               hundredths // 100, hundredths % 100) AS lost_gmv_display
-FROM (SELECT *, floor(abs(lost_gmv_inr) + 50000)::BIGINT // 100000 AS hundredths FROM ({sql.kpis()}))
+FROM (SELECT *, floor(abs(lost_gmv_inr) + 50000)::BIGINT // 100000 AS hundredths
+      FROM ({sql.kpis()}))
 """
 
 
@@ -118,7 +119,8 @@ def kpis_trailing_28_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KPIS_TRAILING_28_DAYS_SQL = sql.kpis(
-    """(FROM (SELECT *, event_timestamp::DATE + unnest(range(28))::INT AS window_end FROM user_events)
+    """(FROM (SELECT *, event_timestamp::DATE + unnest(range(28))::INT AS window_end
+              FROM user_events)
         WHERE window_end IN (SELECT event_timestamp::DATE FROM user_events))""",
     "window_end",
 )
@@ -161,7 +163,8 @@ this AS (
     FROM entries GROUP BY view_month, device),
 previous AS (SELECT * REPLACE ((view_month + INTERVAL 1 MONTH)::DATE AS view_month) FROM this),
 paired AS (
-    SELECT view_month, device, coalesce(this.n, 0) AS sessions, coalesce(this.p, 0) AS paid_sessions,
+    SELECT view_month, device, coalesce(this.n, 0) AS sessions,
+           coalesce(this.p, 0) AS paid_sessions,
            coalesce(this.r, 0) AS r1, coalesce(this.w, 0) AS w1,
            coalesce(previous.r, 0) AS r0, coalesce(previous.w, 0) AS w0
     FROM this FULL JOIN previous USING (view_month, device))

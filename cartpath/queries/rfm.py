@@ -139,7 +139,8 @@ def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 RFM_SEGMENT_PROFILE_SQL = f"""
 SELECT Customer_Segment, count(*) AS customers,
        row_number() OVER (ORDER BY customers DESC, Customer_Segment)::INT AS size_rank,
-       customers / sum(customers) OVER () AS customer_share, {sql.total("Monetary")} AS monetary_inr,
+       customers / sum(customers) OVER () AS customer_share,
+       {sql.total("Monetary")} AS monetary_inr,
        monetary_inr / nullif(sum(monetary_inr) OVER (), 0) AS monetary_share,
        avg(Recency) AS mean_recency, avg(Frequency) AS mean_frequency,
        list_sort(list(Monetary))[(count(*) + 1) // 2] AS median_monetary_inr

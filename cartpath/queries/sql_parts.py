@@ -86,7 +86,8 @@ def kpis(events: str = "user_events", *slices: str) -> str:
 def scaled_edges(values: str, levels: int) -> str:
     """The distinct interpolated quantiles of a sorted list, each multiplied by ``levels``."""
     at, beyond = f"k * (len({values}) - 1) // {levels}", f"(k * (len({values}) - 1) % {levels})"
-    edge = f"{values}[{at} + 1] * ({levels} - {beyond}) + coalesce({values}[{at} + 2], 0) * {beyond}"
+    lower, upper = f"{values}[{at} + 1]", f"coalesce({values}[{at} + 2], 0)"
+    edge = f"{lower} * ({levels} - {beyond}) + {upper} * {beyond}"
     return f"list_sort(list_distinct([{edge} FOR k IN range({levels + 1})]))"
 
 
@@ -123,7 +124,8 @@ def scored_buyers(measures: str) -> str:
         FROM measures JOIN edges ON measures.scoring IS NOT DISTINCT FROM edges.scoring)
     SELECT *, (100 * R_Score + 10 * F_Score + M_Score)::TEXT AS RFM_Score,
            CASE WHEN R_Score <= 2 AND F_Score > 0 THEN if(F_Score > 2, 'At Risk', 'Hibernating')
-                WHEN F_Score > 2 THEN if(least(R_Score, F_Score) > 3, 'Champions', 'Loyal Customers')
+                WHEN F_Score > 2
+                    THEN if(least(R_Score, F_Score) > 3, 'Champions', 'Loyal Customers')
                 WHEN R_Score > 3 AND F_Score = 1 THEN 'New Buyers'
                 ELSE 'Need Attention' END AS Customer_Segment
     FROM scores

@@ -67,7 +67,8 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ABANDONED_CARTS_SQL = f"""
 WITH gaps AS (
-    SELECT *, lag(event_timestamp) OVER (PARTITION BY session_id ORDER BY event_timestamp) AS previous
+    SELECT *, lag(event_timestamp) OVER (PARTITION BY session_id ORDER BY event_timestamp)
+                  AS previous
     FROM user_events WHERE {_ON_TIME} AND session_id IS NOT NULL),
 bursts AS (
     SELECT *, count(*) FILTER (event_timestamp > previous + INTERVAL 30 MINUTE)
@@ -120,7 +121,7 @@ STREAM_ORDER_REVENUE_SQL = f"""
 SELECT order_date, payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS order_count,
        {sql.total("payment_value * 19")} AS amount_inr
 FROM raw_payments
-JOIN (SELECT order_id, min(order_purchase_timestamp)::DATE AS order_date FROM raw_orders GROUP BY ALL)
-     USING (order_id)
+JOIN (SELECT order_id, min(order_purchase_timestamp)::DATE AS order_date
+      FROM raw_orders GROUP BY ALL) USING (order_id)
 GROUP BY order_date, payment_type
 """

@@ -18,7 +18,7 @@ from cartpath.sources.warehouse import EVENT_FACT_TABLE, Warehouse
 
 RECENT_DAYS = 30
 
-_IS_RECENT = f"received_at >= (SELECT max(received_at) FROM user_events) - INTERVAL {RECENT_DAYS} DAY"
+_IS_RECENT = f"received_at >= (SELECT max(received_at) FROM user_events) - to_days({RECENT_DAYS})"
 
 
 def _fields(line: str) -> str:
@@ -64,7 +64,8 @@ def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_ORDER_FILES_SQL = rf"""
-WITH files AS (SELECT file_id, regexp_split_to_array(content, '\r?\n') AS lines FROM order_csv_files),
+WITH files AS (
+    SELECT file_id, regexp_split_to_array(content, '\r?\n') AS lines FROM order_csv_files),
 records AS (
     SELECT file_id, header, {_fields("line")} AS fields
     FROM (SELECT file_id, {_fields("lines[1]")} AS header, unnest(lines[2:]) AS line FROM files)
@@ -170,7 +171,8 @@ labelled AS (
     SELECT user_events.*, coalesce(Customer_Segment, 'Unscored') AS Customer_Segment
     FROM user_events LEFT JOIN dimension USING (user_id))
 SELECT Customer_Segment,
-       (SELECT count(*) FROM dimension d WHERE d.Customer_Segment = k.Customer_Segment) AS customers,
+       (SELECT count(*) FROM dimension d WHERE d.Customer_Segment = k.Customer_Segment)
+           AS customers,
        * EXCLUDE (Customer_Segment)
 FROM ({sql.kpis("labelled", "Customer_Segment")}) k
 """
@@ -211,7 +213,8 @@ DAILY_KPI_REFRESH_SQL = f"""
 SELECT k.*, refresh_action
 FROM ({KPIS_BY_DAY_SQL}) k
 JOIN (SELECT event_timestamp::DATE AS day,
-             if(bool_and(recent), 'added', if(bool_or(recent), 'replaced', 'kept')) AS refresh_action
+             if(bool_and(recent), 'added', if(bool_or(recent), 'replaced', 'kept'))
+                 AS refresh_action
       FROM (SELECT *, {_IS_RECENT} AS recent FROM user_events) GROUP BY day)
   ON day IS NOT DISTINCT FROM event_date
 """

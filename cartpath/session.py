@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A job has more stages than the default cache holds, and a stream repeats them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column costs more than planning most reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -52,7 +52,7 @@ class BatchTable:
     def append(self, batch: Batch, rows: DataFrame) -> None:
         """Add rows, unless the batch is done."""
         if not self.has(batch):
-            self._commit(batch, rows, keep=self._folders())
+            self._commit(batch, rows, keep=self._folders(rows))
 
     def replace(self, batch: Batch, rows: DataFrame) -> None:
         """Make these the only rows, unless the batch is done. They may derive from the table."""
@@ -74,7 +74,7 @@ class BatchTable:
         """
         if self.has(batch):
             return
-        folders = self._folders()
+        folders = self._folders(rows)
         if not folders:
             self._commit(batch, rows, keep=())
             return
@@ -105,9 +105,14 @@ class BatchTable:
         names = self._commit_names()
         return (self._commits / names[-1]).read_json() if names else None
 
-    def _folders(self) -> list[str]:
+    def _folders(self, new_rows: DataFrame) -> list[str]:
         latest = self._latest_commit()
-        return latest["folders"] if latest else []
+        if latest is None:
+            return []
+        columns = StructType.fromJson(latest["schema"]).names
+        if columns != new_rows.columns:
+            raise ValueError(f"the table has the columns {columns}, not {new_rows.columns}")
+        return latest["folders"]
 
     def _folder_of_row(self) -> Column:
         return F.regexp_extract("_metadata.file_path", rf"/(\w+(/{_PART}=[^/]+)?)/[^/]+$", 1)

@@ -2,9 +2,12 @@
 
 import json
 from dataclasses import dataclass
+from functools import cached_property
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -17,17 +20,18 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @property
+    @cached_property
     def _hadoop_path(self) -> Any:
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 
-    @property
+    @cached_property
     def _file_system(self) -> Any:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The absolute form of the path, as ``DataFrame.inputFiles`` writes it."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+    def _as_lines(self, java_array: Any) -> list[str]:
+        """Fetch a JVM array in one call, where iterating would take one per element."""
+        wrapped = self.spark._jvm.scala.Predef.genericWrapArray(java_array)
+        return wrapped.mkString("\n").splitlines()
 
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
@@ -38,7 +42,14 @@ class Location:
         if not self.exists():
             return []
         listing = self._file_system.listStatus(self._hadoop_path)
-        return sorted(status.getPath().getName() for status in listing)
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(listing)
+        return sorted(path.rsplit("/", 1)[1] for path in self._as_lines(paths))
+
+    def holds_files_of(self, rows: DataFrame) -> bool:
+        """Whether any file that the rows are read from lies here or below."""
+        here = self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
+        paths = (unquote(urlsplit(file).path) for file in self._as_lines(rows._jdf.inputFiles()))
+        return any(PurePosixPath(path).is_relative_to(here) for path in paths)
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""

@@ -23,7 +23,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.root = Location(spark, folder)
-        self._inputs: set[str] = set()
+        self._inputs: list[DataFrame] = []
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -31,10 +31,8 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def protect(self, *inputs: DataFrame | None) -> None:
-        """Refuse from now on to replace any output that holds files of these inputs."""
-        below = f"{self.root.uri()}/"
-        files = (file for rows in inputs if rows is not None for file in rows.inputFiles())
-        self._inputs = {file for file in files if file.startswith(below)}
+        """Name the inputs of the job that is starting; no output that holds them is replaced."""
+        self._inputs = [rows for rows in inputs if rows is not None]
 
     def replace_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -51,13 +49,15 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A stored table, whether it is replaced whole or kept current batch by batch."""
-        incremental = self.batch_table(name)
+        incremental = BatchTable(self.root / name)
         if incremental.batches():
             return incremental.read()
         return self.spark.read.parquet((self.root / name).path)
 
     def batch_table(self, name: str, part: Column | None = None) -> BatchTable:
         """A table that is kept current batch by batch."""
+        if (self.root / name / "_SUCCESS").exists():
+            raise ValueError(f"{name} belongs to a job that replaces it whole; use another folder")
         return BatchTable(self.root / name, part)
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
@@ -84,7 +84,6 @@ class Warehouse:
 
     def _replaceable(self, name: str, rows: DataFrame) -> str:
         target = self.root / name
-        inside = f"{target.uri()}/"
-        if any(f"{file}/".startswith(inside) for file in (*self._inputs, *rows.inputFiles())):
+        if target.exists() and any(map(target.holds_files_of, (*self._inputs, rows))):
             raise ValueError(f"{target.path} holds input of this job and will not be replaced")
         return target.path

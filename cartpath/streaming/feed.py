@@ -20,7 +20,7 @@ ON_TIME = 24 * HOUR
 # One on-time row may run a day ahead of the collector and the next a day behind it.
 WATERMARK_DELAY = 2 * ON_TIME + HOUR
 
-# A row of this type, without a session, only says that the collector's clock has moved on.
+# A row of this type, without any id, only says that the collector's clock has moved on.
 HEARTBEAT = "Collector Heartbeat"
 
 _STREAM_SETTINGS = {
@@ -48,7 +48,7 @@ def is_on_time() -> Column:
 
 def is_heartbeat() -> Column:
     """Whether the row is a heartbeat, not an event; never null."""
-    return F.col("event_type").eqNullSafe(HEARTBEAT) & F.col("session_id").isNull()
+    return F.col("event_type").eqNullSafe(HEARTBEAT) & F.col("event_id").isNull()
 
 
 def watermarked(events: DataFrame, wanted: Column) -> DataFrame:

@@ -94,11 +94,14 @@ def revise_funnel(warehouse: Warehouse, events: DataFrame, batch: int) -> None:
     changes = funnel_counts(sessions, ["sign", "start_date"], F.count("*").alias("groups"))
 
     stored = funnel.read(changes.drop("sign").schema)
-    figures = [field for field in stored.schema if field.name != "start_date"]
+    signed_sums = [
+        F.sum(F.col(name) * F.col("sign")).cast(kind).alias(name)
+        for name, kind in stored.drop("start_date").dtypes
+    ]
     revised = (
         changes.unionByName(stored.withColumn("sign", F.lit(1)))
         .groupBy("start_date")
-        .agg(*(F.sum(F.col(f.name) * F.col("sign")).cast(f.dataType).alias(f.name) for f in figures))
+        .agg(*signed_sums)
         .where(F.col("groups") > 0)
     )
     funnel.replace(batch, revised)

@@ -19,6 +19,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.showConsoleProgress": "false",
         }

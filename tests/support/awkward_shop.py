@@ -32,7 +32,8 @@ SCHEMAS["events"] = FOREIGN_LOG
 TICK = timedelta(microseconds=1)
 LAST_DAY = datetime(2024, 12, 1)
 # Includes both clock changes of 2024 in North America and the edges of every lookback.
-DAYS_BACK = [0, 1, 7, 8, 27, 28, 29, 30, 61, 89, 90, 91, 179, 180, 266, 364, 365, 366, 455, 729, 800]
+DAYS_BACK = [0, 1, 7, 8, 27, 28, 29, 30, 61, 89, 90, 91, 179, 180, 266]
+DAYS_BACK += [364, 365, 366, 455, 729, 800]
 OFFSETS = [timedelta(seconds=s) for s in (0, 0, 1, 59, 60, 1800, 3600, 7200, 9000, 86399)]
 OFFSETS += [TICK, timedelta(minutes=30) + TICK, timedelta(hours=2) + TICK]
 DELAYS = [timedelta(hours=h) for h in (0, 0, 0, 0, 1, 24, -24, 24 * 40, 24 * 300)]
@@ -91,7 +92,8 @@ class _Shop:
         for number in range(700):
             at = crawl_start + timedelta(seconds=self.random.randrange(900))
             kind = self.pick([VIEW] * 6 + list(STAGES))
-            rows.append(self.delivery(f"c{number % 650}", self.pick(["bot", None]), "crawl", at, kind))
+            who = self.pick(["bot", None])
+            rows.append(self.delivery(f"c{number % 650}", who, "crawl", at, kind))
         for link in range(25):
             for user in (f"chain{link * 7 % 26}", f"chain{(link + 1) * 7 % 26}"):
                 rows.append(self.delivery(f"l{link}{user}", user, f"link{link}", self.time(), VIEW))
@@ -176,7 +178,8 @@ class _Shop:
             event_id = self.pick([f"e{self.random.randrange(500)}"] * 2 + ["again"])
             kind = self.pick([*STAGES, *STAGES, "Other, with comma", "é" * 32, "é" * 33, ""])
             when, amount = self.pick(TIME_TEXTS), self.pick(AMOUNT_TEXTS)
-            lines.append(self.csv_line([event_id, self.csv_id(), self.csv_id(), when, kind, amount]))
+            user, session = self.csv_id(), self.csv_id()
+            lines.append(self.csv_line([event_id, user, session, when, kind, amount]))
         return [(number * 3, "kiosk.csv", line) for number, line in enumerate(lines)]
 
     def order_csv_files(self) -> list[tuple]:

@@ -54,7 +54,7 @@ def test_each_export_feeds_the_next_job(spark, warehouse, run, raw_options):
     assert tuples(dimension, "user_id", "Frequency", "Monetary") == [("p1", "1", "20.00")]
 
 
-def test_a_second_refresh_from_raw_exports_converts_only_once(warehouse, run, raw_options, tmp_path):
+def test_a_second_refresh_does_not_convert_twice(warehouse, run, raw_options, tmp_path):
     for _ in range(2):
         run("refresh-from-raw", *raw_options)
     assert tuples(warehouse.table("dim_customer_rfm"), "Frequency", "Monetary") == [
@@ -91,7 +91,7 @@ def test_a_job_refuses_to_replace_the_folder_that_holds_its_input(warehouse, run
 
 def test_order_files_are_read_by_their_own_headers(warehouse, run, tmp_path):
     files = {
-        "reordered": "user_id,transaction_amount_inr,order_timestamp,order_id\r\nu,2,,o1\r\nu,2\r\n",
+        "moved": "user_id,transaction_amount_inr,order_timestamp,order_id\r\nu,2,,o1\r\nu,2\r\n",
         "no amount": 'order_id,user_id,order_timestamp\no2,"a,""b""",2024-01-01 10:00:00\n',
         "unprepared": "order_id,customer_id\no3,c\n",
     }

@@ -72,7 +72,8 @@ def test_an_hour_is_written_once_no_on_time_row_can_join_it(warehouse, deliver):
 def test_a_burst_is_written_once_no_on_time_row_can_extend_it(warehouse, deliver):
     for batch in [[event("s", "C", value=1)], *clocks_at_both_extremes("K")]:
         deliver(windows.abandoned_carts, *batch)
-    assert tuples(warehouse.table(windows.ABANDONED_TABLE)) == [("s", at(), at(minutes=30), True, 9)]
+    bursts = warehouse.table(windows.ABANDONED_TABLE)
+    assert tuples(bursts) == [("s", at(), at(minutes=30), True, 9)]
 
 
 def test_a_checkout_waits_for_the_last_payment_that_could_be_on_time(warehouse, deliver):
@@ -118,14 +119,16 @@ def test_a_stream_resumes_from_a_half_written_batch(
     spark, warehouse, awkward_shop, job, written_last, read, sql
 ):
     events = read_events(spark, awkward_shop)
-    run_with_stops(lambda: replay(warehouse, events, job, 2, close=True), second_commit(written_last))
+    stop = second_commit(written_last)
+    run_with_stops(lambda: replay(warehouse, events, job, 2, close=True), stop)
     assert_matches_sql(read(warehouse), sql, awkward_shop)
 
 
 def test_booked_and_quarantined_payments_add_up_after_a_stop(spark, warehouse, awkward_shop):
     payments = read_table(spark, awkward_shop, "raw_payments")
     job = partial(live_tables.order_revenue, orders=read_table(spark, awkward_shop, "raw_orders"))
-    run_with_stops(lambda: replay(warehouse, payments, job, 2), second_commit("order_revenue_orders"))
+    stop = second_commit("order_revenue_orders")
+    run_with_stops(lambda: replay(warehouse, payments, job, 2), stop)
 
     revenue = live_tables.read_order_revenue(warehouse)
     assert_matches_sql(revenue, stream_reports.STREAM_ORDER_REVENUE_SQL, awkward_shop)
