@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.columns import ColumnOrName, as_column, first_match
 
+# The names of the six customer segments.
 SEGMENTS = (
     "Champions",
     "Loyal Customers",

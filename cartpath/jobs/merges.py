@@ -11,7 +11,7 @@ from cartpath.functions.money import total
 from cartpath.operators.kpis import kpis_by_day
 from cartpath.operators.orders import order_owners
 from cartpath.operators.quality import latest_deliveries
-from cartpath.operators.segment_changes import dimension_changes
+from cartpath.operators.segment_changes import apply_differences, change_feed, dimension_differences
 from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import join_matching_nulls
 from cartpath.schemas import EVENT_DELIVERIES, TIME
@@ -41,7 +41,9 @@ def upsert_event_fact(
 
 
 def _add_up_payments(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("order_id", "user_id", "order_timestamp").agg(
+    return orders.groupBy("order_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("order_timestamp").alias("order_timestamp"),
         F.sum("payment_rows").alias("payment_rows"),
         total("transaction_amount_brl").alias("transaction_amount_brl"),
         F.max("last_received_at").alias("last_received_at"),
@@ -56,7 +58,10 @@ def merge_payments(
     min_batches: int = MIN_BATCHES,
     period: Period = month_of,
 ) -> DataFrame:
-    """Add the payments not yet taken in to the totals in ``prepared_orders``, and return it."""
+    """Add the payments not yet taken in to the totals in ``prepared_orders``, and return it.
+
+    Payments whose order or customer is unknown when their batch is taken in are left out.
+    """
     table = warehouse.batch_table("prepared_orders", period("order_timestamp"))
     owners = materialize(order_owners(orders, customers))
 
@@ -117,13 +122,14 @@ def _on_dates_of(events: DataFrame) -> Column:
 def merge_customer_dimension(warehouse: Warehouse, scored: DataFrame, batch: Batch) -> DataFrame:
     """Bring the customer dimension in line with a new scoring, and return this batch's changes.
 
-    Recency moves for everyone between two scorings, so all surviving rows are updated; the feed
-    ``dim_customer_rfm_changes`` lists only inserts, deletes and new scores or segments. The feed
-    is written first, while the old dimension is still there to compare with.
+    The feed ``dim_customer_rfm_changes`` is written first, while the old dimension is still there
+    to compare with. Recency moves for everyone between two days, so the merge rewrites all files.
     """
     dimension = warehouse.batch_table(CUSTOMER_TABLE)
     feed = warehouse.batch_table(f"{CUSTOMER_TABLE}_changes")
-    changes = dimension_changes(dimension.read(scored.schema), scored)
-    feed.append(batch, changes.withColumn("batch", F.lit(str(batch))))
-    dimension.replace(batch, scored)
+    if not dimension.has(batch):
+        stored = dimension.read(scored.schema)
+        differences = materialize(dimension_differences(stored, scored))
+        feed.append(batch, change_feed(differences).withColumn("batch", F.lit(str(batch))))
+        dimension.replace(batch, apply_differences(stored, differences))
     return feed.read().where(F.col("batch") == str(batch)).drop("batch")

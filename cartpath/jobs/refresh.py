@@ -14,7 +14,8 @@ from cartpath.operators.customers import kpis_by_segment
 from cartpath.operators.event_log import build_event_log
 from cartpath.operators.funnel import funnel_summary
 from cartpath.operators.orders import prepare_orders, table_counts
-from cartpath.operators.rfm import LOOKBACK_DAYS, rfm_segments, segment_counts
+from cartpath.operators.rfm import LOOKBACK_DAYS, rfm_segments, scoring_extract, segment_counts
+from cartpath.plans.scratch import materialize
 from cartpath.schemas import EVENT_FACT, ORDERS
 from cartpath.sources.csv_files import read_csv
 from cartpath.sources.warehouse import CUSTOMER_TABLE, EVENT_FACT_TABLE, Warehouse
@@ -38,7 +39,8 @@ def export_customer_segments(
     """Score the buyers in a CSV of events, export the dimension as CSV and return its rows."""
     events = read_csv(warehouse.spark, events_csv, EVENT_FACT)
     warehouse.protect(events)
-    customers = warehouse.export_csv(CUSTOMER_TABLE, rfm_segments(events, lookback_days))
+    scored = rfm_segments(materialize(scoring_extract(events)), lookback_days)
+    customers = warehouse.export_csv(CUSTOMER_TABLE, scored)
     sizes = dict(segment_counts(customers).collect())
     warehouse.write_report("rfm_segments", customers=sum(sizes.values()), segments=sizes)
     return customers

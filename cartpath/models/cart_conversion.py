@@ -15,7 +15,7 @@ from cartpath.models.fitting import (
 )
 from cartpath.plans.literals import constant
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import join_keeping_copies
+from cartpath.plans.skew import join_ignoring_copies
 from cartpath.sources.warehouse import Warehouse
 
 DEVICES = ("app", "desktop", "mobile", "tablet")
@@ -37,10 +37,10 @@ def first_carts(events: DataFrame) -> DataFrame:
     )
     views = events.where(is_stage(VIEW)).select("session_id", time)
     browsing = (
-        join_keeping_copies(views, carts.select("session_id", "carted_at"), ["session_id"])
+        join_ignoring_copies(views, carts.select("session_id", "carted_at"), ["session_id"])
         .where(time <= F.col("carted_at"))
         .groupBy("session_id")
-        .agg(F.count("*").alias("views"), F.min(time).alias("first_view_at"))
+        .agg(F.countDistinct(time).alias("views"), F.min(time).alias("first_view_at"))
     )
     return carts.join(browsing, "session_id", "left")
 

@@ -27,8 +27,11 @@ from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import hot_keys
 from cartpath.schemas import AMOUNT, EVENT_FACT, SESSION_SUMMARIES
 
+# The numbers in the first backfilled session id and event id.
 FIRST_SESSION_NO = 800_001
 FIRST_EVENT_NO = 900_000
+
+# The share of all sessions that typically ends without a payment.
 BENCHMARK_ABANDONMENT = 0.70
 
 LOOPED_ROUTE = (VIEW, CART, VIEW, CHECKOUT, PAYMENT)

@@ -25,7 +25,7 @@ from cartpath.functions.stages import (
 from cartpath.operators.ranking import distribution, percentile
 from cartpath.plans.ordered import running_totals
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import join_keeping_copies
+from cartpath.plans.skew import join_ignoring_copies
 from cartpath.plans.successors import with_next
 
 STAGE_LETTERS = "VCKP"
@@ -153,7 +153,7 @@ def browsing_loop_impact(events: DataFrame) -> DataFrame:
     time, checkout_at = F.col("event_timestamp"), F.col("checkout_at")
     views = named.where(is_stage(VIEW)).select("session_id", time)
     loops = (
-        join_keeping_copies(views, carts, ["session_id"])
+        join_ignoring_copies(views, carts, ["session_id"])
         .where((time > F.col("carted_at")) & (checkout_at.isNull() | (time < checkout_at)))
         .select("session_id", F.lit(True).alias("has_loop"))
         .distinct()

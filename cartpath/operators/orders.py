@@ -9,7 +9,13 @@ from cartpath.functions.clock import DAY, HOUR, elapsed, month_of
 from cartpath.functions.columns import all_matches, first_match, or_zero, ratio
 from cartpath.functions.money import INR_PER_BRL, Rate, exchanged, total
 from cartpath.functions.stages import PAYMENT, is_stage
-from cartpath.plans.skew import hot_keys, join_keeping_copies, lookup_join, many_to_many_join
+from cartpath.plans.skew import (
+    hot_keys,
+    join_ignoring_copies,
+    join_keeping_copies,
+    lookup_join,
+    many_to_many_join,
+)
 from cartpath.plans.successors import first_at_or_after
 from cartpath.schemas import AMOUNT, RAW_CUSTOMERS, RAW_ORDERS, TOTAL
 
@@ -62,7 +68,7 @@ def prepare_orders(orders: DataFrame, payments: DataFrame, customers: DataFrame)
 def order_owners(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Exactly one row per order with a known customer: its smallest person and earliest time."""
     people = customers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("user_id"))
-    owned = join_keeping_copies(orders.select(*RAW_ORDERS.names), people, ["customer_id"])
+    owned = join_ignoring_copies(orders.select(*RAW_ORDERS.names), people, ["customer_id"])
     return owned.groupBy("order_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("order_purchase_timestamp").alias("order_timestamp"),

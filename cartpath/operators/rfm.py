@@ -56,6 +56,26 @@ def events_of_stage(events: DataFrame, label: str = PAYMENT) -> DataFrame:
     return events.where(is_stage(label))
 
 
+def scoring_extract(events: DataFrame) -> DataFrame:
+    """A much smaller log with the same scores: the payments, and one row for the latest time.
+
+    Scoring scans its log twice, which is cheap for Parquet but means parsing text twice.
+    """
+    is_payment = is_stage(PAYMENT)
+    labels = ("event_type", "user_id", "session_id")
+    return (
+        events.groupBy(
+            *(F.when(is_payment, F.col(name)).alias(name) for name in labels),
+            F.when(is_payment, F.col("event_timestamp")).alias("paid_at"),
+        )
+        .agg(
+            F.max("event_timestamp").alias("event_timestamp"),
+            total("cart_value_inr").alias("cart_value_inr"),
+        )
+        .drop("paid_at")
+    )
+
+
 def rfm_measures(snapshot: Column) -> list[Column]:
     """Aggregates over a buyer's payments: paying sessions, amount and whole days since the last."""
     return [

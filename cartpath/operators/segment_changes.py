@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import month_number
 from cartpath.functions.clock import DAY, elapsed, month_of
-from cartpath.functions.columns import all_matches, first_match, or_zero, ratio, record
+from cartpath.functions.columns import all_matches, first_match, or_zero, ratio
 from cartpath.functions.money import total
 from cartpath.functions.segments import SEGMENTS, UNSCORED, or_unscored
 from cartpath.operators.rfm import (
@@ -195,25 +195,32 @@ def segment_history(events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Da
     )
 
 
-def dimension_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The customers who were inserted, deleted or given another score or segment."""
+def dimension_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The customers whose row differs in any way, with it as structs ``old`` and ``new``."""
+    return (
+        old.select("user_id", F.struct("*").alias("old"))
+        .join(new.select("user_id", F.struct("*").alias("new")), "user_id", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+    )
 
-    def side(customers: DataFrame, name: str) -> DataFrame:
-        standing = record(score=F.col("RFM_Score"), segment=F.col("Customer_Segment"))
-        return customers.select("user_id", standing.alias(name))
 
-    before, after = F.col("old"), F.col("new")
-    change = first_match([(before.isNull(), "insert"), (after.isNull(), "delete")], "update")
-    return (
-        side(old, "old")
-        .join(side(new, "new"), "user_id", "full")
-        .where(~before.eqNullSafe(after))
-        .select(
-            "user_id",
-            change.alias("change_type"),
-            before["score"].alias("old_score"),
-            after["score"].alias("new_score"),
-            before["segment"].alias("old_segment"),
-            after["segment"].alias("new_segment"),
-        )
+def apply_differences(old: DataFrame, differences: DataFrame) -> DataFrame:
+    """The dimension after the inserts, updates and deletes that the differences describe."""
+    written = differences.where(F.col("new").isNotNull()).select("new.*")
+    return old.join(differences, "user_id", "left_anti").unionByName(written)
+
+
+def change_feed(differences: DataFrame) -> DataFrame:
+    """The differences that matter downstream: inserts, deletes and new scores or segments."""
+    old, new = F.col("old"), F.col("new")
+    change = first_match([(old.isNull(), "insert"), (new.isNull(), "delete")], "update")
+    same_score = old["RFM_Score"].eqNullSafe(new["RFM_Score"])
+    same_segment = old["Customer_Segment"].eqNullSafe(new["Customer_Segment"])
+    return differences.where(~(same_score & same_segment)).select(
+        "user_id",
+        change.alias("change_type"),
+        old["RFM_Score"].alias("old_score"),
+        new["RFM_Score"].alias("new_score"),
+        old["Customer_Segment"].alias("old_segment"),
+        new["Customer_Segment"].alias("new_segment"),
     )

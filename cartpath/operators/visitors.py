@@ -1,63 +1,16 @@
-"""Who is really behind the log: visits, linked accounts and automated traffic."""
+"""Who is really behind the log: linked accounts and automated traffic."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.functions.clock import MINUTE, since_epoch
+from cartpath.functions.clock import MINUTE
 from cartpath.functions.columns import one_row_each, record
-from cartpath.functions.stages import CART, PAYMENT, has_stage
 from cartpath.plans.components import component_roots
 from cartpath.plans.ordered import running_totals
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import join_keeping_copies, lookup_join
-
-
-def sessionize_by_inactivity(events: DataFrame, timeout: timedelta = 30 * MINUTE) -> DataFrame:
-    """Each user's visits, a new one beginning after more than ``timeout`` without an event.
-
-    Time is cut into slots as long as the timeout, so no visit can end inside a slot. Visits are
-    found among the slots, of which even a shared account has only as many as the calendar.
-    """
-    micros, width = since_epoch("event_timestamp"), timeout // timedelta.resolution
-    slotted = events.where(
-        F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
-    ).withColumn("slot", micros - F.pmod(micros, F.lit(width)))
-
-    timeline = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("started_at") <= F.lag("ended_at").over(timeline) + timeout
-    slots = materialize(
-        slotted.groupBy("user_id", "slot")
-        .agg(
-            F.min("event_timestamp").alias("started_at"),
-            F.max("event_timestamp").alias("ended_at"),
-            has_stage(CART).alias("carted"),
-            has_stage(PAYMENT).alias("paid"),
-            F.max("cart_value_inr").alias("cart_value_inr"),
-        )
-        .withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("visit_no", F.sum("opens").over(timeline))
-    )
-
-    slot_key, visit_key = ["user_id", "slot"], ["user_id", "visit_no"]
-    ids = slotted.select(*slot_key, "event_id", "session_id")
-    counts = (
-        join_keeping_copies(ids, slots.select(*slot_key, "visit_no"), slot_key)
-        .groupBy(*visit_key)
-        .agg(
-            F.countDistinct("event_id").alias("event_count"),
-            F.countDistinct("session_id").alias("source_sessions"),
-        )
-    )
-    outcome = ("carted", "paid", "cart_value_inr")
-    visits = slots.groupBy(*visit_key).agg(
-        F.min("started_at").alias("started_at"),
-        *(F.max(name).alias(name) for name in ("ended_at", *outcome)),
-    )
-    return visits.join(counts, visit_key).select(
-        *visit_key, "started_at", "ended_at", "event_count", "source_sessions", *outcome
-    )
+from cartpath.plans.skew import join_ignoring_copies, lookup_join
 
 
 def automated_traffic(
@@ -76,7 +29,7 @@ def automated_traffic(
 
     time = F.col("time")
     changes = (
-        join_keeping_copies(timed, materialize(busy), ["session_id"], "left_semi")
+        join_ignoring_copies(timed, materialize(busy), ["session_id"], "left_semi")
         .groupBy("session_id", "event_id")
         .agg(F.min("event_timestamp").alias("time"), F.min("user_id").alias("user_id"))
         .select(
@@ -120,7 +73,7 @@ def identity_groups(events: DataFrame) -> DataFrame:
         .drop("largest")
     )
     links = (
-        join_keeping_copies(seen, shared_sessions, ["session_id"])
+        join_ignoring_copies(seen, shared_sessions, ["session_id"])
         .select(F.col("user_id").alias("node"), "neighbour")
         .where(F.col("node") > F.col("neighbour"))
     )

@@ -33,7 +33,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     return [key_hash for key_hash, count in busiest if count > max(1, row_count / halves)]
 
 
-def _is_hot(key: Sequence[str], hot: HotKeys) -> Column:
+def is_hot(key: Sequence[str], hot: HotKeys) -> Column:
+    """Whether the row's key is among the :func:`hot_keys`; never null."""
     return F.xxhash64(*key).isin(hot)
 
 
@@ -50,7 +51,7 @@ def lookup_join(
 
     Rows of a hot key are salted by a hash of their content, so a retried task routes them as
     before, and the lookup's rows for that key are copied to every salt. Identical rows share a
-    salt: aggregate them first, or use :func:`join_keeping_copies`.
+    salt: aggregate them first, or use one of the joins for raw rows below.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` from a cheaper
     table with the same keys when ``rows`` is costly to compute twice.
@@ -62,8 +63,8 @@ def lookup_join(
     if hot:
         salts = piece_count(rows.sparkSession)
         own_salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
-        last_salt = F.when(_is_hot(on, hot), salts - 1).otherwise(0)
-        rows = rows.withColumn("_salt", F.when(_is_hot(on, hot), own_salt).otherwise(0))
+        last_salt = F.when(is_hot(on, hot), salts - 1).otherwise(0)
+        rows = rows.withColumn("_salt", F.when(is_hot(on, hot), own_salt).otherwise(0))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         join_columns.append("_salt")
     if match_nulls:
@@ -80,6 +81,17 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(names), same_key, how).drop(*names.values())
 
 
+def join_ignoring_copies(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` for raw rows whose repeats do not matter to the caller.
+
+    Repeats are removed only if some key is hot, since otherwise that shuffle would buy nothing.
+    """
+    hot = hot_keys(rows, on)
+    return lookup_join(rows.distinct() if hot else rows, lookup, on, how, hot=hot)
+
+
 def join_keeping_copies(
     rows: DataFrame,
     lookup: DataFrame,
@@ -88,7 +100,7 @@ def join_keeping_copies(
     *,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """A :func:`lookup_join` for raw rows, where a hot key may be one row repeated many times.
+    """A :func:`lookup_join` for raw rows whose repeats must all come out again.
 
     If any key is hot, copies cross the join as one row with a count and are restored afterwards.
     """
@@ -107,7 +119,7 @@ def many_to_many_join(
     hot_right = hot_keys(right, on)
     if not hot_right:
         return join_keeping_copies(left, right, on, hot=hot_left)
-    crowded = _is_hot(on, hot_right)
+    crowded = is_hot(on, hot_right)
     return join_keeping_copies(left, right.where(~crowded), on, hot=hot_left).unionByName(
         join_keeping_copies(right.where(crowded), left.where(crowded), on, hot=hot_right)
     )

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartpath.operators import visitors
+from cartpath.operators import visitors, visits
 from cartpath.queries import sql_parts as sql
 from cartpath.sources.tables import read_events
 
 
 def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits rebuilt from each user's activity with a timeout of 30 minutes."""
-    return visitors.sessionize_by_inactivity(read_events(spark, data_dir))
+    return visits.sessionize_by_inactivity(read_events(spark, data_dir))
 
 
 SESSIONIZE_BY_INACTIVITY_SQL = f"""

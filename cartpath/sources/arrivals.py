@@ -1,7 +1,8 @@
 """Cutting a table of deliveries into batches by the time they were received.
 
 A batch is named after the last microsecond of ``received_at`` that it covers. So a later run, even
-on a table that has grown, starts exactly where the last finished batch ended.
+on a table that has grown, starts exactly where the last finished batch ended. That relies on new
+rows being received later than all rows that were already there.
 """
 
 import math

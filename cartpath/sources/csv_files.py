@@ -1,6 +1,6 @@
 """CSV files with a header, written and read so that nothing is lost on the way."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,9 +25,9 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of any earlier output there."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a folder of CSV files, each with a header, that :func:`read_csv` restores."""
+    return rows.write.format("csv").options(**_WRITE_OPTIONS)
 
 
 def read_csv(
@@ -40,9 +40,9 @@ def read_csv(
 ) -> DataFrame:
     """Read the schema's columns by their header names, wherever they stand, and type them.
 
-    A missing column is an error unless it is ``optional``, in which case it is left out. Spark
-    cannot split a file whose fields may hold line breaks, so turn ``line_breaks_in_fields`` off
-    for exports that come as a few very large files.
+    A malformed value is an error, and so is a missing column, unless it is ``optional`` and then
+    left out. Spark cannot split a file whose fields may hold line breaks, so turn
+    ``line_breaks_in_fields`` off for exports that come as a few very large files.
     """
     text = spark.read.options(**_READ_OPTIONS, multiLine=line_breaks_in_fields).csv(path)
     missing = [name for name in schema.names if name not in (*text.columns, *optional)]
@@ -52,9 +52,16 @@ def read_csv(
     return text.select(*(F.col(field.name).cast(field.dataType) for field in present))
 
 
+def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+    text = spark.read.text(path, wholetext=whole_files)
+    if text.isEmpty():
+        raise FileNotFoundError(f"there is nothing to load in {path}")
+    return text
+
+
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per text file: ``file_id`` (a hash of its path), ``file_name`` and ``content``."""
-    return spark.read.text(path, wholetext=True).select(
+    return _read_text(spark, path, whole_files=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("content"),
@@ -63,7 +70,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of some text files, with a ``line_id`` that rises in reading order."""
-    lines = spark.read.text(path).select(
+    lines = _read_text(spark, path, whole_files=False).select(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start",

@@ -1,6 +1,7 @@
 """The output folder of a job: its tables, CSV exports, models and run reports."""
 
 import logging
+import re
 from collections.abc import Sequence
 from typing import Any
 
@@ -8,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from cartpath.plans.scratch import scratch_path
 from cartpath.sources.batch_table import BatchTable
-from cartpath.sources.csv_files import read_csv, write_csv
+from cartpath.sources.csv_files import csv_writer, read_csv
 from cartpath.sources.folders import Location
 
 EVENT_FACT_TABLE = "fact_user_events"
 CUSTOMER_TABLE = "dim_customer_rfm"
 
+# Data files, partition folders, and markers or checksums.
+_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|[_.]")
+
 log = logging.getLogger(__name__)
 
 
@@ -63,7 +67,7 @@ class Warehouse:
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``exports/<name>`` as CSV in place of the earlier export, and read it back."""
         path = self._replaceable(f"exports/{name}", rows)
-        write_csv(rows, path)
+        csv_writer(rows).mode("overwrite").save(path)
         return read_csv(self.spark, path, rows.schema)
 
     def sql(self, text: str) -> DataFrame:
@@ -83,7 +87,11 @@ class Warehouse:
         return (self.root / "reports" / f"{job}.json").read_json()
 
     def _replaceable(self, name: str, rows: DataFrame) -> str:
+        """The path of an output, once it is sure that nothing but earlier output lies there."""
         target = self.root / name
-        if target.exists() and any(map(target.holds_files_of, (*self._inputs, rows))):
-            raise ValueError(f"{target.path} holds input of this job and will not be replaced")
+        if target.exists():
+            if any(map(target.holds_files_of, (*self._inputs, rows))):
+                raise ValueError(f"{target.path} holds input of this job and is not replaced")
+            if not all(map(_WRITTEN_BY_SPARK.match, target.names())):
+                raise ValueError(f"{target.path} is no earlier output and is not replaced")
         return target.path

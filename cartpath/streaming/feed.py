@@ -23,12 +23,14 @@ WATERMARK_DELAY = 2 * ON_TIME + HOUR
 # A row of this type, without any id, only says that the collector's clock has moved on.
 HEARTBEAT = "Collector Heartbeat"
 
-_STREAM_SETTINGS = {
+# Applied to streams that keep state, unless the session has its own values.
+_STATE_SETTINGS = {
     # Keeps state on disk, so that two days of a large shop's events need not fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merges a session's rows before the shuffle, so that a crawler does not flood one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -62,44 +64,65 @@ def watermarked(events: DataFrame, wanted: Column) -> DataFrame:
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open; a stream copies them when it starts."""
-    with _SETTINGS_LOCK:
-        added = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in added:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in added:
+    """Apply settings for just long enough that a starting stream copies them."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
                 spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
 class Sink:
-    """Where streams write and how often. By default they take what has landed and then stop."""
+    """Where streams write and how often. By default they take what has landed and then stop.
+
+    ``state_partitions`` replaces the session's shuffle partitions in streams that keep state,
+    where even an empty partition costs a commit per batch. A stream's first start fixes it.
+    """
 
     warehouse: Warehouse
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"availableNow": True})
+    state_partitions: int | None = None
 
-    def append_to(self, table: str, rows: DataFrame) -> StreamingQuery:
+    def append_to(self, table: str, rows: DataFrame, *, stateful: bool = False) -> StreamingQuery:
         """Append finished rows to a Parquet table, each exactly once."""
         path = (self.warehouse.root / table).path
-        return self._start(table, rows.writeStream.format("parquet").option("path", path))
+        return self._start(table, rows.writeStream.format("parquet").option("path", path), stateful)
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, apply: Callable[[Warehouse, DataFrame, int], None]
+        self,
+        name: str,
+        rows: DataFrame,
+        apply: Callable[[Warehouse, DataFrame, int], None],
+        *,
+        stateful: bool = False,
     ) -> StreamingQuery:
         """Hand each micro-batch to ``apply``, which sees a batch again if it was interrupted."""
 
         def on_batch(batch_rows: DataFrame, batch: int) -> None:
             apply(Warehouse(batch_rows.sparkSession, self.warehouse.root.path), batch_rows, batch)
 
-        return self._start(name, rows.writeStream.foreachBatch(on_batch))
+        return self._start(name, rows.writeStream.foreachBatch(on_batch), stateful)
+
+    def _state_settings(self) -> dict[str, str]:
+        session = self.warehouse.spark.conf
+        settings = {name: session.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, name: str, writer: DataStreamWriter, stateful: bool) -> StreamingQuery:
         checkpoint = (self.warehouse.root / "checkpoints" / name).path
-        with _settings(self.warehouse.spark, _STREAM_SETTINGS):
-            return writer.option("checkpointLocation", checkpoint).trigger(**self.trigger).start()
+        writer = writer.option("checkpointLocation", checkpoint).trigger(**self.trigger)
+        settings = self._state_settings() if stateful else {}
+        with _SETTINGS_LOCK, _settings(self.warehouse.spark, settings):
+            return writer.start()
 
 
 StreamJob = Callable[[DataFrame, Sink], Sequence[StreamingQuery]]

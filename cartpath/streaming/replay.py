@@ -47,7 +47,8 @@ def replay(
     landing.make_folder()
 
     def catch_up() -> None:
-        run_until_stopped(job(read_feed(spark, landing.path, deliveries.schema), Sink(warehouse)))
+        sink = Sink(warehouse, state_partitions=spark.sparkContext.defaultParallelism)
+        run_until_stopped(job(read_feed(spark, landing.path, deliveries.schema), sink))
 
     pending = Arrivals.pending(deliveries, landing.names(), min_batches)
     names = list(pending.batches())

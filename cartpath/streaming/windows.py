@@ -28,44 +28,40 @@ PAYMENT_TIMEOUT = 30 * MINUTE
 def hourly_stages(events: DataFrame, sink: Sink) -> list[StreamingQuery]:
     """Events, sessions and value per hour and stage; rows that are not on time are set aside.
 
-    Redeliveries are removed by an aggregation, not by ``dropDuplicates``, because only the former
-    combines copies before the shuffle. Two more count distinct sessions without gathering them.
+    Redeliveries are removed by a windowed aggregation. Unlike ``dropDuplicates`` it combines
+    copies before the shuffle, and it releases all rows of an hour in the same batch, so counting
+    them needs no further state.
     """
-    same_hour = F.window("window", "1 hour")
-    hourly = (
+    identity = ["event_id", "session_id", "event_timestamp", "event_type", "cart_value_inr"]
+    finished_hours = (
         watermarked(events, is_any_stage())
-        .groupBy(
-            F.window("event_time", "1 hour"),
-            "event_type",
-            "session_id",
-            "event_id",
-            "event_timestamp",
-            "cart_value_inr",
-        )
+        .groupBy(F.window("event_time", "1 hour"), *identity)
         .agg(F.bool_or(~is_heartbeat()).alias("is_event"))
-        .groupBy(same_hour, "event_type", "session_id")
-        .agg(F.count_if("is_event").alias("events"), F.sum("cart_value_inr").alias("value"))
-        .groupBy(same_hour, "event_type")
-        .agg(
-            F.sum("events").alias("event_count"),
-            F.count("session_id").alias("sessions"),
-            total("value").alias("value_inr"),
-        )
-        .where(F.col("event_count") > 0)
-        .select(
-            from_utc_instant("window.start").alias("hour_start"),
-            "event_type",
-            "event_count",
-            "sessions",
-            "value_inr",
-        )
     )
     return [
-        sink.append_to(HOURLY_TABLE, hourly),
+        sink.for_each_batch(HOURLY_TABLE, finished_hours, _write_hours, stateful=True),
         sink.append_to(SET_ASIDE_TABLE, events.where(~is_on_time())),
     ]
 
 
+def _write_hours(warehouse: Warehouse, events: DataFrame, batch: int) -> None:
+    hours = warehouse.batch_table(HOURLY_TABLE)
+    if hours.has(batch):
+        # The stream's state moves on only if its batch is read.
+        events.count()
+        return
+    hours.append(
+        batch,
+        events.where("is_event")
+        .groupBy(from_utc_instant("window.start").alias("hour_start"), "event_type")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.countDistinct("session_id").alias("sessions"),
+            total("cart_value_inr").alias("value_inr"),
+        ),
+    )
+
+
 def abandoned_carts(events: DataFrame, sink: Sink) -> list[StreamingQuery]:
     """Bursts of a session's activity that filled a cart and then went quiet without paying."""
     burst = F.session_window("event_time", f"{QUIET_TIME // SECOND} seconds")
@@ -84,7 +80,7 @@ def abandoned_carts(events: DataFrame, sink: Sink) -> list[StreamingQuery]:
         )
     )
     abandoned = bursts.where("abandoned").drop("abandoned", "scatter", "session_window")
-    return [sink.append_to(ABANDONED_TABLE, abandoned)]
+    return [sink.append_to(ABANDONED_TABLE, abandoned, stateful=True)]
 
 
 def checkout_payments(events: DataFrame, sink: Sink) -> list[StreamingQuery]:

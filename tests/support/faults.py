@@ -9,23 +9,21 @@ from cartpath.sources.folders import Location
 STOP = "stopped by the test"
 
 
-def run_with_stops(job: Callable[[], object], *commits: str) -> None:
-    """Run a job to its end, stopping it once before each commit whose path contains such a text."""
-    pending, publish = set(commits), Location.publish_as
+def run_with_stop(job: Callable[[], object], commit: str, *, after: bool = False) -> None:
+    """Stop a job just before, or ``after``, the commit whose path holds a text; then rerun it."""
+    publish = Location.publish_as
 
     def publish_or_stop(draft: Location, target: Location) -> None:
-        reached = {text for text in pending if text in target.path}
+        reached = commit in target.path
+        if after or not reached:
+            publish(draft, target)
         if reached:
-            pending.difference_update(reached)
             raise RuntimeError(STOP)
-        publish(draft, target)
 
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP):
         patch.setattr(Location, "publish_as", publish_or_stop)
-        for _ in commits:
-            with pytest.raises(Exception, match=STOP):
-                job()
         job()
+    job()
 
 
 def second_commit(table: str) -> str:

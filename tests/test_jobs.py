@@ -8,12 +8,14 @@ from pyspark.errors import AnalysisException
 
 from cartpath import cli, schemas
 from cartpath.jobs import merges
+from cartpath.operators.quality import latest_deliveries
 from cartpath.operators.rfm import rfm_segments
 from cartpath.queries import warehouse as warehouse_reports
+from cartpath.sources.arrivals import Arrivals
 from cartpath.sources.csv_files import read_csv
 from cartpath.sources.tables import read_events, read_raw_exports
 from tests.support.compare import assert_matches_sql
-from tests.support.faults import run_with_stops, second_commit
+from tests.support.faults import run_with_stop, second_commit
 from tests.support.rows import at, eight_sessions, event, log, tuples
 
 RAW_EXPORTS = {
@@ -144,7 +146,7 @@ def test_reports_can_be_listed_and_stored(warehouse, run, sample_shop, capsys):
 
 def test_the_event_upsert_resumes_after_a_stop(spark, warehouse, awkward_shop):
     events = read_events(spark, awkward_shop)
-    run_with_stops(
+    run_with_stop(
         lambda: merges.upsert_event_fact(warehouse, events, min_batches=2),
         second_commit("fact_user_events"),
     )
@@ -152,6 +154,15 @@ def test_the_event_upsert_resumes_after_a_stop(spark, warehouse, awkward_shop):
     assert_matches_sql(fact, warehouse_reports.EVENT_FACT_UPSERT_SQL, awkward_shop)
 
 
+def test_the_event_upsert_does_not_depend_on_the_order_of_batches(spark, warehouse, awkward_shop):
+    events, fact = read_events(spark, awkward_shop), warehouse.batch_table("fact")
+    for batch, in_batch in reversed(Arrivals.pending(events, done=()).batches().items()):
+        winners = latest_deliveries(events.where(in_batch))
+        fact.merge(batch, winners, ["event_id"], latest_deliveries)
+    assert len(fact.batches()) == 3
+    assert_matches_sql(fact.read(), warehouse_reports.EVENT_FACT_UPSERT_SQL, awkward_shop)
+
+
 def test_payments_count_once_however_often_and_in_whatever_cuts_they_are_offered(
     spark, warehouse, awkward_shop
 ):
@@ -177,7 +188,7 @@ def test_the_change_feed_survives_a_stop_between_feed_and_dimension(spark, wareh
     events = eight_sessions(spark)
     old, new = rfm_segments(events.where("user_id < 'u5'")), rfm_segments(events, lookback_days=5)
     merges.merge_customer_dimension(warehouse, old, "monday")
-    run_with_stops(
+    run_with_stop(
         lambda: merges.merge_customer_dimension(warehouse, new, "tuesday"),
         second_commit("dim_customer_rfm"),
     )

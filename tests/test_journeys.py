@@ -9,6 +9,7 @@ import pytest
 from cartpath.functions.stages import PAYMENT, STAGES
 from cartpath.operators import journeys, visitors
 from cartpath.operators.chances import stage_conversion_chances
+from cartpath.operators.visits import sessionize_by_inactivity
 from cartpath.sources.tables import read_events
 from tests.support.compare import assert_same_rows
 from tests.support.rows import at, eight_sessions, event, journey, log, tuples
@@ -59,12 +60,15 @@ def test_an_unreachable_payment_has_a_chance_of_exactly_zero(spark):
     }
 
 
-def test_a_pause_of_exactly_the_timeout_continues_the_visit(spark):
+@pytest.mark.parametrize("copies", [1, 100], ids=["ordinary user", "hot user"])
+def test_a_pause_of_exactly_the_timeout_continues_the_visit(spark, copies):
     times = [at(), at(minutes=30), at(minutes=60, microseconds=1)]
-    visits = visitors.sessionize_by_inactivity(log(spark, [event("s", "V", t) for t in times]))
-    assert tuples(visits, "visit_no", "ended_at", "event_count") == [
-        (1, times[1], 2),
-        (2, times[2], 1),
+    rows = [event("s", "V", time) for time in times] * copies
+    rows += [event("t", "V", user=f"other {number}") for number in range(300)]
+    visits = sessionize_by_inactivity(log(spark, rows)).where("user_id = 'u'")
+    assert tuples(visits, "visit_no", "ended_at", "event_count", "source_sessions") == [
+        (1, times[1], 2, 1),
+        (2, times[2], 1, 1),
     ]
 
 

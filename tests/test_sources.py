@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartpath import schemas
-from cartpath.sources.csv_files import read_csv, read_lines, write_csv
+from cartpath.sources.csv_files import csv_writer, read_csv, read_lines
 from cartpath.sources.folders import Location
 from tests.support.rows import tuples
 
@@ -20,7 +20,7 @@ def test_csv_round_trip_is_lossless(spark, tmp_path):
     time = datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = [(text, text, time, Decimal("-0.01")) for text in TRICKY_TEXT] + [(None,) * 4]
     original = spark.createDataFrame(rows, schemas.ORDERS)
-    write_csv(original, str(tmp_path / "orders"))
+    csv_writer(original).save(str(tmp_path / "orders"))
     assert tuples(read_csv(spark, str(tmp_path / "orders"), schemas.ORDERS)) == tuples(original)
 
 
@@ -35,6 +35,8 @@ def test_csv_columns_are_taken_by_name(spark, tmp_path):
 def test_a_missing_csv_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_csv(spark, str(tmp_path / "absent.csv"), schemas.ORDERS)
+    with pytest.raises(FileNotFoundError):
+        read_lines(spark, str(tmp_path))
 
 
 def test_lines_are_numbered_in_reading_order(spark, tmp_path):
@@ -57,6 +59,17 @@ def test_a_table_is_not_replaced_by_rows_read_from_it(spark, warehouse):
     assert warehouse.table("t").count() == 3
 
 
+def test_a_table_is_either_replaced_whole_or_kept_current_but_never_both(spark, warehouse):
+    warehouse.batch_table("incremental").append(1, spark.range(3))
+    with pytest.raises(ValueError, match="no earlier output"):
+        warehouse.replace_table("incremental", spark.range(1))
+    with pytest.raises(ValueError, match="has the columns"):
+        warehouse.batch_table("incremental").append(2, spark.range(1).toDF("other"))
+    warehouse.replace_table("whole", spark.range(1))
+    with pytest.raises(ValueError, match="replaces it whole"):
+        warehouse.batch_table("whole")
+
+
 def keyed(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, period string, amount long")
 

@@ -10,7 +10,7 @@ from cartpath.sources.tables import read_events, read_table
 from cartpath.streaming import live_tables, windows
 from cartpath.streaming.replay import replay
 from tests.support.compare import assert_matches_sql
-from tests.support.faults import run_with_stops, second_commit
+from tests.support.faults import run_with_stop, second_commit
 from tests.support.rows import at, event, log, tuples
 
 
@@ -120,15 +120,23 @@ def test_a_stream_resumes_from_a_half_written_batch(
 ):
     events = read_events(spark, awkward_shop)
     stop = second_commit(written_last)
-    run_with_stops(lambda: replay(warehouse, events, job, 2, close=True), stop)
+    run_with_stop(lambda: replay(warehouse, events, job, 2, close=True), stop)
     assert_matches_sql(read(warehouse), sql, awkward_shop)
 
 
+def test_hours_are_not_written_again_when_their_batch_is_repeated(spark, warehouse, awkward_shop):
+    events = read_events(spark, awkward_shop)
+    job = partial(replay, warehouse, events, windows.hourly_stages, 2, close=True)
+    run_with_stop(job, second_commit(windows.HOURLY_TABLE), after=True)
+    hours = warehouse.table(windows.HOURLY_TABLE)
+    assert_matches_sql(hours, stream_reports.STREAM_HOURLY_STAGES_SQL, awkward_shop)
+
+
 def test_booked_and_quarantined_payments_add_up_after_a_stop(spark, warehouse, awkward_shop):
     payments = read_table(spark, awkward_shop, "raw_payments")
     job = partial(live_tables.order_revenue, orders=read_table(spark, awkward_shop, "raw_orders"))
     stop = second_commit("order_revenue_orders")
-    run_with_stops(lambda: replay(warehouse, payments, job, 2), stop)
+    run_with_stop(lambda: replay(warehouse, payments, job, 2), stop)
 
     revenue = live_tables.read_order_revenue(warehouse)
     assert_matches_sql(revenue, stream_reports.STREAM_ORDER_REVENUE_SQL, awkward_shop)
