@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.columns import or_zero
 from cartpath.plans.scratch import materialize
+from cartpath.plans.skew import join_matching_nulls
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def running_totals(
@@ -22,32 +24,49 @@ def running_totals(
 
     ``order`` must identify a row within its group. Without ``by`` the table is one group.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    # As one struct, a piece matches null groups and lets the join and the window share a shuffle.
-    pieces = materialize(ranged).withColumn("_piece", F.struct("_range", *by))
-
-    # This window sees one row per range of a group, however large the group is.
-    group = Window.partitionBy(*(F.col("_piece")[name] for name in by))
-    earlier_pieces = group.orderBy("_piece._range").rowsBetween(*_EARLIER_ROWS)
-    carried = (
-        pieces.groupBy("_piece")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            "_piece",
-            *(F.sum(name).over(earlier_pieces).alias(f"_{name}_carried") for name in amounts),
-            *(F.sum(name).over(group).alias(f"{name}_overall") for name in amounts),
-        )
+    ranged = materialize(
+        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-
-    earlier_in_piece = Window.partitionBy("_piece").orderBy(*order).rowsBetween(*_EARLIER_ROWS)
+    piece = Window.partitionBy("_range", *by)
+    earlier_in_piece = piece.orderBy(*order).rowsBetween(*_EARLIER_ROWS)
+    whole_piece = piece.orderBy(*order).rowsBetween(*_ALL_ROWS)
 
     def before(name: str) -> Column:
         return or_zero(f"_{name}_carried") + or_zero(F.sum(name).over(earlier_in_piece))
 
-    return pieces.join(carried, "_piece").select(
+    def overall(name: str) -> Column:
+        return F.coalesce(f"_{name}_overall", F.sum(name).over(whole_piece))
+
+    # One task per range, where hashing would give some tasks several ranges and others none.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = ranged.repartitionById(partitions, "_range")
+    carried = F.broadcast(_sums_across_ranges(ranged, amounts, by))
+    return join_matching_nulls(pieces, carried, ["_range", *by], "left").select(
         *rows.columns,
         *(before(name).alias(f"{name}_before") for name in amounts),
-        *(f"{name}_overall" for name in amounts),
+        *(overall(name).alias(f"{name}_overall") for name in amounts),
+    )
+
+
+def _sums_across_ranges(ranged: DataFrame, amounts: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """For each piece of a group that spans ranges: the sums of earlier pieces, and of all.
+
+    Only a range's first and last group can reach beyond it, so there are at most two rows per
+    range, however many groups there are.
+    """
+    group = Window.partitionBy(*by).orderBy("_range")
+    earlier, every = group.rowsBetween(*_EARLIER_ROWS), group.rowsBetween(*_ALL_ROWS)
+    return (
+        ranged.groupBy("_range", *by)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .select(
+            "_range",
+            *by,
+            *(F.sum(name).over(earlier).alias(f"_{name}_carried") for name in amounts),
+            *(F.sum(name).over(every).alias(f"_{name}_overall") for name in amounts),
+            F.count("*").over(every).alias("_pieces"),
+        )
+        .where(F.col("_pieces") > 1)
     )
 
 

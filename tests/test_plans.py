@@ -82,6 +82,12 @@ def test_running_totals_equal_a_plain_window(crowded, without_shortcuts):
     assert largest_share(ranged) < 0.35
 
 
+def test_positions_are_gap_free_across_ranges(crowded, without_shortcuts):
+    numbered = ordered.with_position(crowded, ["key", "time", "id"], "position", first=10)
+    in_order = tuples(numbered, "key", "time", "id", "position")
+    assert [position for *_, position in in_order] == list(range(10, 6010))
+
+
 @pytest.mark.parametrize("copies_of_one_row", [0, 6000])
 def test_successors_equal_a_plain_window(spark, crowded, without_shortcuts, copies_of_one_row):
     copies = spark.range(copies_of_one_row).select(F.lit(0), F.lit(500))
