@@ -140,7 +140,7 @@ def _edge_floors(values: DataFrame, value: str, levels: int, by: Sequence[str] =
 def _score(score: Score, floors: Column, levels: int) -> Column:
     value = F.col(score.measure)
     bins = F.size(floors) - 1
-    bin_no = F.size(F.filter(floors, lambda floor, at: (at > 0) & (floor < value)))
+    bin_no = sum(F.when(F.get(floors, k) < value, 1).otherwise(0) for k in range(1, levels + 1))
     rising = F.rint(1 + F.try_divide(bin_no * (levels - 1), bins - 1)).cast("int")
     directed = F.when(bins > 1, rising if score.ascending else levels + 1 - rising)
     return F.when(value.isNotNull(), directed.otherwise(math.ceil(levels / 2))).alias(score.name)

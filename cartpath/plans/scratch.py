@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from cartpath.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -34,11 +39,27 @@ def _folder_of_this_run(application_id: str, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder. What is put there lasts until Spark exits."""
-    root = _folder_of_this_run(spark.sparkContext.applicationId, shared_folder(spark))
+    """A new, unused path in the shared folder.
+
+    What is put there lasts until Spark exits, or until an enclosing :func:`scratch_scope` ends.
+    """
+    application_id = spark.sparkContext.applicationId
+    root = _SCOPE.get() or _folder_of_this_run(application_id, shared_folder(spark))
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results made inside the block, so that a long run piles none up."""
+    folder = Location(spark, scratch_path(spark, "scope"))
+    with folder.as_temporary_folder():
+        outer = _SCOPE.set(folder.path)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them as Parquet in the shared folder and read them back.
 

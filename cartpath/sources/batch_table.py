@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartpath.plans.scratch import materialize
+from cartpath.plans.scratch import materialize, scratch_scope
 from cartpath.plans.skew import join_matching_nulls
 from cartpath.sources.folders import Location
 from cartpath.sources.tables import empty_table
 
 Batch = int | str
+Combine = Callable[[DataFrame], DataFrame]
 
 _PART = "part"
 
@@ -64,7 +65,7 @@ class BatchTable:
         batch: Batch,
         rows: DataFrame,
         key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Combine | None = None,
     ) -> None:
         """Insert new keys and update known ones, unless the batch is done.
 
@@ -78,6 +79,14 @@ class BatchTable:
         if not folders:
             self._commit(batch, rows, keep=())
             return
+        with scratch_scope(self._spark):
+            written, outdated = self._merged(folders, materialize(rows), key, combine)
+            self._commit(batch, written, keep=set(folders) - set(outdated))
+
+    def _merged(
+        self, folders: list[str], rows: DataFrame, key: Sequence[str], combine: Combine | None
+    ) -> tuple[DataFrame, list[str]]:
+        """The rows that a merge has to write, and the folders that they take the place of."""
 
         def among(left: DataFrame, right: DataFrame) -> DataFrame:
             return join_matching_nulls(left, right, key, "left_semi")
@@ -85,7 +94,6 @@ class BatchTable:
         def without(left: DataFrame, right: DataFrame) -> DataFrame:
             return join_matching_nulls(left, right, key, "left_anti")
 
-        rows = materialize(rows)
         stored = self._read(folders, rows.schema).withColumn("_folder", self._folder_of_row())
         known = materialize(among(stored, rows))
         updates = among(rows, known)
@@ -95,8 +103,7 @@ class BatchTable:
 
         [[outdated]] = among(known, updates).agg(F.collect_set("_folder")).collect()
         rewritten = without(self._read(outdated, rows.schema), updates).unionByName(updates)
-        keep = set(folders) - set(outdated)
-        self._commit(batch, without(rows, known).unionByName(rewritten), keep)
+        return without(rows, known).unionByName(rewritten), outdated
 
     def _commit_names(self) -> list[str]:
         return [name for name in self._commits.names() if name.endswith(".json")]

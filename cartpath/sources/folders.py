@@ -1,6 +1,8 @@
 """Small files and folders on whichever file system Spark is set up to reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import PurePosixPath
@@ -62,6 +64,16 @@ class Location:
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Create a folder that did not exist before, and remove it when the block ends."""
+        self.make_temporary_folder()
+        try:
+            yield
+        finally:
+            self._file_system.cancelDeleteOnExit(self._hadoop_path)
+            self._file_system.delete(self._hadoop_path, True)
+
     def publish_as(self, target: "Location") -> None:
         """Give a finished file or folder its final name, which must still be free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartpath.functions.clock import HOUR, as_utc_instant
+from cartpath.plans.scratch import scratch_scope
 from cartpath.sources.warehouse import Warehouse
 
 # A row is on time if its own clock and the collector's differ by no more than this.
@@ -106,7 +107,9 @@ class Sink:
         """Hand each micro-batch to ``apply``, which sees a batch again if it was interrupted."""
 
         def on_batch(batch_rows: DataFrame, batch: int) -> None:
-            apply(Warehouse(batch_rows.sparkSession, self.warehouse.root.path), batch_rows, batch)
+            spark = batch_rows.sparkSession
+            with scratch_scope(spark):
+                apply(Warehouse(spark, self.warehouse.root.path), batch_rows, batch)
 
         return self._start(name, rows.writeStream.foreachBatch(on_batch), stateful)
 

@@ -174,7 +174,10 @@ def read_buyer_measures(warehouse: Warehouse) -> DataFrame:
 
 
 def order_revenue(payments: DataFrame, sink: Sink, orders: DataFrame) -> list[StreamingQuery]:
-    """Book payments to the dates of their raw ``orders``; see :func:`read_order_revenue`."""
+    """Book payments to the dates of their raw ``orders``; see :func:`read_order_revenue`.
+
+    The orders are read once, when the stream starts.
+    """
     dates = orders.groupBy("order_id").agg(
         date_of(F.min("order_purchase_timestamp")).alias("order_date")
     )

@@ -15,6 +15,7 @@ from cartpath.plans.components import component_roots
 from cartpath.plans.literals import constant
 from cartpath.queries.kpis import kpi_conversion_rate
 from cartpath.queries.rfm import rfm_base
+from cartpath.sources.folders import Location
 from tests.support.rows import tuples
 
 
@@ -149,6 +150,15 @@ def test_intermediate_rows_are_kept_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_frees_its_own_intermediate_rows_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        [inside, *_] = scratch.materialize(spark.range(3)).inputFiles()
+        assert Location(spark, inside).exists()
+    assert not Location(spark, inside).exists()
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
