@@ -35,8 +35,7 @@ def upsert_event_fact(
     deliveries = deliveries.select(*EVENT_DELIVERIES.names)
     pending = Arrivals.pending(deliveries, fact.batches(), min_batches)
     for batch, in_batch in pending.batches().items():
-        winners = latest_deliveries(deliveries.where(in_batch))
-        fact.merge(batch, winners, ["event_id"], latest_deliveries)
+        fact.merge(batch, deliveries.where(in_batch), ["event_id"], latest_deliveries)
     return fact.read(EVENT_DELIVERIES)
 
 
@@ -82,7 +81,7 @@ def merge_payments(
 def refresh_daily_kpis(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Recompute ``daily_kpis`` for the dates touched by deliveries not yet taken in.
 
-    ``deliveries`` is the whole log, since a touched date is judged afresh on all of its rows.
+    ``deliveries`` is the whole log, since a touched date is measured afresh on all of its rows.
     Returns the table, in which ``refresh_action`` tells what the last refresh that found new rows
     did to each date: ``added``, ``replaced`` or ``kept``.
     """
@@ -97,7 +96,7 @@ def refresh_daily_kpis(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame
         one_row_per_date = F.broadcast(stored.select("event_date", "added_in"))
         changes = join_matching_nulls(recomputed, one_row_per_date, ["event_date"], "left")
         changes = changes.withColumn("added_in", F.coalesce("added_in", batch))
-        table.merge(pending.last, changes, ["event_date"])
+        table.merge(pending.last, materialize(changes), ["event_date"])
 
     latest = table.batches()[-1]
     action = first_match(

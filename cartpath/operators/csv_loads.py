@@ -17,6 +17,8 @@ REQUIRED_ORDER_COLUMNS = ("order_id", "user_id", "order_timestamp")
 # The lines of a file larger than this are dealt out over all tasks before they are parsed.
 LARGE_FILE_BYTES = 1 << 20
 
+_LINE_END = r"\r?\n"
+
 
 class Checked(NamedTuple):
     """The rows that passed, and the input that did not, each with a ``reason``."""
@@ -39,19 +41,18 @@ def parse_order_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
             (F.size(missing) > 0, F.concat(F.lit("no column "), F.array_join(missing, ", "))),
         ]
     )
-    judged = files.withColumn("header", csv_fields(F.split("content", r"\r?\n", 2)[0])).withColumn(
-        "reason", file_problem
-    )
+    first_line = F.split("content", _LINE_END, 2)[0]
+    checked = files.withColumn("header", csv_fields(first_line)).withColumn("reason", file_problem)
 
     def lines_of(chosen: DataFrame) -> DataFrame:
-        readable = F.when(F.col("reason").isNull(), F.split("content", r"\r?\n"))
+        readable = F.when(F.col("reason").isNull(), F.split("content", _LINE_END))
         lines = chosen.select("*", F.posexplode_outer(readable).alias("at", "line")).drop("content")
         return lines.where(F.col("at").isNull() | ((F.col("at") > 0) & (F.col("line") != "")))
 
     is_large = (F.octet_length("content") > large_file_bytes).eqNullSafe(True)
     pieces = piece_count(files.sparkSession)
-    lines = lines_of(judged.where(~is_large)).unionByName(
-        lines_of(judged.where(is_large)).repartition(pieces, "file_id", "at")
+    lines = lines_of(checked.where(~is_large)).unionByName(
+        lines_of(checked.where(is_large)).repartition(pieces, "file_id", "at")
     )
 
     def field(name: str) -> Column:

@@ -16,6 +16,9 @@ MAX_HOT_KEYS = 1000
 SKETCHED_SHARE = 0.2
 COPIES_PER_TASK = 100_000
 
+# Salts are hashed to partitions, so it takes several per partition to load them evenly.
+SALTS_PER_PARTITION = 4
+
 HotKeys = list[int]
 
 
@@ -61,7 +64,7 @@ def lookup_join(
     hot = hot_keys(rows, on) if hot is None else hot
     join_columns = list(on)
     if hot:
-        salts = piece_count(rows.sparkSession)
+        salts = SALTS_PER_PARTITION * piece_count(rows.sparkSession)
         own_salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
         last_salt = F.when(is_hot(on, hot), salts - 1).otherwise(0)
         rows = rows.withColumn("_salt", F.when(is_hot(on, hot), own_salt).otherwise(0))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartpath.plans.scratch import materialize, scratch_scope
 from cartpath.plans.skew import join_matching_nulls
 from cartpath.sources.folders import Location
 from cartpath.sources.tables import empty_table
@@ -24,6 +23,11 @@ Combine = Callable[[DataFrame], DataFrame]
 _PART = "part"
 
 
+def _folder_of_row() -> Column:
+    below_data = F.substring_index("_metadata.file_path", "/data/", -1)
+    return F.substring_index(below_data, "/part-", 1).alias("_folder")
+
+
 class BatchTable:
     """The table at ``location``. Rows are filed by ``part``, typically their day or month."""
 
@@ -61,49 +65,28 @@ class BatchTable:
             self._commit(batch, rows, keep=())
 
     def merge(
-        self,
-        batch: Batch,
-        rows: DataFrame,
-        key: Sequence[str],
-        combine: Combine | None = None,
+        self, batch: Batch, rows: DataFrame, key: Sequence[str], combine: Combine | None = None
     ) -> None:
-        """Insert new keys and update known ones, unless the batch is done.
+        """Insert new keys and update known ones, null being a key too, unless the batch is done.
 
-        ``rows`` has one row per key, null being a key too. ``combine`` reduces the stored and the
-        new row of a key to one; without it the new row wins. The table is scanned once, and only
-        folders in which a row really changes are rewritten.
+        ``combine`` reduces stored and new rows to one per key. Without it, ``rows`` has one row
+        per key, which takes the stored one's place. Only the key columns of the whole table are
+        read, to find the folders that hold one of the keys; only those folders are rewritten.
         """
         if self.has(batch):
             return
-        folders = self._folders(rows)
-        if not folders:
-            self._commit(batch, rows, keep=())
-            return
-        with scratch_scope(self._spark):
-            written, outdated = self._merged(folders, materialize(rows), key, combine)
-            self._commit(batch, written, keep=set(folders) - set(outdated))
-
-    def _merged(
-        self, folders: list[str], rows: DataFrame, key: Sequence[str], combine: Combine | None
-    ) -> tuple[DataFrame, list[str]]:
-        """The rows that a merge has to write, and the folders that they take the place of."""
-
-        def among(left: DataFrame, right: DataFrame) -> DataFrame:
-            return join_matching_nulls(left, right, key, "left_semi")
-
-        def without(left: DataFrame, right: DataFrame) -> DataFrame:
-            return join_matching_nulls(left, right, key, "left_anti")
-
-        stored = self._read(folders, rows.schema).withColumn("_folder", self._folder_of_row())
-        known = materialize(among(stored, rows))
-        updates = among(rows, known)
-        if combine is not None:
-            updates = combine(updates.unionByName(known.drop("_folder")))
-        updates = join_matching_nulls(updates, known, rows.columns, "left_anti")
-
-        [[outdated]] = among(known, updates).agg(F.collect_set("_folder")).collect()
-        rewritten = without(self._read(outdated, rows.schema), updates).unionByName(updates)
-        return without(rows, known).unionByName(rewritten), outdated
+        folders, outdated = self._folders(rows), []
+        if folders:
+            stored_keys = self._read(folders, rows.schema).select(*key, _folder_of_row())
+            known = join_matching_nulls(stored_keys, rows.select(*key).distinct(), key, "left_semi")
+            [[outdated]] = known.agg(F.collect_set("_folder")).collect()
+
+        affected = self._read(outdated, rows.schema)
+        if combine is None:
+            merged = join_matching_nulls(affected, rows, key, "left_anti").unionByName(rows)
+        else:
+            merged = combine(affected.unionByName(rows))
+        self._commit(batch, merged, keep=set(folders) - set(outdated))
 
     def _commit_names(self) -> list[str]:
         return [name for name in self._commits.names() if name.endswith(".json")]
@@ -121,9 +104,6 @@ class BatchTable:
             raise ValueError(f"the table has the columns {columns}, not {new_rows.columns}")
         return latest["folders"]
 
-    def _folder_of_row(self) -> Column:
-        return F.regexp_extract("_metadata.file_path", rf"/(\w+(/{_PART}=[^/]+)?)/[^/]+$", 1)
-
     def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_table(self._spark, schema)

@@ -49,18 +49,26 @@ def event_ingest(events: DataFrame, sink: Sink) -> list[StreamingQuery]:
 
 def ingest_events(warehouse: Warehouse, events: DataFrame, batch: int) -> None:
     """Apply one batch of deliveries to the event fact and its quarantine."""
-    judged = events.withColumn("reason", rejection_reason())
+    checked = events.withColumn("reason", rejection_reason())
     is_valid = F.col("reason").isNull()
-    warehouse.batch_table(EVENT_QUARANTINE_TABLE).append(batch, judged.where(~is_valid))
+    warehouse.batch_table(EVENT_QUARANTINE_TABLE).append(batch, checked.where(~is_valid))
     valid = (
-        judged.where(is_valid)
+        checked.where(is_valid)
         .withColumn("cart_value_inr", or_zero("cart_value_inr").cast(AMOUNT))
         .select(*EVENT_FACT.names, "received_at")
     )
-    # Redeliveries lose against the stored row, so a merge hardly ever rewrites an earlier batch.
-    warehouse.batch_table(EVENT_FACT_TABLE).merge(
-        batch, earliest_deliveries(valid), ["event_id"], earliest_deliveries
+    fact = warehouse.batch_table(EVENT_FACT_TABLE)
+    arrivals = valid.groupBy("event_id").agg(F.min("received_at").alias("arrived_at"))
+    known = materialize(
+        fact.read(valid.schema).select("event_id", "received_at").join(arrivals, "event_id")
     )
+    came_first = F.col("received_at") < F.col("arrived_at")
+    fresh = earliest_deliveries(valid).join(known.where(came_first), "event_id", "left_anti")
+    # A stored row can be displaced only by one received at the same time, or out of order.
+    if known.where(~came_first).isEmpty():
+        fact.append(batch, fresh)
+    else:
+        fact.merge(batch, fresh, ["event_id"], earliest_deliveries)
 
 
 def funnel_by_day(events: DataFrame, sink: Sink) -> list[StreamingQuery]:

@@ -157,8 +157,7 @@ def test_the_event_upsert_resumes_after_a_stop(spark, warehouse, awkward_shop):
 def test_the_event_upsert_does_not_depend_on_the_order_of_batches(spark, warehouse, awkward_shop):
     events, fact = read_events(spark, awkward_shop), warehouse.batch_table("fact")
     for batch, in_batch in reversed(Arrivals.pending(events, done=()).batches().items()):
-        winners = latest_deliveries(events.where(in_batch))
-        fact.merge(batch, winners, ["event_id"], latest_deliveries)
+        fact.merge(batch, events.where(in_batch), ["event_id"], latest_deliveries)
     assert len(fact.batches()) == 3
     assert_matches_sql(fact.read(), warehouse_reports.EVENT_FACT_UPSERT_SQL, awkward_shop)
 

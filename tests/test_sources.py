@@ -86,11 +86,11 @@ def test_a_batch_offered_again_changes_nothing(spark, warehouse):
     assert tuples(table.read()) == [(None, "x", 20), ("a", "x", 2)]
 
 
-def test_a_merge_rewrites_only_folders_in_which_a_row_changes(spark, warehouse):
+def test_a_merge_rewrites_only_the_folders_that_hold_its_keys(spark, warehouse):
     table = warehouse.batch_table("t", F.col("period"))
     table.merge(1, keyed(spark, ("same", "jan", 1), ("moves", "f b", 1), ("c", None, 1)), ["key"])
     before = set(table.read().inputFiles())
-    table.merge(2, keyed(spark, ("same", "jan", 1), ("moves", "mar", 2), ("d", "jan", 1)), ["key"])
+    table.merge(2, keyed(spark, ("moves", "mar", 2), ("d", "jan", 1)), ["key"])
     [dropped] = before - set(table.read().inputFiles())
     assert "part=f_b" in dropped
     assert tuples(table.read(), "key", "amount") == [("c", 1), ("d", 1), ("moves", 2), ("same", 1)]

@@ -20,6 +20,19 @@ def deliver(spark, warehouse):
     return lambda job, *rows: replay(warehouse, log(spark, list(rows)), job, min_batches=1)
 
 
+def test_ingest_rewrites_nothing_for_a_redelivery_but_settles_a_tie(spark, warehouse):
+    def ingest(batch, value, received):
+        delivery = event("s", "V", value=value, event_id="e", received=received)
+        live_tables.ingest_events(warehouse, log(spark, [delivery]), batch)
+        return warehouse.table("fact_user_events")
+
+    files = ingest(0, 5, at()).inputFiles()
+    redelivered = ingest(1, 1, at(days=1))
+    assert set(files) <= set(redelivered.inputFiles())
+    assert tuples(redelivered, "cart_value_inr") == [(5,)]
+    assert tuples(ingest(2, None, at()), "cart_value_inr") == [(0,)]
+
+
 def test_the_live_funnel_withdraws_a_loss_and_moves_a_session_to_an_earlier_day(warehouse, deliver):
     def funnel():
         live = live_tables.read_funnel(warehouse)
