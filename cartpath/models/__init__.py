@@ -1 +1 @@
-"""Learned scores and forecasts, each judged on data that it was not fitted to."""
+"""Learned scores and forecasts, each tested on data that it was not fitted to."""

@@ -1,4 +1,4 @@
-"""How likely a session is to end in payment, judged at the moment of its first cart."""
+"""How likely a session is to end in payment, as seen at the moment of its first cart."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

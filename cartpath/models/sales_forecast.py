@@ -42,7 +42,7 @@ def daily_gmv_forecast(warehouse: Warehouse, events: DataFrame, days: int = 28)
     """Forecast the log's last ``days`` from those before, and report the error beside a flat one.
 
     A straight line carries the growth. Each weekday scales it by its median ratio to the line,
-    which sale days and outages do not move and which suits a forecast judged by absolute error.
+    which sale days and outages do not move and which suits a forecast scored by absolute error.
     All windows here run over one row per calendar day.
     """
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("event_date"))

@@ -54,7 +54,7 @@ def _ended_unpaid() -> Column:
 
 
 def _tidied(sessions: DataFrame) -> DataFrame:
-    """Nothing is in the cart of a mere viewer, and only who went on to checkout has looped."""
+    """Empty the cart of a session that only viewed; a loop counts only on the way to checkout."""
     stage = F.col("reach_stage")
     cart_value = F.when(stage == VIEW_NO, F.lit(0).cast(AMOUNT)).otherwise(F.col("cart_value"))
     looped = F.col("non_linear").eqNullSafe(True) & (stage >= CHECKOUT_NO)
@@ -159,17 +159,13 @@ def order_calibration(
     orders: DataFrame, unpaid_sessions: DataFrame, abandonment_rate: float = BENCHMARK_ABANDONMENT
 ) -> DataFrame:
     """One row that sizes a backfill: the unpaid sessions a benchmark implies, and those at hand."""
+    sessions = {
+        "implied_unpaid_sessions": implied_unpaid_sessions("order_count", abandonment_rate),
+        "supplied_unpaid_sessions": unpaid_sessions.agg(F.count_if(_ended_unpaid())).scalar(),
+    }
     supplied = F.col("supplied_unpaid_sessions")
     return (
         order_span(orders)
-        .select(
-            "*",
-            implied_unpaid_sessions("order_count", abandonment_rate).alias(
-                "implied_unpaid_sessions"
-            ),
-            unpaid_sessions.agg(F.count_if(_ended_unpaid()))
-            .scalar()
-            .alias("supplied_unpaid_sessions"),
-        )
+        .withColumns(sessions)
         .withColumn("supplied_abandonment_rate", ratio(supplied, supplied + F.col("order_count")))
     )

@@ -1,7 +1,7 @@
 """The dashboard's measures, overall and per slice.
 
 They differ from the headline funnel on purpose. A session is a session id whatever the user,
-rates are plain fractions and zero on a zero divisor, and every slice is judged on its own rows:
+rates are plain fractions and zero on a zero divisor, and every slice is measured on its own rows:
 sliced by day, a cart that is paid after midnight is lost on the first day.
 
 Events are first reduced to one row of facts per slice and session. Counting those rows gives

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cartpath.functions.columns import one_row_each, record
 from cartpath.plans.literals import constant
@@ -100,8 +101,12 @@ def quantile_scores(
     )
     groups = [*by, "_measure"]
     floors = _edge_floors(distribution(stacked, "_value", groups), "_value", levels, groups)
-    per_measure = F.map_from_entries(F.collect_list(F.struct("_measure", "_floors")))
 
+    def floors_of(measure: str) -> Column:
+        own = F.first(F.when(F.col("_measure") == measure, F.col("_floors")), ignorenulls=True)
+        return own.cast(ArrayType(rows.schema[measure].dataType)).alias(measure)
+
+    per_measure = F.struct(*map(floors_of, measures))
     if not by:
         joined, edges = rows, constant(floors, per_measure)
     else:

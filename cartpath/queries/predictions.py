@@ -1,4 +1,4 @@
-"""Reports from learned models; they are judged on held-out data, so they have no SQL."""
+"""Reports from learned models; they are tested on held-out data, so they have no SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 
 from cartpath.plans.ordered import with_position
 
+# A file larger than this is too much for one task.
+LARGE_FILE_BYTES = 128 << 20
+
 # Spark's defaults trim text, escape quotes with a backslash and cut times to milliseconds.
 _WRITE_OPTIONS = {
     "header": True,
@@ -36,15 +39,17 @@ def read_csv(
     schema: StructType,
     *,
     optional: tuple[str, ...] = (),
-    line_breaks_in_fields: bool = True,
+    splittable: bool | None = None,
 ) -> DataFrame:
     """Read the schema's columns by their header names, wherever they stand, and type them.
 
     A malformed value is an error, and so is a missing column, unless it is ``optional`` and then
-    left out. Spark cannot split a file whose fields may hold line breaks, so turn
-    ``line_breaks_in_fields`` off for exports that come as a few very large files.
+    left out. ``splittable`` says that no field holds a line break, so that several tasks can share
+    a file. If it is not given and some file is large, a pass over the text finds out.
     """
-    text = spark.read.options(**_READ_OPTIONS, multiLine=line_breaks_in_fields).csv(path)
+    if splittable is None:
+        splittable = _needs_and_allows_splitting(spark.read.text(path))
+    text = spark.read.options(**_READ_OPTIONS, multiLine=not splittable).csv(path)
     missing = [name for name in schema.names if name not in (*text.columns, *optional)]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
@@ -52,6 +57,14 @@ def read_csv(
     return text.select(*(F.col(field.name).cast(field.dataType) for field in present))
 
 
+def _needs_and_allows_splitting(lines: DataFrame) -> bool:
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    ends_inside_quotes = quotes % 2 == 1
+    return lines.where(ends_inside_quotes).isEmpty()
+
+
 def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
     text = spark.read.text(path, wholetext=whole_files)
     if text.isEmpty():

@@ -68,7 +68,7 @@ class Warehouse:
         """Write ``exports/<name>`` as CSV in place of the earlier export, and read it back."""
         path = self._replaceable(f"exports/{name}", rows)
         csv_writer(rows).mode("overwrite").save(path)
-        return read_csv(self.spark, path, rows.schema)
+        return read_csv(self.spark, path, rows.schema, splittable=False)
 
     def sql(self, text: str) -> DataFrame:
         """Run Spark SQL against the stored event fact and customer dimension."""

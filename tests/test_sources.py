@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartpath import schemas
+from cartpath.sources import csv_files
 from cartpath.sources.csv_files import csv_writer, read_csv, read_lines
 from cartpath.sources.folders import Location
 from tests.support.rows import tuples
@@ -16,14 +17,27 @@ from tests.support.rows import tuples
 TRICKY_TEXT = [None, "", " a ", "a,b", '"', '""', "a\nb", "a\r\nb", "\\", "#a", "\\N", "null", "₹😀"]
 
 
-def test_csv_round_trip_is_lossless(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("large_file_bytes", [0, 1 << 30])
+def test_csv_round_trip_is_lossless(spark, tmp_path, monkeypatch, line_breaks, large_file_bytes):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
     time = datetime(2024, 3, 10, 2, 30, 0, 1)
-    rows = [(text, text, time, Decimal("-0.01")) for text in TRICKY_TEXT] + [(None,) * 4]
+    texts = [text for text in TRICKY_TEXT if line_breaks or "\n" not in str(text)]
+    rows = [(text, text, time, Decimal("-0.01")) for text in texts] + [(None,) * 4]
     original = spark.createDataFrame(rows, schemas.ORDERS)
     csv_writer(original).save(str(tmp_path / "orders"))
     assert tuples(read_csv(spark, str(tmp_path / "orders"), schemas.ORDERS)) == tuples(original)
 
 
+def test_one_large_csv_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1 << 20)
+    path = tmp_path / "payments.csv"
+    path.write_text("order_id,payment_value\n" + f'"{"o" * 1000}",1\n' * 10_000)
+    payments = read_csv(spark, str(path), schemas.RAW_PAYMENTS)
+    shares = [rows for _, rows in payments.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) > 1 and sum(shares) == 10_000
+
+
 def test_csv_columns_are_taken_by_name(spark, tmp_path):
     path = tmp_path / "payments.csv"
     path.write_text("payment_value,note,order_id\n1.50,x,o1\n")
