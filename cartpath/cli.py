@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from cartpath.functions.money import INR_PER_BRL
 from cartpath.jobs import loads, merges, refresh
 from cartpath.models import buyer_outlook, cart_conversion, clusters, sales_forecast
+from cartpath.operators.estimates import kpis_from_sketches
 from cartpath.operators.funnel import funnel_summary_text
 from cartpath.operators.rfm import LOOKBACK_DAYS, rfm_segments
 from cartpath.queries import catalog
@@ -145,6 +146,19 @@ def publish_dashboard(warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS)
     refresh.publish_dashboard(warehouse, warehouse.table(EVENT_FACT_TABLE), lookback_days).show()
 
 
+@command
+def segment_history(warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS) -> None:
+    """Rebuild the dated history of each customer's segment from the event fact."""
+    refresh.store_segment_history(warehouse, warehouse.table(EVENT_FACT_TABLE), lookback_days)
+
+
+@command
+def sketch_sessions(warehouse: Warehouse) -> None:
+    """Rebuild the daily session sketches from the event fact, and show monthly estimates."""
+    sketches = refresh.store_session_sketches(warehouse, warehouse.table(EVENT_FACT_TABLE))
+    kpis_from_sketches(sketches).orderBy("event_month").show()
+
+
 @command
 def sql(warehouse: Warehouse, text: str | None = None) -> None:
     """Show the first rows of a query on fact_user_events and dim_customer_rfm."""

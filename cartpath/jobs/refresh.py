@@ -1,4 +1,4 @@
-"""Rebuilding the event fact, the customer dimension and the dashboard's extracts.
+"""Rebuilding the event fact, the customer dimension and the tables and extracts made from them.
 
 Every step replaces its output with rows that depend on the job's inputs alone, so running a job
 again, after success or after a stop at any point, leaves the same tables and the same report.
@@ -11,10 +11,12 @@ from cartpath.functions.money import INR_PER_BRL, Rate
 from cartpath.functions.segments import SEGMENTS
 from cartpath.operators.currency import convert_currency
 from cartpath.operators.customers import kpis_by_segment
+from cartpath.operators.estimates import daily_session_sketches
 from cartpath.operators.event_log import build_event_log
 from cartpath.operators.funnel import funnel_summary
 from cartpath.operators.orders import prepare_orders, table_counts
 from cartpath.operators.rfm import LOOKBACK_DAYS, rfm_segments, scoring_extract, segment_counts
+from cartpath.operators.segment_changes import segment_history
 from cartpath.plans.scratch import materialize
 from cartpath.schemas import EVENT_FACT, ORDERS
 from cartpath.sources.csv_files import read_csv
@@ -112,6 +114,21 @@ def refresh_from_raw_exports(
     return dimension
 
 
+def store_segment_history(
+    warehouse: Warehouse, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Rebuild ``customer_segment_history`` from monthly scorings of the log, and return it."""
+    warehouse.protect(events)
+    history = segment_history(events, lookback_days)
+    return warehouse.replace_table("customer_segment_history", history)
+
+
+def store_session_sketches(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Rebuild ``daily_session_sketches``, from which any period's sessions can be estimated."""
+    warehouse.protect(events)
+    return warehouse.replace_table("daily_session_sketches", daily_session_sketches(events))
+
+
 def publish_dashboard(
     warehouse: Warehouse, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

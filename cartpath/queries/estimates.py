@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartpath.jobs.refresh import store_session_sketches
 from cartpath.operators import estimates
 from cartpath.schemas import EVENT_FACT
 from cartpath.sources.tables import read_events
@@ -10,8 +11,7 @@ from cartpath.sources.warehouse import Warehouse
 
 def approx_kpis_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and overall session counts and conversion, from stored daily sketches alone."""
-    sketches = estimates.daily_session_sketches(read_events(spark, data_dir))
-    stored = Warehouse.temporary(spark).replace_table("daily_session_sketches", sketches)
+    stored = store_session_sketches(Warehouse.temporary(spark), read_events(spark, data_dir))
     return estimates.kpis_from_sketches(stored)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.functions import segments
+from cartpath.jobs.refresh import store_segment_history
 from cartpath.operators import rfm, segment_changes
 from cartpath.queries import sql_parts as sql
 from cartpath.schemas import EVENT_FACT
@@ -230,8 +231,7 @@ SELECT period_no, state AS Customer_Segment, held AS expected_customers FROM hol
 
 def rfm_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored, dated history of each customer's segment, from monthly scorings."""
-    history = segment_changes.segment_history(read_events(spark, data_dir))
-    return Warehouse.temporary(spark).replace_table("customer_segment_history", history)
+    return store_segment_history(Warehouse.temporary(spark), read_events(spark, data_dir))
 
 
 _MONTH_STARTS = """

@@ -15,7 +15,7 @@ def spark():
     """A session in a time zone with clock changes, on which no result may depend."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

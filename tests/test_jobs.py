@@ -137,6 +137,16 @@ def test_stored_quarantined_and_skipped_event_lines_add_up(warehouse, run, tmp_p
     assert warehouse.report("load_event_fact") == {"stored": 1, "quarantined": 4, "skipped": 2}
 
 
+def test_rebuilding_history_and_sketches_adds_no_rows(spark, warehouse, run):
+    events = log(spark, [event("s", "P"), event("t", "V", at(days=70))])
+    warehouse.replace_table("fact_user_events", events)
+    for _ in range(2):
+        run("segment-history")
+        run("sketch-sessions")
+        assert warehouse.table("customer_segment_history").count() == 1
+        assert warehouse.table("daily_session_sketches").count() == 2
+
+
 def test_reports_can_be_listed_and_stored(warehouse, run, sample_shop, capsys):
     cli.main(["list"])
     assert "stage_leakage: Where the funnel leaks" in capsys.readouterr().out
