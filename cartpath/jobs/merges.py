@@ -39,14 +39,17 @@ def upsert_event_fact(
     return fact.read(EVENT_DELIVERIES)
 
 
-def _add_up_payments(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("order_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.min("order_timestamp").alias("order_timestamp"),
+def _payment_sums() -> list[Column]:
+    return [
         F.sum("payment_rows").alias("payment_rows"),
         total("transaction_amount_brl").alias("transaction_amount_brl"),
         F.max("last_received_at").alias("last_received_at"),
-    )
+    ]
+
+
+def _add_up_orders(orders: DataFrame) -> DataFrame:
+    owner = [F.min(name).alias(name) for name in ("user_id", "order_timestamp")]
+    return orders.groupBy("order_id").agg(*owner, *_payment_sums())
 
 
 def merge_payments(
@@ -59,23 +62,36 @@ def merge_payments(
 ) -> DataFrame:
     """Add the payments not yet taken in to the totals in ``prepared_orders``, and return it.
 
-    Payments whose order or customer is unknown when their batch is taken in are left out.
+    Each batch is first totalled into ``payment_intake``. Totals with a known order and customer
+    move on from there; the others wait, and are tried again with the next batch.
     """
     table = warehouse.batch_table("prepared_orders", period("order_timestamp"))
-    owners = materialize(order_owners(orders, customers))
-
-    def paid_orders(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("order_id").agg(
-            F.count("*").alias("payment_rows"),
-            total("payment_value").alias("transaction_amount_brl"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        return owners.join(totals, "order_id")
+    intake = warehouse.batch_table("payment_intake")
+    owners = materialize(order_owners(orders, customers)).withColumn("owned", F.lit(True))
+    single_payments = payments.where(F.col("order_id").isNotNull()).select(
+        "order_id",
+        "received_at",
+        F.lit(1).alias("payment_rows"),
+        F.col("payment_value").alias("transaction_amount_brl"),
+        F.col("received_at").alias("last_received_at"),
+    )
 
-    pending = Arrivals.pending(payments, table.batches(), min_batches)
-    for batch, in_batch in pending.batches().items():
-        table.merge(batch, paid_orders(payments.where(in_batch)), ["order_id"], _add_up_payments)
-    return table.read(paid_orders(payments).schema)
+    def totalled(rows: DataFrame) -> DataFrame:
+        return owners.join(rows.groupBy("order_id").agg(*_payment_sums()), "order_id", "right")
+
+    def move_on(batch: Batch) -> None:
+        table.merge(batch, intake.read().where("owned").drop("owned"), ["order_id"], _add_up_orders)
+
+    shape, taken_in = totalled(single_payments), intake.batches()
+    if taken_in:
+        # The last run may have stopped between the two tables.
+        move_on(taken_in[-1])
+    for batch, in_batch in Arrivals.pending(payments, taken_in, min_batches).batches().items():
+        waiting = intake.read(shape.schema).where(F.col("owned").isNull())
+        offered = waiting.unionByName(single_payments.where(in_batch), allowMissingColumns=True)
+        intake.replace(batch, totalled(offered))
+        move_on(batch)
+    return table.read(shape.drop("owned").schema)
 
 
 def refresh_daily_kpis(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:

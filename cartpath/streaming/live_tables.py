@@ -202,7 +202,9 @@ def book_payments(
     """
     ledger = warehouse.batch_table(f"{REVENUE_TABLE}_orders")
     revenue = warehouse.batch_table(REVENUE_TABLE)
-    known_orders = order_dates.withColumn("known", F.lit(True))
+    # A semi-join can broadcast a small batch; the outer join alone would shuffle all orders.
+    paid_for = order_dates.join(payments.select("order_id").distinct(), "order_id", "left_semi")
+    known_orders = paid_for.withColumn("known", F.lit(True))
     dated = materialize(join_keeping_copies(payments, known_orders, ["order_id"], "left"))
     unknown = dated.where(F.col("known").isNull()).select(*payments.columns)
     warehouse.batch_table(PAYMENT_QUARANTINE_TABLE).append(batch, unknown)

@@ -182,6 +182,21 @@ def test_payments_count_once_however_often_and_in_whatever_cuts_they_are_offered
     assert_matches_sql(stored, warehouse_reports.PREPARED_ORDERS_MERGE_SQL, awkward_shop)
 
 
+def test_a_payment_waits_for_its_order_and_survives_a_stop(spark, warehouse):
+    customers = spark.createDataFrame([("c", "p")], schemas.RAW_CUSTOMERS)
+    orders = spark.createDataFrame([("o", "c", at())], schemas.RAW_ORDERS)
+    instalments = [("o", Decimal(10), 1, "card", at()), ("o", Decimal(5), 2, "card", at(days=30))]
+    payments = spark.createDataFrame(instalments, schemas.PAYMENT_DELIVERIES)
+
+    first = payments.where("payment_sequential = 1")
+    assert merges.merge_payments(warehouse, orders.limit(0), first, customers).isEmpty()
+    run_with_stop(
+        lambda: merges.merge_payments(warehouse, orders, payments, customers),
+        second_commit("prepared_orders"),
+    )
+    assert tuples(warehouse.table("prepared_orders")) == [("o", "p", at(), 2, 15, at(days=30))]
+
+
 def test_a_late_payment_withdraws_its_cart_from_the_stored_daily_loss(spark, warehouse):
     known = [event("old", "C", at(days=-40), 5), event("s", "C", at(), 70)]
     late = [event("s", "P", at(), 70, received=at(days=3)), event("new", "V", at(days=3))]
