@@ -27,13 +27,9 @@ class Checked(NamedTuple):
     rejected: DataFrame
 
 
-def parse_order_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Checked:
-    """Read orders from whole files (``file_id``, ``file_name``, ``content``), each by its header.
-
-    A file is rejected, under a null ``line_no``, if it is empty or lacks a required column, and a
-    line if it has another number of fields than the header. Bad times and amounts become null.
-    """
-    header, fields = F.col("header"), F.col("fields")
+def _order_lines(files: DataFrame, large_file_bytes: int) -> DataFrame:
+    """Each data line with its file's header, or one row with the reason for rejecting the file."""
+    header = F.col("header")
     missing = F.array_except(F.lit(list(REQUIRED_ORDER_COLUMNS)), header)
     file_problem = first_match(
         [
@@ -51,10 +47,19 @@ def parse_order_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
 
     is_large = (F.octet_length("content") > large_file_bytes).eqNullSafe(True)
     pieces = piece_count(files.sparkSession)
-    lines = lines_of(checked.where(~is_large)).unionByName(
+    return lines_of(checked.where(~is_large)).unionByName(
         lines_of(checked.where(is_large)).repartition(pieces, "file_id", "at")
     )
 
+
+def parse_order_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Checked:
+    """Read orders from whole files (``file_id``, ``file_name``, ``content``), each by its header.
+
+    A file is rejected, under a null ``line_no``, if it is empty or lacks a required column, and a
+    line if it has another number of fields than the header. Bad times and amounts become null.
+    """
+    lines, header, fields = _order_lines(files, large_file_bytes), F.col("header"), F.col("fields")
+
     def field(name: str) -> Column:
         return field_at(fields, (F.array_position(header, name) - 1).cast("int"))
 

@@ -6,6 +6,7 @@ and once it does the batch is known to be done, so a job may stop anywhere and s
 Nothing is overwritten or deleted. One writer at a time is assumed.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -111,6 +112,8 @@ class BatchTable:
         return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _commit(self, batch: Batch, rows: DataFrame, keep: Collection[str]) -> None:
+        if not re.fullmatch(r"[\w.-]+", str(batch)):
+            raise ValueError(f"the batch name {batch!r} cannot be part of a file name")
         attempt = uuid.uuid4().hex
         target = self._data / attempt
         if self._part is None:

@@ -100,6 +100,11 @@ def test_a_batch_offered_again_changes_nothing(spark, warehouse):
     assert tuples(table.read()) == [(None, "x", 20), ("a", "x", 2)]
 
 
+def test_a_batch_name_must_fit_into_a_file_name(spark, warehouse):
+    with pytest.raises(ValueError, match="batch name"):
+        warehouse.batch_table("t").append("2024/01/01", spark.range(1))
+
+
 def test_a_merge_rewrites_only_the_folders_that_hold_its_keys(spark, warehouse):
     table = warehouse.batch_table("t", F.col("period"))
     table.merge(1, keyed(spark, ("same", "jan", 1), ("moves", "f b", 1), ("c", None, 1)), ["key"])
