@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartpath.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -38,14 +39,17 @@ def _folder_of_this_run(application_id: str, shared: str) -> str:
     return folder.path
 
 
+def run_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which lasts until Spark exits."""
+    return _folder_of_this_run(spark.sparkContext.applicationId, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder.
 
     What is put there lasts until Spark exits, or until an enclosing :func:`scratch_scope` ends.
     """
-    application_id = spark.sparkContext.applicationId
-    root = _SCOPE.get() or _folder_of_this_run(application_id, shared_folder(spark))
-    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_SCOPE.get() or run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -60,13 +64,37 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _SCOPE.reset(outer)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as it ends.
+
+    Otherwise they stay until a garbage collection, and a job of many steps needs disk for all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them as Parquet in the shared folder and read them back.
 
     This cuts the lineage, lets later passes prune columns, and gives the planner a measured size
     on which to choose between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what a step returns, and free its own intermediate results."""
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(step(), path)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -35,6 +35,10 @@ class Location:
         wrapped = self.spark._jvm.scala.Predef.genericWrapArray(java_array)
         return wrapped.mkString("\n").splitlines()
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._file_system.exists(self._hadoop_path)
@@ -79,14 +83,18 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not publish {self.path} as {target.path}")
 
-    def write_json(self, value: Any) -> None:
-        """Write a small JSON document; decimals and times become text."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         stream = self._file_system.create(self._hadoop_path, True)
         try:
-            stream.write(json.dumps(value, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        """Write a small JSON document; decimals and times become text."""
+        self.write_bytes(json.dumps(value, indent=2, default=str).encode())
+
     def read_json(self) -> Any:
         """Read a small JSON document."""
         stream = self._file_system.open(self._hadoop_path)
