@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cartpath.llm.near_duplicates.forest import Forest
 from cartpath.llm.near_duplicates.prefix_filter import possible_links
 from cartpath.llm.near_duplicates.shingles import Similarity, min_hashes
-from cartpath.llm.support.documents import doc_id_of, document_key, keyed_texts
+from cartpath.llm.support.documents import doc_id_of, document_key, keyed_texts, restricted_to
 from cartpath.llm.support.tasks import Columns, unused_name, with_computed
 from cartpath.plans.components import component_roots
 from cartpath.plans.scratch import materialize
@@ -93,7 +93,7 @@ def _link(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -
     involved = neighbourhoods.select(F.explode(F.array_append("partners", F.col("doc"))).alias("doc"))
     roots = materialize(involved.distinct().withColumn("root", F.col("doc")))
     sets = with_computed(
-        texts.join(roots, "doc", "left_semi").dropDuplicates(["doc"]),
+        restricted_to(texts, roots.select("doc")).dropDuplicates(["doc"]),
         lambda column: {"shingles": similarity.shingle_sets(column)},
         ["text"],
         "shingles array<long>",
@@ -108,7 +108,8 @@ def _link(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -
     unsettled = materialize(_in_mixed_regions(neighbourhoods, roots))
     if unsettled.isEmpty():
         return roots
-    return _join_groups(roots, possible_links(sets.join(unsettled, "doc"), similarity), sets, similarity)
+    crowds = materialize(restricted_to(sets, unsettled.select("doc")).join(unsettled, "doc"))
+    return _join_groups(roots, possible_links(crowds, similarity), crowds.drop("root"), similarity)
 
 
 def _ranked_candidates(neighbourhoods: DataFrame) -> DataFrame:
@@ -145,9 +146,10 @@ def _join_groups(
     if apart.isEmpty():
         return roots
     common = F.size(F.array_intersect("shingles", "other_shingles"))
+    other_sets = sets.toDF("partner", "other_shingles")
     links = (
-        apart.join(sets, "doc")
-        .join(sets.toDF("partner", "other_shingles"), "partner")
+        apart.join(restricted_to(sets, apart.select("doc")), "doc")
+        .join(restricted_to(other_sets, apart.select("partner")), "partner")
         .where(similarity.is_met(common, F.size("shingles"), F.size("other_shingles")))
         .select(
             F.greatest("root", "other_root").alias("node"),

@@ -11,6 +11,9 @@ from cartpath.llm.support.tasks import unpack, unused_name
 
 KEY_TYPE = "decimal(38,0)"
 
+# So many keys make a broadcast of 24 MB.
+MAX_BROADCAST_KEYS = 500_000
+
 _TEXT_HASHES = 10**18
 _AFTER_ALL_IDS = str(2**63)
 
@@ -31,6 +34,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), "text")
 
 
+def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in the only column of ``keys``, which should be cheap to count.
+
+    Few keys are sent to the rows, which spares shuffling those; many are joined as usual.
+    """
+    is_small = keys.count() <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per key ``doc``.
 
