@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from cartpath.llm.bpe.merging import MergeTable, merge_pre_tokens
 from cartpath.llm.support.arrays import list_array
 from cartpath.llm.support.files import resolve
-from cartpath.llm.support.tasks import with_computed
+from cartpath.llm.support.tasks import Columns, with_computed
 from cartpath.llm.support.texts import Texts, as_strings
 
 # The customary split into contractions, words, numbers, punctuation and white space.
@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # A pre-token is merged once for so much text, however often it occurs there.
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 8 << 20
 
 
 class Tokenizer:
@@ -77,20 +77,21 @@ class Tokenizer:
         return pc.if_else(token_ids.is_valid(), joined, None)
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, *, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` for every whole ``text``, replacing a column of that name.
 
     A null or empty text has no tokens, and strings that look like special tokens are ordinary
     text. Rows are encoded where they lie, each on its own, so ids and repeats play no part.
+    With ``decoded``, the same pass adds what :func:`decode` would.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    return with_computed(
-        docs,
-        lambda texts: {"token_ids": shared.value.encode(texts)},
-        ["text"],
-        "token_ids array<int>",
-        max_bytes=_BATCH_BYTES,
-    )
+
+    def run(texts: pa.Array) -> Columns:
+        ids = shared.value.encode(texts)
+        return {"token_ids": ids, "decoded": shared.value.decode(ids) if decoded else None}
+
+    schema = "token_ids array<int>, decoded binary" if decoded else "token_ids array<int>"
+    return with_computed(docs, run, ["text"], schema, _BATCH_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

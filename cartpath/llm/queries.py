@@ -12,7 +12,7 @@ from cartpath.llm import chat
 from cartpath.llm.archives.captures import assemble_captures, resolve_revisits
 from cartpath.llm.archives.pages import PAGE_ID_FIELD, archive_pages
 from cartpath.llm.archives.records import read_records
-from cartpath.llm.bpe.tokenizer import Tokenizer, decode, encode
+from cartpath.llm.bpe.tokenizer import Tokenizer, encode
 from cartpath.llm.decontamination import find_contamination
 from cartpath.llm.language_id import identify_languages, train_language_model
 from cartpath.llm.lines.dedup import remove_aligned_lines
@@ -110,10 +110,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
-    tokenizer = multilingual_tokenizer()
-    encoded = encode(read_table(spark, data_dir, "documents"), tokenizer)
+    docs = read_table(spark, data_dir, "documents")
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode(encoded.select("doc_id", "token_ids"), tokenizer).select(
+    return encode(docs, multilingual_tokenizer(), decoded=True).select(
         "doc_id",
         _count(F.col("token_ids")).alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),
