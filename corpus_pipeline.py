@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpath.llm.bpe.tokenizer import decode, encode
+from cartpath.llm.bpe.tokenizer import encode
 from cartpath.llm.decontamination import remove_contaminated
 from cartpath.llm.language_id import drop_rejected, train_language_model
 from cartpath.llm.lines.dedup import remove_aligned_lines
@@ -54,10 +54,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    tokenizer = multilingual_tokenizer()
     original = F.coalesce("text", F.lit("")).cast("binary")
-    figures = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.col("decoded") == original}
-    return decode(encode(docs, tokenizer), tokenizer).withColumns(figures).drop("text", "decoded")
+    return (
+        encode(docs, multilingual_tokenizer(), decoded=True)
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
+        .withColumn("round_trip", F.col("decoded") == original)
+        .drop("text", "decoded")
+    )
 
 
 STAGES = [
