@@ -62,7 +62,7 @@ def remove_aligned_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Dat
     per_document = blocks.groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("first", "last", "kept_in"))).alias("removed_blocks")
     )
-    return _delete_blocks(attach(docs, materialize(per_document)))
+    return _delete_blocks(attach(docs, materialize(per_document), "removed_blocks"))
 
 
 def _overlapping_pairs(lines: DataFrame, rules: LineRules) -> DataFrame:
@@ -117,19 +117,15 @@ def _aligned_blocks(lines: DataFrame, pairs: DataFrame, rules: LineRules) -> Dat
 
 def _delete_blocks(docs: DataFrame) -> DataFrame:
     remainder = unused_name(docs, "remainder")
-    affected_text = F.when(F.col("removed_blocks").isNotNull(), F.col("text"))
+    affected_text = F.when(F.size("removed_blocks") > 0, F.col("text"))
     trimmed = with_computed(
         docs,
         lambda *columns: dict(zip((remainder, "n_lines_removed"), _without_blocks(*columns))),
         [affected_text, "removed_blocks"],
         f"{remainder} binary, n_lines_removed long",
     )
-    return trimmed.withColumns(
-        {
-            "text": F.coalesce(F.col(remainder).cast("string"), "text"),
-            "removed_blocks": F.coalesce("removed_blocks", F.array()),
-        }
-    ).drop(remainder)
+    text = F.coalesce(F.col(remainder).cast("string"), "text")
+    return trimmed.withColumn("text", text).drop(remainder)
 
 
 def _hash(content: bytes) -> int:

@@ -58,16 +58,12 @@ def remove_repeats(
     if window < 1:
         raise ValueError("a window has at least one byte")
     spans = _repeated_spans(keyed_texts(docs), window, memory_bytes)
-    per_document = spans.groupBy("doc").agg(
-        F.collect_set(F.struct("start", "stop")).alias("removed_spans")
-    )
-    affected_text = F.when(F.col("removed_spans").isNotNull(), F.col("text"))
-    trimmed = with_computed(
-        attach(docs, materialize(per_document)),
-        _cut_out,
-        [affected_text, "removed_spans"],
-        "removed_spans array<struct<start: long, stop: long>>, kept_bytes binary",
-    )
+    gathered = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    schema = "removed_spans array<struct<start: long, stop: long>>"
+    merged = materialize(with_computed(gathered, _merge, ["spans"], schema).drop("spans"))
+    marked = attach(docs, merged, "removed_spans")
+    affected_text = F.when(F.size("removed_spans") > 0, F.col("text"))
+    trimmed = with_computed(marked, _cut_out, [affected_text, "removed_spans"], "kept_bytes binary")
     whole_text = F.coalesce("text", F.lit("")).cast("binary")
     return trimmed.withColumn("kept_bytes", F.coalesce("kept_bytes", whole_text))
 
@@ -212,12 +208,15 @@ def _lay_out(batches: Batches, workspace: Workspace) -> tuple[np.ndarray, Spool]
     return text, directory
 
 
+def _merge(spans: pa.Array) -> Columns:
+    merged = (merge_spans(*(field.to_numpy() for field in own.values.flatten())) for own in spans)
+    return {"removed_spans": [list(zip(starts.tolist(), stops.tolist())) for starts, stops in merged]}
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array) -> Columns:
-    removed, kept = [[] for _ in range(len(texts))], [None] * len(texts)
-    for row, text in enumerate(as_bytes(texts)):
-        if text:
-            bounds = merge_spans(*(field.to_numpy() for field in spans[row].values.flatten()))
-            starts, stops = (bound.tolist() for bound in bounds)
-            removed[row] = list(zip(starts, stops))
-            kept[row] = b"".join(text[a:b] for a, b in zip([0, *stops], [*starts, len(text)]))
-    return {"removed_spans": removed, "kept_bytes": kept}
+    def rest(text: bytes, removed: list[dict[str, int]]) -> bytes:
+        cuts = [0, *(bound for span in removed for bound in span.values()), len(text)]
+        return b"".join(text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2]))
+
+    rows = zip(as_bytes(texts), spans.to_pylist())
+    return {"kept_bytes": [rest(text, removed) if removed else None for text, removed in rows]}

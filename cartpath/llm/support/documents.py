@@ -7,11 +7,11 @@ while rows that share an id, or lack one, are told apart by their texts.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.llm.support.tasks import unpack, unused_name
+from cartpath.llm.support.tasks import unused_name
 
 KEY_TYPE = "decimal(38,0)"
 
-# So many keys make a broadcast of 24 MB.
+# So many keys, or small entries under them, make a broadcast of about 24 MB.
 MAX_BROADCAST_KEYS = 500_000
 
 _TEXT_HASHES = 10**18
@@ -43,12 +43,15 @@ def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of ``results``, which has at most one row per key ``doc``.
+def attach(docs: DataFrame, lists: DataFrame, name: str) -> DataFrame:
+    """Add the array column ``name`` of a stored table that has at most one row per key ``doc``.
 
-    They are null for documents without a result, and replace columns of the same name.
+    Other documents get an empty array, and a column of that name is replaced. The texts are
+    shuffled only if the table has too many entries to be sent to them.
     """
-    key, packed = unused_name(docs, "doc"), unused_name(docs, "attached")
-    values = F.struct(*results.drop("doc").columns)
-    by_key = results.select(F.col("doc").alias(key), values.alias(packed))
-    return unpack(docs.withColumn(key, document_key()).join(by_key, key, "left").drop(key), packed)
+    [[entries]] = lists.agg(F.sum(F.size(name) + 1)).collect()
+    key = unused_name(docs, "doc")
+    by_key = lists.select(F.col("doc").alias(key), name)
+    by_key = F.broadcast(by_key) if (entries or 0) <= MAX_BROADCAST_KEYS else by_key
+    joined = docs.drop(name).withColumn(key, document_key()).join(by_key, key, "left")
+    return joined.drop(key).withColumn(name, F.coalesce(name, F.array()))

@@ -71,7 +71,8 @@ def with_computed(
     # The optimizer would copy a deterministic call into every filter and projection that uses it.
     call = F.arrow_udf(computed, result_type).asNondeterministic()
     result = unused_name(rows, "computed")
-    return unpack(rows.withColumn(result, call(F.struct(*inputs))), result)
+    extended = rows.withColumn(result, call(F.struct(*inputs))).drop(*result_type.names)
+    return extended.select("*", f"{result}.*").drop(result)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -82,12 +83,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def unpack(rows: DataFrame, struct: str) -> DataFrame:
-    """Put a struct's fields in its place, replacing any columns of the same name."""
-    fields = rows.schema[struct].dataType.names
-    return rows.drop(*fields).select("*", f"{struct}.*").drop(struct)
-
-
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: Any, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
