@@ -5,7 +5,6 @@ A window's anchor is the least hash of the shorter strings inside it (Schleimer
 same one, so a text falls into few *pieces*: stretches whose windows all have one anchor.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +12,11 @@ import numpy as np
 from cartpath.llm.support.arrays import mix, run_starts, sorted_distinct, window_hashes
 from cartpath.llm.support.texts import Texts
 
-_SHORTEST_ANCHOR = 32
+_SHORTEST_ANCHOR = 64
+
+# Anchors grow until only so much of a window lies outside. Beyond that, pieces would be all overlap.
+_LEAST_MARGIN = 8
+
 _WINDOWS_AT_ONCE = 1 << 15
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 
@@ -42,9 +45,10 @@ class Pieces(NamedTuple):
 def anchored_pieces(texts: Texts, window: int, crowded: np.ndarray) -> Pieces:
     """Pieces that hold every window once. Windows with a ``crowded`` anchor get a longer one."""
     rows, shifts, finished = np.arange(len(texts)), np.zeros(len(texts), int), []
-    for length in _anchor_lengths(window):
+    lengths = _anchor_lengths(window)
+    for length in lengths:
         found = _pieces(texts, window, length)
-        again = np.isin(found.anchor, crowded) & (length < window)
+        again = np.isin(found.anchor, crowded) & (length < lengths[-1])
         shift = shifts[found.row]
         placed = found._replace(
             row=rows[found.row], start=found.start + shift, stop=found.stop + shift
@@ -79,13 +83,12 @@ def _more_frequent_than(values: np.ndarray, limit: int) -> np.ndarray:
     return distinct[counts > limit]
 
 
-def _anchor_lengths(window: int) -> Iterator[int]:
-    """Each length leaves half as much of the window outside the anchor, the last one nothing."""
-    length = min(_SHORTEST_ANCHOR, (window + 1) // 2)
-    while length < window:
-        yield length
-        length = (length + window + 1) // 2
-    yield window
+def _anchor_lengths(window: int) -> list[int]:
+    """Each length leaves half as much of the window outside the anchor as the one before."""
+    lengths = [min(_SHORTEST_ANCHOR, (window + 1) // 2)]
+    while window - lengths[-1] > _LEAST_MARGIN:
+        lengths.append((lengths[-1] + window + 1) // 2)
+    return lengths
 
 
 def _pieces(texts: Texts, window: int, length: int) -> Pieces:

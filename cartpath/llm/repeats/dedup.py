@@ -35,7 +35,7 @@ _FEWEST_CROWDED_VARIANTS = 8
 
 # An anchor this rare goes to the shard of one stretch of text that holds it, as its neighbours
 # will, so that copied text travels in long passages. A stretch attracts a bounded number of bytes.
-_RARE_ANCHOR = 16
+_RARE_ANCHOR = 64
 _STRETCH_BYTES = 1 << 16
 
 # In a shard's text 0 marks the end and 1 follows every passage; bytes come after these.
