@@ -52,7 +52,7 @@ class Workspace(contextlib.AbstractContextManager):
     a repeated task simply starts afresh.
     """
 
-    def __init__(self, parent: str, memory_bytes: int, block_size: int = 1 << 15):
+    def __init__(self, parent: str, memory_bytes: int, block_size: int = 1 << 14):
         self.block_size = block_size
         self.spilled_bytes = 0
         self._system, self._parent = resolve(parent)

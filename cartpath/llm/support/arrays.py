@@ -61,8 +61,8 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys, and for each key how many distinct ones are smaller."""
-    order = np.argsort(keys)
+    """The order of almost sorted keys, and for each key how many distinct ones are smaller."""
+    order = np.argsort(keys, kind="stable")
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.cumsum(run_starts(keys[order])) - 1
     return order, ranks
