@@ -2,8 +2,8 @@
 
 Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, and a
 lookup table that was just aggregated on the join key does not. So hot keys are found first, in
-one pass that feeds a sample to a sketch of fixed size, and only those keys are salted. The sketch
-decides balance alone: the result is the same whichever keys it names.
+one pass that feeds a sample to a sketch sized by the partition count, and only those keys are
+salted. The sketch decides balance alone: the result is the same whichever keys it names.
 """
 
 from collections.abc import Sequence
@@ -11,27 +11,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_PIECES = 2048
-MAX_HOT_KEYS = 1000
 SKETCHED_SHARE = 0.2
 COPIES_PER_TASK = 100_000
 
 # Salts are hashed to partitions, so it takes several per partition to load them evenly.
 SALTS_PER_PARTITION = 4
 
+# The sketch counts this many keys for each that can be hot, within the sizes that Spark offers.
+_COUNTERS_PER_HOT_KEY = 16
+_SKETCH_SIZES = 10_000, 1_000_000
+
 HotKeys = list[int]
 
 
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a hot group is cut: enough to occupy every shuffle partition."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, spark.sparkContext.defaultParallelism), MAX_PIECES)
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Hashes of the keys, null included, that would fill over half a shuffle partition alone."""
     halves = 2 * piece_count(rows.sparkSession)
-    top = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(min(halves, MAX_HOT_KEYS)))
+    counters = sorted([*_SKETCH_SIZES, _COUNTERS_PER_HOT_KEY * halves])[1]
+    top = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(halves), F.lit(counters))
     [(row_count, busiest)] = rows.sample(SKETCHED_SHARE, seed=0).agg(F.count("*"), top).collect()
     return [key_hash for key_hash, count in busiest if count > max(1, row_count / halves)]
 
