@@ -33,9 +33,6 @@ MEMORY_DAYS = (30, 120)
 # A buyer's mean order value is pulled towards the shop's as if by this many typical orders.
 PRIOR_ORDERS = 2
 
-# No forecast exceeds this multiple of all the orders a buyer has placed so far.
-MAX_GROWTH = 10
-
 # Accounts with more orders than this are taken to be shared, and left out of the quality report.
 PERSONAL_ORDER_LIMIT = 50
 
@@ -77,6 +74,13 @@ def buyer_features() -> list[Column]:
     return [F.sqrt("days_since_last"), *(F.log1p(measure) for measure in measures)]
 
 
+def pace_features() -> list[Column]:
+    """Features that stay within fixed ranges however many orders an account has."""
+    recent_shares = [ratio(f"activity_{days}", "past_orders") for days in MEMORY_DAYS]
+    ages = [F.log1p("days_since_last"), F.log1p("days_since_first")]
+    return [*recent_shares, *ages, F.sqrt("days_since_last"), 1 / F.col("past_orders")]
+
+
 def repeat_purchase_model(
     warehouse: Warehouse, orders: DataFrame, horizon_days: int = 90
 ) -> DataFrame:
@@ -101,21 +105,26 @@ def repeat_purchase_model(
 def customer_value_forecast(
     warehouse: Warehouse, orders: DataFrame, horizon_days: int = 180
 ) -> DataFrame:
-    """Each buyer's expected spend over the horizon: a Poisson order count times an order value."""
+    """Each buyer's expected spend over the horizon: a Poisson order count times an order value.
+
+    The model predicts orders to come per order placed, so the forecast for a shared account grows
+    in proportion to its size and not faster.
+    """
     sales = orders.dropna(subset=["user_id", "order_timestamp"]).where(
         F.col("transaction_amount_inr") > 0
     )
-    histories, features = buyer_histories(sales, horizon_days), buyer_features()
+    histories, features = buyer_histories(sales, horizon_days), pace_features()
     at_cut = F.col("days_back") == 0
     poisson = GeneralizedLinearRegression(family="poisson", regParam=REGULARIZATION, tol=1e-2)
-    examples = training_rows(histories.where(~at_cut), features, F.col("next_orders"))
+    pace = ratio("next_orders", "past_orders")
+    examples = training_rows(histories.where(~at_cut), features, pace)
     model = fit_and_store(warehouse, "customer_value", poisson, examples)
 
     buyers = histories.where(at_cut)
     placed, spent = F.col("past_orders"), F.col("past_spend_inr")
     typical_order = constant(buyers, ratio(F.sum(spent), F.sum(placed)))
     order_value = (spent.cast("double") + PRIOR_ORDERS * typical_order) / (placed + PRIOR_ORDERS)
-    expected_orders = F.least("prediction", placed * MAX_GROWTH)
+    expected_orders = F.col("prediction") * placed
     forecast = warehouse.replace_table(
         "customer_value_forecast",
         model.transform(buyers.select("*", feature_vector(features))).select(

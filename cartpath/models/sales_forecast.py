@@ -10,9 +10,6 @@ from cartpath.functions.stages import PAYMENT, is_stage
 from cartpath.schemas import TOTAL
 from cartpath.sources.warehouse import Warehouse
 
-# The trend and the weekday factors are fitted to at most this many whole weeks.
-HISTORY_WEEKS = 104
-
 
 def daily_gmv(events: DataFrame, least_days: int = 1) -> DataFrame:
     """Completed value for every date up to the log's last, zero on days without payments.
@@ -39,7 +36,7 @@ def daily_gmv(events: DataFrame, least_days: int = 1) -> DataFrame:
 
 
 def daily_gmv_forecast(warehouse: Warehouse, events: DataFrame, days: int = 28) -> DataFrame:
-    """Forecast the log's last ``days`` from those before, and report the error beside a flat one.
+    """Forecast the log's last ``days`` from all before, and report the error beside a flat one.
 
     A straight line carries the growth. Each weekday scales it by its median ratio to the line,
     which sale days and outages do not move and which suits a forecast scored by absolute error.
@@ -49,15 +46,14 @@ def daily_gmv_forecast(warehouse: Warehouse, events: DataFrame, days: int = 28)
     days_to_end = F.datediff(F.max("event_date").over(all_days), "event_date")
     ahead, actual = F.col("days_ahead"), F.col("actual_gmv_inr").cast("double")
     past = F.when(F.col("in_log") & (ahead <= 0), actual)
-    recent = F.when(ahead > -7 * HISTORY_WEEKS, past)
 
     flat = or_zero(F.avg(past).over(all_days))
     line = (
-        F.regr_intercept(recent, ahead).over(all_days)
-        + F.regr_slope(recent, ahead).over(all_days) * ahead
+        F.regr_intercept(past, ahead).over(all_days)
+        + F.regr_slope(past, ahead).over(all_days) * ahead
     )
     trend = F.greatest(F.coalesce(line, flat), F.lit(0.0))
-    weekday_factor = F.median(ratio(recent, "trend")).over(same_weekday)
+    weekday_factor = F.median(ratio(past, "trend")).over(same_weekday)
     forecast = F.greatest(F.col("trend") * F.coalesce(weekday_factor, F.lit(1.0)), F.lit(0.0))
     tested = warehouse.replace_table(
         "daily_gmv_forecast",
