@@ -10,17 +10,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cartpath.functions.money import INR_PER_BRL
-from cartpath.jobs import loads, merges, refresh
+from cartpath.functions.stages import FOREIGN_STAGES
+from cartpath.jobs import loads, merges, refresh, retention
 from cartpath.models import buyer_outlook, cart_conversion, clusters, sales_forecast
 from cartpath.operators.estimates import kpis_from_sketches
-from cartpath.operators.funnel import funnel_summary_text
+from cartpath.operators.funnel import as_deliveries, funnel_summary_text
+from cartpath.operators.kpis import filtered_kpis
 from cartpath.operators.rfm import LOOKBACK_DAYS, rfm_segments
+from cartpath.plans.scratch import materialize
 from cartpath.queries import catalog
 from cartpath.schemas import ORDERS, SHOP_TABLES
 from cartpath.session import build_session
 from cartpath.sources.csv_files import read_csv, read_lines, read_whole_files
 from cartpath.sources.tables import read_events, read_raw_exports, read_table
-from cartpath.sources.warehouse import EVENT_FACT_TABLE, Warehouse
+from cartpath.sources.warehouse import Warehouse
 from cartpath.streaming import live_tables, windows
 from cartpath.streaming.feed import Sink, read_feed, run_until_stopped
 from cartpath.streaming.replay import replay
@@ -50,6 +53,10 @@ OPTIONS = {
     "customers": {"help": "CSV file or folder of raw customers"},
     "events": {"help": "CSV file or folder of events"},
     "files": {"help": "folder of CSV files"},
+    "multiline": {"help": "allow line breaks inside quoted CSV fields", "action": "store_true"},
+    "requests": {"help": "Parquet table of the people to erase, by user_id"},
+    "by": {"help": "columns to slice by, such as device or event_hour", "nargs": "+"},
+    "where": {"help": "filters such as device=app,mobile or event_weekday=Sun", "nargs": "+"},
     "unpaid_sessions": {"help": "Parquet table of the visits that ended without an order"},
     "data": {"help": "folder of the shop's Parquet tables"},
     "rate": {"help": "rupees per real, for amounts that are in reais", "type": Decimal},
@@ -63,6 +70,7 @@ OPTIONS = {
     "landing": {"help": "folder in which Parquet files arrive; if left out, --data is replayed"},
     "every": {"help": "keep running, with a batch this often, such as '10 minutes'"},
     "close": {"help": "let all open windows time out after a replay", "action": "store_true"},
+    "state_partitions": {"help": "partitions of a stream's state, fixed at its start", "type": int},
 }
 
 COMMANDS: dict[str, Callable[..., None]] = {}
@@ -78,10 +86,32 @@ def _visits(warehouse: Warehouse, path: str | None) -> DataFrame | None:
     return warehouse.spark.read.parquet(path) if path else None
 
 
+def _parsed_once(warehouse: Warehouse, *exports: DataFrame) -> list[DataFrame]:
+    """Stored copies of CSV inputs that a job will scan several times."""
+    warehouse.protect(*exports)
+    return [materialize(rows) for rows in exports]
+
+
 @command
-def prepare_orders(warehouse: Warehouse, orders: str, payments: str, customers: str) -> None:
+def prepare_orders(
+    warehouse: Warehouse, orders: str, payments: str, customers: str, multiline: bool = False
+) -> None:
     """Join the three raw exports into one CSV of orders keyed by person."""
-    loads.prepare_order_export(warehouse, orders, payments, customers)
+    loads.prepare_order_export(warehouse, orders, payments, customers, multiline)
+
+
+@command
+def stage_raw_exports(warehouse: Warehouse, orders: str, payments: str, customers: str) -> None:
+    """Load the three raw exports into typed tables, and show their control totals."""
+    loads.stage_raw_exports(warehouse, orders, payments, customers).show(truncate=False)
+
+
+@command
+def consolidate_logs(warehouse: Warehouse, data: str) -> None:
+    """Replace the event fact with the valid events of the tracked and the foreign log."""
+    foreign = as_deliveries(read_table(warehouse.spark, data, "events"), FOREIGN_STAGES)
+    tracked = read_events(warehouse.spark, data)
+    loads.consolidate_event_logs(warehouse, {"user_events": tracked, "events": foreign})
 
 
 @command
@@ -97,17 +127,19 @@ def load_event_fact(warehouse: Warehouse, files: str) -> None:
 
 
 @command
-def build_event_log(warehouse: Warehouse, orders: str, unpaid_sessions: str | None = None) -> None:
+def build_event_log(
+    warehouse: Warehouse, orders: str, unpaid_sessions: str | None = None, multiline: bool = False
+) -> None:
     """Backfill a funnel event log from orders and export it as CSV."""
-    refresh.export_event_log(warehouse, orders, _visits(warehouse, unpaid_sessions))
+    refresh.export_event_log(warehouse, orders, _visits(warehouse, unpaid_sessions), multiline)
 
 
 @command
 def segment_customers(
-    warehouse: Warehouse, events: str, lookback_days: int = LOOKBACK_DAYS
+    warehouse: Warehouse, events: str, lookback_days: int = LOOKBACK_DAYS, multiline: bool = False
 ) -> None:
     """Score and segment the buyers in a CSV of events, and export them as CSV."""
-    refresh.export_customer_segments(warehouse, events, lookback_days)
+    refresh.export_customer_segments(warehouse, events, lookback_days, multiline)
 
 
 @command
@@ -117,12 +149,14 @@ def refresh_warehouse(
     unpaid_sessions: str | None = None,
     rate: Decimal | None = None,
     lookback_days: int = LOOKBACK_DAYS,
+    multiline: bool = False,
 ) -> None:
     """Rebuild the event fact and the customer dimension from prepared orders."""
     if rate is None:
-        rows = read_csv(warehouse.spark, orders, ORDERS)
+        rows = read_csv(warehouse.spark, orders, ORDERS, multiline=multiline)
     else:
-        rows = loads.read_prepared_orders(warehouse.spark, orders, rate)
+        rows = loads.read_prepared_orders(warehouse.spark, orders, rate, multiline)
+    [rows] = _parsed_once(warehouse, rows)
     refresh.refresh_warehouse(warehouse, rows, _visits(warehouse, unpaid_sessions), lookback_days)
 
 
@@ -134,28 +168,30 @@ def refresh_from_raw(
     customers: str,
     rate: Decimal = INR_PER_BRL,
     lookback_days: int = LOOKBACK_DAYS,
+    multiline: bool = False,
 ) -> None:
     """Rebuild the event fact and the customer dimension from the three raw exports."""
-    exports = loads.read_raw_csv(warehouse.spark, orders, payments, customers)
+    exports = loads.read_raw_csv(warehouse.spark, orders, payments, customers, multiline)
+    exports = _parsed_once(warehouse, *exports)
     refresh.refresh_from_raw_exports(warehouse, *exports, rate, lookback_days)
 
 
 @command
 def publish_dashboard(warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Export the dashboard's two extracts from the event fact, and show measures per segment."""
-    refresh.publish_dashboard(warehouse, warehouse.table(EVENT_FACT_TABLE), lookback_days).show()
+    refresh.publish_dashboard(warehouse, warehouse.event_fact(), lookback_days).show()
 
 
 @command
 def segment_history(warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Rebuild the dated history of each customer's segment from the event fact."""
-    refresh.store_segment_history(warehouse, warehouse.table(EVENT_FACT_TABLE), lookback_days)
+    refresh.store_segment_history(warehouse, warehouse.event_fact(), lookback_days)
 
 
 @command
 def sketch_sessions(warehouse: Warehouse) -> None:
     """Rebuild the daily session sketches from the event fact, and show monthly estimates."""
-    sketches = refresh.store_session_sketches(warehouse, warehouse.table(EVENT_FACT_TABLE))
+    sketches = refresh.store_session_sketches(warehouse, warehouse.event_fact())
     kpis_from_sketches(sketches).orderBy("event_month").show()
 
 
@@ -165,6 +201,29 @@ def sql(warehouse: Warehouse, text: str | None = None) -> None:
     warehouse.sql(text or funnel_summary_text()).show(truncate=False)
 
 
+@command
+def kpis(warehouse: Warehouse, by: Sequence[str] = (), where: Sequence[str] = ()) -> None:
+    """Slice the dashboard's measures over the event fact, store them as kpis and show some."""
+    if malformed := [condition for condition in where if "=" not in condition]:
+        raise SystemExit(f"a filter reads column=value,value and not {malformed[0]!r}")
+    filters = {name: values.split(",") for name, values in (text.split("=", 1) for text in where)}
+    warehouse.replace_table("kpis", filtered_kpis(warehouse.event_fact(), by, filters)).show()
+
+
+@command
+def archive_sessions(warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS) -> None:
+    """Roll sessions older than the lookback into one row each, and show the funnel by store."""
+    retention.archive_old_sessions(warehouse, lookback_days).show()
+
+
+@command
+def erase_customers(
+    warehouse: Warehouse, requests: str, lookback_days: int = LOOKBACK_DAYS
+) -> None:
+    """Remove people from the event fact and the customer dimension, and score the rest anew."""
+    retention.erase_customers(warehouse, warehouse.spark.read.parquet(requests), lookback_days)
+
+
 @command
 def upsert_events(warehouse: Warehouse, data: str) -> None:
     """Merge new deliveries into the event fact, corrections replacing earlier versions."""
@@ -207,6 +266,7 @@ def stream(
     landing: str | None = None,
     every: str | None = None,
     close: bool = False,
+    state_partitions: int | None = None,
 ) -> None:
     """Run a streaming job on a landing folder, or backfill it from a stored table."""
     spark, (table, start) = warehouse.spark, STREAMS[job]
@@ -214,11 +274,13 @@ def stream(
     if data is None and (landing is None or needs_orders):
         raise SystemExit("--data is needed for a replay, and for the orders that payments book to")
     if needs_orders:
-        start = partial(start, orders=read_table(spark, data, "raw_orders"))
+        start = partial(start, read_orders=partial(read_table, data_dir=data, name="raw_orders"))
     if landing is None:
-        replay(warehouse, read_table(spark, data, table), start, close=close)
+        deliveries = read_table(spark, data, table)
+        replay(warehouse, deliveries, start, close=close, state_partitions=state_partitions)
     else:
-        sink = Sink(warehouse, {"processingTime": every}) if every else Sink(warehouse)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        sink = Sink(warehouse, trigger, state_partitions)
         run_until_stopped(start(read_feed(spark, landing, SHOP_TABLES[table]), sink))
 
 

@@ -27,6 +27,11 @@ def csv_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
 
 
+def has_unbalanced_quotes(line: ColumnOrName) -> Column:
+    """Whether the line has an odd number of quotes, and so begins or ends inside a field."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def field_at(fields: ColumnOrName, position: Column | int) -> Column:
     """The field at a position from 0; null if it is empty or the line has none there."""
     return F.nullif(F.get(fields, position), F.lit(""))

@@ -21,6 +21,9 @@ STAGES = Stages()
 VIEW, CART, CHECKOUT, PAYMENT = STAGES
 VIEW_NO, CART_NO, CHECKOUT_NO, PAYMENT_NO = range(len(STAGES))
 
+# What the log in the table ``events`` calls the four stages.
+FOREIGN_STAGES = Stages("view", "click", "signup", "purchase")
+
 
 def is_stage(label: str) -> Column:
     """Whether the row has this event type; never null."""

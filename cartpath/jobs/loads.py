@@ -1,4 +1,7 @@
-"""Getting orders and events from CSV into the warehouse."""
+"""Getting orders and events from exports and logs into the warehouse."""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,40 +10,89 @@ from cartpath.functions.money import INR_PER_BRL, Rate
 from cartpath.operators.csv_loads import parse_event_lines, parse_order_files
 from cartpath.operators.currency import convert_currency
 from cartpath.operators.orders import prepare_orders, table_counts
-from cartpath.schemas import ORDERS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS
-from cartpath.sources.csv_files import read_csv
-from cartpath.sources.warehouse import EVENT_FACT_TABLE, Warehouse
+from cartpath.operators.quality import check_events, control_totals
+from cartpath.plans.ordered import with_position
+from cartpath.plans.scratch import materialize
+from cartpath.schemas import (
+    EVENT_FACT,
+    ORDERS,
+    RAW_CUSTOMERS,
+    RAW_ORDERS,
+    RAW_PAYMENTS,
+    SHOP_TABLES,
+)
+from cartpath.sources.csv_files import check_csv, read_csv
+from cartpath.sources.warehouse import EVENT_FACT_TABLE, Warehouse, frees_scratch
 
 
 def read_raw_csv(
-    spark: SparkSession, orders_csv: str, payments_csv: str, customers_csv: str
+    spark: SparkSession, orders_csv: str, payments_csv: str, customers_csv: str, multiline: bool
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The columns that order preparation needs from the three raw exports."""
     return (
-        read_csv(spark, orders_csv, RAW_ORDERS),
-        read_csv(spark, payments_csv, RAW_PAYMENTS),
-        read_csv(spark, customers_csv, RAW_CUSTOMERS),
+        read_csv(spark, orders_csv, RAW_ORDERS, multiline=multiline),
+        read_csv(spark, payments_csv, RAW_PAYMENTS, multiline=multiline),
+        read_csv(spark, customers_csv, RAW_CUSTOMERS, multiline=multiline),
     )
 
 
+@frees_scratch
 def prepare_order_export(
-    warehouse: Warehouse, orders_csv: str, payments_csv: str, customers_csv: str
+    warehouse: Warehouse,
+    orders_csv: str,
+    payments_csv: str,
+    customers_csv: str,
+    multiline: bool = False,
 ) -> DataFrame:
     """Join the three raw CSV exports into the export ``prepared_orders`` and return its rows."""
-    exports = read_raw_csv(warehouse.spark, orders_csv, payments_csv, customers_csv)
+    exports = read_raw_csv(warehouse.spark, orders_csv, payments_csv, customers_csv, multiline)
     warehouse.protect(*exports)
-    prepared = warehouse.export_csv("prepared_orders", prepare_orders(*exports))
-    [(orders, customers)] = table_counts(prepared, "user_id").collect()
-    warehouse.write_report("prepare_orders", orders=orders, customers=customers)
-    return prepared
+    # Orders and customers are also sampled for hot keys, so they are parsed once and stored.
+    orders, payments, customers = exports
+    prepared = materialize(prepare_orders(materialize(orders), payments, materialize(customers)))
+    [(order_count, buyers)] = table_counts(prepared, "user_id").collect()
+    exported = warehouse.export_csv("prepared_orders", prepared)
+    warehouse.write_report("prepare_orders", orders=order_count, customers=buyers)
+    return exported
 
 
-def read_prepared_orders(spark: SparkSession, path: str, rate: Rate = INR_PER_BRL) -> DataFrame:
+def read_prepared_orders(
+    spark: SparkSession, path: str, rate: Rate = INR_PER_BRL, multiline: bool = False
+) -> DataFrame:
     """Read prepared orders from CSV and, if they have an amount, convert it to rupees."""
-    orders = read_csv(spark, path, ORDERS, optional=("transaction_amount_inr",))
+    optional = ("transaction_amount_inr",)
+    orders = read_csv(spark, path, ORDERS, optional=optional, multiline=multiline)
     return convert_currency(orders, rate)
 
 
+@frees_scratch
+def stage_raw_exports(
+    warehouse: Warehouse, orders_csv: str, payments_csv: str, customers_csv: str
+) -> DataFrame:
+    """Load exports that other tools wrote into typed tables, and return their control totals.
+
+    Quoted fields may hold line breaks. Records of the wrong width or with an unreadable value go
+    to ``raw_export_rejects``, so stored and rejected records add up to the exports.
+    """
+    paths = {"raw_orders": orders_csv, "raw_payments": payments_csv, "raw_customers": customers_csv}
+    exports = {
+        name: check_csv(warehouse.spark, path, SHOP_TABLES[name], multiline=True)
+        for name, path in paths.items()
+    }
+    warehouse.protect(*exports.values())
+    is_sound, totals, faults = F.col("reason").isNull(), [], []
+    for name, export in exports.items():
+        records, source = materialize(export), F.lit(name).alias("table_name")
+        stored = warehouse.replace_table(name, records.where(is_sound).drop("reason", "record"))
+        totals.append(control_totals(stored).select(source, "*"))
+        faults.append(records.where(~is_sound).select(source, "reason", "record"))
+    rejects = warehouse.replace_table("raw_export_rejects", reduce(DataFrame.union, faults))
+    rejected = dict(rejects.groupBy("table_name").count().collect())
+    warehouse.write_report("stage_raw_exports", rejected=dict.fromkeys(paths, 0) | rejected)
+    return reduce(DataFrame.union, totals)
+
+
+@frees_scratch
 def load_order_files(warehouse: Warehouse, files: DataFrame, rate: Rate = INR_PER_BRL) -> DataFrame:
     """Load many differently laid out order files into ``marketplace_orders``, in rupees.
 
@@ -61,6 +113,7 @@ def load_order_files(warehouse: Warehouse, files: DataFrame, rate: Rate = INR_PE
     return orders
 
 
+@frees_scratch
 def load_event_fact(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the event fact with the valid events among some CSV lines, and return it.
 
@@ -69,7 +122,7 @@ def load_event_fact(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     warehouse.protect(lines)
     accepted, rejected = parse_event_lines(lines)
     quarantined = warehouse.replace_table("event_line_quarantine", rejected).count()
-    fact = warehouse.replace_table(EVENT_FACT_TABLE, accepted)
+    fact = warehouse.replace_event_fact(accepted).select(*EVENT_FACT.names)
     stored = fact.count()
     warehouse.write_report(
         "load_event_fact",
@@ -78,3 +131,33 @@ def load_event_fact(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         skipped=lines.count() - stored - quarantined,
     )
     return fact
+
+
+@frees_scratch
+def consolidate_event_logs(warehouse: Warehouse, logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace the event fact and its export with the valid events of some named logs; return it.
+
+    Each log has the event columns and ``received_at``. The first valid delivery of each id is
+    stored with its ``log_position``, session by session. Every other row goes to
+    ``event_log_quarantine`` with its source and reason.
+    """
+    warehouse.protect(*logs.values())
+    labelled = [
+        log.select(*EVENT_FACT.names, "received_at", F.lit(name).alias("source"))
+        for name, log in logs.items()
+    ]
+    checked, passed = materialize(check_events(*labelled)), F.col("reason").isNull()
+    warehouse.replace_table("event_log_quarantine", checked.where(~passed))
+    winners = checked.where(passed).select(*EVENT_FACT.names)
+    laid_out = with_position(winners, ["session_id", "event_timestamp", "event_id"], "log_position")
+    fact = warehouse.replace_table(EVENT_FACT_TABLE, laid_out)
+    warehouse.export_csv(EVENT_FACT_TABLE, fact.orderBy("log_position").drop("log_position"))
+
+    counts = checked.groupBy("source").agg(F.count_if(passed), F.count_if(~passed)).collect()
+    outcomes = dict.fromkeys(logs, (0, 0)) | {source: figures for source, *figures in counts}
+    warehouse.write_report(
+        "consolidate_event_logs",
+        stored={source: stored for source, (stored, _) in outcomes.items()},
+        quarantined={source: rejected for source, (_, rejected) in outcomes.items()},
+    )
+    return fact

@@ -1,6 +1,7 @@
 """Keeping stored tables current from batches of new rows, without rebuilding them."""
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from cartpath.operators.quality import latest_deliveries
 from cartpath.operators.segment_changes import apply_differences, change_feed, dimension_differences
 from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import join_matching_nulls
-from cartpath.schemas import EVENT_DELIVERIES, TIME
-from cartpath.sources.arrivals import MIN_BATCHES, Arrivals
-from cartpath.sources.batch_table import Batch
-from cartpath.sources.warehouse import CUSTOMER_TABLE, EVENT_FACT_TABLE, Warehouse
+from cartpath.schemas import EVENT_DELIVERIES
+from cartpath.sources.arrivals import MIN_BATCHES, Arrivals, not_yet_in
+from cartpath.sources.batch_table import Batch, BatchTable
+from cartpath.sources.warehouse import CUSTOMER_TABLE, EVENT_FACT_TABLE, Warehouse, frees_scratch
 
 # Maps a time to the period under which its row is filed, and so sets how much a merge rewrites:
 # month_of suits backfills, date_of frequent small batches.
@@ -30,12 +31,18 @@ def upsert_event_fact(
     min_batches: int = MIN_BATCHES,
     period: Period = month_of,
 ) -> DataFrame:
-    """Merge the deliveries not yet taken in into the event fact, the latest of each id winning."""
-    fact = warehouse.batch_table(EVENT_FACT_TABLE, period("received_at"))
+    """Merge deliveries into the event fact, the latest of each id winning.
+
+    They may be offered in any order and any number of times. A batch is named after its content,
+    so one that is already done is skipped.
+    """
+    fact = warehouse.batch_table(EVENT_FACT_TABLE, period("received_at"), ["event_id"])
     deliveries = deliveries.select(*EVENT_DELIVERIES.names)
-    pending = Arrivals.pending(deliveries, fact.batches(), min_batches)
-    for batch, in_batch in pending.batches().items():
-        fact.merge(batch, deliveries.where(in_batch), ["event_id"], latest_deliveries)
+    row_hash = F.xxhash64(F.struct("*").cast("string")).cast("decimal(28)")
+    for in_batch in Arrivals.of(deliveries, min_batches).batches():
+        rows = deliveries.where(in_batch)
+        [content] = rows.agg(F.count("*"), F.sum(row_hash)).collect()
+        fact.merge("{}_{}".format(*content), rows, ["event_id"], latest_deliveries)
     return fact.read(EVENT_DELIVERIES)
 
 
@@ -52,6 +59,16 @@ def _add_up_orders(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(*owner, *_payment_sums())
 
 
+def _as_totals(payments: DataFrame) -> DataFrame:
+    return payments.where(F.col("order_id").isNotNull()).select(
+        "order_id",
+        F.lit(1).alias("payment_rows"),
+        F.col("payment_value").alias("transaction_amount_brl"),
+        F.col("received_at").alias("last_received_at"),
+    )
+
+
+@frees_scratch
 def merge_payments(
     warehouse: Warehouse,
     orders: DataFrame,
@@ -62,59 +79,61 @@ def merge_payments(
 ) -> DataFrame:
     """Add the payments not yet taken in to the totals in ``prepared_orders``, and return it.
 
-    Each batch is first totalled into ``payment_intake``. Totals with a known order and customer
-    move on from there; the others wait, and are tried again with the next batch.
+    ``payments`` may be new rows, of any age, or the whole table; ``payment_ledger`` tells which are
+    known. From there a batch is totalled into ``payment_intake``. Totals with a known order and
+    customer move on; the others wait, and are tried again with the next batch.
     """
-    table = warehouse.batch_table("prepared_orders", period("order_timestamp"))
+    table = warehouse.batch_table("prepared_orders", period("order_timestamp"), ["order_id"])
+    ledger = warehouse.batch_table("payment_ledger", indexed=["received_at"])
     intake = warehouse.batch_table("payment_intake")
     owners = materialize(order_owners(orders, customers)).withColumn("owned", F.lit(True))
-    single_payments = payments.where(F.col("order_id").isNotNull()).select(
-        "order_id",
-        "received_at",
-        F.lit(1).alias("payment_rows"),
-        F.col("payment_value").alias("transaction_amount_brl"),
-        F.col("received_at").alias("last_received_at"),
-    )
 
-    def totalled(rows: DataFrame) -> DataFrame:
+    def totalled(*parts: DataFrame) -> DataFrame:
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return owners.join(rows.groupBy("order_id").agg(*_payment_sums()), "order_id", "right")
 
-    def move_on(batch: Batch) -> None:
-        table.merge(batch, intake.read().where("owned").drop("owned"), ["order_id"], _add_up_orders)
-
-    shape, taken_in = totalled(single_payments), intake.batches()
-    if taken_in:
-        # The last run may have stopped between the two tables.
-        move_on(taken_in[-1])
-    for batch, in_batch in Arrivals.pending(payments, taken_in, min_batches).batches().items():
-        waiting = intake.read(shape.schema).where(F.col("owned").isNull())
-        offered = waiting.unionByName(single_payments.where(in_batch), allowMissingColumns=True)
-        intake.replace(batch, totalled(offered))
-        move_on(batch)
+    shape = totalled(_as_totals(payments))
+
+    def book_latest() -> None:
+        """Take the ledger's last batch through both other tables, as far as it has not come."""
+        for batch in ledger.batches()[-1:]:
+            waiting = intake.read(shape.schema).where(F.col("owned").isNull())
+            arrived = ledger.read().where(F.col("batch") == int(batch))
+            intake.replace(batch, totalled(waiting, _as_totals(arrived)))
+            owned = intake.read().where("owned").drop("owned")
+            table.merge(batch, owned, ["order_id"], _add_up_orders)
+
+    book_latest()
+    new = not_yet_in(ledger, payments)
+    for batch, in_batch in enumerate(Arrivals.of(new, min_batches).batches(), len(ledger.batches())):
+        ledger.append(batch, new.where(in_batch).withColumn("batch", F.lit(batch)))
+        book_latest()
     return table.read(shape.drop("owned").schema)
 
 
-def refresh_daily_kpis(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+@frees_scratch
+def refresh_daily_kpis(
+    warehouse: Warehouse, deliveries: DataFrame, period: Period = month_of
+) -> DataFrame:
     """Recompute ``daily_kpis`` for the dates touched by deliveries not yet taken in.
 
-    ``deliveries`` is the whole log, since a touched date is measured afresh on all of its rows.
-    Returns the table, in which ``refresh_action`` tells what the last refresh that found new rows
-    did to each date: ``added``, ``replaced`` or ``kept``.
+    ``deliveries`` may be new rows, of any age, or the whole log. They are filed by the period of
+    their own time in ``daily_kpis_ledger``, untimed ones apart, and only the folders of touched
+    dates are read again. Returns the table, in which ``refresh_action`` tells what the last refresh
+    that found new rows did to each date: ``added``, ``replaced`` or ``kept``.
     """
-    table = warehouse.batch_table("daily_kpis", month_of("event_date"))
-    done = table.batches()
-    pending = Arrivals.pending(deliveries, done)
-    if pending.batches() or not done:
-        batch = F.lit(str(pending.last))
-        touched = _on_dates_of(deliveries.where(pending.covers())) if done else F.lit(True)
-        recomputed = kpis_by_day(deliveries.where(touched)).withColumn("refreshed_in", batch)
-        stored = table.read(recomputed.withColumn("added_in", batch).schema)
-        one_row_per_date = F.broadcast(stored.select("event_date", "added_in"))
-        changes = join_matching_nulls(recomputed, one_row_per_date, ["event_date"], "left")
-        changes = changes.withColumn("added_in", F.coalesce("added_in", batch))
-        table.merge(pending.last, materialize(changes), ["event_date"])
-
-    latest = table.batches()[-1]
+    table = warehouse.batch_table("daily_kpis", month_of("event_date"), ["event_date"])
+    ledger = warehouse.batch_table(
+        "daily_kpis_ledger", period("event_date"), ["event_date", "received_at"]
+    )
+    _measure_latest_batch(ledger, table)
+    new, batch = not_yet_in(ledger, deliveries), len(ledger.batches())
+    if not batch or not new.isEmpty():
+        filing = {"event_date": date_of("event_timestamp"), "batch": F.lit(batch)}
+        ledger.append(batch, new.withColumns(filing))
+        _measure_latest_batch(ledger, table)
+
+    latest = int(table.batches()[-1])
     action = first_match(
         [(F.col("added_in") == latest, "added"), (F.col("refreshed_in") == latest, "replaced")],
         "kept",
@@ -122,18 +141,23 @@ def refresh_daily_kpis(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame
     return table.read().withColumn("refresh_action", action).drop("added_in", "refreshed_in")
 
 
-def _on_dates_of(events: DataFrame) -> Column:
-    """A test for the dates of these events, as literals that let a scan skip older files."""
-    time = F.col("event_timestamp")
-    [(dates, has_untimed)] = events.agg(
-        F.collect_set(date_of(time)), F.bool_or(time.isNull())
-    ).collect()
-    untimed = time.isNull() & F.lit(bool(has_untimed))
-    if not dates:
-        return untimed
-    return untimed | ((time >= F.lit(min(dates)).cast(TIME)) & date_of(time).isin(dates))
+def _measure_latest_batch(ledger: BatchTable, table: BatchTable) -> None:
+    """Measure afresh the dates in the ledger's last batch, unless the table has that batch."""
+    batch = len(ledger.batches()) - 1
+    if batch < 0 or table.has(batch):
+        return
+    arrived = ledger.read().where(F.col("batch") == batch)
+    dates = materialize(arrived.select("event_date").distinct())
+    # Both broadcasts hold one row per date.
+    touched = join_matching_nulls(ledger.read(near=dates), F.broadcast(dates), ["event_date"], "left_semi")
+    recomputed = kpis_by_day(touched).withColumn("refreshed_in", F.lit(batch))
+    stored = table.read(recomputed.withColumn("added_in", F.lit(batch)).schema)
+    known = F.broadcast(stored.select("event_date", "added_in"))
+    changes = join_matching_nulls(recomputed, known, ["event_date"], "left")
+    table.merge(batch, materialize(changes.fillna({"added_in": batch})), ["event_date"])
 
 
+@frees_scratch
 def merge_customer_dimension(warehouse: Warehouse, scored: DataFrame, batch: Batch) -> DataFrame:
     """Bring the customer dimension in line with a new scoring, and return this batch's changes.
 

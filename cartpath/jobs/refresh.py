@@ -12,7 +12,7 @@ from cartpath.functions.segments import SEGMENTS
 from cartpath.operators.currency import convert_currency
 from cartpath.operators.customers import kpis_by_segment
 from cartpath.operators.estimates import daily_session_sketches
-from cartpath.operators.event_log import build_event_log
+from cartpath.operators.event_log import build_event_log, log_size
 from cartpath.operators.funnel import funnel_summary
 from cartpath.operators.orders import prepare_orders, table_counts
 from cartpath.operators.rfm import LOOKBACK_DAYS, rfm_segments, scoring_extract, segment_counts
@@ -20,34 +20,43 @@ from cartpath.operators.segment_changes import segment_history
 from cartpath.plans.scratch import materialize
 from cartpath.schemas import EVENT_FACT, ORDERS
 from cartpath.sources.csv_files import read_csv
-from cartpath.sources.warehouse import CUSTOMER_TABLE, EVENT_FACT_TABLE, Warehouse
+from cartpath.sources.warehouse import CUSTOMER_TABLE, EVENT_FACT_TABLE, Warehouse, frees_scratch
 
 
+@frees_scratch
 def export_event_log(
-    warehouse: Warehouse, orders_csv: str, unpaid_sessions: DataFrame | None = None
+    warehouse: Warehouse,
+    orders_csv: str,
+    unpaid_sessions: DataFrame | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Backfill the event log for a CSV of orders, export it as CSV and return its rows."""
-    orders = read_csv(warehouse.spark, orders_csv, ORDERS)
+    orders = read_csv(warehouse.spark, orders_csv, ORDERS, multiline=multiline)
     warehouse.protect(orders, unpaid_sessions)
-    log = warehouse.export_csv(EVENT_FACT_TABLE, build_event_log(orders, unpaid_sessions))
-    [(events, sessions)] = table_counts(log, "session_id").collect()
-    warehouse.write_report("build_event_log", events=events, sessions=sessions)
-    return log
+    orders = materialize(orders)
+    exported = warehouse.export_csv(EVENT_FACT_TABLE, build_event_log(orders, unpaid_sessions))
+    warehouse.write_report("build_event_log", **log_size(orders, unpaid_sessions).first().asDict())
+    return exported
 
 
+@frees_scratch
 def export_customer_segments(
-    warehouse: Warehouse, events_csv: str, lookback_days: int = LOOKBACK_DAYS
+    warehouse: Warehouse,
+    events_csv: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Score the buyers in a CSV of events, export the dimension as CSV and return its rows."""
-    events = read_csv(warehouse.spark, events_csv, EVENT_FACT)
+    events = read_csv(warehouse.spark, events_csv, EVENT_FACT, multiline=multiline)
     warehouse.protect(events)
     scored = rfm_segments(materialize(scoring_extract(events)), lookback_days)
-    customers = warehouse.export_csv(CUSTOMER_TABLE, scored)
-    sizes = dict(segment_counts(customers).collect())
+    exported = warehouse.export_csv(CUSTOMER_TABLE, scored)
+    sizes = dict(scored.groupBy("Customer_Segment").count().collect())
     warehouse.write_report("rfm_segments", customers=sum(sizes.values()), segments=sizes)
-    return customers
+    return exported
 
 
+@frees_scratch
 def refresh_warehouse(
     warehouse: Warehouse,
     orders: DataFrame,
@@ -60,8 +69,8 @@ def refresh_warehouse(
     unpaid sessions every session pays, so conversion is 100%.
     """
     warehouse.protect(orders, unpaid_sessions)
-    fact = warehouse.replace_table(EVENT_FACT_TABLE, build_event_log(orders, unpaid_sessions))
-    warehouse.export_csv(EVENT_FACT_TABLE, fact)
+    fact = warehouse.replace_event_fact(build_event_log(orders, unpaid_sessions))
+    warehouse.export_csv(EVENT_FACT_TABLE, fact.select(*EVENT_FACT.names))
     customers = warehouse.replace_table(CUSTOMER_TABLE, rfm_segments(fact, lookback_days))
 
     segment_sizes = [
@@ -88,6 +97,7 @@ def _side_by_side(*single_rows: DataFrame) -> DataFrame:
     return anchor.withColumns(parts).select(*(f"{name}.*" for name in parts))
 
 
+@frees_scratch
 def refresh_from_raw_exports(
     warehouse: Warehouse,
     orders: DataFrame,
@@ -103,7 +113,7 @@ def refresh_from_raw_exports(
     warehouse.protect(orders, payments, customers)
     converted = convert_currency(prepare_orders(orders, payments, customers), rate)
     prepared = warehouse.replace_table("converted_orders", converted)
-    fact = warehouse.replace_table(EVENT_FACT_TABLE, build_event_log(prepared))
+    fact = warehouse.replace_event_fact(build_event_log(prepared))
     dimension = warehouse.replace_table(CUSTOMER_TABLE, rfm_segments(fact, lookback_days))
     warehouse.write_report(
         "raw_exports_to_segments",
@@ -114,6 +124,7 @@ def refresh_from_raw_exports(
     return dimension
 
 
+@frees_scratch
 def store_segment_history(
     warehouse: Warehouse, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -139,7 +150,7 @@ def publish_dashboard(
     """
     warehouse.protect(events)
     fact = events.select(*EVENT_FACT.names)
-    customers = rfm_segments(fact, lookback_days)
+    customers = rfm_segments(events, lookback_days)
     warehouse.export_csv(EVENT_FACT_TABLE, fact)
     warehouse.export_csv(CUSTOMER_TABLE, customers)
     return kpis_by_segment(fact, customers)

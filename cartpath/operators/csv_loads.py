@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.columns import first_match
-from cartpath.functions.csv_text import csv_fields, field_at, strict_amount, strict_time
+from cartpath.functions.csv_text import (
+    csv_fields,
+    field_at,
+    has_unbalanced_quotes,
+    strict_amount,
+    strict_time,
+)
 from cartpath.operators.quality import rejection_reason
 from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import lookup_join, piece_count
@@ -56,14 +62,20 @@ def parse_order_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
     """Read orders from whole files (``file_id``, ``file_name``, ``content``), each by its header.
 
     A file is rejected, under a null ``line_no``, if it is empty or lacks a required column, and a
-    line if it has another number of fields than the header. Bad times and amounts become null.
+    line if its quotes do not pair up or it has another number of fields than the header. Bad times
+    and amounts become null.
     """
     lines, header, fields = _order_lines(files, large_file_bytes), F.col("header"), F.col("fields")
 
     def field(name: str) -> Column:
         return field_at(fields, (F.array_position(header, name) - 1).cast("int"))
 
-    line_problem = F.when(F.size(fields) != F.size(header), "wrong number of fields")
+    line_problem = first_match(
+        [
+            (has_unbalanced_quotes("line"), "unbalanced quotes"),
+            (F.size(fields) != F.size(header), "wrong number of fields"),
+        ]
+    )
     order = {
         "order_id": field("order_id"),
         "user_id": field("user_id"),

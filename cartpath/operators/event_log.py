@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.clock import MINUTE
-from cartpath.functions.columns import ColumnOrName, as_column, ratio
+from cartpath.functions.columns import ColumnOrName, as_column, or_zero, ratio
 from cartpath.functions.stages import (
     CART,
     CHECKOUT,
@@ -22,9 +22,9 @@ from cartpath.functions.stages import (
     VIEW_NO,
 )
 from cartpath.operators.orders import order_span
-from cartpath.plans.ordered import with_position
+from cartpath.plans.ordered import running_totals, with_position
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import hot_keys
+from cartpath.plans.skew import hot_keys, repeat_rows
 from cartpath.schemas import AMOUNT, EVENT_FACT, SESSION_SUMMARIES
 
 # The numbers in the first backfilled session id and event id.
@@ -85,10 +85,13 @@ def event_clock(start: ColumnOrName, step: ColumnOrName, gap_minutes: Column | i
     return start + F.lit(MINUTE) * minutes
 
 
-def _with_steps(sessions: DataFrame, gap_minutes: Column | int) -> DataFrame:
+def _step_count() -> Column:
+    return F.col("reach_stage") + 1 + F.col("non_linear").cast("int")
+
+
+def _with_steps(sessions: DataFrame, gap_minutes: Column | int, *more: Column) -> DataFrame:
     route = F.when(F.col("non_linear"), F.lit(list(LOOPED_ROUTE))).otherwise(F.lit(list(STAGES)))
-    length = F.col("reach_stage") + 1 + F.col("non_linear").cast("int")
-    steps = F.posexplode(F.slice(route, 1, length)).alias("step", "event_type")
+    steps = F.posexplode(F.slice(route, 1, _step_count())).alias("step", "event_type")
     return sessions.select("*", steps).select(
         "session_id",
         "step",
@@ -96,6 +99,7 @@ def _with_steps(sessions: DataFrame, gap_minutes: Column | int) -> DataFrame:
         event_clock("base_ts", "step", gap_minutes).alias("event_timestamp"),
         "event_type",
         F.col("cart_value").alias("cart_value_inr"),
+        *more,
     )
 
 
@@ -115,9 +119,14 @@ def sequential_ids(
 
 
 def sort_events(events: DataFrame) -> DataFrame:
-    """Each distinct event's ``position`` from 1, by session id as text, then time, then id."""
-    order = ["session_id", "event_timestamp", "event_id"]
-    return with_position(events.select(*order).distinct(), order, "position")
+    """Every row with its ``position`` from 1: by session id as text, time, event id, then the rest.
+
+    Nulls come first. Identical rows are sorted as one and get consecutive positions.
+    """
+    order = list(dict.fromkeys(["session_id", "event_timestamp", *EVENT_FACT.names]))
+    counted = running_totals(events.groupBy(*order).count(), order, ["count"])
+    position = F.col("count_before") + F.col("copy_no")
+    return repeat_rows(counted, "count").select(*EVENT_FACT.names, position.alias("position"))
 
 
 def build_event_log(
@@ -128,7 +137,8 @@ def build_event_log(
 ) -> DataFrame:
     """The event fact for a set of orders and, optionally, the visits that ended without one.
 
-    Sessions are numbered orders first, and events in the text order of the new session ids.
+    Sessions are numbered orders first, and events in the text order of the new session ids. Only
+    sessions are sorted: an event's number is its step plus the events of all earlier sessions.
     """
     sessions = combine_sessions(orders_to_sessions(orders, non_linear), unpaid_sessions)
     # The content hash makes the numbering repeatable even where an order id occurs twice.
@@ -139,9 +149,16 @@ def build_event_log(
         sessions = materialize(sessions.withColumn("_copy", F.monotonically_increasing_id()))
         order.append("_copy")
     renamed = sequential_ids(sessions, order, "session_id", "SES_", FIRST_SESSION_NO)
-    steps = _with_steps(renamed, gap_minutes)
-    events = sequential_ids(steps, ["session_id", "step"], "event_id", "EVT_", FIRST_EVENT_NO)
-    return events.select(*EVENT_FACT.names)
+    counted = running_totals(renamed.withColumn("steps", _step_count()), ["session_id"], ["steps"])
+    number = FIRST_EVENT_NO + F.col("steps_before") + F.col("step")
+    event_id = F.concat(F.lit("EVT_"), number.cast("string")).alias("event_id")
+    return _with_steps(counted, gap_minutes, event_id).select(*EVENT_FACT.names)
+
+
+def log_size(orders: DataFrame, unpaid_sessions: DataFrame | None = None) -> DataFrame:
+    """One row with the ``events`` and ``sessions`` of a backfill, counted without building it."""
+    sessions = combine_sessions(orders_to_sessions(orders), unpaid_sessions)
+    return sessions.agg(or_zero(F.sum(_step_count())).alias("events"), F.count("*").alias("sessions"))
 
 
 def implied_unpaid_sessions(

@@ -29,7 +29,7 @@ from cartpath.functions.stages import (
 )
 from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import hot_keys, lookup_join
-from cartpath.schemas import AMOUNT
+from cartpath.schemas import AMOUNT, TIME
 
 STAGE_FLAGS = ("visited_product", "added_to_cart", "initiated_checkout", "completed_payment")
 
@@ -42,20 +42,26 @@ def stage_flags(label: str = "event_type", stages: Stages = STAGES) -> list[Colu
     ]
 
 
-def session_stage_flags(events: DataFrame, stages: Stages = STAGES) -> DataFrame:
-    """Per session and user: the start, a 0/1 flag for each stage and the largest cart value."""
+def session_stage_flags(
+    events: DataFrame, stages: Stages = STAGES, more: Sequence[Column] = ()
+) -> DataFrame:
+    """Per session and user: the start, a 0/1 flag per stage, the largest cart value and ``more``."""
     return events.groupBy("session_id", "user_id").agg(
         F.min("event_timestamp").alias("session_start"),
         *stage_flags(stages=stages),
         F.max("cart_value_inr").alias("final_cart_value"),
+        *more,
     )
 
 
-def merge_stage_flags(flags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Combine flag rows that each describe a part of the same session."""
+def merge_stage_flags(
+    flags: DataFrame, by: Sequence[str] = (), more: Sequence[Column] = ()
+) -> DataFrame:
+    """Combine flag rows that each describe a part of the same session, with ``more`` aggregates."""
     return flags.groupBy(*by, "session_id", "user_id").agg(
         F.min("session_start").alias("session_start"),
         *(F.max(name).alias(name) for name in (*STAGE_FLAGS, "final_cart_value")),
+        *more,
     )
 
 
@@ -110,6 +116,25 @@ def with_daily_sessions(log: DataFrame, user: str, time: str, kind: str, value:
     )
 
 
+def as_deliveries(log: DataFrame, stages: Stages) -> DataFrame:
+    """Shape a log of ``event_id``, ``user_id``, ``ts``, ``event_type`` and ``value`` as deliveries.
+
+    A user's day stands in for a session and the log's own ``stages`` get the usual labels. Amounts
+    keep their type, so that those which do not fit can still be told from missing ones.
+    """
+    user_id, time = F.col("user_id").cast("string"), F.col("ts").cast(TIME)
+    label = first_match(zip(map(is_stage, stages), STAGES), F.col("event_type"))
+    return log.select(
+        "event_id",
+        user_id,
+        F.concat(user_id, F.lit("_"), date_of(time).cast("string")).alias("session_id"),
+        time.alias("event_timestamp"),
+        label.alias("event_type"),
+        F.col("value").alias("cart_value_inr"),
+        time.alias("received_at"),
+    )
+
+
 def funnel_by_month(events: DataFrame) -> DataFrame:
     """The funnel per month of session start, with the change in conversion from the last month."""
     flags = session_stage_flags(events).withColumn("start_month", month_of("session_start"))

@@ -137,14 +137,15 @@ def session_paths(events: DataFrame) -> DataFrame:
     )
 
 
-def browsing_loop_impact(events: DataFrame) -> DataFrame:
-    """Conversion and lost value of carts with and without a view between cart and checkout."""
+def carts_with_loops(events: DataFrame) -> DataFrame:
+    """Each session with a timed cart, and whether it ``looped`` to a view before checking out."""
     named = events.where(F.col("session_id").isNotNull())
     carts = materialize(
         named.groupBy("session_id")
         .agg(
             first_time_of(CART).alias("carted_at"),
             first_time_of(CHECKOUT).alias("checkout_at"),
+            F.max(stage_number()).alias("furthest"),
             has_stage(PAYMENT).alias("paid"),
             F.max("cart_value_inr").alias("cart_value"),
         )
@@ -155,13 +156,18 @@ def browsing_loop_impact(events: DataFrame) -> DataFrame:
     loops = (
         join_ignoring_copies(views, carts, ["session_id"])
         .where((time > F.col("carted_at")) & (checkout_at.isNull() | (time < checkout_at)))
-        .select("session_id", F.lit(True).alias("has_loop"))
+        .select("session_id", F.lit(True).alias("looped"))
         .distinct()
     )
+    return carts.join(loops, "session_id", "left").fillna({"looped": False})
+
+
+def browsing_loop_impact(events: DataFrame) -> DataFrame:
+    """Conversion and lost value of carts with and without a view between cart and checkout."""
     both_rows = Window.partitionBy()
     return (
-        carts.join(loops, "session_id", "left")
-        .groupBy(F.col("has_loop").isNotNull().alias("looped"))
+        carts_with_loops(events)
+        .groupBy("looped")
         .agg(
             F.count("*").alias("sessions"),
             F.count_if("paid").alias("paid_sessions"),

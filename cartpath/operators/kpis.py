@@ -9,6 +9,7 @@ exact distinct counts with a single large shuffle.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,14 +32,16 @@ _COUNTS = ("viewed_sessions", "carted_sessions", "paid_sessions")
 _AMOUNTS = ("lost_gmv_inr", "completed_gmv_inr")
 
 
-def session_facts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per slice and session: the stages seen, the largest cart value and the amount paid."""
+def session_facts(
+    events: DataFrame, by: Sequence[str] = (), valued: Column | bool = True
+) -> DataFrame:
+    """Per slice and session: the stages seen, the amount paid and the largest ``valued`` cart."""
     keys = dict.fromkeys([*by, "session_id"])
     return events.groupBy(*keys).agg(
         has_stage(VIEW).alias("viewed"),
         has_stage(CART).alias("carted"),
         has_stage(PAYMENT).alias("paid"),
-        F.max("cart_value_inr").alias("cart_value"),
+        F.max(F.when(F.lit(valued), F.col("cart_value_inr"))).alias("cart_value"),
         F.sum(F.when(is_stage(PAYMENT), F.col("cart_value_inr"))).alias("paid_value"),
     )
 
@@ -72,14 +75,40 @@ def _measures(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     return _with_rates(facts.groupBy(*by).agg(*_totals()), by)
 
 
-def kpis_by(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def kpis_by(events: DataFrame, by: Sequence[str] = (), valued: Column | bool = True) -> DataFrame:
     """Session counts, conversion, cart abandonment, lost and completed value for each slice.
 
     Abandonment subtracts one count from another, so payments without a cart can make it negative.
+    A lost cart is worth the largest value among its ``valued`` rows.
     """
     if "event_type" in (name.lower() for name in by):
         raise ValueError("event_type cannot slice the measures, since each compares several types")
-    return _measures(session_facts(events, by), by)
+    return _measures(session_facts(events, by, valued), by)
+
+
+def filtered_kpis(
+    events: DataFrame, by: Sequence[str], filters: Mapping[str, Sequence[object]]
+) -> DataFrame:
+    """The measures per slice under a report's filters, each naming a column and its wanted values.
+
+    Besides the log's columns there are ``event_hour``, ``event_weekday`` (``Mon`` to ``Sun``),
+    ``event_date`` and ``event_month``. The measures choose their event types themselves, so a
+    filter on ``event_type`` removes no rows and only narrows those that value a lost cart.
+    """
+    time = "event_timestamp"
+    rows = events.withColumns(
+        {
+            "event_hour": F.hour(time),
+            "event_weekday": F.dayname(date_of(time)),
+            "event_date": date_of(time),
+            "event_month": month_of(time),
+        }
+    )
+    if unknown := [name for name in (*by, *filters) if name not in rows.columns]:
+        raise ValueError(f"the events have no column {', '.join(unknown)}")
+    tests = {name: F.col(name).isin(*values) for name, values in filters.items()}
+    valued = tests.pop("event_type", True)
+    return kpis_by(reduce(DataFrame.where, tests.values(), rows), by, valued)
 
 
 def dashboard_kpis(events: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The event fact's declared rules, and what breaking them does to the figures."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from cartpath.functions.clock import SECOND, date_of, elapsed
+from cartpath.functions.clock import MICROSECOND, SECOND, date_of, elapsed, since_epoch
 from cartpath.functions.columns import first_match, one_row_each, or_zero, record
 from cartpath.functions.money import total
 from cartpath.functions.stages import CART, PAYMENT, is_any_stage, is_stage, repaired_event_type
@@ -17,18 +19,19 @@ from cartpath.operators.funnel import (
 )
 from cartpath.operators.visitors import automated_traffic
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import hot_keys, lookup_join
-from cartpath.schemas import AMOUNT, EVENT_FACT, EVENT_TEXT_LIMITS, TOTAL
+from cartpath.plans.skew import hot_keys, lookup_join, repeat_rows
+from cartpath.schemas import AMOUNT, EVENT_FACT, EVENT_TEXT_LIMITS, TEXT, TIME, TOTAL
 
 
-def conform_events(events: DataFrame) -> DataFrame:
-    """Give a log the event fact's columns and types.
+def conform_events(events: DataFrame, *more: Column | str) -> DataFrame:
+    """Give a log the event fact's columns and types, followed by ``more`` of its columns.
 
     Values that do not fit their type become null, and a log without cart values gets zeros.
     """
     if "cart_value_inr" not in events.columns:
         events = events.withColumn("cart_value_inr", F.lit(0))
-    return events.select(*(F.col(field.name).try_cast(field.dataType) for field in EVENT_FACT))
+    typed = [F.col(field.name).try_cast(field.dataType) for field in EVENT_FACT]
+    return events.select(*typed, *more)
 
 
 def rejection_reason() -> Column:
@@ -40,6 +43,41 @@ def rejection_reason() -> Column:
     return first_match([*rules, (F.col("event_timestamp").isNull(), "no valid event_timestamp")])
 
 
+def check_events(*logs: DataFrame) -> DataFrame:
+    """Every row of some logs, conformed, with the first ``reason`` that keeps it out of the fact.
+
+    A null amount becomes 0, whereas one that does not fit its type is a reason. Of the valid rows
+    with one event id only the first received passes, ties going to the smallest values. So rows
+    without a reason have unique ids and no nulls. Further columns pass through.
+    """
+    checked = reduce(DataFrame.unionByName, map(_with_row_rules, logs))
+    receipt = [name for name in checked.columns if name == "received_at"]
+    precedence = F.struct(*receipt, *checked.drop("event_id", "reason", *receipt).columns)
+    counted = materialize(checked.groupBy(*checked.columns).agg(F.count("*").alias("_copies")))
+    contested = (
+        counted.where(F.col("reason").isNull())
+        .groupBy("event_id")
+        .agg(F.min(precedence).alias("_winner"), F.sum("_copies").alias("_rivals"))
+        .where(F.col("_rivals") > 1)
+    )
+    rows = repeat_rows(lookup_join(counted, materialize(contested), ["event_id"], "left"), "_copies")
+    is_repeat = (precedence != F.col("_winner")) | (F.col("copy_no") > 1)
+    reason = F.coalesce("reason", F.when(is_repeat, "repeated event_id"))
+    return rows.withColumn("reason", reason).select(*checked.columns)
+
+
+def _with_row_rules(log: DataFrame) -> DataFrame:
+    amount = F.col("cart_value_inr")
+    was_given = amount.isNotNull() if "cart_value_inr" in log.columns else F.lit(False)
+    is_unfit = F.col("_was_given") & amount.isNull()
+    verdict = {
+        "cart_value_inr": F.when(~is_unfit, or_zero(amount).cast(AMOUNT)),
+        "reason": F.coalesce(rejection_reason(), F.when(is_unfit, "no valid cart_value_inr")),
+    }
+    others = log.drop(*EVENT_FACT.names).columns
+    return conform_events(log, *others, was_given.alias("_was_given")).withColumns(verdict).drop("_was_given")
+
+
 def event_contract_audit(events: DataFrame) -> DataFrame:
     """How many rows break each rule of the event fact, counted in one scan."""
     tests = {("missing", name): F.col(name).isNull() for name in EVENT_FACT.names}
@@ -54,6 +92,38 @@ def event_contract_audit(events: DataFrame) -> DataFrame:
     return events.select(one_row_each(findings))
 
 
+def control_totals(rows: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, exact distinct values and a sum that changes if a value is lost.
+
+    Numbers are summed as they are, text by its length and times as whole seconds since 1970.
+    """
+
+    def cell(field: StructField) -> Column:
+        value = weight = F.col(field.name)
+        if field.dataType == TEXT:
+            weight = F.length(value)
+        elif field.dataType == TIME:
+            weight = F.floor(since_epoch(value).cast(TOTAL) / (SECOND // MICROSECOND))
+        return record(column_name=field.name, value=value.cast(TEXT), weight=weight.cast(TOTAL))
+
+    def figures(name: str) -> Column:
+        def summed(amount: Column) -> Column:
+            return or_zero(F.sum(F.when(F.col("column_name") == name, amount)))
+
+        copies, is_null = F.col("count"), F.col("value").isNull()
+        return record(
+            column_name=name,
+            row_count=summed(copies),
+            null_count=summed(F.when(is_null, copies)),
+            distinct_values=summed((~is_null).cast("long")),
+            control_total=summed(copies * F.col("weight")).cast("decimal(38,2)"),
+        )
+
+    cells = rows.select(one_row_each([cell(field) for field in rows.schema]))
+    per_value = cells.groupBy(*cells.columns).count()
+    return per_value.select(one_row_each([figures(name) for name in rows.columns]))
+
+
 def _one_delivery_per_event(deliveries: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
     details = [name for name in deliveries.columns if name not in ("event_id", "received_at")]
     return (

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartpath.functions.clock import DAY, elapsed
+from cartpath.functions.clock import DAY, elapsed, month_of
 from cartpath.functions.columns import one_row_each, ratio, record
 from cartpath.functions.money import total
 from cartpath.functions.segments import assign_segment, rfm_code, threshold_score
@@ -17,7 +17,7 @@ from cartpath.functions.stages import PAYMENT, is_stage
 from cartpath.operators.ranking import Score, distribution, percentile, quantile_scores
 from cartpath.plans.literals import constant
 from cartpath.plans.scratch import materialize
-from cartpath.schemas import TOTAL
+from cartpath.schemas import STORED_MONTH, TOTAL
 
 LOOKBACK_DAYS = 365
 
@@ -48,7 +48,10 @@ def within_lookback(
     events: DataFrame, snapshot: Column, lookback_days: Column | int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The events at or after the start of the lookback window."""
-    return events.where(F.col("event_timestamp") >= window_start(snapshot, lookback_days))
+    start = window_start(snapshot, lookback_days)
+    if STORED_MONTH in events.columns:
+        events = events.where(F.col(STORED_MONTH) >= month_of(start))
+    return events.where(F.col("event_timestamp") >= start)
 
 
 def events_of_stage(events: DataFrame, label: str = PAYMENT) -> DataFrame:

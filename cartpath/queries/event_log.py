@@ -106,14 +106,15 @@ FROM (SELECT *, unnest(route) AS event_type, generate_subscripts(route, 1) - 1 A
 
 
 def sort_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position of each distinct tracked event when the log is laid out session by session."""
+    """The whole tracked log laid out session by session, each row with its position."""
     return event_log.sort_events(read_table(spark, data_dir, "user_events"))
 
 
 SORT_EVENTS_SQL = """
-SELECT *, row_number() OVER (ORDER BY session_id NULLS FIRST, event_timestamp NULLS FIRST, event_id)
-              AS position
-FROM (SELECT DISTINCT session_id, event_timestamp, event_id FROM user_events)
+SELECT event_id, user_id, session_id, event_timestamp, event_type, cart_value_inr,
+       row_number() OVER (ORDER BY session_id NULLS FIRST, event_timestamp NULLS FIRST, event_id,
+           user_id NULLS FIRST, event_type NULLS FIRST, cart_value_inr NULLS FIRST) AS position
+FROM user_events
 """
 
 

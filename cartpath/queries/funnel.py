@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartpath.functions.stages import Stages
+from cartpath.functions.stages import FOREIGN_STAGES
 from cartpath.operators import funnel
 from cartpath.queries import sql_parts as sql
 from cartpath.schemas import EVENT_FACT
 from cartpath.sources.tables import read_events, read_table
-from cartpath.sources.warehouse import EVENT_FACT_TABLE, Warehouse
+from cartpath.sources.warehouse import Warehouse, sql_over
 
 _STAGE_COUNTS = (
     "total_sessions",
@@ -22,7 +22,7 @@ def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline funnel, from the log stored as the warehouse's event fact."""
     warehouse = Warehouse.temporary(spark)
     fact = read_events(spark, data_dir).select(*EVENT_FACT.names)
-    warehouse.replace_table(EVENT_FACT_TABLE, fact)
+    warehouse.replace_event_fact(fact)
     return warehouse.sql(funnel.funnel_summary_text())
 
 
@@ -31,8 +31,8 @@ FUNNEL_SUMMARY_SQL = sql.funnel()
 
 def sql_over_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline funnel as SQL text over the log where it lies, without a warehouse."""
-    read_events(spark, data_dir).createOrReplaceTempView(EVENT_FACT_TABLE)
-    return spark.sql(funnel.funnel_summary_text())
+    events = read_events(spark, data_dir)
+    return sql_over(spark, funnel.funnel_summary_text(), fact_user_events=events)
 
 
 SQL_OVER_TABLE_SQL = FUNNEL_SUMMARY_SQL
@@ -74,7 +74,7 @@ def funnel_custom_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline funnel on a foreign log that has other stage labels and no session ids."""
     log = read_table(spark, data_dir, "events")
     events = funnel.with_daily_sessions(log, "user_id", "ts", "event_type", "value")
-    return funnel.funnel_summary(events, Stages("view", "click", "signup", "purchase"))
+    return funnel.funnel_summary(events, FOREIGN_STAGES)
 
 
 FUNNEL_CUSTOM_STAGES_SQL = sql.funnel(f"""(

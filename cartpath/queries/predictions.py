@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartpath.models import buyer_outlook, cart_conversion, clusters, sales_forecast
+from cartpath.models import backfill_fit, buyer_outlook, cart_conversion, clusters, sales_forecast
 from cartpath.sources.tables import read_events, read_table
 from cartpath.sources.warehouse import Warehouse
 
@@ -34,3 +34,8 @@ def daily_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed value forecast for each of the log's last 28 days, beside what it really was."""
     events = read_events(spark, data_dir)
     return sales_forecast.daily_gmv_forecast(Warehouse.temporary(spark), events)
+
+
+def backfill_assumption_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a backfill assumes about shoppers, beside what the tracked sessions show."""
+    return backfill_fit.fit_assumptions(read_events(spark, data_dir))

@@ -17,12 +17,12 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at DESC, user
 
 def event_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row in the event fact's shape, with the first rule that would keep it out, if any."""
-    conformed = quality.conform_events(read_events(spark, data_dir))
-    return conformed.withColumn("reason", quality.rejection_reason())
+    return quality.check_events(read_events(spark, data_dir).drop("device")).drop("received_at")
 
 
-EVENT_CONTRACT_SQL = """
-SELECT event_id, user_id, session_id, event_timestamp, event_type, cart_value_inr,
+_ROW_RULES = """
+SELECT event_id, user_id, session_id, event_timestamp, event_type,
+       coalesce(cart_value_inr, 0) AS cart_value_inr, received_at,
        CASE WHEN event_id = '' THEN 'missing event_id'
             WHEN length(event_id) > 64 THEN 'event_id too long'
             WHEN coalesce(user_id, '') = '' THEN 'missing user_id'
@@ -35,6 +35,14 @@ SELECT event_id, user_id, session_id, event_timestamp, event_type, cart_value_in
 FROM user_events
 """
 
+EVENT_CONTRACT_SQL = f"""
+SELECT * EXCLUDE (received_at, reason),
+       coalesce(reason, if(row_number() OVER deliveries > 1, 'repeated event_id', NULL)) AS reason
+FROM ({_ROW_RULES}) checked
+WINDOW deliveries AS (PARTITION BY event_id, checked.reason
+    ORDER BY received_at, user_id, session_id, event_timestamp, event_type, cart_value_inr)
+"""
+
 
 def event_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the log breaks each rule of the event fact's declared schema."""

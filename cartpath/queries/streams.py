@@ -18,7 +18,9 @@ _ON_TIME = f"abs(epoch_us(event_timestamp) - epoch_us(received_at)) <= {sql.DAY_
 
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, close: bool = False) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    replay(warehouse, read_events(spark, data_dir), job, close=close)
+    events = read_events(spark, data_dir)
+    # The state ends with this one replay, so it is sized for the log and not for the cluster.
+    replay(warehouse, events, job, close=close, state_partitions=events.rdd.getNumPartitions())
     return warehouse
 
 
@@ -112,7 +114,8 @@ JOIN (SELECT user_id, max(event_timestamp) AS last_paid_at FROM user_events WHER
 def stream_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of payments booked to order dates and payment methods, in rupees."""
     warehouse = Warehouse.temporary(spark)
-    job = partial(live_tables.order_revenue, orders=read_table(spark, data_dir, "raw_orders"))
+    read_orders = partial(read_table, data_dir=data_dir, name="raw_orders")
+    job = partial(live_tables.order_revenue, read_orders=read_orders)
     replay(warehouse, read_table(spark, data_dir, "raw_payments"), job)
     return live_tables.read_order_revenue(warehouse)
 

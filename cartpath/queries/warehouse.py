@@ -69,7 +69,8 @@ WITH files AS (
 records AS (
     SELECT file_id, header, {_fields("line")} AS fields
     FROM (SELECT file_id, {_fields("lines[1]")} AS header, unnest(lines[2:]) AS line FROM files)
-    WHERE line <> '' AND list_has_all(header, ['order_id', 'user_id', 'order_timestamp'])),
+    WHERE line <> '' AND len(string_split(line, '"')) % 2 = 1
+          AND list_has_all(header, ['order_id', 'user_id', 'order_timestamp'])),
 typed AS (
     SELECT file_id, fields[list_position(header, 'order_id')] AS order_id,
            fields[list_position(header, 'user_id')] AS user_id,

@@ -33,6 +33,9 @@ EVENT_FACT = _table(
     cart_value_inr=AMOUNT,
 )
 
+# The column by which a stored event fact is partitioned: the month of each event.
+STORED_MONTH = "stored_month"
+
 # The most characters that each text column of the event fact may hold.
 EVENT_TEXT_LIMITS = {"event_id": 64, "user_id": 64, "session_id": 64, "event_type": 32}
 

@@ -1,12 +1,10 @@
-"""Cutting a table of deliveries into batches by the time they were received.
+"""Cutting a table of deliveries into batches, and telling new deliveries from known ones.
 
-A batch is named after the last microsecond of ``received_at`` that it covers. So a later run, even
-on a table that has grown, starts exactly where the last finished batch ended. That relies on new
-rows being received later than all rows that were already there.
+Nothing here assumes that new rows were received later than known ones. A table may be offered in
+parts, in any order, again, or grown since the last time.
 """
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.clock import DAY, MICROSECOND, elapsed, from_epoch_micros, since_epoch
 from cartpath.plans.literals import constant
+from cartpath.plans.scratch import materialize
+from cartpath.sources.batch_table import BatchTable
 
 MIN_BATCHES = 3
 
@@ -30,19 +30,19 @@ class Arrivals:
     width: int
 
     @classmethod
-    def pending(
-        cls, deliveries: DataFrame, done: Iterable[str], min_batches: int = MIN_BATCHES
-    ) -> "Arrivals":
-        """The batches for whatever was received after the batches that are ``done``."""
+    def of(cls, deliveries: DataFrame, min_batches: int = MIN_BATCHES) -> "Arrivals":
+        """Batches that cover all the deliveries, by the time at which they were received."""
         if min_batches < 1:
             raise ValueError("at least one batch is needed")
         received = F.col("received_at")
-        covered = max(map(int, done), default=None)
-        if covered is not None:
-            deliveries = deliveries.where(received > from_epoch_micros(covered))
-        [(first, last, rows)] = deliveries.agg(
-            since_epoch(F.min(received)), since_epoch(F.max(received)), F.count(received)
+        [(first, last, rows, undated)] = deliveries.agg(
+            since_epoch(F.min(received)),
+            since_epoch(F.max(received)),
+            F.count("*"),
+            F.count_if(received.isNull()),
         ).collect()
+        if undated:
+            raise ValueError(f"{undated} deliveries have no received_at and would be in no batch")
         if not rows:
             return cls(first=0, last=-1, width=1)
         cores = deliveries.sparkSession.sparkContext.defaultParallelism
@@ -53,11 +53,10 @@ class Arrivals:
         """The test for the rows of all batches together."""
         return _received_between(self.first, self.last)
 
-    def batches(self) -> dict[str, Column]:
-        """The name of each batch, oldest first, and a test for its rows that a scan can use."""
+    def batches(self) -> list[Column]:
+        """For each batch, oldest first, a test for its rows that a scan can use."""
         starts = range(self.first, self.last + 1, self.width)
-        spans = ((start, min(start + self.width - 1, self.last)) for start in starts)
-        return {str(end): _received_between(start, end) for start, end in spans}
+        return [_received_between(at, min(at + self.width - 1, self.last)) for at in starts]
 
     def batch_no(self) -> Column:
         """The position, from 0, of the batch that a covered row belongs to."""
@@ -68,6 +67,17 @@ def _received_between(first: int, last: int) -> Column:
     return F.col("received_at").between(from_epoch_micros(first), from_epoch_micros(last))
 
 
+def not_yet_in(ledger: BatchTable, deliveries: DataFrame) -> DataFrame:
+    """The offered rows beyond those that a ledger, indexed by ``received_at``, already holds.
+
+    Copies are counted: a row that is offered three times and held twice is new once.
+    """
+    if not ledger.batches():
+        return deliveries
+    held = ledger.read(near=deliveries.select("received_at")).select(*deliveries.columns)
+    return materialize(deliveries.exceptAll(held))
+
+
 def as_known_days_ago(deliveries: DataFrame, days: int) -> DataFrame:
     """The rows that were received more than ``days`` before the last one."""
     cut = constant(deliveries, F.max("received_at") - days * DAY)

@@ -3,11 +3,17 @@
 A batch writes new folders under ``data/`` and then publishes one small file under ``commits/``
 that lists the folders which now make up the table. Until that file exists nothing has changed,
 and once it does the batch is known to be done, so a job may stop anywhere and simply run again.
-Nothing is overwritten or deleted. One writer at a time is assumed.
+One writer at a time is assumed.
+
+The cost of a batch follows its size and not the table's: each folder is listed with the range of
+its keys, so that those which a batch cannot touch are never opened, and small folders are merged
+as they pile up.
 """
 
+import math
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,22 +27,37 @@ from cartpath.sources.tables import empty_table
 Batch = int | str
 Combine = Callable[[DataFrame], DataFrame]
 
+# So many folders of one part and of like size are rewritten as one.
+FOLDERS_PER_COMPACTION = 8
+
 _PART = "part"
 
+# By folder: its number of ``rows``, and for each indexed column the least and greatest value.
+_Listing = dict[str, dict]
+
 
 def _folder_of_row() -> Column:
     below_data = F.substring_index("_metadata.file_path", "/data/", -1)
     return F.substring_index(below_data, "/part-", 1).alias("_folder")
 
 
+def _as_key(name: str) -> Column:
+    """A value as the text by which ranges are kept; null sorts first."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
 class BatchTable:
-    """The table at ``location``. Rows are filed by ``part``, typically their day or month."""
+    """The table at ``location``.
+
+    Rows are filed by ``part``, typically their day or month, and sorted by the ``indexed`` columns.
+    """
 
-    def __init__(self, location: Location, part: Column | None = None):
+    def __init__(self, location: Location, part: Column | None = None, indexed: Sequence[str] = ()):
         self._spark = location.spark
         self._data = location / "data"
         self._commits = location / "commits"
         self._part = part
+        self._indexed = indexed
 
     def batches(self) -> list[str]:
         """The names of the batches that are done, oldest first."""
@@ -46,14 +67,18 @@ class BatchTable:
         """Whether this batch is done."""
         return str(batch) in self.batches()
 
-    def read(self, if_new: StructType | None = None) -> DataFrame:
-        """The current rows. A table never written to is empty, with the schema ``if_new``."""
-        latest = self._latest_commit()
+    def read(self, if_new: StructType | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. A table never written to is empty, with the schema ``if_new``.
+
+        Given ``near``, folders are left out that cannot hold its values of the indexed columns.
+        """
+        latest = self._commit_at(-1)
         if latest is None:
             if if_new is None:
                 raise FileNotFoundError(f"no batch is recorded in {self._commits.path}")
             return empty_table(self._spark, if_new)
-        return self._read(latest["folders"], StructType.fromJson(latest["schema"]))
+        folders = latest["folders"] if near is None else self._near(latest["folders"], near)
+        return self._read(folders, StructType.fromJson(latest["schema"]))
 
     def append(self, batch: Batch, rows: DataFrame) -> None:
         """Add rows, unless the batch is done."""
@@ -63,43 +88,60 @@ class BatchTable:
     def replace(self, batch: Batch, rows: DataFrame) -> None:
         """Make these the only rows, unless the batch is done. They may derive from the table."""
         if not self.has(batch):
-            self._commit(batch, rows, keep=())
+            self._commit(batch, rows, keep={})
 
     def merge(
-        self, batch: Batch, rows: DataFrame, key: Sequence[str], combine: Combine | None = None
+        self,
+        batch: Batch,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Combine | None = None,
+        *,
+        replacing: DataFrame | None = None,
     ) -> None:
         """Insert new keys and update known ones, null being a key too, unless the batch is done.
 
-        ``combine`` reduces stored and new rows to one per key. Without it, ``rows`` has one row
-        per key, which takes the stored one's place. Only the key columns of the whole table are
-        read, to find the folders that hold one of the keys; only those folders are rewritten.
+        ``combine`` reduces stored and new rows to one per key. Without it, ``rows`` take the place
+        of the stored rows with the keys in ``replacing``, by default their own. Only the folders
+        that hold one of the keys are rewritten.
         """
         if self.has(batch):
             return
+        keys = (rows if replacing is None else replacing).select(*key)
         folders, outdated = self._folders(rows), []
-        if folders:
-            stored_keys = self._read(folders, rows.schema).select(*key, _folder_of_row())
-            known = join_matching_nulls(stored_keys, rows.select(*key).distinct(), key, "left_semi")
+        if possible := self._near(folders, keys):
+            stored_keys = self._read(possible, rows.schema).select(*key, _folder_of_row())
+            known = join_matching_nulls(stored_keys, keys.distinct(), key, "left_semi")
             [[outdated]] = known.agg(F.collect_set("_folder")).collect()
 
         affected = self._read(outdated, rows.schema)
         if combine is None:
-            merged = join_matching_nulls(affected, rows, key, "left_anti").unionByName(rows)
+            merged = join_matching_nulls(affected, keys, key, "left_anti").unionByName(rows)
         else:
             merged = combine(affected.unionByName(rows))
-        self._commit(batch, merged, keep=set(folders) - set(outdated))
+        self._commit(batch, merged, {name: folders[name] for name in folders.keys() - outdated})
+
+    def _near(self, folders: _Listing, keys: DataFrame) -> list[str]:
+        """The folders in whose ranges some key lies; all of them if no column is indexed."""
+        names = sorted(folders)
+        for column in (column for column in self._indexed if column in keys.columns and names):
+            key, bounds = _as_key(column), (folders[name][column] for name in names)
+            [hits] = keys.agg(*(F.bool_or(key.between(*bound)) for bound in bounds)).collect()
+            names = [name for name, is_hit in zip(names, hits) if is_hit]
+        return names
 
     def _commit_names(self) -> list[str]:
         return [name for name in self._commits.names() if name.endswith(".json")]
 
-    def _latest_commit(self) -> dict | None:
+    def _commit_at(self, place: int) -> dict | None:
+        """A commit counted back from the latest, which is -1."""
         names = self._commit_names()
-        return (self._commits / names[-1]).read_json() if names else None
+        return (self._commits / names[place]).read_json() if len(names) >= -place else None
 
-    def _folders(self, new_rows: DataFrame) -> list[str]:
-        latest = self._latest_commit()
+    def _folders(self, new_rows: DataFrame) -> _Listing:
+        latest = self._commit_at(-1)
         if latest is None:
-            return []
+            return {}
         columns = StructType.fromJson(latest["schema"]).names
         if columns != new_rows.columns:
             raise ValueError(f"the table has the columns {columns}, not {new_rows.columns}")
@@ -111,20 +153,52 @@ class BatchTable:
         paths = [(self._data / folder).path for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _commit(self, batch: Batch, rows: DataFrame, keep: Collection[str]) -> None:
+    def _commit(self, batch: Batch, rows: DataFrame, keep: _Listing) -> None:
         if not re.fullmatch(r"[\w.-]+", str(batch)):
             raise ValueError(f"the batch name {batch!r} cannot be part of a file name")
+        folders = keep | self._write(rows)
+        for crowd in _due_for_compaction(keep):
+            folders = {name: folders[name] for name in folders.keys() - crowd}
+            folders |= self._write(self._read(crowd, rows.schema).hint("rebalance"))
+
+        draft = self._commits / f"{uuid.uuid4().hex}.draft"
+        draft.write_json({"folders": folders, "schema": rows.schema.jsonValue()})
+        draft.publish_as(self._commits / f"{len(self._commit_names()):010d}-{batch}.json")
+        self._expire()
+
+    def _write(self, rows: DataFrame) -> _Listing:
+        """Store rows in new folders, and describe those that are not empty."""
         attempt = uuid.uuid4().hex
         target = self._data / attempt
+        target.claim()
         if self._part is None:
-            rows.write.parquet(target.path)
-            written = [attempt]
+            in_order = rows.sortWithinPartitions(*self._indexed) if self._indexed else rows
+            in_order.write.parquet(target.path)
         else:
             # Folder names are kept to characters that read the same in a path and in a URI.
             name = F.regexp_replace(self._part.cast("string"), r"[^\w-]", "_")
-            rows.withColumn(_PART, name).write.partitionBy(_PART).parquet(target.path)
-            written = [f"{attempt}/{name}" for name in target.names() if name.startswith(_PART)]
-
-        draft = self._commits / f"{attempt}.draft"
-        draft.write_json({"folders": [*sorted(keep), *written], "schema": rows.schema.jsonValue()})
-        draft.publish_as(self._commits / f"{len(self._commit_names()):010d}-{batch}.json")
+            filed = rows.withColumn(_PART, name).sortWithinPartitions(_PART, *self._indexed)
+            filed.write.partitionBy(_PART).parquet(target.path)
+        ranges = [F.array(F.min(_as_key(n)), F.max(_as_key(n))).alias(n) for n in self._indexed]
+        written = self._read([attempt], rows.schema).select(_folder_of_row(), *self._indexed)
+        described = written.groupBy("_folder").agg(F.struct(F.count("*").alias("rows"), *ranges))
+        return {folder: figures.asDict() for folder, figures in described.collect()}
+
+    def _expire(self) -> None:
+        """Free what this run wrote and the last two versions no longer need.
+
+        The version before the latest stays for readers that have just opened it. Folders of
+        earlier runs are never removed; those that no commit lists are left to retention policy.
+        """
+        if older := self._commit_at(-3):
+            for folder in older["folders"].keys() - self._commit_at(-2)["folders"].keys():
+                (self._data / folder).remove_if_own()
+
+
+def _due_for_compaction(folders: _Listing) -> list[list[str]]:
+    """Groups of like size, so that a row is rewritten only a logarithmic number of times."""
+    tiers = defaultdict(list)
+    for name, figures in folders.items():
+        size_class = int(math.log(figures["rows"], FOLDERS_PER_COMPACTION))
+        tiers[name.partition("/")[2], size_class].append(name)
+    return [names for names in tiers.values() if len(names) >= FOLDERS_PER_COMPACTION]

@@ -1,68 +1,166 @@
 """CSV files with a header, written and read so that nothing is lost on the way."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from cartpath.functions.columns import first_match, or_zero
+from cartpath.functions.csv_text import has_unbalanced_quotes
 from cartpath.plans.ordered import with_position
-
-# A file larger than this is too much for one task.
-LARGE_FILE_BYTES = 128 << 20
+from cartpath.schemas import TEXT
 
 # Spark's defaults trim text, escape quotes with a backslash and cut times to milliseconds.
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_MALFORMED = "_malformed_record"
+
 # An empty field is null and a quoted empty field is empty text. Spark tells the two apart only if
 # its null marker is something else, here two code points that Unicode reserves as non-characters.
+# It notices a record of the wrong width only if it is made to split all fields.
 _READ_OPTIONS = {
-    "header": True,
     "escape": '"',
-    "enforceSchema": False,
+    "enforceSchema": "false",
     "nullValue": "\ufffe\uffff",
+    "columnPruning": "false",
+    "columnNameOfCorruptRecord": _MALFORMED,
 }
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for a folder of CSV files, each with a header, that :func:`read_csv` restores."""
+    """A writer for a folder of CSV files, each with a header, that :func:`read_export` restores."""
     return rows.write.format("csv").options(**_WRITE_OPTIONS)
 
 
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`csv_writer` wrote; each file came from one task and is read by one."""
+    reader = spark.read.options(**_READ_OPTIONS, header=True, multiLine=True, lineSep="\n")
+    text = reader.schema(_as_text(schema.names)).csv(path)
+    return text.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType,
     *,
     optional: tuple[str, ...] = (),
-    splittable: bool | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read the schema's columns by their header names, wherever they stand, and type them.
 
-    A malformed value is an error, and so is a missing column, unless it is ``optional`` and then
-    left out. ``splittable`` says that no field holds a line break, so that several tasks can share
-    a file. If it is not given and some file is large, a pass over the text finds out.
+    Records may end in LF or CRLF, and blank lines are skipped. A record of the wrong width and an
+    unreadable value are errors, and so is a missing column, unless it is ``optional`` and then left
+    out. ``multiline`` allows line breaks inside quotes, at the cost of a shuffle. Either way a
+    large file is shared among tasks.
+    """
+    fields = _read_fields(spark, path, multiline, mode="FAILFAST")
+    present = _present_fields(fields, schema, optional, path)
+    return fields.select(*(_written(field).cast(field.dataType).alias(field.name) for field in present))
+
+
+def check_csv(
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
+) -> DataFrame:
+    """As :func:`read_csv`, but a faulty ``record`` is returned with its ``reason``, not raised.
+
+    Empty text is null here, quoted or not, since many tools quote every field.
     """
-    if splittable is None:
-        splittable = _needs_and_allows_splitting(spark.read.text(path))
-    text = spark.read.options(**_READ_OPTIONS, multiLine=not splittable).csv(path)
-    missing = [name for name in schema.names if name not in (*text.columns, *optional)]
+    fields = _read_fields(spark, path, multiline, mode="PERMISSIVE")
+    wanted = _present_fields(fields, schema, (), path)
+    written = {field.name: F.nullif(F.col(field.name), F.lit("")) for field in wanted}
+    typed = {field.name: written[field.name].try_cast(field.dataType) for field in wanted}
+    rules = [(F.col(_MALFORMED).isNotNull(), "wrong number of fields")]
+    rules += [(written[n].isNotNull() & typed[n].isNull(), f"unreadable {n}") for n in typed]
+    reason = first_match(rules)
+    record = F.coalesce(_MALFORMED, F.to_json(F.struct(*schema.names)))
+    return fields.select(
+        *(value.alias(name) for name, value in typed.items()),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), record).alias("record"),
+    )
+
+
+def _as_text(names: list[str]) -> StructType:
+    return StructType([StructField(name, TEXT) for name in names])
+
+
+def _written(field: StructField) -> Column:
+    """What stands in a field. Only text can be empty; for other types that means null."""
+    return F.col(field.name) if field.dataType == TEXT else F.nullif(F.col(field.name), F.lit(""))
+
+
+def _present_fields(
+    fields: DataFrame, schema: StructType, optional: tuple[str, ...], path: str
+) -> list[StructField]:
+    missing = [name for name in schema.names if name not in (*fields.columns, *optional)]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    present = [field for field in schema if field.name in text.columns]
-    return text.select(*(F.col(field.name).cast(field.dataType) for field in present))
+    return [field for field in schema if field.name in fields.columns]
+
+
+def _read_fields(spark: SparkSession, path: str, multiline: bool, mode: str) -> DataFrame:
+    """Every column as text. All files must have the same header."""
+    options = {**_READ_OPTIONS, "mode": mode}
+    header = spark.read.options(**options, header=True).csv(path).columns
+    schema = _as_text([*header, _MALFORMED] if mode == "PERMISSIVE" else header)
+    if not multiline:
+        return spark.read.options(**options, header=True).schema(schema).csv(path)
+
+    fields = F.from_csv("record", schema.toDDL(), {**options, "lineSep": "\n"})
+    is_same = F.array(*(fields[name] for name in header)) == F.lit(header)
+    other_header = F.raise_error(f"the files in {path} have different headers")
+    is_data = F.when(~F.col("is_header"), True).when(is_same, False).otherwise(other_header)
+    return _records(spark, path).where(is_data).select(F.inline(F.array(fields)))
+
 
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` as text, with lines joined again where a quoted field runs over several.
 
-def _needs_and_allows_splitting(lines: DataFrame) -> bool:
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    ends_inside_quotes = quotes % 2 == 1
-    return lines.where(ends_inside_quotes).isEmpty()
+    A line starts inside a field if an odd number of earlier lines have unbalanced quotes. Those
+    are counted block by block, so no task has to read a whole file.
+    """
+    block = ["file_path", "file_block_start"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        *(f"_metadata.{name}" for name in block),
+        F.monotonically_increasing_id().alias("within_block"),
+        "value",
+        has_unbalanced_quotes("value").cast("long").alias("flips"),
+    )
+    earlier_blocks = Window.partitionBy("file_path").orderBy("file_block_start")
+    carried = (
+        lines.groupBy(*block)
+        .agg(F.sum("flips").alias("flips"))
+        .select(*block, (F.sum("flips").over(earlier_blocks) - F.col("flips")).alias("carried"))
+        .where(F.col("carried") > 0)
+    )
+    so_far = Window.partitionBy(*block).orderBy("within_block")
+    placed = lines.join(carried, block, "left").withColumns(
+        {
+            "flips_before": or_zero("carried") + F.sum("flips").over(so_far) - F.col("flips"),
+            "is_header": (F.col("file_block_start") == 0) & (F.row_number().over(so_far) == 1),
+        }
+    )
+    is_whole = (F.col("flips") == 0) & (F.col("flips_before") % 2 == 0)
+    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "within_block", "value")))
+    joined = (
+        placed.where(~is_whole)
+        .groupBy("file_path", F.floor(F.col("flips_before") / 2))
+        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(parts["value"], "\n").alias("value"))
+    )
+    return (
+        placed.where(is_whole)
+        .select("is_header", "value")
+        .union(joined.select("is_header", "value"))
+        .where(F.col("value").rlike(r"\S"))
+        .select("is_header", F.rtrim("value", F.lit("\r")).alias("record"))
+    )
 
 
 def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:

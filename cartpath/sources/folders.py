@@ -11,6 +11,10 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMPLETION_MARK = "_SUCCESS"
+
+_MADE_BY_THIS_RUN: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -65,6 +69,7 @@ class Location:
         """Create a folder that did not exist before and that goes when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
+        self.claim()
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
 
@@ -76,7 +81,23 @@ class Location:
             yield
         finally:
             self._file_system.cancelDeleteOnExit(self._hadoop_path)
+            self.remove_if_own()
+
+    def claim(self) -> None:
+        """Note that this run is about to create what lies here, unless something already does."""
+        if not self.exists():
+            _MADE_BY_THIS_RUN.add(self.path)
+
+    def remove_if_own(self) -> None:
+        """Remove a folder that this run has claimed, or one inside it; leave any other alone."""
+        if not _MADE_BY_THIS_RUN.isdisjoint((self.path, self.path.rpartition("/")[0])):
+            self._file_system.delete((self / COMPLETION_MARK)._hadoop_path, False)
             self._file_system.delete(self._hadoop_path, True)
+            _MADE_BY_THIS_RUN.discard(self.path)
+
+    def is_complete(self) -> bool:
+        """Whether Spark has finished writing this folder."""
+        return (self / COMPLETION_MARK).exists()
 
     def publish_as(self, target: "Location") -> None:
         """Give a finished file or folder its final name, which must still be free."""

@@ -2,14 +2,18 @@
 
 import logging
 import re
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cartpath.plans.scratch import scratch_path
+from cartpath.functions.clock import month_of
+from cartpath.plans.scratch import scratch_path, scratch_scope
+from cartpath.schemas import STORED_MONTH
 from cartpath.sources.batch_table import BatchTable
-from cartpath.sources.csv_files import csv_writer, read_csv
+from cartpath.sources.csv_files import csv_writer, read_export
 from cartpath.sources.folders import Location
 
 EVENT_FACT_TABLE = "fact_user_events"
@@ -18,9 +22,34 @@ CUSTOMER_TABLE = "dim_customer_rfm"
 # Data files, partition folders, and markers or checksums.
 _WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|[_.]")
 
+_VIEWS_LOCK = threading.Lock()
+
 log = logging.getLogger(__name__)
 
 
+def sql_over(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over tables that bear their names for this one statement only."""
+    with _VIEWS_LOCK:
+        try:
+            for name, rows in tables.items():
+                rows.createOrReplaceTempView(name)
+            return spark.sql(text)
+        finally:
+            for name in tables:
+                spark.catalog.dropTempView(name)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Drop a job's intermediate results when it ends; it must return rows of its warehouse."""
+
+    @wraps(job)
+    def run(warehouse: "Warehouse", *arguments: Any, **options: Any) -> DataFrame:
+        with scratch_scope(warehouse.spark):
+            return job(warehouse, *arguments, **options)
+
+    return run
+
+
 class Warehouse:
     """Named outputs below one folder, which every executor must be able to reach."""
 
@@ -35,47 +64,63 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def protect(self, *inputs: DataFrame | None) -> None:
-        """Name the inputs of the job that is starting; no output that holds them is replaced."""
-        self._inputs = [rows for rows in inputs if rows is not None]
+        """Name inputs of a job; from now on no output that holds them is replaced."""
+        self._inputs += [rows for rows in inputs if rows is not None]
 
     def replace_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Store the rows as a Parquet table in place of the earlier one, and read them back."""
-        path = self._replaceable(name, rows)
-        if partition_by:
-            # Gathers each partition's rows into few files, and splits a large one among tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        # A cluster that defaults to dynamic overwrites would keep partitions of the old table.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        """Store the rows as a Parquet table in place of the earlier one, and read them back.
+
+        An existing table is touched only once a complete standby copy of the new rows lies beside
+        it, which :meth:`table` serves meanwhile. So a stop at any point leaves a readable table.
+        """
+        # Gathers each partition's rows into few files, and splits a large one among tasks.
+        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        self._replaceable(name, rows)
+        return self._replace(name, gathered, partition_by)
+
+    def replace_event_fact(self, events: DataFrame) -> DataFrame:
+        """Store the event fact in monthly partitions, without a shuffle; see :meth:`event_fact`."""
+        self._replaceable(EVENT_FACT_TABLE, events)
+        return self._replace_by_month(events)
+
+    def rewrite_event_fact(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the stored event fact by what a function makes of it."""
+        self._expect_earlier_output(self.root / EVENT_FACT_TABLE)
+        self._finish_replacing(EVENT_FACT_TABLE)
+        return self._replace_by_month(change(self.table(EVENT_FACT_TABLE)))
 
     def table(self, name: str) -> DataFrame:
         """A stored table, whether it is replaced whole or kept current batch by batch."""
-        incremental = BatchTable(self.root / name)
-        if incremental.batches():
-            return incremental.read()
-        return self.spark.read.parquet((self.root / name).path)
+        return self._stored(name).drop(STORED_MONTH)
+
+    def event_fact(self) -> DataFrame:
+        """The event fact with its partition column, if any, by which scoring skips old months."""
+        return self._stored(EVENT_FACT_TABLE)
+
+    def has(self, name: str) -> bool:
+        """Whether there is an output of this name."""
+        return (self.root / name).exists() or self._standby(name).is_complete()
 
-    def batch_table(self, name: str, part: Column | None = None) -> BatchTable:
+    def batch_table(
+        self, name: str, part: Column | None = None, indexed: Sequence[str] = ()
+    ) -> BatchTable:
         """A table that is kept current batch by batch."""
-        if (self.root / name / "_SUCCESS").exists():
+        if (self.root / name).is_complete():
             raise ValueError(f"{name} belongs to a job that replaces it whole; use another folder")
-        return BatchTable(self.root / name, part)
+        return BatchTable(self.root / name, part, indexed)
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``exports/<name>`` as CSV in place of the earlier export, and read it back."""
         path = self._replaceable(f"exports/{name}", rows)
         csv_writer(rows).mode("overwrite").save(path)
-        return read_csv(self.spark, path, rows.schema, splittable=False)
+        return read_export(self.spark, path, rows.schema)
 
     def sql(self, text: str) -> DataFrame:
-        """Run Spark SQL against the stored event fact and customer dimension."""
-        for name in (EVENT_FACT_TABLE, CUSTOMER_TABLE):
-            if (self.root / name).exists():
-                self.table(name).createOrReplaceTempView(name)
-        return self.spark.sql(text)
+        """Run Spark SQL against this warehouse's event fact and customer dimension."""
+        named = [name for name in (EVENT_FACT_TABLE, CUSTOMER_TABLE) if name in text.lower()]
+        return sql_over(self.spark, text, **{name: self.table(name) for name in named})
 
     def write_report(self, job: str, **figures: Any) -> None:
         """Log a run's figures and keep them as ``reports/<job>.json``."""
@@ -86,12 +131,55 @@ class Warehouse:
         """The figures of the job's latest run."""
         return (self.root / "reports" / f"{job}.json").read_json()
 
+    def _stored(self, name: str) -> DataFrame:
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.root.path} has no table {name}")
+        incremental, standby = BatchTable(self.root / name), self._standby(name)
+        if incremental.batches():
+            return incremental.read()
+        return self.spark.read.parquet((standby if standby.is_complete() else self.root / name).path)
+
+    def _standby(self, name: str) -> Location:
+        return self.root / "standby" / name
+
+    def _replace_by_month(self, events: DataFrame) -> DataFrame:
+        filed = events.withColumn(STORED_MONTH, month_of("event_timestamp"))
+        return self._replace(EVENT_FACT_TABLE, filed, [STORED_MONTH])
+
+    def _replace(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        standby = self._standby(name)
+        if self.has(name):
+            self._finish_replacing(name)
+            standby.claim()
+            rows = self._write(rows, standby, partition_by)
+        stored = self._write(rows, self.root / name, partition_by)
+        standby.remove_if_own()
+        return stored
+
+    def _finish_replacing(self, name: str) -> None:
+        """If a stop left the standby as the only complete copy, make the table from it."""
+        target, standby = self.root / name, self._standby(name)
+        if standby.is_complete() and not target.is_complete():
+            self._write(self._stored(name), target, ())
+
+    def _write(self, rows: DataFrame, target: Location, partition_by: Sequence[str]) -> DataFrame:
+        # A cluster that defaults to dynamic overwrites would keep partitions of the old table.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(target.path)
+        if partition_by and not any("=" in name for name in target.names()):
+            # Without rows there is no partition, and so no file that would record the columns.
+            rows.limit(0).write.mode("append").parquet(target.path)
+        return self.spark.read.schema(rows.schema).parquet(target.path).select(*rows.columns)
+
     def _replaceable(self, name: str, rows: DataFrame) -> str:
         """The path of an output, once it is sure that nothing but earlier output lies there."""
         target = self.root / name
-        if target.exists():
-            if any(map(target.holds_files_of, (*self._inputs, rows))):
-                raise ValueError(f"{target.path} holds input of this job and is not replaced")
-            if not all(map(_WRITTEN_BY_SPARK.match, target.names())):
-                raise ValueError(f"{target.path} is no earlier output and is not replaced")
+        if target.exists() and any(map(target.holds_files_of, (*self._inputs, rows))):
+            raise ValueError(f"{target.path} holds input of this job and is not replaced")
+        self._expect_earlier_output(target)
         return target.path
+
+    @staticmethod
+    def _expect_earlier_output(target: Location) -> None:
+        if not all(map(_WRITTEN_BY_SPARK.match, target.names())):
+            raise ValueError(f"{target.path} is no earlier output and is not replaced")

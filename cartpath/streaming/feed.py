@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartpath.functions.clock import HOUR, as_utc_instant
+from cartpath.functions.clock import DAY, HOUR, as_utc_instant, from_utc_instant
 from cartpath.plans.scratch import scratch_scope
 from cartpath.sources.warehouse import Warehouse
 
@@ -21,6 +21,10 @@ ON_TIME = 24 * HOUR
 # One on-time row may run a day ahead of the collector and the next a day behind it.
 WATERMARK_DELAY = 2 * ON_TIME + HOUR
 
+# Spark's watermark starts in 1970 and would drop anything older, so event times are moved on by
+# whole days, enough for the year 1.
+_CLOCK_SHIFT = 720_000 * DAY
+
 # A row of this type, without any id, only says that the collector's clock has moved on.
 HEARTBEAT = "Collector Heartbeat"
 
@@ -58,11 +62,16 @@ def watermarked(events: DataFrame, wanted: Column) -> DataFrame:
     """The wanted on-time rows and the heartbeats, with an ``event_time`` that none is late for."""
     return (
         events.where(is_on_time() & (wanted | is_heartbeat()))
-        .withColumn("event_time", as_utc_instant("event_timestamp"))
+        .withColumn("event_time", as_utc_instant(F.col("event_timestamp") + _CLOCK_SHIFT))
         .withWatermark("event_time", f"{WATERMARK_DELAY // HOUR} hours")
     )
 
 
+def from_event_time(instant: str) -> Column:
+    """The zone-less time that a value of ``event_time``, such as a window's start, stands for."""
+    return from_utc_instant(instant) - _CLOCK_SHIFT
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for just long enough that a starting stream copies them."""

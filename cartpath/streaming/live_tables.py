@@ -5,13 +5,14 @@ Each table takes a micro-batch at most once. Where a result is worked out from a
 batches, the ledger takes the batch last, so a batch that is run again sees what it saw before.
 """
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartpath.functions.clock import DAY, date_of, elapsed
+from cartpath.functions.clock import DAY, date_of, elapsed, month_of
 from cartpath.functions.columns import or_zero
 from cartpath.functions.money import INR_PER_BRL, Rate, exchanged, total
 from cartpath.operators.funnel import (
@@ -30,7 +31,7 @@ from cartpath.operators.rfm import (
     within_lookback,
 )
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import hot_keys, join_keeping_copies, join_matching_nulls, lookup_join
+from cartpath.plans.skew import join_keeping_copies, join_matching_nulls, lookup_join
 from cartpath.schemas import AMOUNT, EVENT_FACT
 from cartpath.sources.warehouse import EVENT_FACT_TABLE, Warehouse
 from cartpath.streaming.feed import Sink, is_heartbeat
@@ -57,11 +58,10 @@ def ingest_events(warehouse: Warehouse, events: DataFrame, batch: int) -> None:
         .withColumn("cart_value_inr", or_zero("cart_value_inr").cast(AMOUNT))
         .select(*EVENT_FACT.names, "received_at")
     )
-    fact = warehouse.batch_table(EVENT_FACT_TABLE)
+    fact = warehouse.batch_table(EVENT_FACT_TABLE, indexed=["event_id"])
     arrivals = valid.groupBy("event_id").agg(F.min("received_at").alias("arrived_at"))
-    known = materialize(
-        fact.read(valid.schema).select("event_id", "received_at").join(arrivals, "event_id")
-    )
+    nearby = fact.read(valid.schema, near=valid).select("event_id", "received_at")
+    known = materialize(nearby.join(arrivals, "event_id"))
     came_first = F.col("received_at") < F.col("arrived_at")
     fresh = earliest_deliveries(valid).join(known.where(came_first), "event_id", "left_anti")
     # A stored row can be displaced only by one received at the same time, or out of order.
@@ -80,17 +80,18 @@ def revise_funnel(warehouse: Warehouse, events: DataFrame, batch: int) -> None:
     """Withdraw what the batch's sessions contributed so far, and add what they contribute now.
 
     That covers a payment which cancels a loss as well as an early event which moves a session to
-    another day. Other sessions are scanned past, but neither regrouped nor rewritten.
+    another day. Other sessions are neither regrouped nor rewritten.
     """
-    ledger = warehouse.batch_table(f"{FUNNEL_TABLE}_sessions")
+    # Events without a session are filed apart, or they would widen every folder's range of ids.
+    is_sessionless = F.col("session_id").isNull()
+    ledger = warehouse.batch_table(f"{FUNNEL_TABLE}_sessions", is_sessionless, ["session_id"])
     funnel = warehouse.batch_table(FUNNEL_TABLE)
     arrived = materialize(session_stage_flags(events))
     earlier = lookup_join(
-        ledger.read(arrived.schema),
+        ledger.read(arrived.schema, near=arrived),
         arrived.select("session_id").distinct(),
         ["session_id"],
         "left_semi",
-        hot=hot_keys(arrived, ["session_id"]),
         match_nulls=True,
     )
     versions = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
@@ -134,13 +135,13 @@ def revise_buyer_measures(
 ) -> None:
     """Measure again those buyers who paid in this batch or whose oldest payment has expired.
 
-    The others keep their frequency and spend and only grow older. Here the result is worked out
-    from a ledger and a clock that include the batch, so those two take it first.
+    The others stay as they are stored, since recency is worked out on reading. Here the result
+    comes from a ledger and a clock that include the batch, so those two take it first.
     """
     time = F.col("event_timestamp")
-    ledger = warehouse.batch_table(f"{BUYERS_TABLE}_payments")
+    ledger = warehouse.batch_table(f"{BUYERS_TABLE}_payments", indexed=["user_id"])
     clock = warehouse.batch_table(f"{BUYERS_TABLE}_clock")
-    buyers = warehouse.batch_table(BUYERS_TABLE)
+    buyers = warehouse.batch_table(BUYERS_TABLE, month_of("first_paid_at"), ["user_id"])
 
     payments = events_of_stage(events).dropna(subset=["user_id", "event_timestamp"])
     ledger.append(
@@ -155,57 +156,57 @@ def revise_buyer_measures(
     )
 
     snapshot = snapshot_of(clock.read())
-    in_window = within_lookback(ledger.read(), snapshot, lookback_days)
 
     def measured(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(
-            F.min(time).alias("first_paid_at"),
-            F.max(time).alias("last_paid_at"),
-            *rfm_measures(snapshot),
-        )
+        paid_at = F.min(time).alias("first_paid_at"), F.max(time).alias("last_paid_at")
+        return rows.groupBy("user_id").agg(*paid_at, *rfm_measures(snapshot)).drop("Recency")
 
-    stored = buyers.read(measured(in_window).schema)
+    stored = buyers.read(measured(ledger.read()).schema)
     expiring = stored.where(F.col("first_paid_at") < window_start(snapshot, lookback_days))
     stale = materialize(payments.select("user_id").union(expiring.select("user_id")).distinct())
-    unchanged = stored.join(stale, "user_id", "left_anti").withColumn(
-        "Recency", elapsed("last_paid_at", snapshot, DAY)
-    )
+    in_window = within_lookback(ledger.read(near=stale), snapshot, lookback_days)
     remeasured = measured(lookup_join(in_window, stale, ["user_id"], "left_semi"))
-    buyers.replace(batch, remeasured.unionByName(unchanged))
+    buyers.merge(batch, remeasured, ["user_id"], replacing=stale)
 
 
 def read_buyer_measures(warehouse: Warehouse) -> DataFrame:
     """Every current buyer's measures as of the last finished batch."""
-    return warehouse.table(BUYERS_TABLE).select(
-        "user_id", "last_paid_at", "Recency", "Frequency", "Monetary"
-    )
+    snapshot = snapshot_of(warehouse.table(f"{BUYERS_TABLE}_clock"))
+    recency = elapsed("last_paid_at", snapshot, DAY).alias("Recency")
+    buyers = warehouse.table(BUYERS_TABLE)
+    return buyers.select("user_id", "last_paid_at", recency, "Frequency", "Monetary")
 
 
-def order_revenue(payments: DataFrame, sink: Sink, orders: DataFrame) -> list[StreamingQuery]:
-    """Book payments to the dates of their raw ``orders``; see :func:`read_order_revenue`.
+def order_revenue(
+    payments: DataFrame, sink: Sink, read_orders: Callable[[SparkSession], DataFrame]
+) -> list[StreamingQuery]:
+    """Book payments to the dates of their raw orders; see :func:`read_order_revenue`.
 
-    The orders are read once, when the stream starts.
+    The orders are read anew for every batch, so those placed while the stream runs are known too.
     """
-    dates = orders.groupBy("order_id").agg(
-        date_of(F.min("order_purchase_timestamp")).alias("order_date")
-    )
-    book = partial(book_payments, order_dates=materialize(dates))
+
+    def book(warehouse: Warehouse, rows: DataFrame, batch: int) -> None:
+        book_payments(warehouse, rows, batch, read_orders(warehouse.spark))
+
     return [sink.for_each_batch(REVENUE_TABLE, payments, book)]
 
 
-def book_payments(
-    warehouse: Warehouse, payments: DataFrame, batch: int, order_dates: DataFrame
-) -> None:
+def book_payments(warehouse: Warehouse, payments: DataFrame, batch: int, orders: DataFrame) -> None:
     """Add one batch of payments to the revenue table; quarantine those of unknown orders.
 
     An order counts once per payment method, so a ledger remembers the pairs seen so far.
     """
-    ledger = warehouse.batch_table(f"{REVENUE_TABLE}_orders")
+    ledger = warehouse.batch_table(f"{REVENUE_TABLE}_orders", indexed=["order_id"])
     revenue = warehouse.batch_table(REVENUE_TABLE)
     # A semi-join can broadcast a small batch; the outer join alone would shuffle all orders.
-    paid_for = order_dates.join(payments.select("order_id").distinct(), "order_id", "left_semi")
-    known_orders = paid_for.withColumn("known", F.lit(True))
-    dated = materialize(join_keeping_copies(payments, known_orders, ["order_id"], "left"))
+    paid_for = orders.join(payments.select("order_id").distinct(), "order_id", "left_semi")
+    known_orders = paid_for.groupBy("order_id").agg(
+        date_of(F.min("order_purchase_timestamp")).alias("order_date"), F.lit(True).alias("known")
+    )
+    # Stored first, so that a batch that is run again is not judged by orders that came meanwhile.
+    intake = warehouse.batch_table(f"{REVENUE_TABLE}_intake")
+    intake.replace(batch, join_keeping_copies(payments, known_orders, ["order_id"], "left"))
+    dated = intake.read()
     unknown = dated.where(F.col("known").isNull()).select(*payments.columns)
     warehouse.batch_table(PAYMENT_QUARANTINE_TABLE).append(batch, unknown)
 
@@ -216,7 +217,8 @@ def book_payments(
         .agg(F.count("*").alias("payment_rows"), total("payment_value").alias("amount_brl"))
     )
     pairs = booked.select(*pair)
-    seen = join_matching_nulls(ledger.read(pairs.schema), pairs, pair, "left_semi")
+    nearby = ledger.read(pairs.schema, near=dated.where("known"))
+    seen = join_matching_nulls(nearby, pairs, pair, "left_semi")
     changes = (
         join_matching_nulls(booked, seen.withColumn("seen", F.lit(True)), pair, "left")
         .withColumn("order_count", F.col("seen").isNull().cast("long"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpath.functions.clock import DAY, from_epoch_micros
+from cartpath.plans.scratch import materialize
 from cartpath.sources.arrivals import MIN_BATCHES, Arrivals
 from cartpath.sources.warehouse import Warehouse
 from cartpath.streaming.feed import (
@@ -36,39 +37,44 @@ def replay(
     min_batches: int = MIN_BATCHES,
     *,
     close: bool = False,
+    state_partitions: int | None = None,
 ) -> None:
     """Land the deliveries batch by batch in the order of receipt, and run the job after each.
 
-    The job resumes from its checkpoint every time, and a replay that was interrupted continues
-    after the last batch that landed. With ``close``, a final heartbeat lets everything that is
-    still open time out; the stream cannot be continued afterwards.
+    Rows that have landed before are left out and all others are landed, whenever they were
+    received. The job resumes from its checkpoint every time, so an interrupted replay can simply be
+    run again. With ``close``, a final heartbeat lets everything that is still open time out; the
+    stream cannot be continued afterwards. For ``state_partitions`` see :class:`Sink`.
     """
     spark, landing = warehouse.spark, warehouse.root / "landing"
     landing.make_folder()
 
     def catch_up() -> None:
-        sink = Sink(warehouse, state_partitions=spark.sparkContext.defaultParallelism)
+        sink = Sink(warehouse, state_partitions=state_partitions)
         run_until_stopped(job(read_feed(spark, landing.path, deliveries.schema), sink))
 
-    pending = Arrivals.pending(deliveries, landing.names(), min_batches)
-    names = list(pending.batches())
-    if not names:
+    if landing.names():
+        landed = spark.read.schema(deliveries.schema).parquet(landing.path, recursiveFileLookup=True)
+        deliveries = materialize(deliveries.exceptAll(landed.where(Arrivals.of(deliveries).covers())))
+    pending = Arrivals.of(deliveries, min_batches)
+    count = len(pending.batches())
+    if not count:
         if not landing.names():
             # Even a log without rows must give the job a batch, from which it makes its tables.
             deliveries.write.parquet((landing / "0").path)
         catch_up()
         return
 
-    rows = deliveries.where(pending.covers()).withColumn("batch_no", pending.batch_no())
+    rows = deliveries.withColumn("batch_no", pending.batch_no())
     if close:
         closing = heartbeat(spark, from_epoch_micros(pending.last) + CLOSING_DELAY)
-        in_last_batch = closing.withColumn("batch_no", F.lit(len(names) - 1))
+        in_last_batch = closing.withColumn("batch_no", F.lit(count - 1))
         rows = rows.unionByName(in_last_batch, allowMissingColumns=True)
     drafts = warehouse.root / "landing_drafts" / uuid.uuid4().hex
     rows.write.partitionBy("batch_no").parquet(drafts.path)
 
-    for number, name in enumerate(names):
+    for number in range(count):
         draft = drafts / f"batch_no={number}"
         if draft.exists():
-            draft.publish_as(landing / name)
+            draft.publish_as(landing / str(len(landing.names())))
             catch_up()

@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartpath.functions.clock import MINUTE, SECOND, elapsed, from_utc_instant
+from cartpath.functions.clock import MINUTE, SECOND, elapsed
 from cartpath.functions.money import total
 from cartpath.functions.stages import CHECKOUT, PAYMENT, has_stage, is_any_stage, is_stage
 from cartpath.operators.carts import is_abandoned
 from cartpath.plans.literals import constant
 from cartpath.plans.successors import first_at_or_after
 from cartpath.sources.warehouse import Warehouse
-from cartpath.streaming.feed import ON_TIME, Sink, is_heartbeat, is_on_time, watermarked
+from cartpath.streaming.feed import (
+    ON_TIME,
+    Sink,
+    from_event_time,
+    is_heartbeat,
+    is_on_time,
+    watermarked,
+)
 
 HOURLY_TABLE = "hourly_stages"
 SET_ASIDE_TABLE = "events_set_aside"
@@ -53,7 +60,7 @@ def _write_hours(warehouse: Warehouse, events: DataFrame, batch: int) -> None:
     hours.append(
         batch,
         events.where("is_event")
-        .groupBy(from_utc_instant("window.start").alias("hour_start"), "event_type")
+        .groupBy(from_event_time("window.start").alias("hour_start"), "event_type")
         .agg(
             F.count("*").alias("event_count"),
             F.countDistinct("session_id").alias("sessions"),
