@@ -1,10 +1,13 @@
 """Stopping a job part of the way through."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartpath.sources.folders import Location
+from cartpath.sources.warehouse import Warehouse
 
 STOP = "stopped by the test"
 
@@ -29,3 +32,18 @@ def run_with_stop(job: Callable[[], object], commit: str, *, after: bool = False
 def second_commit(table: str) -> str:
     """The text that picks out a table's second commit."""
     return f"/{table}/commits/{1:010d}-"
+
+
+@contextmanager
+def stopped_write(path_end: str) -> Iterator[None]:
+    """Expect the block to stop while it writes the table whose path ends so."""
+    write = Warehouse._write
+
+    def write_or_stop(warehouse, rows, target, partition_by):
+        if target.path.endswith(path_end):
+            rows = rows.where(F.when(F.rand() < 2, F.raise_error(STOP)).otherwise(True))
+        return write(warehouse, rows, target, partition_by)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP):
+        patch.setattr(Warehouse, "_write", write_or_stop)
+        yield

@@ -5,6 +5,7 @@ from decimal import Decimal
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartpath.functions.stages import STAGES
 from cartpath.schemas import EVENT_DELIVERIES
@@ -74,6 +75,12 @@ def eight_sessions(spark: SparkSession) -> DataFrame:
     return log(spark, rows)
 
 
+def awkward_offers(deliveries: DataFrame) -> list[DataFrame]:
+    """All rows in parts: the newest first, cut right through equal times, and one part twice."""
+    is_new, is_even = F.year("received_at") >= 2024, F.hash("*") % 2 == 0
+    return [deliveries.where(part) for part in (is_new & is_even, ~is_new, is_new & ~is_even, ~is_new)]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
     chosen = rows.select(*columns) if columns else rows

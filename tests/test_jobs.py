@@ -1,22 +1,27 @@
 """The batch jobs, run from the command line on made-up CSV files, and run again after stops."""
 
+import csv
+import io
+import re
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from cartpath import cli, schemas
-from cartpath.jobs import merges
-from cartpath.operators.quality import latest_deliveries
-from cartpath.operators.rfm import rfm_segments
+from cartpath.jobs import merges, retention
+from cartpath.operators.event_log import build_event_log
+from cartpath.operators.funnel import funnel_summary
+from cartpath.operators.rfm import rfm_base, rfm_segments
 from cartpath.queries import warehouse as warehouse_reports
-from cartpath.sources.arrivals import Arrivals
+from cartpath.queries.kpis import KPIS_BY_DAY_SQL
 from cartpath.sources.csv_files import read_csv
 from cartpath.sources.tables import read_events, read_raw_exports
 from tests.support.compare import assert_matches_sql
-from tests.support.faults import run_with_stop, second_commit
-from tests.support.rows import at, eight_sessions, event, log, tuples
+from tests.support.faults import run_with_stop, second_commit, stopped_write
+from tests.support.rows import at, awkward_offers, eight_sessions, event, log, tuples
 
 RAW_EXPORTS = {
     "orders": """order_status,order_id,customer_id,order_purchase_timestamp
@@ -165,11 +170,38 @@ def test_the_event_upsert_resumes_after_a_stop(spark, warehouse, awkward_shop):
 
 
 def test_the_event_upsert_does_not_depend_on_the_order_of_batches(spark, warehouse, awkward_shop):
-    events, fact = read_events(spark, awkward_shop), warehouse.batch_table("fact")
-    for batch, in_batch in reversed(Arrivals.pending(events, done=()).batches().items()):
-        fact.merge(batch, events.where(in_batch), ["event_id"], latest_deliveries)
-    assert len(fact.batches()) == 3
-    assert_matches_sql(fact.read(), warehouse_reports.EVENT_FACT_UPSERT_SQL, awkward_shop)
+    for offered in awkward_offers(read_events(spark, awkward_shop)):
+        fact = merges.upsert_event_fact(warehouse, offered, min_batches=1)
+    assert len(warehouse.batch_table("fact_user_events").batches()) == 3
+    assert_matches_sql(fact, warehouse_reports.EVENT_FACT_UPSERT_SQL, awkward_shop)
+
+
+def test_no_payment_is_lost_for_being_offered_after_later_ones(spark, warehouse, awkward_shop):
+    orders, payments, customers = read_raw_exports(spark, awkward_shop)
+    for offered in awkward_offers(payments):
+        stored = merges.merge_payments(warehouse, orders, offered, customers, min_batches=1)
+    assert_matches_sql(stored, warehouse_reports.PREPARED_ORDERS_MERGE_SQL, awkward_shop)
+
+
+def test_daily_measures_take_deliveries_in_any_order_and_survive_a_stop(
+    spark, warehouse, awkward_shop
+):
+    def refresh():
+        for offered in awkward_offers(read_events(spark, awkward_shop)):
+            merges.refresh_daily_kpis(warehouse, offered)
+
+    run_with_stop(refresh, second_commit("daily_kpis"))
+    daily = warehouse.table("daily_kpis").drop("added_in", "refreshed_in")
+    assert_matches_sql(daily, KPIS_BY_DAY_SQL, awkward_shop)
+
+
+def test_a_cut_between_two_payments_of_the_same_moment_loses_neither(spark, warehouse):
+    customers = spark.createDataFrame([("c", "p")], schemas.RAW_CUSTOMERS)
+    orders = spark.createDataFrame([("o", "c", at())], schemas.RAW_ORDERS)
+    for amount in (10, 5):
+        payment = spark.createDataFrame([("o", Decimal(amount), 1, "card", at())], schemas.PAYMENT_DELIVERIES)
+        stored = merges.merge_payments(warehouse, orders, payment, customers)
+    assert tuples(stored, "transaction_amount_brl") == [(15,)]
 
 
 def test_payments_count_once_however_often_and_in_whatever_cuts_they_are_offered(
@@ -220,3 +252,91 @@ def test_the_change_feed_survives_a_stop_between_feed_and_dimension(spark, wareh
     expected = [("u1", "delete"), ("u4", "update"), ("u5", "insert")]
     assert tuples(feed, "user_id", "change_type") == expected
     assert tuples(warehouse.table("dim_customer_rfm")) == tuples(new)
+
+
+def test_half_a_quoted_field_does_not_become_an_order(warehouse, run, tmp_path):
+    (tmp_path / "in.csv").write_text('order_id,user_id,order_timestamp\n"o\n2",u,\no3,u,\n')
+    run("load-order-files", "--files", tmp_path / "in.csv")
+    assert tuples(warehouse.table("marketplace_orders"), "order_id") == [("o3",)]
+    rejects = tuples(warehouse.table("marketplace_order_rejects"), "line_no", "reason")
+    assert rejects == [(2, "unbalanced quotes"), (3, "unbalanced quotes")]
+
+
+def test_staging_reports_faulty_records_and_totals_the_rest(warehouse, run, raw_options, tmp_path, capsys):
+    (tmp_path / "payments.csv").write_text(
+        "received_at,order_id,payment_value,payment_sequential,payment_type\r\n"
+        '1969-12-31 23:59:58.5,o1,"",1,"gift,\ncard"\n\n,o2,ten,1,card\r\n,o3\n'
+    )
+    (tmp_path / "customers.csv").write_text(",".join(schemas.SHOP_TABLES["raw_customers"].names))
+    run("stage-raw-exports", *raw_options)
+    assert tuples(warehouse.table("raw_payments"), "payment_value", "payment_type") == [(None, "gift,\ncard")]
+    reasons = tuples(warehouse.table("raw_export_rejects"), "reason")
+    assert reasons == [("unreadable payment_value",), ("wrong number of fields",)]
+    rejected = {"raw_orders": 0, "raw_payments": 2, "raw_customers": 0}
+    assert warehouse.report("stage_raw_exports") == {"rejected": rejected}
+    assert "|raw_payments|received_at|1|0|1|-2.00|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_consolidated_and_quarantined_events_add_up(spark, warehouse, run, awkward_shop):
+    run("consolidate-logs", "--data", awkward_shop)
+    report, fact = warehouse.report("consolidate_event_logs"), warehouse.table("fact_user_events")
+    for source in ("user_events", "events"):
+        given = spark.read.parquet(f"{awkward_shop}/{source}.parquet").count()
+        assert report["stored"][source] + report["quarantined"][source] == given
+    assert sum(report["stored"].values()) == fact.count() == fact.dropna().select("event_id").distinct().count()
+    files = sorted(Path(warehouse.root.path).glob("exports/fact_user_events/*.csv"))
+    exported = [row["event_id"] for file in files for row in csv.DictReader(io.StringIO(file.read_bytes().decode()))]
+    assert exported == [event_id for _, event_id in tuples(fact, "log_position", "event_id")]
+
+
+def test_a_filter_on_the_event_type_changes_only_the_lost_value(spark, warehouse, run):
+    with pytest.raises(FileNotFoundError):
+        run("kpis")
+    warehouse.replace_event_fact(eight_sessions(spark))
+    run("kpis", "--by", "user_id", "--where", "event_type=Checkout Initiated", "event_weekday=Thu,Fri")
+    figures = tuples(warehouse.table("kpis"), "user_id", "carted_sessions", "lost_gmv_inr")
+    assert figures == [("u2", 1, 0), ("u3", 1, 300)]
+    with pytest.raises(ValueError, match="no column colour"):
+        run("kpis", "--by", "colour")
+
+
+def test_scoring_the_stored_fact_skips_old_months_and_backfilled_events_are_not_shuffled(
+    spark, warehouse
+):
+    plan = rfm_base(warehouse.replace_event_fact(eight_sessions(spark)))._jdf.queryExecution()
+    assert re.search(r"PartitionFilters: \[[^]]*stored_month", plan.executedPlan().toString())
+    events = build_event_log(spark.createDataFrame([("o", "u", at(), None)], schemas.ORDERS))
+    after_explode, _, _ = events._jdf.queryExecution().executedPlan().toString().partition("Generate")
+    assert "Exchange" not in after_explode and "Scan" not in after_explode
+
+
+def test_archiving_loses_and_doubles_no_session_when_stopped_or_repeated(spark, warehouse, run):
+    events = eight_sessions(spark).union(log(spark, [event("loop", "V", None, user="u1")]))
+    warehouse.replace_event_fact(events)
+    with stopped_write("/standby/fact_user_events"):
+        run("archive-sessions", "--lookback-days", 5)
+    for _ in range(2):
+        run("archive-sessions", "--lookback-days", 5)
+        archived = tuples(warehouse.table("session_archive"), "session_id", "event_rows")
+        assert archived == [("straight", 4), ("view only", 1)]
+    _, both, live = tuples(retention.funnel_by_store(warehouse))
+    assert live[1] == 18 and both == ("both", 23, *funnel_summary(events).first())
+
+
+def test_erasure_leaves_no_trace_of_a_person_even_after_a_stop(spark, warehouse, run, tmp_path):
+    stays = event("shared", "P", user="other")
+    rows = [event("shared", "P", user="forget me"), event("shared", "V", user=None), stays, stays]
+    warehouse.replace_event_fact(log(spark, [*rows, event("own", "V", user=None)]))
+    run("publish-dashboard")
+    requests = str(tmp_path / "requests")
+    spark.createDataFrame([("forget me",), (None,)], "user_id string").write.parquet(requests)
+    with stopped_write("/standby/fact_user_events"):
+        run("erase-customers", "--requests", requests)
+    run("erase-customers", "--requests", requests)
+
+    assert warehouse.report("erase_customers") == {"people": 1, "rows": 2}
+    left = tuples(warehouse.table("fact_user_events"), "session_id", "user_id")
+    assert left == [("own", None), ("shared", "other"), ("shared", "other")]
+    root = Path(warehouse.root.path)
+    assert not any("forget me" in file.read_text() for file in root.rglob("*.csv"))
+    assert not any("forget me" in str(pq.ParquetFile(file).read().to_pylist()) for file in root.rglob("*.parquet"))

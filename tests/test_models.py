@@ -1,5 +1,6 @@
 """The models are accurate on held-out data, and never see what they are to predict."""
 
+import math
 from datetime import timedelta
 from decimal import Decimal
 
@@ -9,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartpath.functions.stages import CHECKOUT, PAYMENT
-from cartpath.models import buyer_outlook, cart_conversion, clusters, sales_forecast
+from cartpath.models import backfill_fit, buyer_outlook, cart_conversion, clusters, sales_forecast
 from cartpath.plans.literals import constant
 from cartpath.schemas import ORDERS
 from cartpath.sources.tables import read_events, read_table
-from tests.support.rows import at, event, log, tuples
+from tests.support.rows import at, eight_sessions, event, log, tuples
 
 
 def frame(rows):
@@ -142,3 +143,33 @@ def test_the_sales_forecast_continues_a_trend_without_seeing_its_own_days(spark,
 def test_a_log_of_one_day_still_gets_a_full_forecast(spark, warehouse):
     forecast = sales_forecast.daily_gmv_forecast(warehouse, log(spark, [event("s", "P", value=5)]))
     assert tuples(forecast, "forecast_gmv_inr") == [(0.0,)] * 28
+
+
+def test_the_sales_forecast_learns_from_all_of_a_three_year_log(spark, warehouse):
+    def first_forecast(early_value):
+        rows = [event("s", "P", at(days=day), early_value if day < 300 else 100) for day in range(1100)]
+        return tuples(sales_forecast.daily_gmv_forecast(warehouse, log(spark, rows)))[0][2]
+
+    assert first_forecast(100) == pytest.approx(100)
+    assert first_forecast(50) > 105
+
+
+def test_the_value_forecast_of_a_huge_shared_account_stays_in_proportion(spark, warehouse, large_shop):
+    orders = read_table(spark, large_shop, "store_orders")
+    guest = buyer_outlook.customer_value_forecast(warehouse, orders).orderBy(F.desc("past_spend_inr")).first()
+    assert 0.1 < guest.predicted_spend_inr / float(guest.actual_spend_inr) < 10
+
+
+def test_fitted_assumptions_on_sessions_worked_out_by_hand(spark):
+    fitted = dict(tuples(backfill_fit.fit_assumptions(eight_sessions(spark)), "parameter_name", "fitted_value"))
+    shape, scale = fitted.pop("cart_shape"), fitted.pop("cart_scale")
+    assert list(fitted.values()) == pytest.approx([4 / 8, 1 / 3, 2 / 4, 1 / 4, 1 / 4])
+
+    def log_likelihood(k):
+        carts, theta = np.array([80, 300, 25]), 135 / k
+        return ((k - 1) * np.log(carts) - carts / theta - k * np.log(theta) - math.lgamma(k)).sum()
+
+    assert shape * scale == pytest.approx(135)
+    assert log_likelihood(shape) > max(log_likelihood(shape * 0.9999), log_likelihood(shape * 1.0001))
+    one_cart = backfill_fit.fit_assumptions(log(spark, [event("s", "C", value=5)]))
+    assert one_cart.where("fitted_value is null").count() == 3

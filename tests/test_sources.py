@@ -2,35 +2,72 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartpath import schemas
-from cartpath.sources import csv_files
-from cartpath.sources.csv_files import csv_writer, read_csv, read_lines
+from cartpath.sources import folders
+from cartpath.sources.csv_files import check_csv, csv_writer, read_csv, read_export, read_lines
 from cartpath.sources.folders import Location
-from tests.support.rows import tuples
+from cartpath.sources.warehouse import Warehouse
+from tests.support.faults import stopped_write
+from tests.support.rows import eight_sessions, tuples
 
 # Made-up text that CSV writers and readers tend to mangle.
 TRICKY_TEXT = [None, "", " a ", "a,b", '"', '""', "a\nb", "a\r\nb", "\\", "#a", "\\N", "null", "₹😀"]
 
+either_mode = pytest.mark.parametrize("multiline", [False, True])
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-@pytest.mark.parametrize("large_file_bytes", [0, 1 << 30])
-def test_csv_round_trip_is_lossless(spark, tmp_path, monkeypatch, line_breaks, large_file_bytes):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
-    time = datetime(2024, 3, 10, 2, 30, 0, 1)
+
+@pytest.mark.parametrize(("line_breaks", "multiline"), [(True, True), (False, True), (False, False)])
+def test_csv_round_trip_is_lossless(spark, tmp_path, line_breaks, multiline):
+    time, path = datetime(2024, 3, 10, 2, 30, 0, 1), str(tmp_path / "orders")
     texts = [text for text in TRICKY_TEXT if line_breaks or "\n" not in str(text)]
     rows = [(text, text, time, Decimal("-0.01")) for text in texts] + [(None,) * 4]
     original = spark.createDataFrame(rows, schemas.ORDERS)
-    csv_writer(original).save(str(tmp_path / "orders"))
-    assert tuples(read_csv(spark, str(tmp_path / "orders"), schemas.ORDERS)) == tuples(original)
-
-
-def test_one_large_csv_is_shared_among_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1 << 20)
+    csv_writer(original).save(path)
+    assert tuples(read_csv(spark, path, schemas.ORDERS, multiline=multiline)) == tuples(original)
+    assert tuples(read_export(spark, path, schemas.ORDERS)) == tuples(original)
+
+
+@either_mode
+@pytest.mark.parametrize("ends", [("\r\n", "\n"), ("\n", "\r\n")])
+def test_mixed_line_ends_blank_lines_and_quoted_empty_values(spark, tmp_path, multiline, ends):
+    first, later = ends
+    header = "\ufefftransaction_amount_inr,order_timestamp,user_id,order_id"
+    path = tmp_path / "orders.csv"
+    path.write_bytes(f'{header}{first}1,,u,o1{first}"","",u,o2{later}  {later}{first}3,,u,"o3"{later}'.encode())
+    assert tuples(read_csv(spark, str(path), schemas.ORDERS, multiline=multiline)) == [
+        ("o1", "u", None, 1),
+        ("o2", "u", None, None),
+        ("o3", "u", None, 3),
+    ]
+
+
+@either_mode
+@pytest.mark.parametrize("faulty", ["c2,p2", "c2,p2,x,y"])
+def test_a_record_of_the_wrong_width_is_an_error(spark, tmp_path, multiline, faulty):
+    path = tmp_path / "customers.csv"
+    path.write_text(f"customer_id,customer_unique_id,unread\nc1,p1,x\n{faulty}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, str(path), schemas.RAW_CUSTOMERS, multiline=multiline).collect()
+    checked = check_csv(spark, str(path), schemas.RAW_CUSTOMERS, multiline=multiline)
+    assert tuples(checked, "reason", "record") == [(None, None), ("wrong number of fields", faulty)]
+
+
+@either_mode
+def test_files_with_different_headers_are_an_error(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("customer_id,customer_unique_id\nc1,p1\n")
+    (tmp_path / "b.csv").write_text("customer_unique_id,customer_id\np2,c2\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path), schemas.RAW_CUSTOMERS, multiline=multiline).collect()
+
+
+def test_one_large_csv_is_shared_among_tasks(spark, tmp_path):
     path = tmp_path / "payments.csv"
     path.write_text("order_id,payment_value\n" + f'"{"o" * 1000}",1\n' * 10_000)
     payments = read_csv(spark, str(path), schemas.RAW_PAYMENTS)
@@ -38,6 +75,14 @@ def test_one_large_csv_is_shared_among_tasks(spark, tmp_path, monkeypatch):
     assert len(shares) > 1 and sum(shares) == 10_000
 
 
+def test_quoted_line_breaks_survive_the_cuts_between_the_blocks_of_a_large_file(spark, tmp_path):
+    path, order_id = tmp_path / "payments.csv", "o,1\n" + ("o" * 99 + "\n") * 50
+    path.write_text("order_id,payment_value\n" + f'"{order_id}",1\n' * 2000)
+    assert spark.read.text(str(path)).rdd.getNumPartitions() > 1
+    payments = read_csv(spark, str(path), schemas.RAW_PAYMENTS, multiline=True)
+    assert tuples(payments.groupBy(*payments.columns).count()) == [(order_id, 1, 2000)]
+
+
 def test_csv_columns_are_taken_by_name(spark, tmp_path):
     path = tmp_path / "payments.csv"
     path.write_text("payment_value,note,order_id\n1.50,x,o1\n")
@@ -124,3 +169,56 @@ def test_a_batch_that_stops_before_its_commit_leaves_no_trace(spark, warehouse,
     assert tuples(table.read(), "key") == [("a",)]
     table.append(2, keyed(spark, ("b", "x", 1)))
     assert tuples(table.read(), "key") == [("a",), ("b",)]
+
+
+def test_after_twenty_batches_a_small_one_opens_only_the_folders_it_can_touch(spark, warehouse):
+    table = warehouse.batch_table("t", indexed=["key"])
+    for batch in range(20):
+        table.append(batch, keyed(spark, (f"{batch:02d}a", "x", 1), (f"{batch:02d}z", "x", 1)).coalesce(1))
+    assert len(table.read().inputFiles()) == 2 + 4
+    change = keyed(spark, ("03a", "x", 10), ("18m", "x", 10), ("99", "x", 10))
+    needed = set(table.read(near=change).inputFiles())
+    assert len(needed) == 2
+
+    # Deliberately unreadable for the time of the merge, which must not notice.
+    others = [Path(unquote(urlsplit(file).path)) for file in set(table.read().inputFiles()) - needed]
+    contents = [path.read_bytes() for path in others]
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    table.merge(20, change, ["key"], summed)
+    for path, content in zip(others, contents):
+        path.write_bytes(content)
+    assert tuples(table.read().where("amount > 1"), "key", "amount") == [("03a", 11), ("18m", 10), ("99", 10)]
+    assert table.read().count() == 42
+
+
+def test_superseded_folders_are_freed_only_by_the_run_that_made_them(spark, warehouse, monkeypatch):
+    table, data = warehouse.batch_table("t"), warehouse.root / "t" / "data"
+    for batch in range(5):
+        table.replace(batch, spark.range(1))
+    of_first_run = data.names()
+    assert len(of_first_run) == 2
+    monkeypatch.setattr(folders, "_MADE_BY_THIS_RUN", set())
+    for batch in range(5, 9):
+        table.replace(batch, spark.range(1))
+    assert len(data.names()) == 4 and set(of_first_run) < set(data.names())
+
+
+@pytest.mark.parametrize(("stopped_in", "rows"), [("/standby/t", 3), ("house/t", 5)])
+def test_a_stopped_replacement_leaves_a_whole_table(spark, warehouse, stopped_in, rows):
+    warehouse.replace_table("t", spark.range(3))
+    with stopped_write(stopped_in):
+        warehouse.replace_table("t", spark.range(5))
+    assert warehouse.table("t").count() == rows
+    warehouse.replace_table("t", spark.range(7))
+    assert warehouse.table("t").count() == 7
+
+
+def test_sql_never_answers_from_another_warehouse(spark, warehouse, tmp_path):
+    count = "SELECT count(*) FROM fact_user_events"
+    warehouse.replace_event_fact(eight_sessions(spark))
+    answer, other = warehouse.sql(count), Warehouse(spark, str(tmp_path / "other"))
+    with pytest.raises(FileNotFoundError, match="no table fact_user_events"):
+        other.sql(count)
+    other.replace_event_fact(eight_sessions(spark).limit(0))
+    assert (tuples(other.sql(count)), tuples(answer)) == ([(0,)], [(22,)])

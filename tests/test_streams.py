@@ -1,17 +1,21 @@
 """The streams write as they run, and lose or double nothing when they are stopped."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartpath import schemas
 from cartpath.queries import streams as stream_reports
 from cartpath.sources.tables import read_events, read_table
 from cartpath.streaming import live_tables, windows
+from cartpath.streaming.feed import Sink, read_feed
 from cartpath.streaming.replay import replay
 from tests.support.compare import assert_matches_sql
-from tests.support.faults import run_with_stop, second_commit
-from tests.support.rows import at, event, log, tuples
+from tests.support.faults import STOP, run_with_stop, second_commit
+from tests.support.rows import at, awkward_offers, event, log, tuples
 
 
 @pytest.fixture
@@ -147,7 +151,8 @@ def test_hours_are_not_written_again_when_their_batch_is_repeated(spark, warehou
 
 def test_booked_and_quarantined_payments_add_up_after_a_stop(spark, warehouse, awkward_shop):
     payments = read_table(spark, awkward_shop, "raw_payments")
-    job = partial(live_tables.order_revenue, orders=read_table(spark, awkward_shop, "raw_orders"))
+    read_orders = partial(read_table, data_dir=awkward_shop, name="raw_orders")
+    job = partial(live_tables.order_revenue, read_orders=read_orders)
     stop = second_commit("order_revenue_orders")
     run_with_stop(lambda: replay(warehouse, payments, job, 2), stop)
 
@@ -155,3 +160,74 @@ def test_booked_and_quarantined_payments_add_up_after_a_stop(spark, warehouse, a
     assert_matches_sql(revenue, stream_reports.STREAM_ORDER_REVENUE_SQL, awkward_shop)
     booked = sum(rows for (rows,) in tuples(revenue, "payment_rows"))
     assert booked + warehouse.table("payment_quarantine").count() == payments.count()
+
+
+def test_a_replay_takes_deliveries_in_any_order_and_each_once(spark, warehouse, awkward_shop):
+    for offered in awkward_offers(read_events(spark, awkward_shop)):
+        replay(warehouse, offered, live_tables.funnel_by_day, min_batches=1)
+    funnel = live_tables.read_funnel(warehouse)
+    assert_matches_sql(funnel, stream_reports.STREAM_FUNNEL_BY_DAY_SQL, awkward_shop)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (windows.hourly_stages, windows.HOURLY_TABLE, "hour_start"),
+        (windows.abandoned_carts, windows.ABANDONED_TABLE, "started_at"),
+    ],
+)
+def test_rows_from_before_1970_are_not_late(spark, warehouse, job, table, column):
+    times = [datetime(1969, 7, 20, 20), at()]
+    replay(warehouse, log(spark, [event("s", "C", time) for time in times]), job, 2, close=True)
+    assert tuples(warehouse.table(table), column) == [(time,) for time in times]
+
+
+def test_abandoned_carts_resume_from_a_batch_that_stopped_while_writing(
+    spark, warehouse, awkward_shop, monkeypatch
+):
+    job = partial(replay, warehouse, read_events(spark, awkward_shop), windows.abandoned_carts, 2, close=True)
+    append_to = Sink.append_to
+
+    def append_or_stop(sink, table, rows, **options):
+        if len((warehouse.root / "landing").names()) == 2:
+            session = F.col("session_id")
+            failing = F.when(F.hash(session) % 3 == 0, F.raise_error(STOP)).otherwise(session)
+            rows = rows.withColumn("session_id", failing)
+        return append_to(sink, table, rows, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match=STOP):
+        patch.setattr(Sink, "append_to", append_or_stop)
+        job()
+    job()
+    bursts = warehouse.table(windows.ABANDONED_TABLE)
+    assert_matches_sql(bursts, stream_reports.STREAM_ABANDONED_CARTS_SQL, awkward_shop)
+
+
+def test_buyers_who_only_grow_older_are_not_rewritten(warehouse, deliver):
+    deliver(live_tables.buyer_measures, event("a", "P", user="early"))
+    files = set(warehouse.table(live_tables.BUYERS_TABLE).inputFiles())
+    deliver(live_tables.buyer_measures, event("b", "P", at(days=9), user="late"))
+    assert files < set(warehouse.table(live_tables.BUYERS_TABLE).inputFiles())
+    buyers = live_tables.read_buyer_measures(warehouse)
+    assert tuples(buyers, "user_id", "Recency") == [("early", 10), ("late", 1)]
+
+
+def test_a_running_revenue_stream_knows_orders_placed_since_its_start(spark, warehouse, tmp_path):
+    landing, orders = tmp_path / "landing", str(tmp_path / "orders")
+    landing.mkdir()
+    [stream] = live_tables.order_revenue(
+        read_feed(spark, str(landing), schemas.PAYMENT_DELIVERIES),
+        Sink(warehouse, {"processingTime": "100 milliseconds"}),
+        lambda session: session.read.parquet(orders),
+    )
+    try:
+        for order in ("o1", "o2"):
+            placed = spark.createDataFrame([(order, "c", at())], schemas.RAW_ORDERS)
+            placed.write.parquet(orders, "append")
+            paid = spark.createDataFrame([(order, Decimal(1), 1, "card", at())], schemas.PAYMENT_DELIVERIES)
+            paid.write.parquet(str(tmp_path / order))
+            (tmp_path / order).rename(landing / order)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(live_tables.read_order_revenue(warehouse), "order_count", "amount_inr") == [(2, 38)]
