@@ -48,20 +48,21 @@ def format_conversations(
     by role and then text, and repeated rows all stay. Rows without ``conv_id`` form a conversation
     of their own. Other columns are ignored, and an empty table gives no rows.
     """
-    turn = F.col("turn").cast("long")
-    fields = record(turn=turn, role=_or_empty("role"), text=_or_empty("text"))
-    segment = F.call_function("div", turn, F.lit(turns_per_segment))
-    collected = turns.select("conv_id", segment.alias("segment"), fields.alias("fields")).groupBy(
-        "conv_id", "segment"
-    )
-    in_order = F.sort_array(F.collect_list("fields"))
+    fields = record(turn=F.col("turn"), role=_or_empty("role"), text=_or_empty("text"))
+    in_order = F.sort_array(F.collect_list(fields))
     pieces = F.flatten(F.transform(_once(in_order, _messages), lambda m: _pieces(m, trained_role)))
     text = F.array_join(F.col("pieces.text"), "")
-    return collected.agg(pieces.alias("pieces")).select(
+    segments = turns.groupBy("conv_id", segment_number(turns_per_segment).alias("segment"))
+    return segments.agg(pieces.alias("pieces")).select(
         "conv_id", "segment", text.alias("formatted"), _loss_spans("pieces").alias("loss_spans")
     )
 
 
+def segment_number(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    """The segment, from 0, in which a row's ``turn`` falls."""
+    return F.call_function("div", F.col("turn"), F.lit(turns_per_segment))
+
+
 def parse_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of every turn that went into a formatted sequence."""
 

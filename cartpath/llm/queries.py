@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartpath.functions.columns import record
 from cartpath.llm import chat
 from cartpath.llm.archives.captures import assemble_captures, resolve_revisits
 from cartpath.llm.archives.pages import PAGE_ID_FIELD, archive_pages
@@ -21,7 +22,8 @@ from cartpath.llm.neighbours import nearest_neighbours
 from cartpath.llm.repeats.dedup import remove_repeats
 from cartpath.llm.secrets.candidates import CERTAIN_RULES
 from cartpath.llm.secrets.scan import scan_secrets, train_secret_detector
-from cartpath.plans.scratch import scratch_path
+from cartpath.plans.scratch import materialize, scratch_path
+from cartpath.plans.skew import join_matching_nulls
 from cartpath.sources.tables import read_table
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -128,32 +130,45 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_report(turns: DataFrame) -> DataFrame:
     """Format the conversations, and digest the turns and masked texts that are read back.
 
-    A digest is sequential, so here, unlike in formatting, a conversation's segments meet in one row.
+    A digest is sequential, so the segments of a long conversation have to meet in one row here.
+    Only such conversations take that second shuffle.
     """
-    formatted = F.col("formatted")
-    lines = F.transform(
-        chat.parse_turns(formatted), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
+    turns = turns.select("conv_id", "turn", "role", "text")
+    overflowing = turns.where(~chat.segment_number().eqNullSafe(0))
+    long_ids = materialize(overflowing.select("conv_id").distinct())
+    short, long = (
+        _read_back(chat.format_conversations(join_matching_nulls(turns, long_ids, ["conv_id"], how)))
+        for how in ("left_anti", "left_semi")
     )
-    trained = F.array_join(chat.texts_under_mask(formatted, F.col("loss_spans")), "")
-    order = (F.col("segment").isNull(), "segment")
-    part = F.struct(*order, lines.alias("lines"), trained.alias("trained"))
-    all_lines, all_trained = F.flatten("parts.lines"), F.array_join("parts.trained", "")
-    return (
-        chat.format_conversations(turns)
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            _count(all_lines).alias("n_turns"),
-            F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
-            F.length(all_trained).cast("long").alias("loss_chars"),
-            F.sha2(all_trained, 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+    whole = short.select("conv_id", F.array("part").alias("parts")).union(
+        long.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")))
     )
+    lines, trained = F.flatten("parts.lines"), F.array_join("parts.trained", "")
+    return whole.select(
+        "conv_id",
+        _count(lines).alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        F.reduce("parts.chars", F.lit(0).cast("long"), lambda a, b: a + b).alias("formatted_chars"),
+    )
+
+
+def _read_back(segments: DataFrame) -> DataFrame:
+    """Per segment, a ``part`` that sorts by its place and holds its turns and masked text."""
+    formatted, segment = F.col("formatted"), F.col("segment")
+
+    def as_lines(turn: Column) -> Column:
+        return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
+
+    part = record(
+        is_unnumbered=segment.isNull(),
+        segment=segment,
+        lines=F.transform(chat.parse_turns(formatted), as_lines),
+        trained=F.array_join(chat.texts_under_mask(formatted, F.col("loss_spans")), ""),
+        chars=F.length(formatted),
+    )
+    return segments.select("conv_id", part.alias("part"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
