@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartpath.plans.skew import piece_count
 from cartpath.queries import sql_parts as sql
 from cartpath.queries.rfm import RFM_BASE_SQL
 from cartpath.queries.warehouse import VALID_EVENT
@@ -13,6 +14,8 @@ from cartpath.streaming import live_tables, windows
 from cartpath.streaming.feed import StreamJob
 from cartpath.streaming.replay import replay
 
+_ROWS_PER_STATE_PARTITION = 30_000
+
 _ON_TIME = f"abs(epoch_us(event_timestamp) - epoch_us(received_at)) <= {sql.DAY_MICROS}"
 
 
@@ -20,7 +23,8 @@ def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, close: bool =
     warehouse = Warehouse.temporary(spark)
     events = read_events(spark, data_dir)
     # The state ends with this one replay, so it is sized for the log and not for the cluster.
-    replay(warehouse, events, job, close=close, state_partitions=events.rdd.getNumPartitions())
+    partitions = min(events.count() // _ROWS_PER_STATE_PARTITION + 1, piece_count(spark))
+    replay(warehouse, events, job, close=close, state_partitions=partitions)
     return warehouse
 
 

@@ -78,18 +78,22 @@ class Warehouse:
         # Gathers each partition's rows into few files, and splits a large one among tasks.
         gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
         self._replaceable(name, rows)
+        self._finish_replacing(name)
         return self._replace(name, gathered, partition_by)
 
     def replace_event_fact(self, events: DataFrame) -> DataFrame:
         """Store the event fact in monthly partitions, without a shuffle; see :meth:`event_fact`."""
         self._replaceable(EVENT_FACT_TABLE, events)
+        self._finish_replacing(EVENT_FACT_TABLE)
         return self._replace_by_month(events)
 
     def rewrite_event_fact(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the stored event fact by what a function makes of it."""
-        self._expect_earlier_output(self.root / EVENT_FACT_TABLE)
+        target = self.root / EVENT_FACT_TABLE
+        self._expect_earlier_output(target)
         self._finish_replacing(EVENT_FACT_TABLE)
-        return self._replace_by_month(change(self.table(EVENT_FACT_TABLE)))
+        stored = self.spark.read.parquet(target.path).drop(STORED_MONTH)
+        return self._replace_by_month(change(stored))
 
     def table(self, name: str) -> DataFrame:
         """A stored table, whether it is replaced whole or kept current batch by batch."""
@@ -149,7 +153,6 @@ class Warehouse:
     def _replace(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         standby = self._standby(name)
         if self.has(name):
-            self._finish_replacing(name)
             standby.claim()
             rows = self._write(rows, standby, partition_by)
         stored = self._write(rows, self.root / name, partition_by)
@@ -157,10 +160,10 @@ class Warehouse:
         return stored
 
     def _finish_replacing(self, name: str) -> None:
-        """If a stop left the standby as the only complete copy, make the table from it."""
-        target, standby = self.root / name, self._standby(name)
-        if standby.is_complete() and not target.is_complete():
-            self._write(self._stored(name), target, ())
+        """If a stop left a complete standby, make the table from it before it is used again."""
+        if self._standby(name).is_complete():
+            rows = self._stored(name)
+            self._write(rows, self.root / name, [c for c in rows.columns if c == STORED_MONTH])
 
     def _write(self, rows: DataFrame, target: Location, partition_by: Sequence[str]) -> DataFrame:
         # A cluster that defaults to dynamic overwrites would keep partitions of the old table.

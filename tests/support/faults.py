@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from cartpath.sources import folders
 from cartpath.sources.folders import Location
 from cartpath.sources.warehouse import Warehouse
 
@@ -36,7 +37,10 @@ def second_commit(table: str) -> str:
 
 @contextmanager
 def stopped_write(path_end: str) -> Iterator[None]:
-    """Expect the block to stop while it writes the table whose path ends so."""
+    """Expect the block to stop while it writes the table whose path ends so.
+
+    What follows counts as a new run, which owns none of the folders that are left.
+    """
     write = Warehouse._write
 
     def write_or_stop(warehouse, rows, target, partition_by):
@@ -47,3 +51,4 @@ def stopped_write(path_end: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP):
         patch.setattr(Warehouse, "_write", write_or_stop)
         yield
+    folders._MADE_BY_THIS_RUN.clear()

@@ -310,10 +310,11 @@ def test_scoring_the_stored_fact_skips_old_months_and_backfilled_events_are_not_
     assert "Exchange" not in after_explode and "Scan" not in after_explode
 
 
-def test_archiving_loses_and_doubles_no_session_when_stopped_or_repeated(spark, warehouse, run):
+@pytest.mark.parametrize("stopped_in", ["/standby/fact_user_events", "house/fact_user_events"])
+def test_archiving_loses_and_doubles_no_session_when_stopped_or_repeated(spark, warehouse, run, stopped_in):
     events = eight_sessions(spark).union(log(spark, [event("loop", "V", None, user="u1")]))
     warehouse.replace_event_fact(events)
-    with stopped_write("/standby/fact_user_events"):
+    with stopped_write(stopped_in):
         run("archive-sessions", "--lookback-days", 5)
     for _ in range(2):
         run("archive-sessions", "--lookback-days", 5)
