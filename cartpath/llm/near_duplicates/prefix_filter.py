@@ -3,12 +3,13 @@
 It settles regions of the forest that were too crowded to be paired up. With all shingles ordered
 from rare to common, two similar sets must share an early one. Shingles that only one group has
 link nothing, so documents that merely share a template drop out without being compared at all.
+The pairs that remain must also pass a bitmap filter (Sandes et al., 2020) before they are emitted.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.llm.near_duplicates.shingles import Similarity
@@ -16,6 +17,8 @@ from cartpath.llm.support.documents import KEY_TYPE
 from cartpath.llm.support.tasks import Columns, map_partitions, slices
 from cartpath.plans.scratch import materialize
 
+_BITMAP_WORDS = 8
+
 
 def possible_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ``doc`` and ``partner`` among which is every similar pair with different roots.
@@ -23,30 +26,47 @@ def possible_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ``sets`` has ``doc``, its group's ``root`` and its ``shingles``.
     """
     entries = materialize(_prefix_entries(sets, similarity))
-    size, remaining = F.col("size"), F.col("remaining")
-    # The smaller set of a pair must overlap at least as much as with one of its own size.
-    indexed = entries.where(similarity.is_met(remaining, size, size)).toDF(
-        "shingle", "partner", "other_root", "other_size", "other_remaining"
-    )
-    other_size = F.col("other_size")
-    may_be_similar = (other_size <= size) & similarity.is_met(
-        F.least("remaining", "other_remaining"), size, other_size
+    largest_groups = (
+        entries.groupBy("shingle", "root")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     )
-    # A document first meets each other group as a whole, so the members of one never pair up.
-    groups = indexed.groupBy("shingle", "other_root").agg(
-        F.min("other_size").alias("other_size"), F.max("other_remaining").alias("other_remaining")
+    sided = entries.join(materialize(largest_groups), "shingle").select(
+        "shingle",
+        (F.col("root") == F.col("largest")).alias("in_largest"),
+        F.struct(*entries.drop("shingle").columns).alias("one"),
     )
+    one, other = F.col("one"), F.col("other")
+    # The smaller set of a pair must overlap at least as much as with one of its own size.
+    indexed = sided.where(similarity.is_met(one.remaining, one.size, one.size))
+    # Under each shingle, the members of its largest group meet everyone but each other.
+    sides = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
     return (
-        entries.join(groups, "shingle")
-        .where((F.col("root") != F.col("other_root")) & may_be_similar)
-        .drop("other_size", "other_remaining")
-        .join(indexed, ["shingle", "other_root"])
-        .where(may_be_similar)
-        .select(F.greatest("doc", "partner").alias("doc"), F.least("doc", "partner").alias("partner"))
+        sided.withColumn("in_largest", F.explode(sides))
+        .join(indexed.withColumnRenamed("one", "other"), ["shingle", "in_largest"])
+        .where((one.root != other.root) & (other.size <= one.size))
+        .where(similarity.is_met(_greatest_overlap(one, other), one.size, other.size))
+        .select(F.greatest(one.doc, other.doc), F.least(one.doc, other.doc))
+        .toDF("doc", "partner")
         .distinct()
     )
 
 
+def _bitmap(shingle: Column) -> Column:
+    """Aggregate: every shingle flips one bit, so two bitmaps differ no more than their sets do."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(shingle, 64).cast("int"))
+    word = F.pmod(F.shiftright(shingle, 6), _BITMAP_WORDS)
+    return F.array(*(F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_BITMAP_WORDS)))
+
+
+def _greatest_overlap(one: Column, other: Column) -> Column:
+    """An upper bound on what two sets share, if the shingle at hand is the first of it."""
+    words = (one.bitmap[n].bitwiseXOR(other.bitmap[n]) for n in range(_BITMAP_WORDS))
+    by_bitmaps = (one.n_shared + other.n_shared - sum(map(F.bit_count, words))) / 2
+    return F.least(one.remaining, other.remaining, F.floor(by_bitmaps))
+
+
 def _prefix_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be a set's first in common with a similar set of another group.
 
@@ -67,12 +87,16 @@ def _prefix_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
         postings.join(materialize(shared), "shingle")
         .select(F.explode("docs").alias("doc"), F.struct("holders", "shingle").alias("entry"))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.count("*").alias("n_shared"))
+        .agg(
+            F.sort_array(F.collect_list("entry")).alias("entries"),
+            F.count("*").alias("n_shared"),
+            _bitmap(F.col("entry.shingle")).alias("bitmap"),
+        )
         .join(sets.select("doc", "root", F.size("shingles").alias("size")), "doc")
         .where(similarity.is_met(F.col("n_shared"), size, F.col("n_shared")))
         .select("*", F.posexplode("entries.shingle").alias("position", "shingle"))
         .where(similarity.is_met(remaining, size, remaining))
-        .select("shingle", "doc", "root", "size", remaining.alias("remaining"))
+        .select("shingle", "doc", "root", "size", "n_shared", "bitmap", remaining.alias("remaining"))
     )
 
 
