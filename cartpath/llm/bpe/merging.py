@@ -12,6 +12,9 @@ import pyarrow as pa
 from cartpath.llm.support.arrays import list_array, run_starts, sorted_distinct
 from cartpath.llm.support.texts import Texts
 
+# The first look at all pairs is taken in steps, which bounds its temporary arrays.
+_PAIRS_AT_ONCE = 1 << 16
+
 
 class RankBitmap:
     """A set of ranks in 64-bit words; a bit of one level says that a word below is not empty."""
@@ -97,7 +100,9 @@ class MergeTable:
 def merge_pre_tokens(pre_tokens: Texts, table: MergeTable) -> pa.ListArray:
     """The token ids of each pre-token: the lowest rank merges first, and the leftmost of equals."""
     chain, queue = _TokenChain(pre_tokens, table), RankQueue(table.size)
-    queue.push(chain.pair_ranks, np.arange(len(chain.pair_ranks), dtype=np.int32))
+    for start in range(0, len(chain.pair_ranks), _PAIRS_AT_ONCE):
+        positions = np.arange(start, min(start + _PAIRS_AT_ONCE, len(chain.pair_ranks)))
+        queue.push(chain.rank_byte_pairs(positions), positions)
     for rank, entries in queue.drain():
         current = sorted_distinct(entries[chain.pair_ranks[entries] == rank])
         if len(current):
@@ -116,7 +121,13 @@ class _TokenChain:
         self._tokens = np.insert(table.byte_tokens[pre_tokens.data], pre_tokens.offsets, table.size)
         positions = np.arange(len(self._tokens), dtype=np.int32)
         self._before, self._after = positions - 1, positions + 1
-        self.pair_ranks = table.rank_of(self._tokens[:-1], self._tokens[1:]).astype(np.int32)
+        self.pair_ranks = np.empty(len(self._tokens) - 1, np.int32)
+
+    def rank_byte_pairs(self, positions: np.ndarray) -> np.ndarray:
+        """Before any merge, note and return the rank of the pair that starts at each position."""
+        pairs = self._tokens[positions], self._tokens[positions + 1]
+        self.pair_ranks[positions] = ranks = self._table.rank_of(*pairs)
+        return ranks
 
     def merge(self, rank: int, positions: np.ndarray) -> np.ndarray:
         """Join the pairs at these rising positions; return the positions to be queued afresh."""

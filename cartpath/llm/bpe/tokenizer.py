@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from cartpath.llm.bpe.merging import MergeTable, merge_pre_tokens
 from cartpath.llm.support.arrays import list_array
 from cartpath.llm.support.files import resolve
-from cartpath.llm.support.tasks import Columns, with_computed
+from cartpath.llm.support.tasks import Columns, slices, with_computed
 from cartpath.llm.support.texts import Texts, as_strings
 
 # The customary split into contractions, words, numbers, punctuation and white space.
@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # A pre-token is merged once for so much text, however often it occurs there.
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 class Tokenizer:
@@ -69,6 +69,11 @@ class Tokenizer:
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The bytes that each list stands for; null if it is null or holds an unknown id."""
+        parts = slices([pa.record_batch({"ids": token_ids})])
+        decoded = [self._join_tokens(part["ids"]) for part in parts]
+        return pa.chunked_array(decoded, pa.large_binary()).combine_chunks()
+
+    def _join_tokens(self, token_ids: pa.ListArray) -> pa.Array:
         offsets = token_ids.offsets.to_numpy()
         ids = token_ids.values[offsets[0] : offsets[-1]].fill_null(-1).to_numpy()
         tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))

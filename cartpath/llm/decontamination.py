@@ -32,7 +32,7 @@ from cartpath.llm.support.tasks import Columns, map_partitions, slices, unused_n
 from cartpath.llm.support.texts import WordSplitter
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 _ITEMS_AT_ONCE = 4096
 _WORDS = WordSplitter(bytes(byte for byte in range(128) if not bytes([byte]).isalnum()))

@@ -19,6 +19,9 @@ from cartpath.sources.folders import Location
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 16
 
+# Spark's default of 64 MB is held several times over outside the heap, in the JVM and in Python.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 # Columns by name, each an Arrow array, a NumPy array or a list.
 Columns = Mapping[str, Any]
 
@@ -39,7 +42,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows with the given columns."""
-    _ship_library(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,13 +63,14 @@ def with_computed(
 
     Only the inputs travel to Python. Columns of the same name as a new one are replaced.
     """
-    _ship_library(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
     def computed(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(map(pa.RecordBatch.from_struct_array, packed), max_bytes, max_rows):
             yield _as_batch(function(*part.columns), arrow_schema).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     # The optimizer would copy a deterministic call into every filter and projection that uses it.
     call = F.arrow_udf(computed, result_type).asNondeterministic()
@@ -90,12 +94,15 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema)
 
 
-def _ship_library(spark: SparkSession) -> None:
-    _ship_library_once(f"{run_folder(spark)}/cartpath-for-tasks.zip")
+def _prepare_session(spark: SparkSession) -> None:
+    """Bound the size of Arrow batches, unless the session has its own bound, and ship the code."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(f"{run_folder(spark)}/cartpath-for-tasks.zip")
 
 
 @cache
-def _ship_library_once(path: str) -> None:
+def _ship_library(path: str) -> None:
     """Let executors import this library even where it is not installed."""
     spark, content = SparkSession.active(), io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
