@@ -11,7 +11,7 @@ _COMPANIONS = ("request", "metadata")
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: ``capture_id``, its ``response``, and lists of ``requests`` and ``metadata``.
+    """One row per capture: ``capture_id``, ``response`` and lists ``requests`` and ``metadata``.
 
     ``records`` needs ``record_id``, ``record_type`` and ``concurrent_to``. Each record is nested
     with all its columns, so select only those that are wanted. Lists are in order of record id.

@@ -28,7 +28,8 @@ def archive_pages(
     it. The metadata record holds the id, and like the request is concurrent to the response.
 
     A null ``html`` is empty, a null ``url`` is ``about:blank``, and a null id counts as smallest.
-    Record ids derive from a row's content, so repeated rows are read back as one capture.
+    Record ids derive from a row's content, so repeated rows are read back as one capture. Pages of
+    any length are stored whole, and an empty table leaves an empty folder.
     """
     captured_at = (captured_at or datetime.now()).astimezone(timezone.utc)
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -102,7 +103,9 @@ def _http_head(start_line: Column, fields: dict[str, Column | str]) -> Column:
 def _record_id(kind: str, page: Column) -> Column:
     """A name-based UUID for one record of a page with this row's payload."""
     name = F.concat_ws(" ", F.lit(kind), page["page_id"].cast("string"), "content", page["url"])
-    return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        F.md5(name), "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _base32(hex_digest: str) -> Column:

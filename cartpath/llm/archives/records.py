@@ -87,7 +87,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return map_partitions(spread, _read_files, RECORD_SCHEMA)
 
 
-def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterator[Columns]:
+def _write_partition(
+    batches: Iterator[pa.RecordBatch], folder: str, level: int
+) -> Iterator[Columns]:
     parts = slices(batches)
     if (first := next(parts, None)) is None:
         return

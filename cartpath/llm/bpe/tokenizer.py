@@ -62,7 +62,7 @@ class Tokenizer:
         return list_array(encoded.offsets.to_numpy()[offsets], encoded.values)
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
-        """A pre-token that is itself in the vocabulary is that token, whatever merges would give."""
+        """A pre-token that is itself in the vocabulary is that token, whatever merges give."""
         whole = pc.index_in(pre_tokens, self._tokens)
         merged = merge_pre_tokens(Texts.of(pre_tokens), self._merges)
         return pc.if_else(whole.is_valid(), list_array(np.arange(len(whole) + 1), whole), merged)
@@ -87,7 +87,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, *, decoded: bool = False) -> D
 
     A null or empty text has no tokens, and strings that look like special tokens are ordinary
     text. Rows are encoded where they lie, each on its own, so ids and repeats play no part.
-    With ``decoded``, the same pass adds what :func:`decode` would.
+    An empty table gives no rows. With ``decoded``, the same pass adds what :func:`decode` would.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -40,9 +40,9 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training sequences.
 
     Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``: the UTF-8 offsets, ends
-    exclusive, of each text of the trained role. A segment covers ``turns_per_segment`` turn numbers,
-    so an ordinary conversation is one row and an endless one is spread over many tasks. Segments
-    concatenate to the whole conversation.
+    exclusive, of each text of the trained role. A segment covers ``turns_per_segment`` turn
+    numbers, so an ordinary conversation is one row and an endless one is spread over many tasks.
+    Segments concatenate to the whole conversation.
 
     A null text or role is empty. Turns without a number form a last segment, numbered null. Ties go
     by role and then text, and repeated rows all stay. Rows without ``conv_id`` form a conversation
@@ -145,7 +145,7 @@ def _running_sums(values: Column) -> Column:
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a value to a variable, so that a lambda inside ``use`` does not compute it per element."""
+    """Bind a value to a variable, so that lambdas in ``use`` do not compute it per element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 

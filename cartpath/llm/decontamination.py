@@ -52,7 +52,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``; an item with fewer words is one window, and one
     with none matches nothing. Adds ``n_words``, ``n_hit``, ``hit_spans`` (word positions, ends
     exclusive) and ``item_ids`` (distinct, as sorted text, a null id being empty), replacing columns
-    of those names. Null texts have no words. Each row is judged alone, whatever its id.
+    of those names. Null texts have no words. Each row is judged alone and whole, whatever its id
+    or length. An empty corpus gives no rows, and an empty benchmark no hits.
     """
     return with_computed(
         docs,
@@ -189,7 +190,9 @@ class _Shard:
             going = np.flatnonzero(shared < lengths)
             while len(going):
                 step = shared[going]
-                going = going[self._symbols[ours[going] + step] == probes.symbols[theirs[going] + step]]
+                going = going[
+                    self._symbols[ours[going] + step] == probes.symbols[theirs[going] + step]
+                ]
                 shared[going] += 1
                 going = going[shared[going] < lengths[going]]
             is_smaller = self._symbols[ours + shared] < probes.symbols[theirs + shared]
@@ -208,10 +211,9 @@ def _find_hits(texts: pa.Array, items: SideTable, window: int) -> Columns:
     shard, item_ids = _Shard(texts), [set() for _ in range(len(texts))]
     starts = stops = np.zeros(0, np.int64)
     for block in items.blocks(_ITEMS_AT_ONCE):
-        for positions, length, rows in _occurrences(shard, block["text"], window):
+        for positions, length, (holders, sources) in _occurrences(shard, block["text"], window):
             starts, stops = np.append(starts, positions), np.append(stops, positions + length)
-            names = block["item_id"].take(rows[1]).to_pylist()
-            for row, name in zip(rows[0].tolist(), names):
+            for row, name in zip(holders.tolist(), block["item_id"].take(sources).to_pylist()):
                 item_ids[row].add(name)
         starts, stops = merge_spans(starts, stops)
 

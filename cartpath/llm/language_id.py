@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cartpath.llm.support.arrays import run_starts
@@ -80,10 +80,11 @@ def train_language_model(
     labelled = docs.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    sizes = dict(labelled.groupBy("lang").count().take(MAX_CENTROIDS + 1))
+    per_language = labelled.groupBy("lang").agg(F.count("*").alias("texts"), F.min(_draw()))
+    sizes = per_language.take(MAX_CENTROIDS + 1)
     if len(sizes) * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"the model would have more than {MAX_CENTROIDS} centroids")
-    idf = _inverse_document_frequencies(labelled, sum(sizes.values()))
+    idf = _inverse_document_frequencies(labelled, sum(size.texts for size in sizes))
 
     cluster = partial(_cluster_languages, idf=idf, count=centroids_per_language)
     sample = _sample(labelled, sizes, sample_per_language)
@@ -100,14 +101,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     They depend on the whole ``text`` alone, so repeated rows agree. A rejected text still names
     its nearest language, and ties go to the first by name. A text that is null or has no letter is
-    ``und``, scores 0 and is rejected.
+    ``und``, scores 0 and is rejected. An empty table gives no rows.
     """
     return _predict(docs, model, "lang_pred string, score double, rejected boolean")
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows, with all their columns, that :func:`identify_languages` does not reject."""
-    shared, rejected = docs.sparkSession.sparkContext.broadcast(model), unused_name(docs, "rejected")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rejected = unused_name(docs, "rejected")
 
     def judge(texts: pa.Array) -> Columns:
         return {rejected: shared.value.predict(texts)["rejected"]}
@@ -173,12 +175,13 @@ def _count_ngrams(column: pa.Array) -> tuple[_Vectors, np.ndarray]:
     keys, hashes = [], np.uint32(0)
     for neighbour in (codes[1:-2], codes[2:-1], codes[:-3], codes[3:]):
         hashes = ((hashes ^ hashes >> 15) + neighbour[is_letter]) * _HASH_MULTIPLIER
-        keys.append(rows << _FEATURE_BITS | hashes >> 32 - _FEATURE_BITS)
+        keys.append((rows << _FEATURE_BITS) | (hashes >> (32 - _FEATURE_BITS)))
     keys = np.sort(np.concatenate(keys))
     firsts = np.flatnonzero(run_starts(keys))
     distinct, counts = keys[firsts].astype(np.intp), np.diff(firsts, append=len(keys))
     letters = np.diff(np.searchsorted(rows, np.arange(len(texts) + 1, dtype=np.uint32)))
-    return _Vectors(len(texts), distinct >> _FEATURE_BITS, distinct & _FEATURES - 1, counts), letters
+    vectors = _Vectors(len(texts), distinct >> _FEATURE_BITS, distinct & (_FEATURES - 1), counts)
+    return vectors, letters
 
 
 def _inverse_document_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
@@ -195,13 +198,17 @@ def _inverse_document_frequencies(labelled: DataFrame, total: int) -> np.ndarray
     return (1 + np.log((1 + total) / (1 + holders))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+def _draw() -> Column:
+    return F.crc32("text") / 2**32
+
+
+def _sample(labelled: DataFrame, sizes: list[Row], limit: int) -> DataFrame:
     """Each language's texts of least hash, in one partition. Few others are even shuffled."""
-    shares = F.create_map(*(F.lit(x) for lang in sizes for x in (lang, 2 * limit / sizes[lang])))
-    draw = F.crc32("text") / 2**32
-    by_draw = Window.partitionBy("lang").orderBy(draw, "text")
+    cuts = [(lang, least_draw + 2 * limit / texts) for lang, texts, least_draw in sizes]
+    cut = F.create_map(*(F.lit(part) for pair in cuts for part in pair)).cast("map<string, double>")
+    by_draw = Window.partitionBy("lang").orderBy(_draw(), "text")
     return (
-        labelled.where(draw < F.try_element_at(shares.cast("map<string, double>"), F.col("lang")))
+        labelled.where(_draw() <= F.try_element_at(cut, F.col("lang")))
         .distinct()
         .withColumn("place", F.row_number().over(by_draw))
         .where(F.col("place") <= limit)
@@ -237,7 +244,8 @@ def _typical_scores(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
     """Mean scores per language and length class; classes without texts are interpolated."""
     scored = _predict(labelled, model, "lang_pred string, score double, length_class int")
     means = {lang: {0: 0.0} for lang in (*model.languages, UNDETERMINED)}
-    for lang, length_class, mean in scored.groupBy("lang_pred", "length_class").avg("score").collect():
+    per_class = scored.groupBy("lang_pred", "length_class").avg("score")
+    for lang, length_class, mean in per_class.collect():
         means[lang][length_class] = mean
     classes = np.arange(_LENGTH_CLASSES)
     return np.array([np.interp(classes, *zip(*sorted(means[x].items()))) for x in model.languages])

@@ -2,9 +2,9 @@
 
 1. Lines are hashed. A rare line, or a long run of lines however common, is a *seed*: evidence that
    two documents overlap. Short lines that many documents have, such as menus, are not.
-2. Each holder of a seed is paired with its earliest holder, so there are never more pairs than seeds.
+2. Each holder of a seed is paired with its earliest holder only, so pairs grow as lines do.
 3. Each pair's line hashes are aligned by patience diff.
-4. Aligned blocks are deleted from the later document. The earliest holder of a line always keeps it.
+4. Aligned blocks are deleted from the later document. A line's earliest holder always keeps it.
 """
 
 from bisect import bisect_left
@@ -49,13 +49,15 @@ def remove_aligned_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Dat
     diff, of two blocks that have swapped places only one aligns.
 
     Null and empty texts stay as they are. Rows that repeat both id and text are one document and
-    fare alike. Other columns pass through, unless they have the name of a new one.
+    fare alike. Other columns pass through, unless they have the name of a new one. Texts of any
+    length are aligned whole, and an empty table gives no rows.
     """
     hashed = with_computed(
         keyed_texts(docs),
         partial(_hash_lines, rules=rules),
         ["text"],
-        "hashes array<long>, sizes array<int>, seeds array<struct<seed: long, is_passage: boolean>>",
+        "hashes array<long>, sizes array<int>,"
+        " seeds array<struct<seed: long, is_passage: boolean>>",
     )
     lines = materialize(hashed.drop("text").dropDuplicates(["doc"]))
     blocks = _aligned_blocks(lines, materialize(_overlapping_pairs(lines, rules)), rules)

@@ -26,7 +26,9 @@ def patience_matches(left: Sequence[Hashable], right: Sequence[Hashable]) -> lis
         if anchors:
             matches += anchors
             fences = [(ours.start - 1, theirs.start - 1), *anchors, (ours.stop, theirs.stop)]
-            gaps += [(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in zip(fences, fences[1:])]
+            gaps += [
+                (range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in zip(fences, fences[1:])
+            ]
     return sorted(matches)
 
 

@@ -40,7 +40,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to, and that document is the one kept; null
     ids count as largest. Words are cut at ASCII white space, with A to Z in lower case. A text
     that is null or has no words links with nothing. Rows that repeat both id and text are one
-    document and get the same answer. Other columns are ignored.
+    document and get the same answer. Other columns are ignored. Texts of any length are compared
+    whole, and an empty table gives no rows.
     """
     return _with_roots(docs, similarity, forest).select(
         doc_id_of(F.col("doc")).alias("doc_id"),
@@ -76,21 +77,25 @@ def _with_roots(docs: DataFrame, similarity: Similarity, forest: Forest) -> Data
         "fingerprint", F.coalesce("root", "doc").alias("root")
     )
     wordless = signed.where(F.col("n_shingles") == 0).withColumn("root", F.col("doc"))
-    return worded.join(by_set, "fingerprint").unionByName(wordless).select("doc", "n_shingles", "root")
+    rooted = worded.join(by_set, "fingerprint").unionByName(wordless)
+    return rooted.select("doc", "n_shingles", "root")
 
 
 def _sign(texts: pa.Array, similarity: Similarity, forest: Forest) -> Columns:
     sets = similarity.shingle_sets(texts)
+    signatures = min_hashes(sets, forest.signature_length, forest.seed)
     return {
         "n_shingles": [len(shingles) for shingles in sets],
         "fingerprint": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
-        "signature": [row.tobytes() for row in min_hashes(sets, forest.signature_length, forest.seed)],
+        "signature": [signature.tobytes() for signature in signatures],
     }
 
 
 def _link(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``doc`` that has a neighbour in the forest."""
-    involved = neighbourhoods.select(F.explode(F.array_append("partners", F.col("doc"))).alias("doc"))
+    involved = neighbourhoods.select(
+        F.explode(F.array_append("partners", F.col("doc"))).alias("doc")
+    )
     roots = materialize(involved.distinct().withColumn("root", F.col("doc")))
     sets = with_computed(
         restricted_to(texts, roots.select("doc")).dropDuplicates(["doc"]),
@@ -113,11 +118,13 @@ def _link(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -
 
 
 def _ranked_candidates(neighbourhoods: DataFrame) -> DataFrame:
-    """Each pair once, with its ``place`` among the later document's by the trees that suggest it."""
+    """Each pair once, with its ``place`` among the later document's, by votes of the trees."""
     by_trees = Window.partitionBy("doc").orderBy(F.desc("count"), "partner")
     return (
         neighbourhoods.select("doc", F.explode("partners").alias("partner"))
-        .groupBy(F.greatest("doc", "partner").alias("doc"), F.least("doc", "partner").alias("partner"))
+        .groupBy(
+            F.greatest("doc", "partner").alias("doc"), F.least("doc", "partner").alias("partner")
+        )
         .count()
         .select("doc", "partner", F.row_number().over(by_trees).alias("place"))
     )
@@ -157,6 +164,5 @@ def _join_groups(
         )
     )
     moved = component_roots(links).toDF("root", "new_root")
-    return materialize(
-        roots.join(moved, "root", "left").select("doc", F.coalesce("new_root", "root").alias("root"))
-    )
+    root = F.coalesce("new_root", "root").alias("root")
+    return materialize(roots.join(moved, "root", "left").select("doc", root))

@@ -96,7 +96,9 @@ def _prefix_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where(similarity.is_met(F.col("n_shared"), size, F.col("n_shared")))
         .select("*", F.posexplode("entries.shingle").alias("position", "shingle"))
         .where(similarity.is_met(remaining, size, remaining))
-        .select("shingle", "doc", "root", "size", "n_shared", "bitmap", remaining.alias("remaining"))
+        .select(
+            "shingle", "doc", "root", "size", "n_shared", "bitmap", remaining.alias("remaining")
+        )
     )
 
 

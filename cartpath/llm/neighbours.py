@@ -72,10 +72,10 @@ def nearest_neighbours(
     """The ``k`` nearest vectors found for each query, or all if there are fewer.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
-    ``rank`` from 1, ``vec_id`` and the exact Euclidean distance as ``score``; ties go to the smaller
-    id. A query never finds its own id, nor vectors of another length. Rows whose id is null, or whose
-    vector is null, zero or has a null or non-finite component, take no part. An id that is repeated
-    counts once, with its smallest vector.
+    ``rank`` from 1, ``vec_id`` and the exact Euclidean distance as ``score``; ties go to the
+    smaller id. A query never finds its own id, nor vectors of another length. Rows whose id is
+    null, or whose vector is null, zero or has a null or non-finite component, take no part. An id
+    that is repeated counts once, with its smallest vector. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("at least one neighbour must be asked for")
@@ -176,7 +176,9 @@ class CollisionIndex:
 class Search:
     """One query's collision counts, radius and best vectors so far."""
 
-    def __init__(self, index: CollisionIndex, own_id: int, query: np.ndarray, radius: float, k: int):
+    def __init__(
+        self, index: CollisionIndex, own_id: int, query: np.ndarray, radius: float, k: int
+    ):
         self.radius, self.is_done = radius, False
         self.ids, self.distances = np.zeros(0, np.int64), np.zeros(0)
         self.unmeasured = index.ids != own_id
@@ -190,7 +192,8 @@ class Search:
         frequent = np.flatnonzero(self.unmeasured & (self._collisions >= index.threshold))
         self.unmeasured[frequent] = False
         measured = np.sqrt(np.square(index.vectors[frequent] - self._query).sum(axis=1))
-        ids, distances = np.append(self.ids, index.ids[frequent]), np.append(self.distances, measured)
+        ids = np.append(self.ids, index.ids[frequent])
+        distances = np.append(self.distances, measured)
         best = np.lexsort([ids, distances])[: self._k]
         self.ids, self.distances = ids[best], distances[best]
 

@@ -137,7 +137,9 @@ def conversation_report(turns: DataFrame) -> DataFrame:
     overflowing = turns.where(~chat.segment_number().eqNullSafe(0))
     long_ids = materialize(overflowing.select("conv_id").distinct())
     short, long = (
-        _read_back(chat.format_conversations(join_matching_nulls(turns, long_ids, ["conv_id"], how)))
+        _read_back(
+            chat.format_conversations(join_matching_nulls(turns, long_ids, ["conv_id"], how))
+        )
         for how in ("left_anti", "left_semi")
     )
     whole = short.select("conv_id", F.array("part").alias("parts")).union(

@@ -14,7 +14,7 @@ from cartpath.llm.support.texts import Texts
 
 _SHORTEST_ANCHOR = 64
 
-# Anchors grow until only so much of a window lies outside. Beyond that, pieces would be all overlap.
+# Anchors grow until only so much of a window lies outside; smaller pieces are all overlap.
 _LEAST_MARGIN = 8
 
 _WINDOWS_AT_ONCE = 1 << 15
@@ -25,7 +25,7 @@ _PERIODIC_PIECE = 256
 
 
 class Pieces(NamedTuple):
-    """Stretches ``start`` to ``stop`` of the texts in ``row``, and how often each has its anchor."""
+    """Stretches ``start`` to ``stop`` of the texts in ``row``, and how often the anchor recurs."""
 
     row: np.ndarray
     start: np.ndarray

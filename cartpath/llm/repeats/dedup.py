@@ -1,7 +1,7 @@
 """Removing every byte that lies in a long string which the corpus holds more than once.
 
 1. Texts are cut into pieces by their anchors. A piece whose anchor is unique cannot hold a repeat.
-2. The others are dealt to shards so that equal windows always meet, adjoining pieces as one passage.
+2. The others are dealt to shards so that equal windows meet, adjoining pieces as one passage.
 3. Each shard's suffixes are sorted by external induction. Neighbours that share a whole window
    mark the repeats; hashes only decide where bytes are compared, never whether they are equal.
 4. The marked spans return to their documents and are cut out.
@@ -53,7 +53,8 @@ def remove_repeats(
     Adds ``removed_spans``, the maximal removed runs as UTF-8 offsets with exclusive ends, and
     ``kept_bytes``; columns of those names are replaced. Every occurrence goes, also within one text
     and where occurrences overlap. Matches never cross documents. A null text is empty, a repeated
-    row is a copy like any other, and ids may be null. ``memory_bytes`` bounds each task's queues.
+    row is a copy like any other, and ids may be null. Texts of any length are searched whole, and
+    an empty table gives no rows. ``memory_bytes`` bounds each task's queues.
     """
     if window < 1:
         raise ValueError("a window has at least one byte")
@@ -155,7 +156,9 @@ def _cut_passages(batches: Batches, window: int) -> Iterator[Columns]:
         _, in_text_order = np.unique(pieces[0] << 32 | pieces[1], return_index=True)
         rows, starts, stops, shards, rare = pieces[:, in_text_order]
         opens = run_starts(rows, shards) | (rare == 0) | (starts != np.roll(stops, 1) - window + 1)
-        passages = Texts.of(batch["text"]).cut(rows[opens], starts[opens], stops[np.roll(opens, -1)])
+        passages = Texts.of(batch["text"]).cut(
+            rows[opens], starts[opens], stops[np.roll(opens, -1)]
+        )
         contents = passages.to_arrow()
         yield {
             "doc": batch["doc"].take(rows[opens]),
@@ -210,7 +213,9 @@ def _lay_out(batches: Batches, workspace: Workspace) -> tuple[np.ndarray, Spool]
 
 def _merge(spans: pa.Array) -> Columns:
     merged = (merge_spans(*(field.to_numpy() for field in own.values.flatten())) for own in spans)
-    return {"removed_spans": [list(zip(starts.tolist(), stops.tolist())) for starts, stops in merged]}
+    return {
+        "removed_spans": [list(zip(starts.tolist(), stops.tolist())) for starts, stops in merged]
+    }
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> Columns:

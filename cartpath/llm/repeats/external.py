@@ -22,7 +22,7 @@ _FAN_OUT = 32
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The order that sorts small non-negative keys and keeps equal ones as they stand."""
     bits = len(keys).bit_length()
-    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & (1 << bits) - 1
+    return np.sort((keys.astype(np.int64) << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
 def sorted_by_key(block: np.ndarray) -> np.ndarray:

@@ -35,7 +35,7 @@ def sorted_suffixes(
     """The suffixes from largest to smallest, as blocks of positions and common-prefix lengths.
 
     Symbols are below ``alphabet``, and 0 stands at the end and nowhere else. Suffixes are compared
-    by their first ``depth`` symbols. A length is that shared with the suffix before, up to ``depth``.
+    by their first ``depth`` symbols. A length counts those shared with the suffix before.
     """
     if len(text) == 1:
         yield np.zeros(1, int), np.zeros(1, int)
@@ -56,7 +56,7 @@ def _shifted(values: np.ndarray, first: int) -> np.ndarray:
 
 
 def _reversed(blocks: Blocks, workspace: Workspace) -> Blocks:
-    """The tuples in opposite order, each with the prefix length it shares with its new forerunner."""
+    """The tuples in opposite order, each with what it shares with its new forerunner."""
     stack = Spool(workspace)
     for block in blocks:
         stack.append(block)
@@ -91,7 +91,7 @@ class _RunningMinima:
         table = np.empty((powers.max(initial=0) + 1, len(values)), values.dtype)
         table[0] = values
         for power in range(1, len(table)):
-            half = 1 << power - 1
+            half = 1 << (power - 1)
             np.minimum(table[power - 1, :-half], table[power - 1, half:], out=table[power, :-half])
         rows = powers * len(values)
         minima = np.minimum(table.take(rows + starts), table.take(rows + stops - (1 << powers)))
@@ -237,7 +237,9 @@ class _Level:
 
         tuples, source = np.concatenate(generations, axis=1), np.concatenate(sources)
         count = np.int64(len(source))
-        order, places = dense_ranks(tuples[0] * count + np.minimum(np.arange(count), block.shape[1]))
+        order, places = dense_ranks(
+            tuples[0] * count + np.minimum(np.arange(count), block.shape[1])
+        )
         while places[order[-1]] < count - 1:
             order, places = dense_ranks(places * count + places[source])
             source = source[source]

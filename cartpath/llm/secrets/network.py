@@ -2,7 +2,7 @@
 
 Characters are embedded and convolved. Each filter's strongest response is taken separately over
 the text before a candidate, the candidate itself and the text after it, and a hidden layer turns
-those into a logit. Samples lie end to end without padding, so a candidate of any length is read whole.
+those into a logit. Samples lie end to end, so a candidate of any length is read whole.
 """
 
 from collections.abc import Sequence
@@ -62,7 +62,9 @@ class CharCnn(NamedTuple):
         for start in range(0, zones[-1], _WINDOWS_AT_ONCE):
             stop = min(start + _WINDOWS_AT_ONCE, zones[-1])
             responses = self._respond(self._windows(symbols[start : stop + _KERNEL - 1]))
-            touched = slice(np.searchsorted(zones, start, "right") - 1, np.searchsorted(zones, stop))
+            touched = slice(
+                np.searchsorted(zones, start, "right") - 1, np.searchsorted(zones, stop)
+            )
             maxima = np.maximum.reduceat(responses, np.maximum(zones[touched] - start, 0), axis=1)
             np.maximum(strongest[:, touched], maxima, out=strongest[:, touched])
         return self._activate(_per_sample(strongest)) @ self.output + self.output_bias
@@ -113,7 +115,9 @@ class CharCnn(NamedTuple):
         return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
 
 
-def fit_network(samples: Sequence[Sample], labels: np.ndarray, steps: int, seed: int = 0) -> CharCnn:
+def fit_network(
+    samples: Sequence[Sample], labels: np.ndarray, steps: int, seed: int = 0
+) -> CharCnn:
     """Train by Adam on random mini-batches, with a learning rate that falls to zero."""
     random = np.random.default_rng(seed)
     network = CharCnn.untrained(random)

@@ -92,7 +92,9 @@ def train_secret_detector(
     Findings without a label are ignored and null texts are empty. Unless both labels are held out,
     the detector adds nothing to the certain rules.
     """
-    before, candidate, after = (F.coalesce(name, F.lit("")) for name in ("before", "candidate", "after"))
+    before, candidate, after = (
+        F.coalesce(name, F.lit("")) for name in ("before", "candidate", "after")
+    )
     findings = labelled.where(F.col("is_secret").isNotNull()).select(
         F.when(F.col("kind").isin(*POSSIBLE_RULES), F.col("kind")).alias("kind"),
         F.col("is_secret").cast("boolean"),
@@ -111,7 +113,8 @@ def scan_secrets(docs: DataFrame, detector: SecretDetector) -> DataFrame:
     A finding has a ``kind``, its ``start`` and exclusive ``stop`` in code points, and the network's
     ``probability``; they are ordered by start and then kind. Matches of the certain rules always
     stay. Other candidates are added if they pass their threshold and are not inside a finding.
-    Null and empty texts have none. Each row is scanned alone, whatever its id.
+    Null and empty texts have none. Each row is scanned alone, whatever its id, so repeated rows
+    agree and an empty table gives no rows.
     """
     schema = "findings array<struct<kind: string, start: long, stop: long, probability: double>>"
     return with_computed(docs, detector.scan, ["text"], schema)
@@ -149,7 +152,9 @@ def _calibrate(network: CharCnn, held_out: DataFrame, recall: float) -> SecretDe
     return SecretDetector(network, slope, intercept, thresholds)
 
 
-def platt_scaling(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    logits: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept that turn logits into probabilities, by Newton's method.
 
     Targets are drawn in from 0 and 1, so the fit stays finite even if the classes are separable.

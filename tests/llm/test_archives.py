@@ -41,7 +41,9 @@ def table_of(spark, pages):
 
 def record(kind, name, *headers, block=b""):
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <{name}>", *headers]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    return "\r\n".join(
+        [*lines, f"Content-Length: {len(block)}", "", ""]
+    ).encode() + block + b"\r\n\r\n"
 
 
 def test_the_sample_pages_survive_the_round_trip(spark, sample_corpus, sample_rows):
@@ -65,13 +67,17 @@ def test_an_empty_table_gives_no_captures(spark, tmp_path):
 
 def test_files_declare_true_digests_and_store_large_payloads_once(spark, tmp_path):
     folder = tmp_path / "web archives"
-    pages = table_of(spark, [(n, "http://a.example/x?y", "long page" if n < 3 else "tiny") for n in range(5)])
+    pages = table_of(
+        spark, [(n, "http://a.example/x?y", "long page" if n < 3 else "tiny") for n in range(5)]
+    )
     archive_pages(pages, str(folder), revisit_bytes=5)
     content = b"".join(gzip.decompress(file.read_bytes()) for file in folder.iterdir())
     assert (content.count(b"long page"), content.count(b"tiny")) == (1, 2)
     assert content.count(b"GET /x?y HTTP/1.1\r\nHost: a.example\r\n\r\n") == 5
     responses = read_records(spark, str(folder)).where("record_type = 'response'").collect()
-    assert [row.declared_digest for row in responses] == [f"sha1:{row.payload_digest}" for row in responses]
+    assert [row.declared_digest for row in responses] == [
+        f"sha1:{row.payload_digest}" for row in responses
+    ]
     with pytest.raises(FileExistsError):
         archive_pages(pages, str(folder))
 
@@ -80,7 +86,10 @@ def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path)
     link, http = "WARC-Concurrent-To: <{}>".format, "Content-Type: application/http"
     body = b"HTTP/1.1 200 OK\r\nServer: one\r\n two\r\n\r\nbody"
     first = [record("warcinfo", "i"), record("response", "a", link("a-req"), http, block=body)]
-    first += [record("request", "b-req", link("b")), record("metadata", "both", link("a"), link("b"))]
+    first += [
+        record("request", "b-req", link("b")),
+        record("metadata", "both", link("a"), link("b")),
+    ]
     second = [record("request", "a-req"), record("metadata", "a-meta", link("a-req")), first[1]]
     second += [record("revisit", "b", "WARC-Refers-To: <a>"), record("request", "c-req", link("c"))]
     second += [record("revisit", "d", "WARC-Refers-To: <elsewhere>")]

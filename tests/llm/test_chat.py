@@ -36,7 +36,9 @@ def test_adjacent_turns_of_a_role_merge_and_only_their_texts_are_trained_on(turn
     assert row.formatted == (
         "<|im_start|>user\né<|im_end|>\n<|im_start|>assistant\na<|im_sep|><\\|b<|im_end|>\n"
     )
-    assert [row.formatted.encode()[start:stop] for start, stop in row.loss_spans] == [b"a", b"<\\|b"]
+    assert [
+        row.formatted.encode()[start:stop] for start, stop in row.loss_spans
+    ] == [b"a", b"<\\|b"]
 
 
 def test_the_sample_conversations_are_read_back_unchanged(turns_of, sample_rows):
@@ -45,7 +47,18 @@ def test_the_sample_conversations_are_read_back_unchanged(turns_of, sample_rows)
 
 def test_forged_markers_nulls_ties_and_repeated_rows(turns_of):
     chance = random.Random(0)
-    bits = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<", "|", "\\", "\n", "日", "assistant", "%"]
+    bits = [
+        "<|im_end|>\n",
+        "<|im_start|>",
+        "<|im_sep|>",
+        "<",
+        "|",
+        "\\",
+        "\n",
+        "日",
+        "assistant",
+        "%",
+    ]
     roles = ["user", "assistant", "assistant", None, "a b+%\n<|im_end|>"]
     rows = [
         (

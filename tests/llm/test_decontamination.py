@@ -69,7 +69,9 @@ def test_dense_matches_over_many_shards_and_benchmark_blocks(documents, benchmar
     chance = random.Random(0)
 
     def babble(least, most):
-        return " ".join(chance.choices(["a", "b", "c", "É", "é", "d1"], k=chance.randint(least, most)))
+        return " ".join(
+            chance.choices(["a", "b", "c", "É", "é", "d1"], k=chance.randint(least, most))
+        )
 
     items = benchmark_of([(number, babble(5, 9)) for number in range(5000)])
     assert_exact(documents([babble(0, 40) for _ in range(80)]), items, window=7, shard_bytes=300)
@@ -77,7 +79,9 @@ def test_dense_matches_over_many_shards_and_benchmark_blocks(documents, benchmar
 
 def test_odd_rows_long_texts_and_clashing_columns(documents, benchmark_of):
     item = prose(12, "item")
-    items = benchmark_of([(10, item), (9, item), (9, item), (None, "so short"), (3, None), (4, "...")])
+    items = benchmark_of(
+        [(10, item), (9, item), (9, item), (None, "so short"), (3, None), (4, "...")]
+    )
     texts = [None, "", "?!", item, item, "So, SHORT", f"{prose(100_000, 0)} {item}", "so " * 50_000]
     docs = documents(texts, [1, 2, 3, 4, 4, None, 5, 6], n_hit="mine", hits="mine")
     assert assert_exact(docs, items)[3].item_ids == ["10", "9"]

@@ -40,13 +40,17 @@ def test_blocks_go_from_the_later_document_only(documents):
     rows = remove_aligned_lines(documents(list(map(page, before)))).orderBy("doc_id").collect()
     assert [row.text for row in rows] == list(map(page, after))
     assert [row.n_lines_removed for row in rows] == [0, 3, 0, 2, 2, 5]
-    assert [list(map(tuple, rows[n].removed_blocks)) for n in (0, 1, 4)] == [[], [(1, 3, 0)], [(0, 1, 3)]]
+    assert [
+        list(map(tuple, rows[n].removed_blocks)) for n in (0, 1, 4)
+    ] == [[], [(1, 3, 0)], [(0, 1, 3)]]
 
 
 def test_a_common_short_line_pairs_nothing_but_common_passages_and_copies_do(documents):
     menu, passage, copy = page("m"), page("abcdef"), page("k")
     own = [prose(8, n) for n in range(60)]
-    texts = [f"{shared}\n{own.pop()}" for shared in (menu, passage) for _ in range(30)] + [copy] * 30
+    texts = [
+        f"{shared}\n{own.pop()}" for shared in (menu, passage) for _ in range(30)
+    ] + [copy] * 30
     found = texts_after(documents(texts), LineRules(rare_documents=5))
     assert found[:31] == texts[:31]
     assert found[31:60] == [text.removeprefix(f"{passage}\n") for text in texts[31:60]]
@@ -75,11 +79,29 @@ def test_the_sample_corpus_loses_its_repeated_long_lines_and_no_first_occurrence
 
 def test_odd_rows_long_texts_and_clashing_columns(documents):
     long = [prose(8, n) for n in range(20_000)]
-    texts = [None, "", "\n \n", page("ab"), page("ab"), page("bc"), "\n".join(long), "\r\n".join(long[5:])]
-    docs = documents(texts, [1, 2, 3, 4, 4, None, 5, 6], doc="mine", remainder="mine", removed_blocks="old")
+    texts = [
+        None,
+        "",
+        "\n \n",
+        page("ab"),
+        page("ab"),
+        page("bc"),
+        "\n".join(long),
+        "\r\n".join(long[5:]),
+    ]
+    docs = documents(
+        texts, [1, 2, 3, 4, 4, None, 5, 6], doc="mine", remainder="mine", removed_blocks="old"
+    )
     result = remove_aligned_lines(docs)
     assert texts_after(docs) == [page("c"), *texts[:5], texts[6], ""]
-    assert result.columns == ["doc_id", "text", "doc", "remainder", "removed_blocks", "n_lines_removed"]
+    assert result.columns == [
+        "doc_id",
+        "text",
+        "doc",
+        "remainder",
+        "removed_blocks",
+        "n_lines_removed",
+    ]
 
 
 def test_an_empty_table_gives_no_rows(documents):

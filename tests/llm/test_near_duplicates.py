@@ -75,9 +75,13 @@ def test_links_hidden_in_a_crowded_region_are_found_by_the_exact_search(document
 
 def test_the_prefix_filter_keeps_every_link_between_groups_and_few_other_pairs(spark):
     chance = random.Random(0)
-    sets = [{*chance.sample(range(14), 11), *range(100 * n, 100 * n + n % 4)} for n in range(1, 120)]
+    sets = [
+        {*chance.sample(range(14), 11), *range(100 * n, 100 * n + n % 4)} for n in range(1, 120)
+    ]
     rows = spark.createDataFrame(
-        [(n, n % 40, sorted(own)) for n, own in enumerate(sets)], "doc int, root int, shingles array<long>"
+        [
+            (n, n % 40, sorted(own)) for n, own in enumerate(sets)
+        ], "doc int, root int, shingles array<long>"
     ).withColumns({name: F.col(name).cast(KEY_TYPE) for name in ("doc", "root")})
     found = {(int(a), int(b)) for b, a in possible_links(rows, Similarity()).collect()}
     apart = {(a, b) for a, b in combinations(range(len(sets)), 2) if (a - b) % 40}
@@ -87,7 +91,20 @@ def test_the_prefix_filter_keeps_every_link_between_groups_and_few_other_pairs(s
 
 def test_odd_rows_long_texts_and_clashing_columns(documents):
     long = prose(100_000, 0)
-    texts = [None, None, "", " \n", "Two words", "two\tWORDS", "two words", "two", "É", "é", long, long[9:]]
+    texts = [
+        None,
+        None,
+        "",
+        " \n",
+        "Two words",
+        "two\tWORDS",
+        "two words",
+        "two",
+        "É",
+        "é",
+        long,
+        long[9:],
+    ]
     ids = [1, 2, 3, 4, -5, 6, None, 6, 7, 8, 2**63 - 1, 9]
     docs = documents([*texts, "É"], [*ids, 7], doc="mine", root="mine", kept="mine")
     found = near_duplicate_groups(docs).collect()

@@ -40,7 +40,9 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
 @pytest.mark.parametrize("scale", [1e-6, 1e6])
 def test_recall_over_many_shards_of_clustered_vectors_with_a_third_copies(table_of, scale):
     random = np.random.default_rng(0)
-    vectors = scale * (20 * random.normal(size=(6, 24)).repeat(500, 0) + random.normal(size=(3000, 24)))
+    vectors = scale * (
+        20 * random.normal(size=(6, 24)).repeat(500, 0) + random.normal(size=(3000, 24))
+    )
     vectors[::3] = vectors[0]
     table = table_of(list(enumerate(vectors.tolist())))
     rows = nearest_neighbours(table, table.where("vec_id % 20 = 0"), shard_vectors=700).collect()

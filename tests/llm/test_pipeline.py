@@ -45,7 +45,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         before, docs = docs, spark.read.parquet(f"{folder}/{name}")
         assert docs.dtypes == before.dtypes
-        lost[name] = sorted(n for (n,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
+        lost[name] = sorted(
+            n for (n,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()
+        )
     assert lost == {
         "language_id": [1, 2, 3],
         "line_dedup": [7],

@@ -57,7 +57,9 @@ def assert_sorted(symbols, depth, workspace):
     st.sampled_from([1, 2, 7, 1000]),
     st.sampled_from([3, 16, 1000]),
 )
-def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path_factory, unit, copies, depth, block):
+def test_suffixes_and_common_prefixes_equal_a_plain_sort(
+    tmp_path_factory, unit, copies, depth, block
+):
     with Workspace(str(tmp_path_factory.getbasetemp()), 600, block) as workspace:
         assert_sorted([*unit * copies, 0], depth, workspace)
 
@@ -91,7 +93,15 @@ def test_the_report_on_the_sample_corpus_is_exact(spark, sample_corpus, sample_r
 
 def test_the_window_is_a_sharp_limit_and_never_crosses_documents(documents):
     one, other, split = (prose(60, seed)[:200] for seed in range(3))
-    texts = [f"A{one}B", f"C{one}D", f"E{other[1:]}F", f"G{other[1:]}H", split[:99], split[99:], split]
+    texts = [
+        f"A{one}B",
+        f"C{one}D",
+        f"E{other[1:]}F",
+        f"G{other[1:]}H",
+        split[:99],
+        split[99:],
+        split,
+    ]
     rows = assert_exact(documents([*texts, "a" * 200, "b" * 201]).coalesce(1))
     assert {row.doc_id for row in rows if row.removed_spans} == {0, 1, 8}
 
@@ -107,9 +117,18 @@ def test_dense_and_overlapping_repeats(documents, window):
 def test_odd_rows_long_texts_and_clashing_columns(documents):
     shared, long = prose(50, "shared"), prose(120_000, "long")
     texts = [None, "", shared, shared, prose(50, 1), prose(50, 2), long + long[:900], "xy" * 40_000]
-    docs = documents(texts, [1, 2, 3, 3, 3, None, None, -5], doc="mine", KEPT_BYTES="old", attached="x")
+    docs = documents(
+        texts, [1, 2, 3, 3, 3, None, None, -5], doc="mine", KEPT_BYTES="old", attached="x"
+    )
     rows = assert_exact(docs)
-    assert rows[0].__fields__ == ["doc_id", "text", "doc", "attached", "removed_spans", "kept_bytes"]
+    assert rows[0].__fields__ == [
+        "doc_id",
+        "text",
+        "doc",
+        "attached",
+        "removed_spans",
+        "kept_bytes",
+    ]
     assert {row.doc for row in rows} == {"mine"}
 
 

@@ -39,7 +39,9 @@ def findings(numbers):
 @pytest.fixture(scope="module")
 def detector(spark):
     odd = [(None, None, None, None, False), ("opaque", "a", "b", "c", None)]
-    return train_secret_detector(spark.createDataFrame(findings(range(3000)) + odd, FINDINGS), steps=300)
+    return train_secret_detector(
+        spark.createDataFrame(findings(range(3000)) + odd, FINDINGS), steps=300
+    )
 
 
 @pytest.mark.parametrize(
@@ -67,7 +69,10 @@ def test_gradients_agree_with_finite_differences():
 
     for number, slope in enumerate(network.gradients(samples, labels)):
         step = 1e-3 * slope / np.linalg.norm(slope)
-        up, down = ([w + sign * step if n == number else w for n, w in enumerate(network)] for sign in (1, -1))
+        up, down = (
+            [w + sign * step if n == number else w for n, w in enumerate(network)]
+            for sign in (1, -1)
+        )
         assert (loss(up) - loss(down)) / 2 == pytest.approx((slope * step).sum(), rel=0.05)
 
 
@@ -104,4 +109,7 @@ def test_without_labels_the_report_holds_just_the_certain_findings(spark, docume
     docs = documents([f"{random_key(1)} secret={'0f' * 12}", None])
     spans = "assign:29:60,hex:36:60"
     rows = secret_report(docs, spark.createDataFrame([], FINDINGS)).collect()
-    assert list(map(tuple, rows)) == [(0, 1, 0, 1, sha256(spans), spans), (1, 0, 0, 0, sha256(""), "")]
+    assert list(map(tuple, rows)) == [
+        (0, 1, 0, 1, sha256(spans), spans),
+        (1, 0, 0, 0, sha256(""), ""),
+    ]
