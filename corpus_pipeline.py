@@ -29,6 +29,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``n_chars`` follows a changed text. Texts that were null or blank to begin with stay.
     """
+    # Packed away, so that the operator's own columns replace none of them.
     others = F.struct(docs.colRegex("`(?!text$).*`")).alias("others")
     rows = remove_aligned_lines(docs.select("doc_id", "text", others))
     is_changed = F.col("n_lines_removed") > 0
@@ -45,7 +46,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten words of an item of the table ``benchmark``, or a shorter item."""
+    """Drop documents that quote ten words of a ``benchmark`` item, or a whole shorter one."""
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
