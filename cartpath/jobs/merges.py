@@ -104,8 +104,8 @@ def merge_payments(
             table.merge(batch, owned, ["order_id"], _add_up_orders)
 
     book_latest()
-    new = not_yet_in(ledger, payments)
-    for batch, in_batch in enumerate(Arrivals.of(new, min_batches).batches(), len(ledger.batches())):
+    new, done = not_yet_in(ledger, payments), len(ledger.batches())
+    for batch, in_batch in enumerate(Arrivals.of(new, min_batches).batches(), done):
         ledger.append(batch, new.where(in_batch).withColumn("batch", F.lit(batch)))
         book_latest()
     return table.read(shape.drop("owned").schema)
@@ -149,7 +149,9 @@ def _measure_latest_batch(ledger: BatchTable, table: BatchTable) -> None:
     arrived = ledger.read().where(F.col("batch") == batch)
     dates = materialize(arrived.select("event_date").distinct())
     # Both broadcasts hold one row per date.
-    touched = join_matching_nulls(ledger.read(near=dates), F.broadcast(dates), ["event_date"], "left_semi")
+    touched = join_matching_nulls(
+        ledger.read(near=dates), F.broadcast(dates), ["event_date"], "left_semi"
+    )
     recomputed = kpis_by_day(touched).withColumn("refreshed_in", F.lit(batch))
     stored = table.read(recomputed.withColumn("added_in", F.lit(batch)).schema)
     known = F.broadcast(stored.select("event_date", "added_in"))

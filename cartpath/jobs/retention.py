@@ -52,7 +52,7 @@ def archive_old_sessions(warehouse: Warehouse, lookback_days: int = LOOKBACK_DAY
 
 
 def funnel_by_store(warehouse: Warehouse) -> DataFrame:
-    """The events and the headline funnel of the ``archive``, of the ``live`` fact and of ``both``."""
+    """The events and the headline funnel of the ``archive``, the ``live`` fact and ``both``."""
     fact, archive = warehouse.table(EVENT_FACT_TABLE), warehouse.table(ARCHIVE_TABLE)
     live = session_stage_flags(fact, more=[F.count("*").alias("event_rows")])
     event_rows = or_zero(F.sum("event_rows")).alias("event_rows")
@@ -84,7 +84,9 @@ def erase_customers(
         theirs = materialize(join_ignoring_copies(visits, listed, ["user_id"]).distinct())
         is_anonymous, sessions = F.col("user_id").isNull(), theirs.select("session_id").distinct()
         named = join_keeping_copies(fact.where(~is_anonymous), listed, ["user_id"], "left_anti")
-        nameless = join_keeping_copies(fact.where(is_anonymous), sessions, ["session_id"], "left_anti")
+        nameless = join_keeping_copies(
+            fact.where(is_anonymous), sessions, ["session_id"], "left_anti"
+        )
         figures.update(people=theirs.select("user_id").distinct().count(), rows=fact.count())
         return named.unionByName(nameless).select(*fact.columns)
 

@@ -1,4 +1,4 @@
-"""How well the customary assumptions about shoppers, on which a backfill rests, fit a tracked log."""
+"""How well a backfill's assumptions about shoppers fit a tracked log."""
 
 import math
 
@@ -35,7 +35,10 @@ def fit_assumptions(events: DataFrame) -> DataFrame:
         .agg(F.max(stage_number()).alias("furthest"), F.max("cart_value_inr").alias("cart_value"))
         .agg(
             ratio(unpaid, F.count(furthest)).alias("abandonment_rate"),
-            *(ratio(F.count_if(furthest == n), unpaid).alias(f"stop_at_{at}") for at, n in stops.items()),
+            *(
+                ratio(F.count_if(furthest == n), unpaid).alias(f"stop_at_{at}")
+                for at, n in stops.items()
+            ),
             F.avg(lost_value).alias("mean"),
             F.avg(F.log(lost_value)).alias("mean_log"),
             (F.min(lost_value) < F.max(lost_value)).alias("varies"),

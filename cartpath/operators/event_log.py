@@ -158,7 +158,9 @@ def build_event_log(
 def log_size(orders: DataFrame, unpaid_sessions: DataFrame | None = None) -> DataFrame:
     """One row with the ``events`` and ``sessions`` of a backfill, counted without building it."""
     sessions = combine_sessions(orders_to_sessions(orders), unpaid_sessions)
-    return sessions.agg(or_zero(F.sum(_step_count())).alias("events"), F.count("*").alias("sessions"))
+    return sessions.agg(
+        or_zero(F.sum(_step_count())).alias("events"), F.count("*").alias("sessions")
+    )
 
 
 def implied_unpaid_sessions(

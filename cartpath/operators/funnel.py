@@ -45,7 +45,7 @@ def stage_flags(label: str = "event_type", stages: Stages = STAGES) -> list[Colu
 def session_stage_flags(
     events: DataFrame, stages: Stages = STAGES, more: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per session and user: the start, a 0/1 flag per stage, the largest cart value and ``more``."""
+    """Per session and user: the start, a 0/1 flag per stage, the largest cart and ``more``."""
     return events.groupBy("session_id", "user_id").agg(
         F.min("event_timestamp").alias("session_start"),
         *stage_flags(stages=stages),

@@ -60,7 +60,8 @@ def check_events(*logs: DataFrame) -> DataFrame:
         .agg(F.min(precedence).alias("_winner"), F.sum("_copies").alias("_rivals"))
         .where(F.col("_rivals") > 1)
     )
-    rows = repeat_rows(lookup_join(counted, materialize(contested), ["event_id"], "left"), "_copies")
+    with_winners = lookup_join(counted, materialize(contested), ["event_id"], "left")
+    rows = repeat_rows(with_winners, "_copies")
     is_repeat = (precedence != F.col("_winner")) | (F.col("copy_no") > 1)
     reason = F.coalesce("reason", F.when(is_repeat, "repeated event_id"))
     return rows.withColumn("reason", reason).select(*checked.columns)
@@ -75,7 +76,8 @@ def _with_row_rules(log: DataFrame) -> DataFrame:
         "reason": F.coalesce(rejection_reason(), F.when(is_unfit, "no valid cart_value_inr")),
     }
     others = log.drop(*EVENT_FACT.names).columns
-    return conform_events(log, *others, was_given.alias("_was_given")).withColumns(verdict).drop("_was_given")
+    conformed = conform_events(log, *others, was_given.alias("_was_given"))
+    return conformed.withColumns(verdict).drop("_was_given")
 
 
 def event_contract_audit(events: DataFrame) -> DataFrame:

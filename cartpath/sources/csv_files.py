@@ -62,7 +62,9 @@ def read_csv(
     """
     fields = _read_fields(spark, path, multiline, mode="FAILFAST")
     present = _present_fields(fields, schema, optional, path)
-    return fields.select(*(_written(field).cast(field.dataType).alias(field.name) for field in present))
+    return fields.select(
+        *(_written(field).cast(field.dataType).alias(field.name) for field in present)
+    )
 
 
 def check_csv(
@@ -152,7 +154,10 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     joined = (
         placed.where(~is_whole)
         .groupBy("file_path", F.floor(F.col("flips_before") / 2))
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(parts["value"], "\n").alias("value"))
+        .agg(
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(parts["value"], "\n").alias("value"),
+        )
     )
     return (
         placed.where(is_whole)

@@ -141,7 +141,8 @@ class Warehouse:
         incremental, standby = BatchTable(self.root / name), self._standby(name)
         if incremental.batches():
             return incremental.read()
-        return self.spark.read.parquet((standby if standby.is_complete() else self.root / name).path)
+        current = standby if standby.is_complete() else self.root / name
+        return self.spark.read.parquet(current.path)
 
     def _standby(self, name: str) -> Location:
         return self.root / "standby" / name

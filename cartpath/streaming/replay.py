@@ -54,8 +54,9 @@ def replay(
         run_until_stopped(job(read_feed(spark, landing.path, deliveries.schema), sink))
 
     if landing.names():
-        landed = spark.read.schema(deliveries.schema).parquet(landing.path, recursiveFileLookup=True)
-        deliveries = materialize(deliveries.exceptAll(landed.where(Arrivals.of(deliveries).covers())))
+        reader = spark.read.schema(deliveries.schema).option("recursiveFileLookup", True)
+        landed = reader.parquet(landing.path).where(Arrivals.of(deliveries).covers())
+        deliveries = materialize(deliveries.exceptAll(landed))
     pending = Arrivals.of(deliveries, min_batches)
     count = len(pending.batches())
     if not count:

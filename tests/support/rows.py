@@ -78,7 +78,9 @@ def eight_sessions(spark: SparkSession) -> DataFrame:
 def awkward_offers(deliveries: DataFrame) -> list[DataFrame]:
     """All rows in parts: the newest first, cut right through equal times, and one part twice."""
     is_new, is_even = F.year("received_at") >= 2024, F.hash("*") % 2 == 0
-    return [deliveries.where(part) for part in (is_new & is_even, ~is_new, is_new & ~is_even, ~is_new)]
+    return [
+        deliveries.where(part) for part in (is_new & is_even, ~is_new, is_new & ~is_even, ~is_new)
+    ]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -121,7 +121,11 @@ def test_the_contract_names_repeated_ids_and_amounts_that_do_not_fit(spark):
     rows = [("a", "", 1, 5.0), ("a", "u", 3, 1.0), ("a", "u", 2, 7.0), ("a", "u", 2, 7.0)]
     rows += [("b", "u", 1, 1e10), ("b", "u", 2, None), ("c", "u", 1, float("nan"))]
     raw = spark.createDataFrame(rows, ["event_id", "user_id", "received_at", "cart_value_inr"])
-    rest = {"session_id": F.lit("s"), "event_timestamp": F.lit("2024-01-01"), "event_type": F.lit("x")}
+    rest = {
+        "session_id": F.lit("s"),
+        "event_timestamp": F.lit("2024-01-01"),
+        "event_type": F.lit("x"),
+    }
     checked = quality.check_events(raw.withColumns(rest))
     assert tuples(checked, "event_id", "received_at", "cart_value_inr", "reason") == [
         ("a", 1, 5, "missing user_id"),

@@ -199,7 +199,9 @@ def test_a_cut_between_two_payments_of_the_same_moment_loses_neither(spark, ware
     customers = spark.createDataFrame([("c", "p")], schemas.RAW_CUSTOMERS)
     orders = spark.createDataFrame([("o", "c", at())], schemas.RAW_ORDERS)
     for amount in (10, 5):
-        payment = spark.createDataFrame([("o", Decimal(amount), 1, "card", at())], schemas.PAYMENT_DELIVERIES)
+        payment = spark.createDataFrame(
+            [("o", Decimal(amount), 1, "card", at())], schemas.PAYMENT_DELIVERIES
+        )
         stored = merges.merge_payments(warehouse, orders, payment, customers)
     assert tuples(stored, "transaction_amount_brl") == [(15,)]
 
@@ -262,14 +264,18 @@ def test_half_a_quoted_field_does_not_become_an_order(warehouse, run, tmp_path):
     assert rejects == [(2, "unbalanced quotes"), (3, "unbalanced quotes")]
 
 
-def test_staging_reports_faulty_records_and_totals_the_rest(warehouse, run, raw_options, tmp_path, capsys):
+def test_staging_reports_faulty_records_and_totals_the_rest(
+    warehouse, run, raw_options, tmp_path, capsys
+):
     (tmp_path / "payments.csv").write_text(
         "received_at,order_id,payment_value,payment_sequential,payment_type\r\n"
         '1969-12-31 23:59:58.5,o1,"",1,"gift,\ncard"\n\n,o2,ten,1,card\r\n,o3\n'
     )
     (tmp_path / "customers.csv").write_text(",".join(schemas.SHOP_TABLES["raw_customers"].names))
     run("stage-raw-exports", *raw_options)
-    assert tuples(warehouse.table("raw_payments"), "payment_value", "payment_type") == [(None, "gift,\ncard")]
+    assert tuples(
+        warehouse.table("raw_payments"), "payment_value", "payment_type"
+    ) == [(None, "gift,\ncard")]
     reasons = tuples(warehouse.table("raw_export_rejects"), "reason")
     assert reasons == [("unreadable payment_value",), ("wrong number of fields",)]
     rejected = {"raw_orders": 0, "raw_payments": 2, "raw_customers": 0}
@@ -283,9 +289,15 @@ def test_consolidated_and_quarantined_events_add_up(spark, warehouse, run, awkwa
     for source in ("user_events", "events"):
         given = spark.read.parquet(f"{awkward_shop}/{source}.parquet").count()
         assert report["stored"][source] + report["quarantined"][source] == given
-    assert sum(report["stored"].values()) == fact.count() == fact.dropna().select("event_id").distinct().count()
+    assert sum(
+        report["stored"].values()
+    ) == fact.count() == fact.dropna().select("event_id").distinct().count()
     files = sorted(Path(warehouse.root.path).glob("exports/fact_user_events/*.csv"))
-    exported = [row["event_id"] for file in files for row in csv.DictReader(io.StringIO(file.read_bytes().decode()))]
+    exported = [
+        row["event_id"]
+        for file in files
+        for row in csv.DictReader(io.StringIO(file.read_bytes().decode()))
+    ]
     assert exported == [event_id for _, event_id in tuples(fact, "log_position", "event_id")]
 
 
@@ -293,7 +305,14 @@ def test_a_filter_on_the_event_type_changes_only_the_lost_value(spark, warehouse
     with pytest.raises(FileNotFoundError):
         run("kpis")
     warehouse.replace_event_fact(eight_sessions(spark))
-    run("kpis", "--by", "user_id", "--where", "event_type=Checkout Initiated", "event_weekday=Thu,Fri")
+    run(
+        "kpis",
+        "--by",
+        "user_id",
+        "--where",
+        "event_type=Checkout Initiated",
+        "event_weekday=Thu,Fri",
+    )
     figures = tuples(warehouse.table("kpis"), "user_id", "carted_sessions", "lost_gmv_inr")
     assert figures == [("u2", 1, 0), ("u3", 1, 300)]
     with pytest.raises(ValueError, match="no column colour"):
@@ -306,12 +325,14 @@ def test_scoring_the_stored_fact_skips_old_months_and_backfilled_events_are_not_
     plan = rfm_base(warehouse.replace_event_fact(eight_sessions(spark)))._jdf.queryExecution()
     assert re.search(r"PartitionFilters: \[[^]]*stored_month", plan.executedPlan().toString())
     events = build_event_log(spark.createDataFrame([("o", "u", at(), None)], schemas.ORDERS))
-    after_explode, _, _ = events._jdf.queryExecution().executedPlan().toString().partition("Generate")
+    after_explode = events._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
     assert "Exchange" not in after_explode and "Scan" not in after_explode
 
 
 @pytest.mark.parametrize("stopped_in", ["/standby/fact_user_events", "house/fact_user_events"])
-def test_archiving_loses_and_doubles_no_session_when_stopped_or_repeated(spark, warehouse, run, stopped_in):
+def test_archiving_loses_and_doubles_no_session_when_stopped_or_repeated(
+    spark, warehouse, run, stopped_in
+):
     events = eight_sessions(spark).union(log(spark, [event("loop", "V", None, user="u1")]))
     warehouse.replace_event_fact(events)
     with stopped_write(stopped_in):
@@ -340,4 +361,7 @@ def test_erasure_leaves_no_trace_of_a_person_even_after_a_stop(spark, warehouse,
     assert left == [("own", None), ("shared", "other"), ("shared", "other")]
     root = Path(warehouse.root.path)
     assert not any("forget me" in file.read_text() for file in root.rglob("*.csv"))
-    assert not any("forget me" in str(pq.ParquetFile(file).read().to_pylist()) for file in root.rglob("*.parquet"))
+    assert not any(
+        "forget me" in str(pq.ParquetFile(file).read().to_pylist())
+        for file in root.rglob("*.parquet")
+    )

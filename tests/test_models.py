@@ -147,21 +147,31 @@ def test_a_log_of_one_day_still_gets_a_full_forecast(spark, warehouse):
 
 def test_the_sales_forecast_learns_from_all_of_a_three_year_log(spark, warehouse):
     def first_forecast(early_value):
-        rows = [event("s", "P", at(days=day), early_value if day < 300 else 100) for day in range(1100)]
+        rows = [
+            event("s", "P", at(days=day), early_value if day < 300 else 100) for day in range(1100)
+        ]
         return tuples(sales_forecast.daily_gmv_forecast(warehouse, log(spark, rows)))[0][2]
 
     assert first_forecast(100) == pytest.approx(100)
     assert first_forecast(50) > 105
 
 
-def test_the_value_forecast_of_a_huge_shared_account_stays_in_proportion(spark, warehouse, large_shop):
+def test_the_value_forecast_of_a_huge_shared_account_stays_in_proportion(
+    spark, warehouse, large_shop
+):
     orders = read_table(spark, large_shop, "store_orders")
-    guest = buyer_outlook.customer_value_forecast(warehouse, orders).orderBy(F.desc("past_spend_inr")).first()
+    guest = buyer_outlook.customer_value_forecast(warehouse, orders).orderBy(
+        F.desc("past_spend_inr")
+    ).first()
     assert 0.1 < guest.predicted_spend_inr / float(guest.actual_spend_inr) < 10
 
 
 def test_fitted_assumptions_on_sessions_worked_out_by_hand(spark):
-    fitted = dict(tuples(backfill_fit.fit_assumptions(eight_sessions(spark)), "parameter_name", "fitted_value"))
+    fitted = dict(
+        tuples(
+            backfill_fit.fit_assumptions(eight_sessions(spark)), "parameter_name", "fitted_value"
+        )
+    )
     shape, scale = fitted.pop("cart_shape"), fitted.pop("cart_scale")
     assert list(fitted.values()) == pytest.approx([4 / 8, 1 / 3, 2 / 4, 1 / 4, 1 / 4])
 
@@ -170,6 +180,8 @@ def test_fitted_assumptions_on_sessions_worked_out_by_hand(spark):
         return ((k - 1) * np.log(carts) - carts / theta - k * np.log(theta) - math.lgamma(k)).sum()
 
     assert shape * scale == pytest.approx(135)
-    assert log_likelihood(shape) > max(log_likelihood(shape * 0.9999), log_likelihood(shape * 1.0001))
+    assert log_likelihood(shape) > max(
+        log_likelihood(shape * 0.9999), log_likelihood(shape * 1.0001)
+    )
     one_cart = backfill_fit.fit_assumptions(log(spark, [event("s", "C", value=5)]))
     assert one_cart.where("fitted_value is null").count() == 3

@@ -167,7 +167,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_all_hot_keys_are_found_however_many_partitions_there_are(spark):
     rows = spark.range(3_000_000).select(
-        F.when(F.col("id") % 40 > 0, F.col("id") / 40 % 1500).otherwise(-F.col("id") - 1).cast("long").alias("key")
+        F.when(
+            F.col("id") % 40 > 0, F.col("id") / 40 % 1500
+        ).otherwise(-F.col("id") - 1).cast("long").alias("key")
     )
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", 20_000)

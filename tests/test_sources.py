@@ -23,7 +23,9 @@ TRICKY_TEXT = [None, "", " a ", "a,b", '"', '""', "a\nb", "a\r\nb", "\\", "#a",
 either_mode = pytest.mark.parametrize("multiline", [False, True])
 
 
-@pytest.mark.parametrize(("line_breaks", "multiline"), [(True, True), (False, True), (False, False)])
+@pytest.mark.parametrize(
+    ("line_breaks", "multiline"), [(True, True), (False, True), (False, False)]
+)
 def test_csv_round_trip_is_lossless(spark, tmp_path, line_breaks, multiline):
     time, path = datetime(2024, 3, 10, 2, 30, 0, 1), str(tmp_path / "orders")
     texts = [text for text in TRICKY_TEXT if line_breaks or "\n" not in str(text)]
@@ -40,7 +42,9 @@ def test_mixed_line_ends_blank_lines_and_quoted_empty_values(spark, tmp_path, mu
     first, later = ends
     header = "\ufefftransaction_amount_inr,order_timestamp,user_id,order_id"
     path = tmp_path / "orders.csv"
-    path.write_bytes(f'{header}{first}1,,u,o1{first}"","",u,o2{later}  {later}{first}3,,u,"o3"{later}'.encode())
+    path.write_bytes(
+        f'{header}{first}1,,u,o1{first}"","",u,o2{later}  {later}{first}3,,u,"o3"{later}'.encode()
+    )
     assert tuples(read_csv(spark, str(path), schemas.ORDERS, multiline=multiline)) == [
         ("o1", "u", None, 1),
         ("o2", "u", None, None),
@@ -174,21 +178,27 @@ def test_a_batch_that_stops_before_its_commit_leaves_no_trace(spark, warehouse,
 def test_after_twenty_batches_a_small_one_opens_only_the_folders_it_can_touch(spark, warehouse):
     table = warehouse.batch_table("t", indexed=["key"])
     for batch in range(20):
-        table.append(batch, keyed(spark, (f"{batch:02d}a", "x", 1), (f"{batch:02d}z", "x", 1)).coalesce(1))
+        table.append(
+            batch, keyed(spark, (f"{batch:02d}a", "x", 1), (f"{batch:02d}z", "x", 1)).coalesce(1)
+        )
     assert len(table.read().inputFiles()) == 2 + 4
     change = keyed(spark, ("03a", "x", 10), ("18m", "x", 10), ("99", "x", 10))
     needed = set(table.read(near=change).inputFiles())
     assert len(needed) == 2
 
     # Deliberately unreadable for the time of the merge, which must not notice.
-    others = [Path(unquote(urlsplit(file).path)) for file in set(table.read().inputFiles()) - needed]
+    others = [
+        Path(unquote(urlsplit(file).path)) for file in set(table.read().inputFiles()) - needed
+    ]
     contents = [path.read_bytes() for path in others]
     for path in others:
         path.write_bytes(b"not Parquet")
     table.merge(20, change, ["key"], summed)
     for path, content in zip(others, contents):
         path.write_bytes(content)
-    assert tuples(table.read().where("amount > 1"), "key", "amount") == [("03a", 11), ("18m", 10), ("99", 10)]
+    assert tuples(
+        table.read().where("amount > 1"), "key", "amount"
+    ) == [("03a", 11), ("18m", 10), ("99", 10)]
     assert table.read().count() == 42
 
 

@@ -185,7 +185,9 @@ def test_rows_from_before_1970_are_not_late(spark, warehouse, job, table, column
 def test_abandoned_carts_resume_from_a_batch_that_stopped_while_writing(
     spark, warehouse, awkward_shop, monkeypatch
 ):
-    job = partial(replay, warehouse, read_events(spark, awkward_shop), windows.abandoned_carts, 2, close=True)
+    job = partial(
+        replay, warehouse, read_events(spark, awkward_shop), windows.abandoned_carts, 2, close=True
+    )
     append_to = Sink.append_to
 
     def append_or_stop(sink, table, rows, **options):
@@ -224,10 +226,14 @@ def test_a_running_revenue_stream_knows_orders_placed_since_its_start(spark, war
         for order in ("o1", "o2"):
             placed = spark.createDataFrame([(order, "c", at())], schemas.RAW_ORDERS)
             placed.write.parquet(orders, "append")
-            paid = spark.createDataFrame([(order, Decimal(1), 1, "card", at())], schemas.PAYMENT_DELIVERIES)
+            paid = spark.createDataFrame(
+                [(order, Decimal(1), 1, "card", at())], schemas.PAYMENT_DELIVERIES
+            )
             paid.write.parquet(str(tmp_path / order))
             (tmp_path / order).rename(landing / order)
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert tuples(live_tables.read_order_revenue(warehouse), "order_count", "amount_inr") == [(2, 38)]
+    assert tuples(
+        live_tables.read_order_revenue(warehouse), "order_count", "amount_inr"
+    ) == [(2, 38)]

@@ -55,7 +55,9 @@ TABLES = {
         ("t4", "fay", at(days=30), Decimal(5), "Toys", "x"),
         ("t5", None, None, None, None, None),
     ],
-    "unpaid_sessions": [(f"v{stage}", "eve", at(), Decimal(1), stage, False, []) for stage in range(4)],
+    "unpaid_sessions": [
+        (f"v{stage}", "eve", at(), Decimal(1), stage, False, []) for stage in range(4)
+    ],
     "events": [
         (1, at(), 7, "view", 1.0),
         (2, at(), 7, "click", 2.675),
@@ -69,8 +71,14 @@ MEASURES = "viewed_sessions carted_sessions paid_sessions lost_gmv_inr completed
 # By report: the columns to compare, and all expected rows.
 EXPECTED = {
     "funnel_by_month": (
-        "start_month total_sessions session_conversion_rate_pct lost_cart_gmv_inr conversion_change_pts",
-        [(JAN, 3, 33.33, 100, None), (FEB, 1, 100.0, 0, 66.67), (APR, 1, None, 0, None), (JUN, 1, 100.0, 300, None)],
+        "start_month total_sessions session_conversion_rate_pct lost_cart_gmv_inr"
+        " conversion_change_pts",
+        [
+            (JAN, 3, 33.33, 100, None),
+            (FEB, 1, 100.0, 0, 66.67),
+            (APR, 1, None, 0, None),
+            (JUN, 1, 100.0, 300, None),
+        ],
     ),
     "funnel_by_buyer_history": (
         "shopper total_sessions cart_sessions lost_cart_gmv_inr",
@@ -79,7 +87,12 @@ EXPECTED = {
     "funnel_custom_stages": ("*", [(3, 2, 1, 0, 0, 50.0, Decimal("2.68"))]),
     "stage_leakage": (
         "stage reached_sessions stopped_sessions stopped_value_inr drop_off_rate",
-        [(VIEW, 6, 0, 0, 0.0), (CART, 6, 1, 80, 1 / 6), (CHECKOUT, 5, 1, 20, 0.2), (PAYMENT, 4, 4, 500, None)],
+        [
+            (VIEW, 6, 0, 0, 0.0),
+            (CART, 6, 1, 80, 1 / 6),
+            (CHECKOUT, 5, 1, 20, 0.2),
+            (PAYMENT, 4, 4, 500, None),
+        ],
     ),
     "kpis_cube": (
         "slice_level event_month paid_sessions lost_gmv_inr",
@@ -108,11 +121,21 @@ EXPECTED = {
     ),
     "dashboard_by_segment": (
         f"Customer_Segment customers {MEASURES}",
-        [(ATTENTION, 2, 2, 2, 3, 80, 500), (HIBERNATING, 1, 1, 1, 1, 0, 50), (UNSCORED, 0, 2, 2, 0, 320, 0)],
+        [
+            (ATTENTION, 2, 2, 2, 3, 80, 500),
+            (HIBERNATING, 1, 1, 1, 1, 0, 50),
+            (UNSCORED, 0, 2, 2, 0, 320, 0),
+        ],
     ),
     "conversion_anomalies": (
         "viewed_sessions paid_sessions baseline_rate z_score",
-        [(2, 1, None, None), (1, 0, 0.5, -1.0), (1, 1, None, None), (0, 1, None, None), (1, 1, None, None)],
+        [
+            (2, 1, None, None),
+            (1, 0, 0.5, -1.0),
+            (1, 1, None, None),
+            (0, 1, None, None),
+            (1, 1, None, None),
+        ],
     ),
     "conversion_change_drivers": ("*", [(FEB, "app", 1, 1, 2 / 3, 0.0)]),
     "top_lost_carts": ("*", [(JAN, 1, "s2", 80, 0.8), (JAN, 2, "s4", 20, 0.2)]),
@@ -123,7 +146,12 @@ EXPECTED = {
     "payment_failure_impact": ("*", [(JAN, 1, 0, 1, 20, 0.0), (FEB, 1, 1, 0, 0, 1.0)]),
     "lost_gmv_reconciliation": (
         "*",
-        [("session", 2, 100, 0), ("session_user", 3, 400, 300), ("checkout_only", 1, 20, -80), ("every_event", 2, 220, 120)],
+        [
+            ("session", 2, 100, 0),
+            ("session_user", 3, 400, 300),
+            ("checkout_only", 1, 20, -80),
+            ("every_event", 2, 220, 120),
+        ],
     ),
     "stage_transitions": (
         "from_stage to_stage moves move_share",
@@ -143,7 +171,13 @@ EXPECTED = {
     "browsing_loop_impact": ("*", [(False, 5, 3, 0.6, 1.0, 100)]),
     "stage_durations": (
         "stage_month from_stage sessions median_seconds",
-        [(JAN, VIEW, 3, 60), (JAN, CART, 2, 60), (JAN, CHECKOUT, 1, 60), (FEB, VIEW, 1, 60), (JUN, VIEW, 1, 60)],
+        [
+            (JAN, VIEW, 3, 60),
+            (JAN, CART, 2, 60),
+            (JAN, CHECKOUT, 1, 60),
+            (FEB, VIEW, 1, 60),
+            (JUN, VIEW, 1, 60),
+        ],
     ),
     "event_contract_audit": (
         "rule_name violations rows_checked",
@@ -158,12 +192,21 @@ EXPECTED = {
     "repeated_payments": ("*", [("s5", 2, 1, 100, 50, "redelivered")]),
     "late_arrival_impact": (
         "event_rows late_rows max_delay_seconds first_lost_gmv_inr final_lost_gmv_inr",
-        [(7, 0, 0, 80, 80), (4, 0, 0, 20, 20), (4, 1, 86_400, 50, 0), (2, 0, 0, 0, 0), (3, 0, 0, 0, 0)],
+        [
+            (7, 0, 0, 80, 80),
+            (4, 0, 0, 20, 20),
+            (4, 1, 86_400, 50, 0),
+            (2, 0, 0, 0, 0),
+            (3, 0, 0, 0, 0),
+        ],
     ),
     "snapshot_window": ("*", [(datetime(2024, 6, 2, 10, 3), datetime(2023, 6, 3, 10, 3))]),
     "rfm_segment_profile": (
         "*",
-        [(ATTENTION, 2, 1, 2 / 3, 500, 10 / 11, 30.5, 1.5, 100), (HIBERNATING, 1, 2, 1 / 3, 50, 1 / 11, 122.0, 1.0, 50)],
+        [
+            (ATTENTION, 2, 1, 2 / 3, 500, 10 / 11, 30.5, 1.5, 100),
+            (HIBERNATING, 1, 2, 1 / 3, 50, 1 / 11, 122.0, 1.0, 50),
+        ],
     ),
     "rfm_lookback_comparison": (
         "*",
@@ -176,18 +219,40 @@ EXPECTED = {
     ),
     "rfm_by_category": (
         "category user_id Monetary Recency RFM_Score Customer_Segment",
-        [("toys", "amy", 40, 26, "125", HIBERNATING), ("toys", "eve", 20, 21, "511", NEW), ("Toys", "fay", 5, 1, "313", ATTENTION)],
+        [
+            ("toys", "amy", 40, 26, "125", HIBERNATING),
+            ("toys", "eve", 20, 21, "511", NEW),
+            ("Toys", "fay", 5, 1, "313", ATTENTION),
+        ],
     ),
     "rfm_segment_migration": (
         "*",
-        [(HIBERNATING, ATTENTION, 1, 1.0, 300), (NEW, HIBERNATING, 1, 1.0, 0), (UNSCORED, ATTENTION, 1, 1.0, 100)],
+        [
+            (HIBERNATING, ATTENTION, 1, 1.0, 300),
+            (NEW, HIBERNATING, 1, 1.0, 0),
+            (UNSCORED, ATTENTION, 1, 1.0, 100),
+        ],
     ),
     "segment_size_projection": (
         "*",
         [
-            (period, segment, ({ATTENTION: 3.0} if period else {ATTENTION: 2.0, HIBERNATING: 1.0}).get(segment, 0.0))
+            (
+                period,
+                segment,
+                (
+                    {ATTENTION: 3.0} if period else {ATTENTION: 2.0, HIBERNATING: 1.0}
+                ).get(segment, 0.0),
+            )
             for period in range(9)
-            for segment in ("Champions", "Loyal Customers", "At Risk", NEW, ATTENTION, HIBERNATING, UNSCORED)
+            for segment in (
+                "Champions",
+                "Loyal Customers",
+                "At Risk",
+                NEW,
+                ATTENTION,
+                HIBERNATING,
+                UNSCORED,
+            )
         ],
     ),
     "rfm_score_ranges": (
@@ -221,15 +286,29 @@ EXPECTED = {
     ),
     "customer_funnel_profile": (
         "user_id sessions abandoned_sessions lost_gmv_inr completed_gmv_inr Customer_Segment",
-        [("amy", 2, 0, 0, 400, ATTENTION), ("bob", 2, 1, 80, 100, ATTENTION), ("cat", 1, 0, 0, 50, HIBERNATING), ("dan", 1, 1, 20, 0, UNSCORED)],
+        [
+            ("amy", 2, 0, 0, 400, ATTENTION),
+            ("bob", 2, 1, 80, 100, ATTENTION),
+            ("cat", 1, 0, 0, 50, HIBERNATING),
+            ("dan", 1, 1, 20, 0, UNSCORED),
+        ],
     ),
     "order_join_audit": (
         "*",
-        [("o3", "repeated_order", 15), ("o4", "no_payment", 0), ("o4", "no_customer", 0), ("stray", "orphan_payment", 7)],
+        [
+            ("o3", "repeated_order", 15),
+            ("o4", "no_payment", 0),
+            ("o4", "no_customer", 0),
+            ("stray", "orphan_payment", 7),
+        ],
     ),
     "order_event_reconciliation": (
         "order_id expected_inr match_status paid_at",
-        [("o1", 95, "amount_differs", at(minutes=3)), ("o2", 190, "amount_differs", at(days=152, minutes=3)), ("o3", 285, "untracked", None)],
+        [
+            ("o1", 95, "amount_differs", at(minutes=3)),
+            ("o2", 190, "amount_differs", at(days=152, minutes=3)),
+            ("o3", 285, "untracked", None),
+        ],
     ),
     "unfulfilled_order_impact": ("*", [(JAN, 2, 1, 380, 285, 0.75), (JUN, 1, 0, 190, 0, 0.0)]),
     "order_calibration": ("*", [(5, 3, at(days=-5), at(days=30), 35, 12, 3, 3 / 8)]),
