@@ -14,8 +14,8 @@ from cartpath.llm.support.texts import Texts
 
 _SHORTEST_ANCHOR = 64
 
-# Anchors grow until only so much of a window lies outside; smaller pieces are all overlap.
-_LEAST_MARGIN = 8
+# In periodic text anchors stop growing at this margin, or each window would be a piece of its own.
+_PERIODIC_MARGIN = 8
 
 _WINDOWS_AT_ONCE = 1 << 15
 _PLACE_BITS = np.uint64((1 << 24) - 1)
@@ -73,11 +73,21 @@ def crowded_anchors(sample: Texts, window: int, limit: int) -> np.ndarray:
         found = found.where(np.isin(found.anchor, _more_frequent_than(found.anchor, limit)))
         variants = found.bytes_in(sample).to_arrow().dictionary_encode().indices.to_numpy()
         _, one_of_each = np.unique(variants, return_index=True)
-        crowded.append(_more_frequent_than(found.anchor[one_of_each], limit))
+        varied = _more_frequent_than(found.anchor[one_of_each], limit)
+        if window - length <= _PERIODIC_MARGIN:
+            varied = np.setdiff1d(varied, _periodic_anchors(found))
+        crowded.append(varied)
         sample = found.where(np.isin(found.anchor, crowded[-1])).bytes_in(sample)
     return np.concatenate(crowded)
 
 
+def _periodic_anchors(pieces: Pieces) -> np.ndarray:
+    """The anchors that occur more than once within one text."""
+    by_anchor = pieces.where(np.lexsort([pieces.row, pieces.anchor]))
+    recurs = ~run_starts(by_anchor.anchor, by_anchor.row) | (by_anchor.occurrences > 1)
+    return by_anchor.anchor[recurs]
+
+
 def _more_frequent_than(values: np.ndarray, limit: int) -> np.ndarray:
     distinct, counts = np.unique(values, return_counts=True)
     return distinct[counts > limit]
@@ -86,7 +96,7 @@ def _more_frequent_than(values: np.ndarray, limit: int) -> np.ndarray:
 def _anchor_lengths(window: int) -> list[int]:
     """Each length leaves half as much of the window outside the anchor as the one before."""
     lengths = [min(_SHORTEST_ANCHOR, (window + 1) // 2)]
-    while window - lengths[-1] > _LEAST_MARGIN:
+    while lengths[-1] < window:
         lengths.append((lengths[-1] + window + 1) // 2)
     return lengths
 
@@ -118,7 +128,7 @@ def _anchor_changes(data: np.ndarray, window: int, length: int) -> tuple[np.ndar
         found.append((first + changes, first + places, hashes[places]))
     changes, places, hashes = map(np.concatenate, zip(*found))
     moved = run_starts(places)
-    return changes[moved], mix(hashes[moved]).view(np.int64)
+    return changes[moved], mix(hashes[moved] + length).view(np.int64)
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:

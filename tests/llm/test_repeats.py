@@ -148,3 +148,10 @@ def test_a_passage_in_ever_new_surroundings_is_spread_and_still_removed_exactly(
     assert most_variants(np.zeros(0, int)) > 100
     assert most_variants(crowded_anchors(laid_out, 200, limit=10)) <= 10
     assert_exact(documents(texts))
+
+
+def test_common_periodic_text_is_not_cut_into_single_windows():
+    texts = [f"{prose(40, n)} {'word pairs ' * 80}{prose(40, -n - 1)}" for n in range(200)]
+    laid_out = Texts.of(pa.array(texts))
+    pieces = anchored_pieces(laid_out, 200, crowded_anchors(laid_out, 200, limit=10))
+    assert len(pieces.row) / len(texts) < 680 / 3
