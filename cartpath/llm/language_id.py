@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cartpath.llm.support.arrays import run_starts
+from cartpath.llm.support.files import load_arrays, save_arrays
 from cartpath.llm.support.tasks import Columns, map_partitions, slices, unused_name, with_computed
 from cartpath.llm.support.texts import as_strings, code_points
 
@@ -50,6 +51,17 @@ class LanguageModel:
     languages: list[str]
     least_scores: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Write the model to a new file, so that later corpora are judged by the same one."""
+        save_arrays(path, "language model", **vars(self))
+
+    @classmethod
+    def load(cls, path: str) -> "LanguageModel":
+        """Read what :meth:`save` wrote."""
+        arrays = load_arrays(path, "language model")
+        languages = arrays.pop("languages").tolist()
+        return cls(languages=languages, **arrays)
+
     def predict(self, texts: pa.Array) -> Columns:
         """The nearest centroid's language, the cosine to it, and whether that is too little."""
         counts, letters = _count_ngrams(texts)

@@ -18,6 +18,7 @@ from cartpath.llm.secrets.candidates import (
     find_candidates,
 )
 from cartpath.llm.secrets.network import CharCnn, Sample, fit_network, sigmoid
+from cartpath.llm.support.files import load_arrays, save_arrays
 from cartpath.llm.support.tasks import Columns, map_partitions, slices, with_computed
 from cartpath.llm.support.texts import as_strings
 
@@ -41,6 +42,25 @@ class SecretDetector:
     intercept: float
     thresholds: dict[str, float]
 
+    def save(self, path: str) -> None:
+        """Write the weights, calibration and thresholds to a new file."""
+        save_arrays(
+            path,
+            "secret detector",
+            calibration=[self.slope, self.intercept],
+            kinds=list(self.thresholds),
+            thresholds=list(self.thresholds.values()),
+            **self.network._asdict(),
+        )
+
+    @classmethod
+    def load(cls, path: str) -> "SecretDetector":
+        """Read what :meth:`save` wrote."""
+        arrays = load_arrays(path, "secret detector")
+        network = CharCnn(*(arrays[layer] for layer in CharCnn._fields))
+        thresholds = dict(zip(arrays["kinds"].tolist(), arrays["thresholds"].tolist()))
+        return cls(network, *arrays["calibration"].tolist(), thresholds)
+
     def probabilities(self, samples: Sequence[Sample]) -> np.ndarray:
         """The chance that each candidate is a secret, among findings like the labelled ones."""
         return sigmoid(self.slope * self.network.logits(samples).astype(float) + self.intercept)

@@ -1,12 +1,16 @@
-"""Reaching shared storage from inside a task."""
+"""Shared storage: models in small files, and tables that tasks read for themselves."""
 
+import io
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from numpy.typing import ArrayLike
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -20,6 +24,29 @@ def resolve(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
 
 
+def save_arrays(path: str, kind: str, **arrays: ArrayLike) -> None:
+    """Write a model's arrays as a new NumPy archive, which appears whole or not at all."""
+    system, target = resolve(path)
+    if system.get_file_info(target).type != fs.FileType.NotFound:
+        raise FileExistsError(path)
+    content, draft = io.BytesIO(), f"{target}.{uuid.uuid4().hex}.draft"
+    np.savez_compressed(content, kind=kind, **arrays)
+    system.create_dir(os.path.dirname(target))
+    with system.open_output_stream(draft) as file:
+        file.write(content.getbuffer())
+    system.move(draft, target)
+
+
+def load_arrays(path: str, kind: str) -> dict[str, np.ndarray]:
+    """What :func:`save_arrays` wrote. Nothing is unpickled, so a foreign file cannot run code."""
+    system, source = resolve(path)
+    with system.open_input_file(source) as file, np.load(io.BytesIO(file.read())) as archive:
+        arrays = dict(archive)
+    if arrays.pop("kind", None) != kind:
+        raise ValueError(f"{path} is no {kind}")
+    return arrays
+
+
 @dataclass(frozen=True)
 class SideTable:
     """A table that every task reads in full, one block at a time, from the shared folder.
