@@ -3,7 +3,7 @@
 1. Lines are hashed. A rare line, or a long run of lines however common, is a *seed*: evidence that
    two documents overlap. Short lines that many documents have, such as menus, are not.
 2. Each holder of a seed is paired with its earliest holder only, so pairs grow as lines do.
-3. Each pair's line hashes are aligned by patience diff.
+3. Each pair's line hashes are aligned by patience diff, and then the blocks that have moved.
 4. Aligned blocks are deleted from the later document. A line's earliest holder always keeps it.
 """
 
@@ -11,20 +11,23 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.llm.lines.patience import Match, patience_matches
+from cartpath.llm.lines.patience import Match, patience_matches, with_moved
 from cartpath.llm.support.documents import KEY_TYPE, attach, doc_id_of, keyed_texts
 from cartpath.llm.support.tasks import Columns, map_partitions, slices, unused_name, with_computed
 from cartpath.llm.support.texts import as_bytes
 from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import SALTS_PER_PARTITION, piece_count
 
+# Line hashes by rising line number.
+_Lines = dict[int, int]
+
 
 @dataclass(frozen=True)
 class LineRules:
@@ -45,8 +48,8 @@ def remove_aligned_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Dat
 
     Earlier means a smaller ``doc_id``, null ids coming last. Lines end at a line feed and compare
     without surrounding ASCII white space. Blank lines are not counted and go only from within a
-    block. Each block names its first and last line, from 0, and the ``kept_in`` document. As in any
-    diff, of two blocks that have swapped places only one aligns.
+    block. Each block names its first and last line, from 0, and the ``kept_in`` document. Blocks
+    go in whatever order, and however often, the later document has them.
 
     Null and empty texts stay as they are. Rows that repeat both id and text are one document and
     fare alike. Other columns pass through, unless they have the name of a new one. Texts of any
@@ -159,14 +162,11 @@ def _align_visits(batches: Iterator[pa.RecordBatch], rules: LineRules) -> Iterat
             if visitor["doc"] == visitor["host"]:
                 host, places = visitor, _places_by_hash(visitor["hashes"])
                 continue
-            matches = _match_lines(visitor["hashes"], host["hashes"], places)
-            later, earlier = visitor, host
-            if host["doc"] > visitor["doc"]:
-                later, earlier, matches = host, visitor, [(b, a) for a, b in matches]
-            for first, last in _blocks(matches):
-                if sum(later["sizes"][first : last + 1]) >= rules.block_bytes:
-                    for name, value in zip(found, (later["doc"], first, last, earlier["doc_id"])):
-                        found[name].append(value)
+            sides = zip((visitor, host), _common_lines(visitor["hashes"], places))
+            (earlier, theirs), (later, ours) = sorted(sides, key=lambda side: side[0]["doc"])
+            for first, last in _repeated_blocks(ours, theirs, later["sizes"], rules):
+                for name, value in zip(found, (later["doc"], first, last, earlier["doc_id"])):
+                    found[name].append(value)
         yield found
 
 
@@ -177,19 +177,33 @@ def _places_by_hash(hashes: list[int]) -> dict[int, list[int]]:
     return places
 
 
-def _match_lines(guest: list[int], host: list[int], places: dict[int, list[int]]) -> list[Match]:
-    """Align just the lines that both sides have, and give their original numbers."""
-    ours = [number for number, line in enumerate(guest) if line in places]
-    theirs = sorted(place for line in set(guest) for place in places.get(line, ()))
-    matches = patience_matches([guest[n] for n in ours], [host[n] for n in theirs])
-    return [(ours[a], theirs[b]) for a, b in matches]
+def _common_lines(guest: list[int], places: dict[int, list[int]]) -> tuple[_Lines, _Lines]:
+    """The lines that both sides have: those of the guest, and those of the host."""
+    of_guest = {number: line for number, line in enumerate(guest) if line in places}
+    of_host = sorted((place, line) for line in set(of_guest.values()) for place in places[line])
+    return of_guest, dict(of_host)
+
+
+def _repeated_blocks(
+    later: _Lines, earlier: _Lines, sizes: list[int], rules: LineRules
+) -> list[tuple[int, int]]:
+    """The first and last line of each block that the later document should lose."""
+
+    def blocks_among(matches: list[Match]) -> list[list[Match]]:
+        runs = _unbroken_runs(matches)
+        return [run for run in runs if sum(sizes[line] for line, _ in run) >= rules.block_bytes]
+
+    ours, theirs = list(later), list(earlier)
+    in_order = patience_matches(list(later.values()), list(earlier.values()))
+    aligned = blocks_among([(ours[a], theirs[b]) for a, b in in_order])
+    blocks = blocks_among(with_moved(later, earlier, list(chain.from_iterable(aligned))))
+    return [(block[0][0], block[-1][0]) for block in blocks]
 
 
-def _blocks(matches: list[Match]) -> Iterator[tuple[int, int]]:
-    """The first and last left line of each run of matches that is unbroken on both sides."""
+def _unbroken_runs(matches: list[Match]) -> Iterator[list[Match]]:
+    """The runs of matches whose lines follow one another on both sides."""
     for _, run in groupby(enumerate(matches), lambda item: [at - item[0] for at in item[1]]):
-        lines = [line for _, (line, _) in run]
-        yield lines[0], lines[-1]
+        yield [match for _, match in run]
 
 
 def _without_blocks(texts: pa.Array, blocks: pa.Array) -> tuple[list[bytes | None], list[int]]:

@@ -1,7 +1,8 @@
 """Patience diff: aligning two sequences on the items that occur exactly once in each."""
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections import Counter
+from collections.abc import Hashable, Mapping, Sequence
 
 Match = tuple[int, int]
 
@@ -32,6 +33,34 @@ def patience_matches(left: Sequence[Hashable], right: Sequence[Hashable]) -> lis
     return sorted(matches)
 
 
+def with_moved(
+    left: Mapping[int, Hashable], right: Mapping[int, Hashable], aligned: Sequence[Match]
+) -> list[Match]:
+    """Complete an alignment with the blocks that changed places or recur on the left.
+
+    Both sides map rising positions to items, and every left item occurs on the right. The aligned
+    blocks grow as far as they can. Then each leftover item, the rarest first, starts a block at
+    its first place on the right. The result has one match per left position, in order.
+    """
+    partners, counts = dict(aligned), Counter(right.values())
+    first_places = {item: position for position, item in reversed(right.items())}
+
+    def grow(anchor: int, partner: int) -> None:
+        partners[anchor] = partner
+        for step in (1, -1):
+            ours, theirs = anchor + step, partner + step
+            while ours in left and ours not in partners and right.get(theirs) == left[ours]:
+                partners[ours] = theirs
+                ours, theirs = ours + step, theirs + step
+
+    for match in aligned:
+        grow(*match)
+    for leftover in sorted(left.keys() - partners.keys(), key=lambda at: (counts[left[at]], at)):
+        if leftover not in partners:
+            grow(leftover, first_places[left[leftover]])
+    return sorted(partners.items())
+
+
 def _unique_positions(items: Sequence[Hashable], within: range) -> dict[Hashable, int]:
     positions = {}
     for position in within:

@@ -1,13 +1,15 @@
 """Patience diff, and the deletion of aligned lines."""
 
+import random
 from collections import defaultdict
+from string import ascii_letters
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartpath.llm import queries
 from cartpath.llm.lines.dedup import LineRules, remove_aligned_lines
-from cartpath.llm.lines.patience import patience_matches
+from cartpath.llm.lines.patience import patience_matches, with_moved
 from tests.llm.prose import prose
 
 
@@ -40,9 +42,34 @@ def test_blocks_go_from_the_later_document_only(documents):
     rows = remove_aligned_lines(documents(list(map(page, before)))).orderBy("doc_id").collect()
     assert [row.text for row in rows] == list(map(page, after))
     assert [row.n_lines_removed for row in rows] == [0, 3, 0, 2, 2, 5]
-    assert [
-        list(map(tuple, rows[n].removed_blocks)) for n in (0, 1, 4)
-    ] == [[], [(1, 3, 0)], [(0, 1, 3)]]
+    blocks = [list(map(tuple, rows[n].removed_blocks)) for n in (0, 1, 4)]
+    assert blocks == [[], [(1, 3, 0)], [(0, 1, 3)]]
+
+
+@settings(database=None)
+@given(st.text("abcdefgh", max_size=30), st.text("abcdefgh", max_size=30))
+def test_moved_blocks_complete_the_alignment_without_changing_it(left, right):
+    aligned = patience_matches(left, right)
+    common = {at: item for at, item in enumerate(left) if item in right}
+    matches = with_moved(common, dict(enumerate(right)), aligned)
+    assert [a for a, _ in matches] == list(common)
+    assert set(aligned) <= set(matches) and all(left[a] == right[b] for a, b in matches)
+
+
+def test_swapped_and_recurring_blocks_go_with_their_short_lines(documents):
+    before = ["{ab}{cde}", "{cde}x{ab}", "{ab}y{ab}z{ab}}", "edcba"]
+    after = ["{ab}{cde}", "x", "yz}", ""]
+    assert texts_after(documents(list(map(page, before)))) == list(map(page, after))
+
+
+def test_rare_lines_in_any_order_stay_only_with_their_first_holder(documents):
+    chance = random.Random(0)
+    before = ["".join(chance.choices(ascii_letters, k=chance.randint(1, 12))) for _ in range(25)]
+    after = [
+        [name for name in names if name not in "".join(before[:number])]
+        for number, names in enumerate(before)
+    ]
+    assert texts_after(documents(list(map(page, before)))) == list(map(page, after))
 
 
 def test_a_common_short_line_pairs_nothing_but_common_passages_and_copies_do(documents):
