@@ -6,13 +6,16 @@ widens the windows with its search radius, which stands in for rehashing. Vector
 enough windows are measured exactly, and the search ends when ``k`` lie within the radius.
 
 Every vector is indexed in one shard. The queries are streamed past each shard in blocks, and the
-shards' best ``k`` are merged.
+shards' best ``k`` are merged. Shards are searched in ever larger waves, and report only what beats
+a query's ``k``-th neighbour of the earlier waves. So the rows shuffled per query grow with the
+logarithm of the number of shards, and the windows narrow from wave to wave.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 from statistics import NormalDist
 
 import numpy as np
@@ -20,15 +23,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartpath.llm.support.files import SideTable
 from cartpath.llm.support.tasks import Columns, map_partitions
+from cartpath.plans.scratch import materialize
+from cartpath.sources.tables import empty_table
 
 SHARD_VECTORS = 8192
 
+# A distance and an id, which a vector has to precede in order to be reported.
+Bound = tuple[float, int]
+NO_BOUND: Bound = math.inf, 0
+
+_FOUND = "query_id long, vec_id long, score double"
+_WAVE_GROWTH = 8
 _QUERIES_AT_ONCE = 256
 _SLOWEST_GROWTH, _FASTEST_GROWTH = 1.05, 16.0
 
+# Projections of equal vectors differ by less than this share of their size.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -80,10 +95,35 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("at least one neighbour must be asked for")
     shards = max(1, math.ceil(vectors.count() / shard_vectors))
-    indexed = _one_per_id(_usable(vectors).repartition(shards, "vec_id"))
-    asked = SideTable.store(_one_per_id(_usable(queries)))
-    search = partial(_search_shard, queries=asked, k=k, hashing=hashing)
-    found = map_partitions(indexed, search, "query_id long, vec_id long, score double")
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
+    asked = _one_per_id(_usable(queries))
+    best = _ranked(empty_table(vectors.sparkSession, StructType.fromDDL(_FOUND)), k)
+    for wave in _waves(shards):
+        members = _usable(vectors).where(shard.between(wave[0], wave[-1]))
+        indexed = _one_per_id(members.repartition(len(wave), "vec_id"))
+        bounded = SideTable.store(_with_bounds(asked, best.where(F.col("rank") == k)))
+        search = partial(_search_shard, queries=bounded, k=k, hashing=hashing)
+        found = map_partitions(indexed, search, _FOUND)
+        best = materialize(_ranked(found.unionByName(best.drop("rank")), k))
+    return best
+
+
+def _waves(shards: int) -> Iterator[range]:
+    """The shards' numbers in runs, each several times as long as all before it."""
+    start, stop = 0, _WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _with_bounds(queries: DataFrame, last_neighbours: DataFrame) -> DataFrame:
+    """Add the distance and id that a vector must beat to be among a query's best."""
+    names = ("bound_score", "bound_id")
+    bounds = last_neighbours.select("query_id", "score", "vec_id").toDF("vec_id", *names)
+    return queries.join(bounds, "vec_id", "left").fillna(dict(zip(names, NO_BOUND)))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     rank = F.row_number().over(nearest_first).alias("rank")
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
@@ -101,13 +141,13 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each vector length: that length, the ids and the matrix of their vectors."""
+def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """For each vector length: that length, the rows and the matrix of their vectors."""
     lengths = pc.list_value_length(rows["embedding"])
     for length in lengths.unique().to_pylist():
         alike = rows.filter(pc.equal(lengths, length))
         matrix = alike["embedding"].flatten().to_numpy().reshape(-1, length)
-        yield length, alike["vec_id"].to_numpy(), matrix
+        yield length, alike, matrix
 
 
 def _search_shard(
@@ -117,13 +157,15 @@ def _search_shard(
     if not shard:
         return
     indexes = {
-        length: CollisionIndex(ids, matrix, hashing)
-        for length, ids, matrix in _by_length(pa.concat_batches(shard))
+        length: CollisionIndex(rows["vec_id"].to_numpy(), matrix, hashing)
+        for length, rows, matrix in _by_length(pa.concat_batches(shard))
     }
     for block in queries.blocks(_QUERIES_AT_ONCE):
-        for length, ids, matrix in _by_length(block):
+        for length, rows, matrix in _by_length(block):
             if length in indexes:
-                searches = indexes[length].search(ids, matrix, k)
+                ids = rows["vec_id"].to_numpy()
+                bounds = zip(rows["bound_score"].to_pylist(), rows["bound_id"].to_pylist())
+                searches = indexes[length].search(ids, matrix, k, bounds)
                 yield {
                     "query_id": np.repeat(ids, [len(search.ids) for search in searches]),
                     "vec_id": np.concatenate([search.ids for search in searches]),
@@ -143,11 +185,13 @@ class CollisionIndex:
         self._sorted = np.take_along_axis(projected, order, axis=1)
         self._members = order.ravel()
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list["Search"]:
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, bounds: Iterable[Bound] | None = None
+    ) -> list["Search"]:
         """Run a block of queries side by side, each with a radius of its own."""
         centres = self._directions @ queries.T
-        radii = self._first_radii(centres)
-        searches = [Search(self, *query, k) for query in zip(ids, queries, radii.tolist())]
+        asked = zip(ids, queries, self._first_radii(centres).tolist(), bounds or repeat(NO_BOUND))
+        searches = [Search(self, *query, k) for query in asked]
         lows = self._slots(centres, "left")
         highs = lows.copy()
         while active := [number for number, search in enumerate(searches) if not search.is_done]:
@@ -165,7 +209,8 @@ class CollisionIndex:
     def _first_radii(self, centres: np.ndarray) -> np.ndarray:
         """A small fraction of each query's distance from the middle of the shard; never zero."""
         middle = self._sorted[:, [len(self.ids) // 2]]
-        return np.abs(centres - middle).mean(axis=0) / _FASTEST_GROWTH + np.finfo(float).eps
+        gaps = np.abs(centres - middle) / _FASTEST_GROWTH + np.abs(centres) * _ROUNDING
+        return gaps.mean(axis=0) + np.finfo(float).eps
 
     def _slots(self, values: np.ndarray, side: str) -> np.ndarray:
         """Per query and projection, where its value falls among the members."""
@@ -174,12 +219,23 @@ class CollisionIndex:
 
 
 class Search:
-    """One query's collision counts, radius and best vectors so far."""
+    """One query's collision counts, radius and best vectors so far.
+
+    Few vectors of a shard beat a bound, so a bounded search opens its windows that far at once.
+    """
 
     def __init__(
-        self, index: CollisionIndex, own_id: int, query: np.ndarray, radius: float, k: int
+        self,
+        index: CollisionIndex,
+        own_id: int,
+        query: np.ndarray,
+        radius: float,
+        bound: Bound,
+        k: int,
     ):
-        self.radius, self.is_done = radius, False
+        self._limit, self._limit_id = bound
+        self.radius = max(radius, self._limit) if self._limit < math.inf else radius
+        self.is_done = False
         self.ids, self.distances = np.zeros(0, np.int64), np.zeros(0)
         self.unmeasured = index.ids != own_id
         self._index, self._query, self._k = index, query, k
@@ -192,12 +248,14 @@ class Search:
         frequent = np.flatnonzero(self.unmeasured & (self._collisions >= index.threshold))
         self.unmeasured[frequent] = False
         measured = np.sqrt(np.square(index.vectors[frequent] - self._query).sum(axis=1))
-        ids = np.append(self.ids, index.ids[frequent])
-        distances = np.append(self.distances, measured)
+        wins_tie = (measured == self._limit) & (index.ids[frequent] < self._limit_id)
+        is_wanted = (measured < self._limit) | wins_tie | (self._limit == math.inf)
+        ids = np.append(self.ids, index.ids[frequent[is_wanted]])
+        distances = np.append(self.distances, measured[is_wanted])
         best = np.lexsort([ids, distances])[: self._k]
         self.ids, self.distances = ids[best], distances[best]
 
-        kth_distance = self.distances[-1] if len(best) == self._k else math.inf
+        kth_distance = self.distances[-1] if len(best) == self._k else self._limit
         self.is_done = kth_distance <= self.radius or not self.unmeasured.any()
         kth_most = max(len(index.ids) - self._k - 1, 0)
         growth = index.hashing.growth(np.partition(self._collisions, kth_most)[kth_most])

@@ -37,15 +37,15 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
     assert recall(rows, vectors, range(0, len(vectors), 100)) >= 0.95
 
 
-@pytest.mark.parametrize("scale", [1e-6, 1e6])
-def test_recall_over_many_shards_of_clustered_vectors_with_a_third_copies(table_of, scale):
+@pytest.mark.parametrize(("scale", "size"), [(1e-6, 700), (1e6, 700), (1, 40)])
+def test_recall_over_many_shards_of_clustered_vectors_with_a_third_copies(table_of, scale, size):
     random = np.random.default_rng(0)
     vectors = scale * (
         20 * random.normal(size=(6, 24)).repeat(500, 0) + random.normal(size=(3000, 24))
     )
     vectors[::3] = vectors[0]
     table = table_of(list(enumerate(vectors.tolist())))
-    rows = nearest_neighbours(table, table.where("vec_id % 20 = 0"), shard_vectors=700).collect()
+    rows = nearest_neighbours(table, table.where("vec_id % 20 = 0"), shard_vectors=size).collect()
     assert recall(rows, vectors, range(0, 3000, 20)) >= 0.95
 
 
@@ -56,6 +56,22 @@ def test_most_vectors_are_never_measured():
     assert np.mean([search.unmeasured.mean() for search in searches]) > 0.7
 
 
+def test_a_bounded_search_reports_only_what_beats_the_bound():
+    vectors = np.random.default_rng(2).normal(size=(2000, 16))
+    distances = np.linalg.norm(vectors - vectors[0], axis=1)
+    nearest = np.argsort(distances)[1:]
+    bound = (distances[nearest[3:5]].mean(), 0)
+    index = CollisionIndex(np.arange(2000), vectors, Hashing())
+    [search] = index.search(np.arange(1), vectors[:1], k=10, bounds=[bound])
+    assert search.ids.tolist() == nearest[:4].tolist()
+
+
+def test_ties_go_to_the_smallest_ids_of_all_waves(table_of):
+    table = table_of([(number, [0.1, 0.7, -1e3 / 3] * 20) for number in range(600)])
+    found = nearest_neighbours(table, table.where("vec_id = 0"), shard_vectors=25)
+    assert sorted(map(tuple, found.collect())) == [(0, n, n, 0.0) for n in range(1, 11)]
+
+
 def test_odd_rows_ties_and_clashing_columns(table_of):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (2, [1.0, 3.0]), (1, [1.0, -3.0]), (1, [1.0, -3.0]), (3, [1.0, 0.0])]
