@@ -13,10 +13,11 @@ import regex
 from pyspark.sql import DataFrame
 
 from cartpath.llm.bpe.merging import MergeTable, merge_pre_tokens
+from cartpath.llm.bpe.splitting import pre_tokens_of
 from cartpath.llm.support.arrays import list_array
 from cartpath.llm.support.files import resolve
 from cartpath.llm.support.tasks import Columns, slices, with_computed
-from cartpath.llm.support.texts import Texts, as_strings
+from cartpath.llm.support.texts import Texts
 
 # The customary split into contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,8 +54,8 @@ class Tokenizer:
         """The token ids of each text."""
         numbers = defaultdict(itertools.count().__next__)
         occurrences, offsets = array("i"), [0]
-        for text in as_strings(texts):
-            occurrences.extend(map(numbers.__getitem__, self._pattern.findall(text)))
+        for pre_tokens in pre_tokens_of(texts, self._pattern):
+            occurrences.extend(map(numbers.__getitem__, pre_tokens))
             offsets.append(len(occurrences))
         distinct = pa.array(list(numbers), pa.large_string()).cast(pa.large_binary())
         numbers.clear()

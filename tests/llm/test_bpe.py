@@ -35,6 +35,13 @@ def expected_ids():
     return library_encoder(ranks).encode_ordinary
 
 
+def test_characters_of_every_script_are_split_as_the_library_splits_them(tokenizer, expected_ids):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = [f"{character}'s" for character in characters]
+    found = tokenizer.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 def test_the_bitmap_gives_ranks_in_rising_order():
     ranks, bitmap = random.Random(0).sample(range(300_000), 2000), RankBitmap(300_000)
     for rank in ranks:
