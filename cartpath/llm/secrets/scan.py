@@ -23,7 +23,6 @@ from cartpath.llm.support.tasks import Columns, map_partitions, slices, with_com
 from cartpath.llm.support.texts import as_strings
 
 _FOLDS = 4
-_LONGEST_TRAINING_CANDIDATE = 1024
 
 # Held-out logits are counted in bins, so that calibration sees all of them in bounded memory.
 _BINS_PER_LOGIT = 16
@@ -100,14 +99,19 @@ def candidates_for_review(docs: DataFrame) -> DataFrame:
 
 
 def train_secret_detector(
-    labelled: DataFrame, recall: float = 0.98, sample_per_label: int = 8000, steps: int = 800
+    labelled: DataFrame,
+    recall: float = 0.98,
+    sample_per_label: int = 8000,
+    sample_chars: int = 1024,
+    steps: int = 800,
 ) -> SecretDetector:
     """Learn from findings with ``kind``, ``before``, ``candidate``, ``after`` and ``is_secret``.
 
-    The network is fitted on at most ``sample_per_label`` secrets and as many others, of up to 1,024
-    characters. A quarter of the candidates is held out, equal ones together. All of those serve to
-    calibrate probabilities (Platt, 1999) and to set each kind's threshold: one half, or lower if
-    that is what it takes to find the share ``recall`` of its secrets.
+    The network is fitted on at most ``sample_per_label`` secrets and as many others, of up to
+    ``sample_chars`` characters each. A quarter of the candidates is held out, equal ones together.
+    All of those, of any length, serve to calibrate probabilities (Platt, 1999) and to set each
+    kind's threshold: one half, or lower if that is what it takes to find the share ``recall`` of
+    its secrets.
 
     Findings without a label are ignored and null texts are empty. Unless both labels are held out,
     the detector adds nothing to the certain rules.
@@ -123,7 +127,7 @@ def train_secret_detector(
         F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
     )
     is_held_out = F.crc32("candidate") % _FOLDS == 0
-    network = _fit_on_sample(findings.where(~is_held_out), sample_per_label, steps)
+    network = _fit_on_sample(findings.where(~is_held_out), sample_per_label, sample_chars, steps)
     return _calibrate(network, findings.where(is_held_out), recall)
 
 
@@ -140,9 +144,9 @@ def scan_secrets(docs: DataFrame, detector: SecretDetector) -> DataFrame:
     return with_computed(docs, detector.scan, ["text"], schema)
 
 
-def _fit_on_sample(findings: DataFrame, per_label: int, steps: int) -> CharCnn:
+def _fit_on_sample(findings: DataFrame, per_label: int, chars: int, steps: int) -> CharCnn:
     texts = ["before", "candidate", "after"]
-    usable = findings.where(F.length("candidate") <= _LONGEST_TRAINING_CANDIDATE)
+    usable = findings.where(F.length("candidate") <= chars)
     secrets, others = (
         usable.where(label).select(texts).distinct().orderBy(F.xxhash64(*texts)).take(per_label)
         for label in (F.col("is_secret"), ~F.col("is_secret"))
