@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from cartpath.llm.near_duplicates.forest import Forest
 from cartpath.llm.near_duplicates.prefix_filter import possible_links
 from cartpath.llm.near_duplicates.shingles import Similarity, min_hashes
-from cartpath.llm.support.documents import doc_id_of, document_key, keyed_texts, restricted_to
+from cartpath.llm.support.documents import (
+    doc_id_of,
+    document_key,
+    keyed_texts,
+    restricted_to,
+    without,
+)
 from cartpath.llm.support.tasks import Columns, unused_name, with_computed
 from cartpath.plans.components import component_roots
 from cartpath.plans.scratch import materialize
@@ -54,12 +60,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
 ) -> DataFrame:
-    """One row, with all its columns, of each document that :func:`near_duplicate_groups` keeps."""
-    key = unused_name(docs, "doc")
-    is_repeat = F.col("doc") != F.col("root")
-    dropped = _with_roots(docs, similarity, forest).where(is_repeat).select(F.col("doc").alias(key))
-    kept = docs.withColumn(key, document_key()).join(materialize(dropped), key, "left_anti")
-    return kept.dropDuplicates([key]).drop(key)
+    """One row, with all its columns, of each document that :func:`near_duplicate_groups` keeps.
+
+    Only documents that stand in several rows are aggregated. The others pass a plain join, which
+    Spark is free to split where one row is repeated millions of times.
+    """
+    key, is_kept = unused_name(docs, "doc"), F.col("is_kept")
+    exceptions = materialize(
+        _with_roots(docs, similarity, forest)
+        .groupBy(F.col("doc").alias(key), (F.col("doc") == F.col("root")).alias("is_kept"))
+        .count()
+        .where(~is_kept | (F.col("count") > 1))
+    )
+    keyed = docs.withColumn(key, document_key())
+    repeated = restricted_to(keyed, exceptions.where(is_kept).select(key)).dropDuplicates([key])
+    return without(keyed, exceptions.select(key)).union(repeated).drop(key)
 
 
 def _with_roots(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:

@@ -39,8 +39,16 @@ def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Few keys are sent to the rows, which spares shuffling those; many are joined as usual.
     """
-    is_small = keys.count() <= MAX_BROADCAST_KEYS
-    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
+    return rows.join(_broadcast_if_few(keys), keys.columns, "left_semi")
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`restricted_to` leaves out."""
+    return rows.join(_broadcast_if_few(keys), keys.columns, "left_anti")
+
+
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def attach(docs: DataFrame, lists: DataFrame, name: str) -> DataFrame:
