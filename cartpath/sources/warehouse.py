@@ -116,11 +116,31 @@ class Warehouse:
         return BatchTable(self.root / name, part, indexed)
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``exports/<name>`` as CSV in place of the earlier export, and read it back."""
-        path = self._replaceable(f"exports/{name}", rows)
-        csv_writer(rows).mode("overwrite").save(path)
+        """Write ``exports/<name>`` as CSV in place of the earlier export, and read it back.
+
+        As with tables, the earlier one is touched only once a complete standby copy lies beside
+        it. After a stop at any point, :meth:`export_folder` names a whole export.
+        """
+        export = f"exports/{name}"
+        path, standby = self._replaceable(export, rows), self._standby(export)
+        if (self.root / export).is_complete():
+            standby.claim()
+            targets = [standby.path, path]
+        else:
+            # What a stopped run left on standby must not keep outdated rows, such as erased people.
+            targets = [path, standby.path] if standby.exists() else [path]
+        for target in targets:
+            csv_writer(rows).mode("overwrite").save(target)
+        standby.remove_if_own()
         return read_export(self.spark, path, rows.schema)
 
+    def export_folder(self, name: str) -> str:
+        """Where a whole export of this name lies: in its own place, or else on standby."""
+        for folder in (self.root / "exports" / name, self._standby(f"exports/{name}")):
+            if folder.is_complete():
+                return folder.path
+        raise FileNotFoundError(f"{self.root.path} has no whole export {name}")
+
     def sql(self, text: str) -> DataFrame:
         """Run Spark SQL against this warehouse's event fact and customer dimension."""
         named = [name for name in (EVENT_FACT_TABLE, CUSTOMER_TABLE) if name in text.lower()]

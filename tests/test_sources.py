@@ -7,6 +7,7 @@ from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartpath import schemas
@@ -232,3 +233,26 @@ def test_sql_never_answers_from_another_warehouse(spark, warehouse, tmp_path):
         other.sql(count)
     other.replace_event_fact(eight_sessions(spark).limit(0))
     assert (tuples(other.sql(count)), tuples(answer)) == ([(0,)], [(22,)])
+
+
+@pytest.mark.parametrize(("stopped_in", "readable"), [("standby", 3), ("ware house", 5)])
+def test_a_stopped_export_leaves_a_whole_one(spark, warehouse, stopped_in, readable):
+    def exported_rows():
+        return spark.read.csv(warehouse.export_folder("numbers"), header=True).count()
+
+    save, failing = DataFrameWriter.save, spark.sql("select string(raise_error('stop')) as id")
+
+    def save_or_stop(writer, path):
+        is_reached = path.endswith(f"{stopped_in}/exports/numbers")
+        save(failing.write.format("csv").mode("overwrite") if is_reached else writer, path)
+
+    warehouse.export_csv("numbers", spark.range(3))
+    for _ in range(2):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stop"):
+            patch.setattr(DataFrameWriter, "save", save_or_stop)
+            warehouse.export_csv("numbers", spark.range(5))
+        folders._MADE_BY_THIS_RUN.clear()
+        assert exported_rows() == readable
+    assert warehouse.export_csv("numbers", spark.range(7)).count() == exported_rows() == 7
+    left_behind = warehouse.root / "standby/exports/numbers"
+    assert spark.read.csv(left_behind.path, header=True).count() == 7
