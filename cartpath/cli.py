@@ -21,7 +21,7 @@ from cartpath.plans.scratch import materialize
 from cartpath.queries import catalog
 from cartpath.schemas import ORDERS, SHOP_TABLES
 from cartpath.session import build_session
-from cartpath.sources.csv_files import read_csv, read_lines, read_whole_files
+from cartpath.sources.csv_files import read_csv, read_lines
 from cartpath.sources.tables import read_events, read_raw_exports, read_table
 from cartpath.sources.warehouse import Warehouse
 from cartpath.streaming import live_tables, windows
@@ -117,7 +117,7 @@ def consolidate_logs(warehouse: Warehouse, data: str) -> None:
 @command
 def load_order_files(warehouse: Warehouse, files: str, rate: Decimal = INR_PER_BRL) -> None:
     """Load order files of differing layouts and convert their amounts to rupees."""
-    loads.load_order_files(warehouse, read_whole_files(warehouse.spark, files), rate)
+    loads.load_order_folder(warehouse, files, rate)
 
 
 @command

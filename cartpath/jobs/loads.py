@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpath.functions.money import INR_PER_BRL, Rate
-from cartpath.operators.csv_loads import parse_event_lines, parse_order_files
+from cartpath.operators.csv_loads import (
+    Checked,
+    parse_event_lines,
+    parse_order_files,
+    parse_order_lines,
+)
 from cartpath.operators.currency import convert_currency
 from cartpath.operators.orders import prepare_orders, table_counts
 from cartpath.operators.quality import check_events, control_totals
@@ -21,7 +26,7 @@ from cartpath.schemas import (
     RAW_PAYMENTS,
     SHOP_TABLES,
 )
-from cartpath.sources.csv_files import check_csv, read_csv
+from cartpath.sources.csv_files import check_csv, read_csv, read_lines_with_headers
 from cartpath.sources.warehouse import EVENT_FACT_TABLE, Warehouse, frees_scratch
 
 
@@ -99,7 +104,19 @@ def load_order_files(warehouse: Warehouse, files: DataFrame, rate: Rate = INR_PE
     Files and lines that cannot be read go to ``marketplace_order_rejects`` with their reason.
     """
     warehouse.protect(files)
-    accepted, rejected = parse_order_files(files)
+    return _store_orders(warehouse, parse_order_files(files), rate)
+
+
+@frees_scratch
+def load_order_folder(warehouse: Warehouse, path: str, rate: Rate = INR_PER_BRL) -> DataFrame:
+    """As :func:`load_order_files`, for the files at a path; a large one is shared among tasks."""
+    spark = warehouse.spark
+    warehouse.protect(spark.read.text(path))
+    return _store_orders(warehouse, parse_order_lines(read_lines_with_headers(spark, path)), rate)
+
+
+def _store_orders(warehouse: Warehouse, parsed: Checked, rate: Rate) -> DataFrame:
+    accepted, rejected = parsed
     orders = warehouse.replace_table("marketplace_orders", convert_currency(accepted, rate))
     rejects = warehouse.replace_table("marketplace_order_rejects", rejected)
     [(all_rejects, lines)] = rejects.agg(F.count("*"), F.count("line_no")).collect()

@@ -33,31 +33,35 @@ class Checked(NamedTuple):
     rejected: DataFrame
 
 
+def _header_problem() -> Column:
+    missing = F.array_except(F.lit(list(REQUIRED_ORDER_COLUMNS)), "header")
+    return F.when(F.size(missing) > 0, F.concat(F.lit("no column "), F.array_join(missing, ", ")))
+
+
 def _order_lines(files: DataFrame, large_file_bytes: int) -> DataFrame:
     """Each data line with its file's header, or one row with the reason for rejecting the file."""
-    header = F.col("header")
-    missing = F.array_except(F.lit(list(REQUIRED_ORDER_COLUMNS)), header)
-    file_problem = first_match(
-        [
-            (F.coalesce("content", F.lit("")) == "", "empty file"),
-            (F.size(missing) > 0, F.concat(F.lit("no column "), F.array_join(missing, ", "))),
-        ]
-    )
+    is_empty = F.coalesce("content", F.lit("")) == ""
+    file_problem = F.when(is_empty, "empty file").otherwise(_header_problem())
     first_line = F.split("content", _LINE_END, 2)[0]
     checked = files.withColumn("header", csv_fields(first_line)).withColumn("reason", file_problem)
 
     def lines_of(chosen: DataFrame) -> DataFrame:
         readable = F.when(F.col("reason").isNull(), F.split("content", _LINE_END))
         lines = chosen.select("*", F.posexplode_outer(readable).alias("at", "line")).drop("content")
-        return lines.where(F.col("at").isNull() | ((F.col("at") > 0) & (F.col("line") != "")))
+        numbered = lines.withColumn("line_no", F.col("at").cast("long") + 1).drop("at")
+        return numbered.where(F.col("reason").isNotNull() | _is_data_line())
 
     is_large = (F.octet_length("content") > large_file_bytes).eqNullSafe(True)
     pieces = piece_count(files.sparkSession)
     return lines_of(checked.where(~is_large)).unionByName(
-        lines_of(checked.where(is_large)).repartition(pieces, "file_id", "at")
+        lines_of(checked.where(is_large)).repartition(pieces, "file_id", "line_no")
     )
 
 
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & (F.col("line") != "")
+
+
 def parse_order_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Checked:
     """Read orders from whole files (``file_id``, ``file_name``, ``content``), each by its header.
 
@@ -65,7 +69,24 @@ def parse_order_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
     line if its quotes do not pair up or it has another number of fields than the header. Bad times
     and amounts become null.
     """
-    lines, header, fields = _order_lines(files, large_file_bytes), F.col("header"), F.col("fields")
+    return _parse_orders(_order_lines(files, large_file_bytes))
+
+
+def parse_order_lines(lines: DataFrame) -> Checked:
+    """As :func:`parse_order_files`, for files that come line by line and so may be of any size.
+
+    ``lines`` has ``file_id``, ``file_name``, the file's ``header``, ``line_no`` and ``line``.
+    """
+    is_readable = F.col("reason").isNull()
+    return _parse_orders(
+        lines.withColumn("reason", _header_problem())
+        .where(F.when(is_readable, _is_data_line()).otherwise(F.col("line_no") == 1))
+        .withColumns({name: F.when(is_readable, F.col(name)) for name in ("line_no", "line")})
+    )
+
+
+def _parse_orders(lines: DataFrame) -> Checked:
+    header, fields = F.col("header"), F.col("fields")
 
     def field(name: str) -> Column:
         return field_at(fields, (F.array_position(header, name) - 1).cast("int"))
@@ -86,7 +107,7 @@ def parse_order_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
         lines.withColumn("fields", csv_fields("line")).select(
             "file_id",
             "file_name",
-            (F.col("at") + 1).alias("line_no"),
+            "line_no",
             F.coalesce("reason", line_problem).alias("reason"),
             F.when(line_problem.isNotNull(), F.col("line")).alias("line"),
             *(column.alias(name) for name, column in order.items()),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cartpath.functions.columns import first_match, or_zero
-from cartpath.functions.csv_text import has_unbalanced_quotes
+from cartpath.functions.csv_text import csv_fields, has_unbalanced_quotes
 from cartpath.plans.ordered import with_position
+from cartpath.plans.scratch import materialize
 from cartpath.schemas import TEXT
 
 # Spark's defaults trim text, escape quotes with a backslash and cut times to milliseconds.
@@ -168,30 +169,59 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    text = spark.read.text(path, wholetext=whole_files)
+def _placed_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Each ``line`` with its file, its block, and a number that rises by one within the block."""
+    text = spark.read.text(path, lineSep=line_end)
     if text.isEmpty():
         raise FileNotFoundError(f"there is nothing to load in {path}")
-    return text
+    return text.select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("within_block"),
+        F.col("value").alias("line"),
+    )
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text file: ``file_id`` (a hash of its path), ``file_name`` and ``content``."""
-    return _read_text(spark, path, whole_files=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("content"),
+def read_lines_with_headers(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``line`` of some CSV files, which need not have the same columns.
+
+    Each comes with ``file_id`` (a hash of the path), ``file_name``, its ``line_no`` from 1, and the
+    fields of the file's first line as ``header``. Lines end in LF or CRLF. They are counted block
+    by block, so no task has to read a whole file.
+    """
+    # Stored, because a second scan may be cut into other blocks if executors have come or gone.
+    lines = materialize(_placed_lines(spark, path, "\n"))
+    block = ["file_path", "file_block_start"]
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    blocks = (
+        lines.groupBy(*block)
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("within_block").alias("last"),
+            F.min_by("line", "within_block").alias("opening"),
+        )
+        .select(
+            *block,
+            (F.sum("lines").over(so_far) - F.col("last")).alias("shift"),
+            csv_fields(_without_return(F.first("opening").over(so_far))).alias("header"),
+        )
+    )
+    return lines.join(materialize(blocks), block).select(
+        F.xxhash64("file_path").alias("file_id"),
+        "file_name",
+        "header",
+        (F.col("within_block") + F.col("shift")).alias("line_no"),
+        _without_return(F.col("line")).alias("line"),
     )
 
 
+def _without_return(line: Column) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of some text files, with a ``line_id`` that rises in reading order."""
-    lines = _read_text(spark, path, whole_files=False).select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("within_block"),
-        F.col("value").alias("line"),
-    )
+    lines = _placed_lines(spark, path)
     reading_order = ["file_path", "file_block_start", "within_block"]
     return with_position(lines, reading_order, "line_id").select("line_id", "file_name", "line")

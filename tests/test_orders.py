@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cartpath import schemas
 from cartpath.operators import currency, event_log, orders
-from cartpath.operators.csv_loads import parse_order_files
+from cartpath.operators.csv_loads import parse_order_files, parse_order_lines
+from cartpath.sources.csv_files import read_lines_with_headers
 from cartpath.sources.tables import read_table
 from tests.support.rows import LABELS, START, at, tuples
 
@@ -104,3 +105,24 @@ def test_spreading_the_lines_of_large_files_changes_nothing(spark, awkward_shop)
     in_place, spread = parse_order_files(files), parse_order_files(files, large_file_bytes=400)
     assert tuples(spread.accepted) == tuples(in_place.accepted)
     assert tuples(spread.rejected) == tuples(in_place.rejected)
+
+
+def test_files_read_in_small_blocks_load_as_whole_ones_do(spark, awkward_shop, tmp_path):
+    stored = read_table(spark, awkward_shop, "order_csv_files").where(F.col("content") != "")
+    endings = ["\n", "\r\n", "\n\n", ",surplus\n", "\r\r\n"]
+    lines = (f"2024-01-01 10:00:00,o\r{n},u{n}{endings[n % 5]}" for n in range(500))
+    contents = [row.content for row in stored.collect()] + ["order_id\n" + "o\n" * 900]
+    contents.append("order_timestamp,order_id,user_id\r\n" + "".join(lines))
+    files = [(number, f"{number}.csv", content) for number, content in enumerate(contents)]
+    for _, name, content in files:
+        (tmp_path / name).write_bytes(content.encode())
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        in_blocks = parse_order_lines(read_lines_with_headers(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = parse_order_files(spark.createDataFrame(files, ["file_id", "file_name", "content"]))
+    assert in_blocks.accepted.count() >= 400 and in_blocks.rejected.count() > 100
+    for ours, expected in zip(in_blocks, whole):
+        assert tuples(ours.drop("file_id")) == tuples(expected.drop("file_id"))
