@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from cartpath.functions.columns import one_row_each, record
 from cartpath.plans.scratch import materialize
 
+RECORDS_PER_ROW = 10_000
+
 _ANSWERS = ("response", "revisit", "resource")
 _COMPANIONS = ("request", "metadata")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """One row per capture: ``capture_id``, ``response`` and lists ``requests`` and ``metadata``.
 
     ``records`` needs ``record_id``, ``record_type`` and ``concurrent_to``. Each record is nested
@@ -21,7 +23,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     record. One that is linked to several responses appears with each. One whose response is missing
     still gets a row, with a null ``response``. Records that repeat an id count once, those without
     an id are told apart by their content, and types such as ``warcinfo`` belong to no capture.
+
+    ``part`` is 0, unless more than ``records_per_row`` records belong together, as when a crawler
+    links all its metadata to one record. Such a capture is dealt out over rows of about that many
+    records, numbered by ``part``, of which the first holds the response.
     """
+    if records_per_row < 1:
+        raise ValueError("a row holds at least one record")
     whole = F.struct("*")
     own_id = F.coalesce("record_id", F.sha2(F.to_json(whole), 256))
     nested = materialize(
@@ -30,14 +38,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .dropDuplicates(["id"])
     )
     is_answer = F.col("record.record_type").isin(*_ANSWERS)
-    missing_answer = F.when(~is_answer, F.get("record.concurrent_to", 0))
-    capture_id = F.coalesce("capture_id", missing_answer, "id").alias("capture_id")
+    memberships = materialize(_memberships(nested, is_answer))
+    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("id"), "parts")).otherwise(0)
     return (
-        nested.join(_memberships(nested, is_answer), "id", "left")
-        .groupBy(capture_id)
+        nested.join(_with_part_counts(memberships, records_per_row), "id", "left")
+        .groupBy(F.coalesce("capture_id", "id").alias("capture_id"), part.alias("part"))
         .agg(F.collect_list("record").alias("records"))
         .select(
             "capture_id",
+            "part",
             F.get(_of_type(*_ANSWERS), 0).alias("response"),
             _of_type("request").alias("requests"),
             _of_type("metadata").alias("metadata"),
@@ -49,18 +58,30 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add ``original``, the capture that holds the payload.
 
     That is the one a revisit refers to, or null if it is not among these; any other capture is its
-    own original. The records need the column ``refers_to``.
+    own original. Of a capture in parts, a revisit gets the first. The records need the column
+    ``refers_to``.
     """
-    captures = materialize(captures.select("capture_id", "response", "requests", "metadata"))
+    columns = ("capture_id", "part", "response", "requests", "metadata")
+    captures = materialize(captures.select(*columns))
     is_revisit = F.col("response.record_type").eqNullSafe("revisit")
     complete = captures.where(~is_revisit).withColumn("original", F.struct("*"))
     refers_to_it = F.col("response.refers_to") == F.col("original.capture_id")
-    revisits = captures.where(is_revisit).join(complete.select("original"), refers_to_it, "left")
-    return complete.unionByName(revisits)
+    originals = complete.where(F.col("part") == 0).select("original")
+    return complete.unionByName(captures.where(is_revisit).join(originals, refers_to_it, "left"))
+
+
+def _with_part_counts(memberships: DataFrame, records_per_row: int) -> DataFrame:
+    """Add ``parts``, the number of rows for a capture that is too large for one; else null."""
+    parts = F.ceil((F.count("*") + 1) / records_per_row).alias("parts")
+    crowded = memberships.groupBy("capture_id").agg(parts).where(F.col("parts") > 1)
+    return memberships.join(materialize(crowded), "capture_id", "left")
 
 
 def _memberships(nested: DataFrame, is_answer: Column) -> DataFrame:
-    """The ``capture_id`` of each linked request or metadata record, by its ``id``."""
+    """Each ``capture_id`` of every request and metadata record, by its ``id``.
+
+    A record whose links reach no response is filed under the first id it names, or else its own.
+    """
     named = nested.select("id", F.explode("record.concurrent_to").alias("other"))
     backwards = record(id=F.col("other"), other=F.col("id"))
     links = named.select(one_row_each([F.struct("id", "other"), backwards]))
@@ -78,7 +99,12 @@ def _memberships(nested: DataFrame, is_answer: Column) -> DataFrame:
         .join(direct.toDF("other", "capture_id"), "other")
         .select("id", "capture_id")
     )
-    return direct.union(indirect.distinct())
+    capture_id = F.coalesce("capture_id", F.get("record.concurrent_to", 0), "id")
+    return (
+        nested.where(~is_answer)
+        .join(direct.union(indirect.distinct()), "id", "left")
+        .select("id", capture_id.alias("capture_id"))
+    )
 
 
 def _of_type(*types: str) -> Column:

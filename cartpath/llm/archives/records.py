@@ -6,6 +6,7 @@ Files are streamed, one per task at a time, so memory depends on the largest rec
 import base64
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -35,6 +36,9 @@ _CRLF = "\r\n"
 _GZIP_CONTAINER = 31
 _BUFFER_BYTES = 1 << 20
 
+# The end of the chunk before, a size in hexadecimal digits, and optional extensions (RFC 9112).
+_CHUNK_HEAD = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
+
 
 def named_fields(fields: dict[str, Column | str]) -> Column:
     """Lines of ``name: value``; null values are left out and line breaks percent-encoded."""
@@ -79,8 +83,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ``*.warc`` and ``*.warc.gz`` files at a path.
 
     An HTTP message is split into ``start_line``, ``fields`` and ``payload``, and a block of named
-    fields into ``fields``; names are in lower case. The payload's size and digest are measured,
-    not taken from the headers. A malformed or truncated file is an error.
+    fields into ``fields``; names are in lower case. A body that was sent in chunks is joined, but
+    its content encoding stays. The payload's size and digest are measured, not taken from the
+    headers. A malformed or truncated file is an error.
     """
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
     spread = files.select("path").repartition(piece_count(spark))
@@ -147,6 +152,20 @@ def _parse_fields(content: bytes) -> dict[str, str]:
     return fields
 
 
+def _without_chunking(body: bytes) -> bytes:
+    """The chunks of a body, joined. A body that is not a whole series of chunks stays as it is.
+
+    Some crawlers store it joined already, yet keep the header that announces chunks.
+    """
+    chunks, position = [], 0
+    while head := _CHUNK_HEAD.match(body, position):
+        if not (size := int(head[1], 16)):
+            return b"".join(chunks)
+        position = head.end() + size
+        chunks.append(body[head.end() : position])
+    return body
+
+
 def _as_row(headers: dict[str, str], block: bytes) -> dict[str, Any]:
     content_type, start_line, fields = headers.get("content-type", ""), None, {}
     if content_type.startswith("application/http"):
@@ -155,6 +174,8 @@ def _as_row(headers: dict[str, str], block: bytes) -> dict[str, Any]:
         head, _, block = block.partition(blank_line)
         start_line = first_line.strip().decode("utf-8", "replace")
         fields = _parse_fields(head[len(first_line) :])
+        if fields.get("transfer-encoding", "").lower().endswith("chunked"):
+            block = _without_chunking(block)
     elif content_type.startswith("application/warc-fields"):
         fields = _parse_fields(block)
     concurrent = headers.get("warc-concurrent-to")

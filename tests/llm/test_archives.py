@@ -112,6 +112,42 @@ def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path)
     ]
 
 
+@pytest.mark.parametrize("hub", ["response", "warcinfo"])
+def test_a_record_that_hundreds_link_to_is_dealt_out_over_rows(spark, tmp_path, hub):
+    notes = [record("metadata", n, "WARC-Concurrent-To: <hub>") for n in range(600)]
+    again = record("revisit", "again", "WARC-Refers-To: <hub>")
+    (tmp_path / "crowd.warc").write_bytes(b"".join([record(hub, "hub"), again, *notes]))
+    captures = assemble_captures(read_records(spark, str(tmp_path)), records_per_row=100)
+
+    revisit, *parts = resolve_revisits(captures).orderBy("capture_id", "part").collect()
+    assert (revisit.part, revisit.original.capture_id, revisit.original.part) == (0, "<hub>", 0)
+    assert [(row.capture_id, row.part) for row in parts] == [("<hub>", n) for n in range(7)]
+    assert [row.part for row in parts if row.response] == ([0] if hub == "response" else [])
+    assert max(len(row.metadata) for row in parts) < 150
+    nested = sorted(note.record_id for row in parts for note in row.metadata)
+    assert nested == sorted(f"<{n}>" for n in range(600))
+
+
+def test_chunks_are_joined_only_where_announced_and_whole(spark, tmp_path):
+    chunked = b"4;note=x\r\nWiki\r\nA\r\n\r\n0\r\npedia\r\n0\r\nExpires: never\r\n\r\n"
+    cases = {
+        "whole": (b"Chunked", chunked, b"Wiki\r\n0\r\npedia"),
+        "empty": (b"chunked", b"0\r\n\r\n", b""),
+        "joined-already": (b"chunked", b"face\nto face", b"face\nto face"),
+        "cut-off": (b"chunked", chunked[:22], chunked[:22]),
+        "unannounced": (b"identity", chunked, chunked),
+    }
+    http = "Content-Type: application/http"
+    head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: %s\r\n\r\n"
+    records = (
+        record("response", name, http, block=head % coding + body)
+        for name, (coding, body, _) in cases.items()
+    )
+    (tmp_path / "chunks.warc").write_bytes(b"".join(records))
+    payloads = dict(read_records(spark, str(tmp_path)).select("record_id", "payload").collect())
+    assert payloads == {f"<{name}>": payload for name, (_, _, payload) in cases.items()}
+
+
 @pytest.mark.parametrize("damage", [slice(-8), slice(1, None)])
 def test_a_damaged_file_is_an_error(spark, tmp_path, damage):
     (tmp_path / "cut.warc").write_bytes(record("resource", "a", block=b"0123456789")[damage])
