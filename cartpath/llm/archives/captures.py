@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.columns import one_row_each, record
+from cartpath.llm.support.rows import one_row_per
 from cartpath.plans.scratch import materialize
 
 RECORDS_PER_ROW = 10_000
@@ -21,8 +22,9 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     Crawlers disagree on which record names which, so a concurrent-to link counts in both
     directions, and a record may also belong to a response through another request or metadata
     record. One that is linked to several responses appears with each. One whose response is missing
-    still gets a row, with a null ``response``. Records that repeat an id count once, those without
-    an id are told apart by their content, and types such as ``warcinfo`` belong to no capture.
+    still gets a row, with a null ``response``. Of records that repeat an id, that with the least
+    hash counts. Those without an id are told apart by their content, and types such as ``warcinfo``
+    belong to no capture.
 
     ``part`` is 0, unless more than ``records_per_row`` records belong together, as when a crawler
     links all its metadata to one record. Such a capture is dealt out over rows of about that many
@@ -32,11 +34,9 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
         raise ValueError("a row holds at least one record")
     whole = F.struct("*")
     own_id = F.coalesce("record_id", F.sha2(F.to_json(whole), 256))
-    nested = materialize(
-        records.where(F.col("record_type").isin(*_ANSWERS, *_COMPANIONS))
-        .select(own_id.alias("id"), whole.alias("record"))
-        .dropDuplicates(["id"])
-    )
+    wanted = records.where(F.col("record_type").isin(*_ANSWERS, *_COMPANIONS))
+    identified = wanted.select(own_id.alias("id"), whole.alias("record"))
+    nested = materialize(one_row_per(identified, "id"))
     is_answer = F.col("record.record_type").isin(*_ANSWERS)
     memberships = materialize(_memberships(nested, is_answer))
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("id"), "parts")).otherwise(0)

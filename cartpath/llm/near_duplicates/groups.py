@@ -28,6 +28,7 @@ from cartpath.llm.support.documents import (
     restricted_to,
     without,
 )
+from cartpath.llm.support.rows import one_row_per
 from cartpath.llm.support.tasks import Columns, unused_name, with_computed
 from cartpath.plans.components import component_roots
 from cartpath.plans.scratch import materialize
@@ -62,8 +63,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each document that :func:`near_duplicate_groups` keeps.
 
-    Only documents that stand in several rows are aggregated. The others pass a plain join, which
-    Spark is free to split where one row is repeated millions of times.
+    Of a document that stands in several rows, the row with the least hash stays, whatever their
+    order. Only such documents are aggregated. The others pass a plain join, which Spark is free to
+    split where one row is repeated millions of times.
     """
     key, is_kept = unused_name(docs, "doc"), F.col("is_kept")
     exceptions = materialize(
@@ -73,7 +75,7 @@ def drop_near_duplicates(
         .where(~is_kept | (F.col("count") > 1))
     )
     keyed = docs.withColumn(key, document_key())
-    repeated = restricted_to(keyed, exceptions.where(is_kept).select(key)).dropDuplicates([key])
+    repeated = one_row_per(restricted_to(keyed, exceptions.where(is_kept).select(key)), key)
     return without(keyed, exceptions.select(key)).union(repeated).drop(key)
 
 
