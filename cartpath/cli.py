@@ -86,12 +86,6 @@ def _visits(warehouse: Warehouse, path: str | None) -> DataFrame | None:
     return warehouse.spark.read.parquet(path) if path else None
 
 
-def _parsed_once(warehouse: Warehouse, *exports: DataFrame) -> list[DataFrame]:
-    """Stored copies of CSV inputs that a job will scan several times."""
-    warehouse.protect(*exports)
-    return [materialize(rows) for rows in exports]
-
-
 @command
 def prepare_orders(
     warehouse: Warehouse, orders: str, payments: str, customers: str, multiline: bool = False
@@ -123,6 +117,7 @@ def load_order_files(warehouse: Warehouse, files: str, rate: Decimal = INR_PER_B
 @command
 def load_event_fact(warehouse: Warehouse, files: str) -> None:
     """Replace the event fact with the valid lines of some CSV files; quarantine the rest."""
+    warehouse.protect(files)
     loads.load_event_fact(warehouse, read_lines(warehouse.spark, files))
 
 
@@ -156,8 +151,9 @@ def refresh_warehouse(
         rows = read_csv(warehouse.spark, orders, ORDERS, multiline=multiline)
     else:
         rows = loads.read_prepared_orders(warehouse.spark, orders, rate, multiline)
-    [rows] = _parsed_once(warehouse, rows)
-    refresh.refresh_warehouse(warehouse, rows, _visits(warehouse, unpaid_sessions), lookback_days)
+    warehouse.protect(orders)
+    visits = _visits(warehouse, unpaid_sessions)
+    refresh.refresh_warehouse(warehouse, materialize(rows), visits, lookback_days)
 
 
 @command
@@ -172,8 +168,8 @@ def refresh_from_raw(
 ) -> None:
     """Rebuild the event fact and the customer dimension from the three raw exports."""
     exports = loads.read_raw_csv(warehouse.spark, orders, payments, customers, multiline)
-    exports = _parsed_once(warehouse, *exports)
-    refresh.refresh_from_raw_exports(warehouse, *exports, rate, lookback_days)
+    warehouse.protect(orders, payments, customers)
+    refresh.refresh_from_raw_exports(warehouse, *map(materialize, exports), rate, lookback_days)
 
 
 @command

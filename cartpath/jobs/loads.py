@@ -51,7 +51,7 @@ def prepare_order_export(
 ) -> DataFrame:
     """Join the three raw CSV exports into the export ``prepared_orders`` and return its rows."""
     exports = read_raw_csv(warehouse.spark, orders_csv, payments_csv, customers_csv, multiline)
-    warehouse.protect(*exports)
+    warehouse.protect(orders_csv, payments_csv, customers_csv)
     # Orders and customers are also sampled for hot keys, so they are parsed once and stored.
     orders, payments, customers = exports
     prepared = materialize(prepare_orders(materialize(orders), payments, materialize(customers)))
@@ -84,7 +84,7 @@ def stage_raw_exports(
         name: check_csv(warehouse.spark, path, SHOP_TABLES[name], multiline=True)
         for name, path in paths.items()
     }
-    warehouse.protect(*exports.values())
+    warehouse.protect(*paths.values())
     is_sound, totals, faults = F.col("reason").isNull(), [], []
     for name, export in exports.items():
         records, source = materialize(export), F.lit(name).alias("table_name")
@@ -110,9 +110,9 @@ def load_order_files(warehouse: Warehouse, files: DataFrame, rate: Rate = INR_PE
 @frees_scratch
 def load_order_folder(warehouse: Warehouse, path: str, rate: Rate = INR_PER_BRL) -> DataFrame:
     """As :func:`load_order_files`, for the files at a path; a large one is shared among tasks."""
-    spark = warehouse.spark
-    warehouse.protect(spark.read.text(path))
-    return _store_orders(warehouse, parse_order_lines(read_lines_with_headers(spark, path)), rate)
+    warehouse.protect(path)
+    lines = read_lines_with_headers(warehouse.spark, path)
+    return _store_orders(warehouse, parse_order_lines(lines), rate)
 
 
 def _store_orders(warehouse: Warehouse, parsed: Checked, rate: Rate) -> DataFrame:

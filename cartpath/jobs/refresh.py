@@ -32,7 +32,7 @@ def export_event_log(
 ) -> DataFrame:
     """Backfill the event log for a CSV of orders, export it as CSV and return its rows."""
     orders = read_csv(warehouse.spark, orders_csv, ORDERS, multiline=multiline)
-    warehouse.protect(orders, unpaid_sessions)
+    warehouse.protect(orders_csv, unpaid_sessions)
     orders = materialize(orders)
     exported = warehouse.export_csv(EVENT_FACT_TABLE, build_event_log(orders, unpaid_sessions))
     warehouse.write_report("build_event_log", **log_size(orders, unpaid_sessions).first().asDict())
@@ -48,7 +48,7 @@ def export_customer_segments(
 ) -> DataFrame:
     """Score the buyers in a CSV of events, export the dimension as CSV and return its rows."""
     events = read_csv(warehouse.spark, events_csv, EVENT_FACT, multiline=multiline)
-    warehouse.protect(events)
+    warehouse.protect(events_csv)
     scored = rfm_segments(materialize(scoring_extract(events)), lookback_days)
     exported = warehouse.export_csv(CUSTOMER_TABLE, scored)
     sizes = dict(scored.groupBy("Customer_Segment").count().collect())

@@ -58,8 +58,8 @@ def read_csv(
 
     Records may end in LF or CRLF, and blank lines are skipped. A record of the wrong width and an
     unreadable value are errors, and so is a missing column, unless it is ``optional`` and then left
-    out. ``multiline`` allows line breaks inside quotes, at the cost of a shuffle. Either way a
-    large file is shared among tasks.
+    out. ``multiline`` allows line breaks inside quotes, at the cost of a stored copy and a shuffle.
+    Either way a large file is shared among tasks.
     """
     fields = _read_fields(spark, path, multiline, mode="FAILFAST")
     present = _present_fields(fields, schema, optional, path)
@@ -130,12 +130,8 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     are counted block by block, so no task has to read a whole file.
     """
     block = ["file_path", "file_block_start"]
-    lines = spark.read.text(path, lineSep="\n").select(
-        *(f"_metadata.{name}" for name in block),
-        F.monotonically_increasing_id().alias("within_block"),
-        "value",
-        has_unbalanced_quotes("value").cast("long").alias("flips"),
-    )
+    flips = has_unbalanced_quotes("line").cast("long")
+    lines = _stored_lines(spark.read.text(path, lineSep="\n"), flips=flips)
     earlier_blocks = Window.partitionBy("file_path").orderBy("file_block_start")
     carried = (
         lines.groupBy(*block)
@@ -151,29 +147,33 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         }
     )
     is_whole = (F.col("flips") == 0) & (F.col("flips_before") % 2 == 0)
-    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "within_block", "value")))
+    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "within_block", "line")))
     joined = (
         placed.where(~is_whole)
         .groupBy("file_path", F.floor(F.col("flips_before") / 2))
         .agg(
             F.bool_or("is_header").alias("is_header"),
-            F.array_join(parts["value"], "\n").alias("value"),
+            F.array_join(parts["line"], "\n").alias("line"),
         )
     )
     return (
         placed.where(is_whole)
-        .select("is_header", "value")
-        .union(joined.select("is_header", "value"))
-        .where(F.col("value").rlike(r"\S"))
-        .select("is_header", F.rtrim("value", F.lit("\r")).alias("record"))
+        .select("is_header", "line")
+        .union(joined.select("is_header", "line"))
+        .where(F.col("line").rlike(r"\S"))
+        .select("is_header", F.rtrim("line", F.lit("\r")).alias("record"))
     )
 
 
-def _placed_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Each ``line`` with its file, its block, and a number that rises by one within the block."""
+def _read_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     text = spark.read.text(path, lineSep=line_end)
     if text.isEmpty():
         raise FileNotFoundError(f"there is nothing to load in {path}")
+    return text
+
+
+def _placed_lines(text: DataFrame) -> DataFrame:
+    """Each ``line`` with its file, its block, and a number that rises by one within the block."""
     return text.select(
         "_metadata.file_path",
         "_metadata.file_name",
@@ -183,6 +183,15 @@ def _placed_lines(spark: SparkSession, path: str, line_end: str | None = None) -
     )
 
 
+def _stored_lines(text: DataFrame, **derived: Column) -> DataFrame:
+    """Placed lines for several passes.
+
+    Spark sizes blocks by the number of cores, so a second scan of the files may be cut elsewhere
+    if executors have come or gone.
+    """
+    return materialize(_placed_lines(text).withColumns(derived))
+
+
 def read_lines_with_headers(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``line`` of some CSV files, which need not have the same columns.
 
@@ -190,8 +199,7 @@ def read_lines_with_headers(spark: SparkSession, path: str) -> DataFrame:
     fields of the file's first line as ``header``. Lines end in LF or CRLF. They are counted block
     by block, so no task has to read a whole file.
     """
-    # Stored, because a second scan may be cut into other blocks if executors have come or gone.
-    lines = materialize(_placed_lines(spark, path, "\n"))
+    lines = _stored_lines(_read_text(spark, path, "\n"))
     block = ["file_path", "file_block_start"]
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     blocks = (
@@ -222,6 +230,6 @@ def _without_return(line: Column) -> Column:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of some text files, with a ``line_id`` that rises in reading order."""
-    lines = _placed_lines(spark, path)
+    lines = _placed_lines(_read_text(spark, path))
     reading_order = ["file_path", "file_block_start", "within_block"]
     return with_position(lines, reading_order, "line_id").select("line_id", "file_name", "line")

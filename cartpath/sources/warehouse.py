@@ -63,9 +63,10 @@ class Warehouse:
         """A new warehouse in the shared scratch folder, which lasts until Spark exits."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def protect(self, *inputs: DataFrame | None) -> None:
-        """Name inputs of a job; from now on no output that holds them is replaced."""
-        self._inputs += [rows for rows in inputs if rows is not None]
+    def protect(self, *inputs: DataFrame | str | None) -> None:
+        """Name input tables or paths; from now on no output that holds them is replaced."""
+        tables = (self.spark.read.text(one) if isinstance(one, str) else one for one in inputs)
+        self._inputs += [rows for rows in tables if rows is not None]
 
     def replace_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()

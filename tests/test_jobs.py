@@ -365,3 +365,16 @@ def test_erasure_leaves_no_trace_of_a_person_even_after_a_stop(spark, warehouse,
         "forget me" in str(pq.ParquetFile(file).read().to_pylist())
         for file in root.rglob("*.parquet")
     )
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("load-order-files", "marketplace_orders"), ("load-event-fact", "event_line_quarantine")],
+)
+def test_a_load_spares_input_files_that_lie_in_its_output(run, tmp_path, name, table):
+    file = tmp_path / "ware house" / table / "part-0.csv"
+    file.parent.mkdir(parents=True)
+    file.write_text("order_id,user_id,order_timestamp\no,u,\n")
+    with pytest.raises(ValueError, match="holds input"):
+        run(name, "--files", file.parent)
+    assert file.exists()

@@ -256,3 +256,16 @@ def test_a_stopped_export_leaves_a_whole_one(spark, warehouse, stopped_in, reada
     assert warehouse.export_csv("numbers", spark.range(7)).count() == exported_rows() == 7
     left_behind = warehouse.root / "standby/exports/numbers"
     assert spark.read.csv(left_behind.path, header=True).count() == 7
+
+
+def test_multiline_files_are_cut_into_blocks_only_once(spark, tmp_path):
+    path, ids = tmp_path / "customers.csv", [(f"c\n{n}\n", f"u{n}") for n in range(300)]
+    records = (f'"{customer}",{user}\n' for customer, user in ids)
+    path.write_text(",".join(schemas.RAW_CUSTOMERS.names) + "\n" + "".join(records))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    try:
+        customers = read_csv(spark, str(path), schemas.RAW_CUSTOMERS, multiline=True)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert not any(file.endswith(".csv") for file in customers.inputFiles())
+    assert sorted(tuples(customers)) == sorted(ids)
