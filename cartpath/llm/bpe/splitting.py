@@ -1,12 +1,26 @@
 """Cutting texts into pre-tokens, the pieces that no merge crosses."""
 
-from collections.abc import Iterator
+import sys
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 
-from cartpath.llm.support.texts import as_strings
+from cartpath.llm.support.arrays import offsets_of, run_starts
+from cartpath.llm.support.texts import Texts, as_strings, code_points
+
+# The customary split into contractions, words, numbers, punctuation and white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_LETTER, _NUMBER, _WHITE, _OTHER = range(4)
+
+# Unicode has letters, numbers and white space in its first four planes only.
+_SCRIPT_PLANES = 4
+
+# In UTF-8, every byte of a character but the first starts with these two bits.
+_CONTINUATION_BITS = 0b10
 
 # The letters and numbers that Unicode added after version 16. The tiktoken library counts them as
 # unassigned, so they must not join words here either, or its ids and ours would differ.
@@ -31,12 +45,61 @@ def _character_class(code_points: str) -> str:
 _RECENT = regex.compile(_character_class(_RECENT_CODE_POINTS))
 
 
-def pre_tokens_of(texts: pa.Array, pattern: regex.Pattern) -> Iterator[list[str]]:
-    """The pattern's matches in each text, by the character classes of Unicode 16."""
-    has_recent = pc.match_substring_regex(texts.cast(pa.large_string()), _RECENT.pattern)
-    for text, needs_masking in zip(as_strings(texts), has_recent.to_pylist()):
-        if needs_masking:
-            matches = pattern.finditer(_RECENT.sub(_PRIVATE_USE, text))
-            yield [text[match.start() : match.end()] for match in matches]
-        else:
-            yield pattern.findall(text)
+def pre_tokens_of(texts: pa.Array, pattern: regex.Pattern) -> tuple[pa.Array, np.ndarray]:
+    """The pattern's matches laid end to end as bytes, and the offsets that cut them into texts.
+
+    Character classes are those of Unicode 16. The customary pattern looks at no more than a few
+    neighbouring characters, so it is applied to all of them at once; others go through ``regex``.
+    """
+    strings = as_strings(texts)
+    if pattern.pattern == SPLIT_PATTERN:
+        return _customary_matches(strings)
+    matches = [pa.array(_matches(text, pattern), pa.large_binary()) for text in strings]
+    offsets = offsets_of([len(own) for own in matches])
+    return pa.chunked_array(matches, pa.large_binary()).combine_chunks(), offsets
+
+
+def _matches(text: str, pattern: regex.Pattern) -> list[str]:
+    masked = _RECENT.sub(_PRIVATE_USE, text)
+    return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+
+def _customary_matches(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    joined, borders = "".join(texts), offsets_of([len(text) for text in texts])
+    opens = _match_starts(code_points(joined), borders)
+    data = np.frombuffer(joined.encode(), np.uint8)
+    opening_bytes = np.zeros(len(data), bool)
+    opening_bytes[data >> 6 != _CONTINUATION_BITS] = opens
+    matches = Texts(data, np.append(np.flatnonzero(opening_bytes), len(data)))
+    return matches.to_arrow(), np.searchsorted(np.flatnonzero(opens), borders)
+
+
+def _match_starts(codes: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """A mask of the characters at which a match of the customary pattern begins."""
+    kinds, is_border = _character_kinds()[codes], np.zeros(len(codes) + 1, bool)
+    is_border[borders] = True
+    opens = is_border | np.append(run_starts(kinds), True)
+
+    # The last of some white space stands alone, but a plain space leads what follows it.
+    last_white = np.flatnonzero((kinds == _WHITE) & opens[1:] & ~is_border[1:])
+    opens[last_white], opens[last_white + 1] = True, codes[last_white] != ord(" ")
+
+    apostrophes = np.flatnonzero((codes == ord("'")) & opens[:-1])
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for step, letter in enumerate(ending, 1):
+            found = found[~is_border[found + step]]
+            found = found[codes[found + step] == ord(letter)]
+        opens[found + 1], opens[found + 1 + len(ending)] = False, True
+    return opens[:-1]
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each code point, whether it is a letter, a number, white space or something else."""
+    characters = _RECENT.sub(_PRIVATE_USE, "".join(map(chr, range(_SCRIPT_PLANES << 16))))
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, run in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE, r"\s+")):
+        for match in regex.finditer(run, characters):
+            kinds[match.start() : match.end()] = kind
+    return kinds

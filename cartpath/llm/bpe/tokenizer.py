@@ -1,9 +1,6 @@
 """Encoding documents to token ids, and decoding them again."""
 
 import base64
-import itertools
-from array import array
-from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
@@ -13,15 +10,12 @@ import regex
 from pyspark.sql import DataFrame
 
 from cartpath.llm.bpe.merging import MergeTable, merge_pre_tokens
-from cartpath.llm.bpe.splitting import pre_tokens_of
+from cartpath.llm.bpe.splitting import SPLIT_PATTERN, pre_tokens_of
 from cartpath.llm.support.arrays import list_array
 from cartpath.llm.support.files import resolve
 from cartpath.llm.support.tasks import Columns, slices, with_computed
 from cartpath.llm.support.texts import Texts
 
-# The customary split into contractions, words, numbers, punctuation and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Every executor gets a copy of the vocabulary.
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -52,14 +46,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        numbers = defaultdict(itertools.count().__next__)
-        occurrences, offsets = array("i"), [0]
-        for pre_tokens in pre_tokens_of(texts, self._pattern):
-            occurrences.extend(map(numbers.__getitem__, pre_tokens))
-            offsets.append(len(occurrences))
-        distinct = pa.array(list(numbers), pa.large_string()).cast(pa.large_binary())
-        numbers.clear()
-        encoded = self._encode_pre_tokens(distinct).take(np.asarray(occurrences))
+        pre_tokens, offsets = pre_tokens_of(texts, self._pattern)
+        numbered = pre_tokens.dictionary_encode()
+        encoded = self._encode_pre_tokens(numbered.dictionary).take(numbered.indices)
         return list_array(encoded.offsets.to_numpy()[offsets], encoded.values)
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:

@@ -3,17 +3,20 @@
 import base64
 import os
 import random
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartpath.llm import queries
 from cartpath.llm.bpe.merging import RankBitmap
-from cartpath.llm.bpe.tokenizer import SPLIT_PATTERN, Tokenizer, decode, encode
+from cartpath.llm.bpe.splitting import SPLIT_PATTERN, pre_tokens_of
+from cartpath.llm.bpe.tokenizer import Tokenizer, decode, encode
 from tests.llm.prose import prose, sha256
 
 
@@ -42,6 +45,16 @@ def test_characters_of_every_script_are_split_as_the_library_splits_them(tokeniz
     assert [text for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{L}{1,2}|\P{L}"])
+def test_all_short_texts_are_split_into_the_matches_of_the_pattern(pattern):
+    compiled = regex.compile(pattern)
+    texts = ["".join(text) for size in range(6) for text in product(" \n'lreé1", repeat=size)]
+    texts += ["I'm", "'d've", "'t", "'s", "'S", "it", "'", "s"]
+    pre_tokens, offsets = pre_tokens_of(pa.array(texts), compiled)
+    found = pa.ListArray.from_arrays(offsets, pre_tokens.cast(pa.string()))
+    assert found.to_pylist() == list(map(compiled.findall, texts))
+
+
 def test_the_bitmap_gives_ranks_in_rising_order():
     ranks, bitmap = random.Random(0).sample(range(300_000), 2000), RankBitmap(300_000)
     for rank in ranks:
