@@ -1,7 +1,7 @@
 """Deleting from each document the blocks of lines that align with an earlier document.
 
-1. Lines are hashed. A rare line, or a long run of lines however common, is a *seed*: evidence that
-   two documents overlap. Short lines that many documents have, such as menus, are not.
+1. Lines are hashed. A line that is long enough to be deleted, or a long run of lines, is a *seed*:
+   evidence that two documents overlap, however many others have it too.
 2. Each holder of a seed is paired with its earliest holder only, so pairs grow as lines do.
 3. Each pair's line hashes are aligned by patience diff, and then the blocks that have moved.
 4. Aligned blocks are deleted from the later document. A line's earliest holder always keeps it.
@@ -23,7 +23,7 @@ from cartpath.llm.support.documents import KEY_TYPE, attach, doc_id_of, keyed_te
 from cartpath.llm.support.tasks import Columns, map_partitions, slices, unused_name, with_computed
 from cartpath.llm.support.texts import as_bytes
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import SALTS_PER_PARTITION, piece_count
+from cartpath.plans.skew import SALTS_PER_PARTITION, lookup_join, piece_count
 
 # Line hashes by rising line number.
 _Lines = dict[int, int]
@@ -33,13 +33,12 @@ _Lines = dict[int, int]
 class LineRules:
     """What pairs two documents, and what is worth deleting.
 
-    A line of ``block_bytes`` or more is rare if at most ``rare_documents`` hold it. Consecutive
-    lines of ``passage_bytes``, and whole texts, pair their holders however many there are.
+    Lines of ``block_bytes`` or more, consecutive lines of ``passage_bytes``, and whole texts pair
+    their holders however many there are.
     Aligned blocks below ``block_bytes`` are taken for coincidence and stay.
     """
 
     block_bytes: int = 30
-    rare_documents: int = 100
     passage_bytes: int = 200
 
 
@@ -59,44 +58,41 @@ def remove_aligned_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Dat
         keyed_texts(docs),
         partial(_hash_lines, rules=rules),
         ["text"],
-        "hashes array<long>, sizes array<int>,"
-        " seeds array<struct<seed: long, is_passage: boolean>>",
+        "hashes array<long>, sizes array<int>, seeds array<long>",
     )
     lines = materialize(hashed.drop("text").dropDuplicates(["doc"]))
-    blocks = _aligned_blocks(lines, materialize(_overlapping_pairs(lines, rules)), rules)
+    blocks = _aligned_blocks(lines, materialize(_overlapping_pairs(lines)), rules)
     per_document = blocks.groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("first", "last", "kept_in"))).alias("removed_blocks")
     )
     return _delete_blocks(attach(docs, materialize(per_document), "removed_blocks"))
 
 
-def _overlapping_pairs(lines: DataFrame, rules: LineRules) -> DataFrame:
-    """Each pair once, as the ``host`` that has more lines and the ``guest`` that has fewer."""
-    length = F.size("hashes").alias("length")
-    seeds = lines.select("doc", length, F.inline("seeds"))
-    holders = F.col("holders")
+def _overlapping_pairs(lines: DataFrame) -> DataFrame:
+    """Each pair once, as the ``host`` that has more lines and the ``guest`` that has fewer.
+
+    The holders of a very common seed are salted over all tasks.
+    """
+    seeds = lines.select("doc", F.size("hashes").alias("length"), F.explode("seeds").alias("seed"))
     earliest = (
         seeds.groupBy("seed")
         .agg(
             F.count("*").alias("holders"),
             F.min("doc").alias("earlier"),
-            F.bool_or("is_passage").alias("is_passage"),
+            F.min_by("length", "doc").alias("earlier_length"),
         )
-        .where((holders > 1) & (F.col("is_passage") | (holders <= rules.rare_documents)))
-        .select("seed", "earlier")
+        .where(F.col("holders") > 1)
+        .drop("holders")
     )
-    earlier_lengths = lines.select(F.col("doc").alias("earlier"), length.alias("earlier_length"))
     is_longer = F.col("length") > F.col("earlier_length")
     return (
-        seeds.join(materialize(earliest), "seed")
+        lookup_join(seeds, materialize(earliest), ["seed"])
         .where(F.col("doc") > F.col("earlier"))
-        .select("doc", "length", "earlier")
-        .distinct()
-        .join(earlier_lengths, "earlier")
         .select(
             F.when(is_longer, F.col("doc")).otherwise(F.col("earlier")).alias("host"),
             F.when(is_longer, F.col("earlier")).otherwise(F.col("doc")).alias("guest"),
         )
+        .distinct()
     )
 
 
@@ -142,15 +138,15 @@ def _hash_lines(texts: pa.Array, rules: LineRules) -> Columns:
     for text in as_bytes(texts):
         lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
         hashes, sizes = list(map(_hash, lines)), list(map(len, lines))
-        seeds = {line: False for line, size in zip(hashes, sizes) if size >= rules.block_bytes}
+        seeds = {line for line, size in zip(hashes, sizes) if size >= rules.block_bytes}
         offsets = [0, *accumulate(sizes)]
         for first, offset in enumerate(offsets[:-1]):
             stop = bisect_left(offsets, offset + rules.passage_bytes)
             if stop < len(offsets) or first == 0:
-                seeds[_hash(b"\n".join(lines[first:stop]))] = True
+                seeds.add(_hash(b"\n".join(lines[first:stop])))
         columns["hashes"].append(hashes)
         columns["sizes"].append(sizes)
-        columns["seeds"].append(list(seeds.items()))
+        columns["seeds"].append(list(seeds))
     return columns
 
 

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from string import ascii_letters
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,18 +73,30 @@ def test_rare_lines_in_any_order_stay_only_with_their_first_holder(documents):
     assert texts_after(documents(list(map(page, before)))) == list(map(page, after))
 
 
-def test_a_common_short_line_pairs_nothing_but_common_passages_and_copies_do(documents):
+def test_common_lines_passages_and_copies_stay_only_with_their_first_holder(documents):
     menu, passage, copy = page("m"), page("abcdef"), page("k")
     own = [prose(8, n) for n in range(60)]
     texts = [
         f"{shared}\n{own.pop()}" for shared in (menu, passage) for _ in range(30)
     ] + [copy] * 30
-    found = texts_after(documents(texts), LineRules(rare_documents=5))
-    assert found[:31] == texts[:31]
+    found = texts_after(documents(texts))
+    assert (found[0], found[30]) == (texts[0], texts[30])
+    assert found[1:30] == [text.removeprefix(f"{menu}\n") for text in texts[1:30]]
     assert found[31:60] == [text.removeprefix(f"{passage}\n") for text in texts[31:60]]
     assert found[60:] == [copy] + [""] * 29
 
 
+@pytest.mark.parametrize("holders", [100, 101, 3000])
+def test_a_line_goes_however_many_documents_hold_it(documents, holders):
+    before, after = [], []
+    for size in (30, 53, 199):
+        shared = "x" * size
+        own = [prose(8, (size, number)) for number in range(holders)]
+        before += [f"{line}\n{shared}" for line in own]
+        after += [f"{own[0]}\n{shared}", *own[1:]]
+    assert texts_after(documents(before)) == after
+
+
 def test_the_sample_corpus_loses_its_repeated_long_lines_and_no_first_occurrence(
     spark, sample_corpus, sample_rows
 ):
@@ -95,7 +108,7 @@ def test_the_sample_corpus_loses_its_repeated_long_lines_and_no_first_occurrence
         return found
 
     def surplus(found):
-        return sum(len(ids) - 1 for line, ids in found.items() if len(line) >= 200)
+        return sum(len(ids) - 1 for line, ids in found.items() if len(line) >= 30)
 
     before = holders(sample_rows("documents", "doc_id", "text"))
     after = holders(queries.deduplicated_lines(spark, sample_corpus).collect())
