@@ -1,13 +1,13 @@
 """Deleting from each document the blocks of lines that align with an earlier document.
 
-1. Lines are hashed. A line that is long enough to be deleted, or a long run of lines, is a *seed*:
-   evidence that two documents overlap, however many others have it too.
+1. Lines are hashed. The shortest runs of lines that are large enough to be deleted are *seeds*, as
+   are long runs: evidence that two documents overlap, however many others have them too.
 2. Each holder of a seed is paired with its earliest holder only, so pairs grow as lines do.
 3. Each pair's line hashes are aligned by patience diff, and then the blocks that have moved.
 4. Aligned blocks are deleted from the later document. A line's earliest holder always keeps it.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,8 +33,8 @@ _Lines = dict[int, int]
 class LineRules:
     """What pairs two documents, and what is worth deleting.
 
-    Lines of ``block_bytes`` or more, consecutive lines of ``passage_bytes``, and whole texts pair
-    their holders however many there are.
+    One or more consecutive lines of ``block_bytes`` pair their holders however many there are. So
+    do those of ``passage_bytes`` and whole texts, which lets a long passage go in one piece.
     Aligned blocks below ``block_bytes`` are taken for coincidence and stay.
     """
 
@@ -138,7 +138,8 @@ def _hash_lines(texts: pa.Array, rules: LineRules) -> Columns:
     for text in as_bytes(texts):
         lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
         hashes, sizes = list(map(_hash, lines)), list(map(len, lines))
-        seeds = {line for line, size in zip(hashes, sizes) if size >= rules.block_bytes}
+        runs = _shortest_runs(sizes, rules.block_bytes)
+        seeds = {_hash(b"\n".join(lines[first:stop])) for first, stop in runs}
         offsets = [0, *accumulate(sizes)]
         for first, offset in enumerate(offsets[:-1]):
             stop = bisect_left(offsets, offset + rules.passage_bytes)
@@ -150,6 +151,19 @@ def _hash_lines(texts: pa.Array, rules: LineRules) -> Columns:
     return columns
 
 
+def _shortest_runs(sizes: list[int], least: int) -> set[tuple[int, int]]:
+    """Start and stop of the shortest runs of ``least`` bytes that begin, or end, at each line.
+
+    Any block of that size is covered by such runs within it. Its last lines may begin none.
+    """
+    offsets, runs = [0, *accumulate(sizes)], set()
+    for line in range(len(sizes)):
+        after = line + 1
+        runs.add((line, bisect_left(offsets, offsets[line] + least, lo=after)))
+        runs.add((bisect_right(offsets, offsets[after] - least, hi=after) - 1, after))
+    return {(first, stop) for first, stop in runs if first >= 0 and stop <= len(sizes)}
+
+
 def _align_visits(batches: Iterator[pa.RecordBatch], rules: LineRules) -> Iterator[Columns]:
     host, places = {}, {}
     for batch in slices(batches):
@@ -193,7 +207,37 @@ def _repeated_blocks(
     in_order = patience_matches(list(later.values()), list(earlier.values()))
     aligned = blocks_among([(ours[a], theirs[b]) for a, b in in_order])
     blocks = blocks_among(with_moved(later, earlier, list(chain.from_iterable(aligned))))
-    return [(block[0][0], block[-1][0]) for block in blocks]
+    spans = [(block[0][0], block[-1][0]) for block in blocks]
+    leftover = later.keys() - {line for block in blocks for line, _ in block}
+    if leftover:
+        spans += _overlooked_blocks(later, earlier, leftover, sizes, rules)
+    return spans
+
+
+def _overlooked_blocks(
+    later: _Lines, earlier: _Lines, leftover: set[int], sizes: list[int], rules: LineRules
+) -> list[tuple[int, int]]:
+    """The first and last line of the shared blocks that hold ``leftover`` lines.
+
+    An alignment gives each line one partner, and so can tear a block whose short lines recur.
+    """
+    size_of = {line: sizes[number] for number, line in later.items()}
+
+    def runs_in(side: _Lines) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
+        for _, stretch in groupby(enumerate(side), lambda item: item[1] - item[0]):
+            numbers, lines = zip(*((number, side[number]) for _, number in stretch))
+            for first, stop in _shortest_runs([size_of[line] for line in lines], rules.block_bytes):
+                yield numbers[first:stop], lines[first:stop]
+
+    wanted = sorted(run for run in runs_in(later) if not leftover.isdisjoint(run[0]))
+    held = {lines for _, lines in runs_in(earlier)} if wanted else set()
+    blocks = []
+    for first, last in ((numbers[0], numbers[-1]) for numbers, lines in wanted if lines in held):
+        if blocks and first <= blocks[-1][1]:
+            blocks[-1] = blocks[-1][0], max(last, blocks[-1][1])
+        else:
+            blocks.append((first, last))
+    return blocks
 
 
 def _unbroken_runs(matches: list[Match]) -> Iterator[list[Match]]:

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 from string import ascii_letters
 
 import pytest
@@ -97,6 +98,32 @@ def test_a_line_goes_however_many_documents_hold_it(documents, holders):
     assert texts_after(documents(before)) == after
 
 
+def test_a_block_of_short_lines_goes_from_thirty_bytes_on(documents):
+    enough, too_small = "aaaaaaaaaa\nbbbbbbbbbb\ncccccccccc", "dddddddddd\neeeeeeeeee\nfffffffff"
+    before = [f"p\n{enough}\nq", f"r\n{enough}\ns", f"t\n{too_small}\nu", f"v\n{too_small}\nw"]
+    assert texts_after(documents(before)) == [before[0], "r\ns", *before[2:]]
+
+
+def test_short_lines_go_with_a_long_one_whose_first_holder_lacks_them(documents):
+    before = ["a", "xa}", "ya}", "{av", "{aw"]
+    after = ["a", "x}", "y", "{v", "w"]
+    assert texts_after(documents(list(map(page, before)))) == list(map(page, after))
+
+
+def test_exactly_the_lines_in_a_large_enough_run_of_an_earlier_document_go(documents):
+    chance = random.Random(0)
+    choices = [name * size for name, size in zip("abcdefgh", (1, 4, 7, 10, 10, 15, 29, 30))]
+    before = [chance.choices(choices, k=chance.randint(1, 25)) for _ in range(200)]
+    seen, after = set(), []
+    for lines in before:
+        spans = combinations(range(len(lines) + 1), 2)
+        runs = {(a, b): tuple(lines[a:b]) for a, b in spans if len("".join(lines[a:b])) >= 30}
+        gone = {number for span, run in runs.items() if run in seen for number in range(*span)}
+        after.append("\n".join(line for number, line in enumerate(lines) if number not in gone))
+        seen.update(runs.values())
+    assert texts_after(documents(list(map("\n".join, before)))) == after
+
+
 def test_the_sample_corpus_loses_its_repeated_long_lines_and_no_first_occurrence(
     spark, sample_corpus, sample_rows
 ):
