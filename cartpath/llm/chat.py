@@ -12,7 +12,7 @@ restores it. Roles are percent-encoded.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.functions.columns import record
@@ -42,19 +42,34 @@ def format_conversations(
     Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``: the UTF-8 offsets, ends
     exclusive, of each text of the trained role. A segment covers ``turns_per_segment`` turn
     numbers, so an ordinary conversation is one row and an endless one is spread over many tasks.
-    Segments concatenate to the whole conversation.
+    Segments concatenate to the whole conversation, and a message runs on across them. A segment
+    that starts within a message lacks its header, and names its role as ``continued_role``.
 
     A null text or role is empty. Turns without a number form a last segment, numbered null. Ties go
     by role and then text, and repeated rows all stay. Rows without ``conv_id`` form a conversation
     of their own. Other columns are ignored, and an empty table gives no rows.
     """
     fields = record(turn=F.col("turn"), role=_or_empty("role"), text=_or_empty("text"))
-    in_order = F.sort_array(F.collect_list(fields))
+    segment = segment_number(turns_per_segment).alias("segment")
+    placed = turns.select("conv_id", segment, fields.alias("fields"))
+    in_order = F.sort_array(F.collect_list("fields"))
     pieces = F.flatten(F.transform(_once(in_order, _messages), lambda m: _pieces(m, trained_role)))
-    text = F.array_join(F.col("pieces.text"), "")
-    segments = turns.groupBy("conv_id", segment_number(turns_per_segment).alias("segment"))
-    return segments.agg(pieces.alias("pieces")).select(
-        "conv_id", "segment", text.alias("formatted"), _loss_spans("pieces").alias("loss_spans")
+    # The seams travel with the turns, since a join would shuffle the texts a second time.
+    segments = (
+        placed.unionByName(_seams(placed), allowMissingColumns=True)
+        .groupBy("conv_id", "segment")
+        .agg(
+            pieces.alias("pieces"),
+            F.max("continued_role").alias("continued_role"),
+            F.bool_or("stays_open").alias("stays_open"),
+        )
+    )
+    return segments.withColumn("pieces", _opened_at_seams(F.col("pieces"))).select(
+        "conv_id",
+        "segment",
+        F.array_join(F.col("pieces.text"), "").alias("formatted"),
+        _loss_spans("pieces").alias("loss_spans"),
+        "continued_role",
     )
 
 
@@ -63,8 +78,15 @@ def segment_number(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
     return F.call_function("div", F.col("turn"), F.lit(turns_per_segment))
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of every turn that went into a formatted sequence."""
+def parse_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of every turn that went into a formatted sequence.
+
+    To read a single segment of a longer conversation, pass its ``continued_role`` too.
+    """
+    if continued_role is not None:
+        body = F.substr(formatted, F.lit(len(TURN_BREAK) + 1))
+        headed = F.concat(_header(continued_role), body)
+        formatted = F.when(continued_role.isNull(), formatted).otherwise(headed)
 
     def turns_of(message: Column) -> Column:
         header_and_body = F.split(_replace(message, MESSAGE_END, ""), "\n", 2)
@@ -92,6 +114,34 @@ def texts_under_mask(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _seams(placed: DataFrame) -> DataFrame:
+    """The segments that share a message with a neighbour: ``continued_role`` and ``stays_open``."""
+    place = F.struct("fields.turn", "fields.role")
+    edges = placed.groupBy("conv_id", "segment").agg(
+        F.min(place)["role"].alias("first"), F.max(place)["role"].alias("last")
+    )
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
+    first, last = F.col("first"), F.col("last")
+    return edges.select(
+        "conv_id",
+        "segment",
+        F.when(F.lag(last).over(in_order) == first, first).alias("continued_role"),
+        (F.lead(first).over(in_order) == last).alias("stays_open"),
+    ).where(F.col("continued_role").isNotNull() | F.col("stays_open"))
+
+
+def _opened_at_seams(pieces: Column) -> Column:
+    """Swap a continued message's header for a turn break, and drop the end of one that goes on."""
+    turn_break = record(text=TURN_BREAK, trained=False)
+    opening = F.when(F.col("continued_role").isNull(), pieces[0]).otherwise(turn_break)
+    rest = F.slice(pieces, 2, F.size(pieces) - F.when(F.col("stays_open"), 2).otherwise(1))
+    return F.concat(F.array(opening), rest)
+
+
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(MESSAGE_START), F.url_encode(role), F.lit("\n"))
+
+
 def _messages(turns: Column) -> Column:
     """Gather each run of adjacent turns of one role into its ``role`` and ``texts``."""
     numbers = F.sequence(F.lit(0), F.size(turns))
@@ -111,7 +161,7 @@ def _messages(turns: Column) -> Column:
 
 def _pieces(message: Column, trained_role: str) -> Column:
     """The markers and texts of a message in order, each saying whether it is trained on."""
-    header = F.concat(F.lit(MESSAGE_START), F.url_encode(message["role"]), F.lit("\n"))
+    header = _header(message["role"])
 
     def introduced(text: Column, number: Column) -> Column:
         marker = F.when(number == 0, header).otherwise(TURN_BREAK)

@@ -166,7 +166,7 @@ def _read_back(segments: DataFrame) -> DataFrame:
     part = record(
         is_unnumbered=segment.isNull(),
         segment=segment,
-        lines=F.transform(chat.parse_turns(formatted), as_lines),
+        lines=F.transform(chat.parse_turns(formatted, F.col("continued_role")), as_lines),
         trained=F.array_join(chat.texts_under_mask(formatted, F.col("loss_spans")), ""),
         chars=F.length(formatted),
     )

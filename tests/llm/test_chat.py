@@ -78,6 +78,35 @@ def test_an_endless_conversation_is_formatted_in_bounded_segments(turns_of):
     assert_round_trip(turns_of, [*rows, (2, 0, "assistant", "<|" * 500_000)])
 
 
+def test_a_message_runs_on_across_segments(turns_of):
+    # Made-up turns, on both sides of a boundary, far apart, and without a number.
+    rows = [(1, turn, "assistant", text) for turn, text in zip((4095, 4096, 10**9, None), "abcd")]
+    whole = "<|im_start|>assistant\na<|im_sep|>b<|im_sep|>c<|im_sep|>d<|im_end|>\n"
+    [report] = conversation_report(turns_of(rows)).collect()
+    assert (report.n_turns, report.loss_chars, report.formatted_chars) == (4, 4, len(whole))
+
+
+def test_the_size_of_segments_changes_neither_the_text_nor_the_mask(turns_of):
+    # Made-up turns with random roles and gaps in their numbers.
+    chance = random.Random(0)
+    rows = [
+        (conv_id, turn, chance.choice(["assistant", "a b", None]), chance.choice(["", "é<|", "x"]))
+        for conv_id in (None, *range(20))
+        for turn in chance.sample([None, *range(-5, 15)], 12)
+    ]
+
+    def joined(turns_per_segment):
+        segments = format_conversations(turns_of(rows), "assistant", turns_per_segment).collect()
+        found = {}
+        for row in sorted(segments, key=lambda row: (row.segment is None, row.segment)):
+            text, mask = found.get(row.conv_id, (b"", []))
+            spans = [(len(text) + start, len(text) + stop) for start, stop in row.loss_spans]
+            found[row.conv_id] = text + row.formatted.encode(), mask + spans
+        return found
+
+    assert joined(1) == joined(3) == joined(100)
+
+
 def test_no_python_runs_and_an_empty_table_gives_no_rows(spark, sample_corpus):
     turns = spark.read.parquet(f"{sample_corpus}/conversations.parquet")
     plan = conversation_report(turns)._jdf.queryExecution().executedPlan().toString()
