@@ -25,6 +25,7 @@ from cartpath.functions.stages import (
 from cartpath.operators.ranking import distribution, percentile
 from cartpath.plans.ordered import running_totals
 from cartpath.plans.scratch import materialize
+from cartpath.plans.sizing import tasks_for
 from cartpath.plans.skew import join_ignoring_copies
 from cartpath.plans.successors import with_next
 
@@ -62,22 +63,24 @@ def next_event_audit(events: DataFrame) -> DataFrame:
     )
 
 
-def _stage_events(events: DataFrame, *carried: str) -> DataFrame:
+def _stage_events(events: DataFrame, *carried: str, tasks: int | None = None) -> DataFrame:
     """Timed stage events with ``next_stage_no``; those at the same time are in funnel order."""
     staged = events.where(
         is_any_stage() & F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
     ).withColumn("stage_no", stage_number())
-    ordered = with_next(staged, "session_id", ["event_timestamp", "stage_no", *carried])
+    ordered = with_next(staged, "session_id", ["event_timestamp", "stage_no", *carried], tasks)
     return ordered.withColumn("next_stage_no", F.col("next.stage_no"))
 
 
-def stage_steps(events: DataFrame) -> DataFrame:
+def stage_steps(events: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each session's distinct timed stage events, with ``stage_no`` and ``next_stage_no``.
 
-    A long session comes in several pieces, numbered along its order by ``piece``.
+    A long session comes in several pieces, numbered along its order by ``piece``. If there is
+    none, repartitioning by session among the same number of ``tasks`` costs no further shuffle.
     """
     this_step = F.struct("session_id", "event_timestamp", "stage_no")
-    return _stage_events(events).where(~F.col("next").eqNullSafe(this_step)).drop("next")
+    staged = _stage_events(events, tasks=tasks)
+    return staged.where(~F.col("next").eqNullSafe(this_step)).drop("next")
 
 
 def stage_transitions(events: DataFrame) -> DataFrame:
@@ -89,10 +92,12 @@ def stage_transitions(events: DataFrame) -> DataFrame:
     # A piece has at most twenty kinds of move, so a whole session may meet in one task from there.
     by_first_use = Window.partitionBy("session_id").orderBy("first_at", "stage_no")
     same_origin = Window.partitionBy("from_stage")
+    tasks = tasks_for(events)
     return (
-        stage_steps(events)
+        stage_steps(events, tasks)
         .groupBy("session_id", "piece", "stage_no", "next_stage_no")
         .agg(F.count("*").alias("times"), F.min("event_timestamp").alias("first_at"))
+        .repartition(tasks, "session_id")
         .withColumn("opens", F.row_number().over(by_first_use) == 1)
         .groupBy("session_id", "stage_no", "next_stage_no")
         .agg(F.sum("times").alias("times"), F.bool_or("opens").alias("opens"))

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from cartpath.plans.literals import as_json, json_literal
 from cartpath.plans.scratch import materialize
+from cartpath.plans.sizing import task_count
 from cartpath.plans.skew import piece_count, repeat_rows
 
 CUTS_PER_PARTITION = 4
@@ -25,15 +26,16 @@ class HotGroupCuts:
     """Where to cut the ascending, nulls-first ``order`` of the groups that are too large.
 
     ``keys`` is a literal array of the rows at which a new piece begins. It is empty if no group
-    is hot, and its size depends on the number of shuffle partitions, not on the data.
+    is hot, and has a few entries at most for each shuffle partition or each of the ``tasks``.
     ``has_hot_row`` tells whether the copies of one row alone would fill a piece.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         self.row_key = F.struct(*by, *order)
         rows = rows.select(*by, *order)
-        wanted = CUTS_PER_PARTITION * piece_count(rows.sparkSession)
         row_count = max(rows.count(), 1)
+        self.tasks = task_count(rows.sparkSession, row_count)
+        wanted = CUTS_PER_PARTITION * max(piece_count(rows.sparkSession), self.tasks)
         sample_size = min(row_count, wanted * SAMPLES_PER_CUT)
         stride = math.ceil(sample_size / wanted)
         in_order = F.sort_array(F.collect_list(self.row_key))
@@ -63,23 +65,30 @@ class HotGroupCuts:
         return rows.drop("_row_key")
 
 
-def with_next(rows: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
+def with_next(
+    rows: DataFrame, by: str, order: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """The columns ``by`` and ``order`` of every row, with its successor in the group.
 
     Adds ``next``, a struct of the successor's columns that is null at the group's end, and
     ``piece``, which rises along the order. Aggregating on ``by`` and ``piece`` first keeps a hot
     group spread, and normally needs no further shuffle. ``rows`` is read more than once and must
-    be the same each time.
+    be the same each time. The number of ``tasks`` follows that of the rows unless it is given.
     """
     cuts = HotGroupCuts(rows, [by], order)
+
+    def in_pieces(table: DataFrame) -> DataFrame:
+        key = [by, "piece"] if cuts.count else [by]
+        return cuts.with_piece(table).repartition(tasks or cuts.tasks, *key)
+
     next_in_piece = F.lead(cuts.row_key).over(Window.partitionBy(by, "piece").orderBy(*order))
     # Pieces begin at real rows, so the row after a piece's last one is already known.
     next_cut = F.get(cuts.keys, F.col("piece"))
     successor = F.coalesce(next_in_piece, F.when(next_cut[by].eqNullSafe(F.col(by)), next_cut))
     if not cuts.has_hot_row:
-        return cuts.with_piece(rows.select(by, *order)).withColumn("next", successor)
+        return in_pieces(rows.select(by, *order)).withColumn("next", successor)
 
-    counted = cuts.with_piece(rows.groupBy(by, *order).count()).withColumn("next", successor)
+    counted = in_pieces(rows.groupBy(by, *order).count()).withColumn("next", successor)
     own_copy = F.when(F.col("copy_no") < F.col("count"), cuts.row_key)
     restored = repeat_rows(counted, "count").withColumn("next", F.coalesce(own_copy, "next"))
     return restored.drop("count", "copy_no")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from cartpath.plans import sizing
 from cartpath.session import build_session
 from cartpath.sources.warehouse import Warehouse
 from tests.support.awkward_shop import write_awkward_shop, write_empty_shop
@@ -60,3 +61,10 @@ def empty_shop(tmp_path_factory):
 def warehouse(spark, tmp_path):
     """An empty warehouse, in a folder whose name needs escaping in a URI."""
     return Warehouse(spark, str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def rows_per_task(monkeypatch):
+    """So few rows to a task that a small table needs more tasks than there are partitions."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    return sizing.ROWS_PER_TASK

@@ -75,6 +75,17 @@ def eight_sessions(spark: SparkSession) -> DataFrame:
     return log(spark, rows)
 
 
+def long_log(spark: SparkSession, size: int, crowd: int = 0) -> DataFrame:
+    """One event a minute in sessions ``VCKP``; the first ``crowd`` share a session and a user."""
+    number = F.col("id")
+    owner = F.when(number < crowd, -1).otherwise(F.floor(number / len(STAGES)))
+    time = F.lit(str(START)).cast("timestamp_ntz") + F.lit(timedelta(minutes=1)) * number
+    stage = F.get(F.lit(list(STAGES)), (number % len(STAGES)).cast("int"))
+    values = [number, owner, owner, time, stage, F.lit(1), F.lit("app"), time]
+    typed = zip(values, EVENT_DELIVERIES, strict=True)
+    return spark.range(size).select(*(v.cast(f.dataType).alias(f.name) for v, f in typed))
+
+
 def awkward_offers(deliveries: DataFrame) -> list[DataFrame]:
     """All rows in parts: the newest first, cut right through equal times, and one part twice."""
     is_new, is_even = F.year("received_at") >= 2024, F.hash("*") % 2 == 0

@@ -12,7 +12,8 @@ from cartpath.operators.chances import stage_conversion_chances
 from cartpath.operators.visits import sessionize_by_inactivity
 from cartpath.sources.tables import read_events
 from tests.support.compare import assert_same_rows
-from tests.support.rows import at, eight_sessions, event, journey, log, tuples
+from tests.support.rows import at, eight_sessions, event, journey, log, long_log, tuples
+from tests.support.tasks import load_of
 
 
 def test_the_next_row_test_flags_a_paid_loop_and_misses_a_stalled_checkout(spark):
@@ -24,6 +25,19 @@ def test_a_path_is_whole_across_the_pieces_of_a_long_session(spark):
     assert tuples(paths) == [("VCK" * 200 + "P", 1, 1.0, 3, 1)]
 
 
+@pytest.mark.parametrize("crowd", [0, 8000], ids=["short sessions", "hot session"])
+def test_transitions_of_a_long_log_are_counted_in_small_tasks(spark, rows_per_task, crowd):
+    events, found = long_log(spark, 24_000, crowd), []
+    load = load_of(spark, lambda: found.extend(journeys.stage_transitions(events).collect()))
+    assert load.fullest_task < 3 * rows_per_task
+    sessions = (24_000 - crowd) // 4 + bool(crowd)
+    expected = dict.fromkeys(pairwise(STAGES), (6000, sessions))
+    expected |= dict.fromkeys([("Start", STAGES.view), (PAYMENT, "Exit")], (sessions, sessions))
+    if crowd:
+        expected[PAYMENT, STAGES.view] = crowd // 4 - 1, 1
+    assert {row[:2]: row[2:4] for row in found} == expected
+
+
 def chances_by_linear_algebra(events):
     steps = defaultdict(set)
     for row in events:
