@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartpath.functions.clock import MICROSECOND, MINUTE, since_epoch
 from cartpath.functions.stages import CART, PAYMENT, is_stage
 from cartpath.plans.scratch import materialize
+from cartpath.plans.sizing import tasks_for
 from cartpath.plans.skew import hot_keys, is_hot, join_ignoring_copies
 
 _VISIT = ["user_id", "visit_no"]
@@ -27,9 +28,10 @@ def sessionize_by_inactivity(events: DataFrame, timeout: timedelta = 30 * MINUTE
         is_stage(PAYMENT).alias("paid"),
         "cart_value_inr",
     )
-    hot = hot_keys(activity, ["user_id"])
+    tasks = tasks_for(events)
+    hot = hot_keys(activity, ["user_id"], tasks)
     is_shared = is_hot(["user_id"], hot)
-    visits = _visits_user_by_user(activity.where(~is_shared), timeout)
+    visits = _visits_user_by_user(activity.where(~is_shared), timeout, tasks)
     if hot:
         visits = visits.unionByName(_visits_slot_by_slot(activity.where(is_shared), timeout))
     return visits.select(
@@ -50,13 +52,13 @@ def _with_visit_no(stretches: DataFrame, timeout: timedelta) -> DataFrame:
     return opening.withColumn("visit_no", F.sum("opens").over(timeline))
 
 
-def _visits_user_by_user(activity: DataFrame, timeout: timedelta) -> DataFrame:
+def _visits_user_by_user(activity: DataFrame, timeout: timedelta, tasks: int) -> DataFrame:
     """For users who fit into a task: one shuffle, after which everything is local."""
     # A second distinct count in the aggregate would shuffle again; a rank does not.
     by_session = Window.partitionBy(*_VISIT).orderBy(F.asc_nulls_last("session_id"))
     session_no = F.when(F.col("session_id").isNull(), 0).otherwise(F.dense_rank().over(by_session))
     return (
-        _with_visit_no(activity, timeout)
+        _with_visit_no(activity.repartition(tasks, "user_id"), timeout)
         .withColumn("session_no", session_no.cast("long"))
         .groupBy(*_VISIT)
         .agg(

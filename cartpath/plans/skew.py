@@ -30,9 +30,12 @@ def piece_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Hashes of the keys, null included, that would fill over half a shuffle partition alone."""
-    halves = 2 * piece_count(rows.sparkSession)
+def hot_keys(rows: DataFrame, key: Sequence[str], tasks: int = 1) -> HotKeys:
+    """Hashes of the keys, null included, that would fill over half a shuffle partition alone.
+
+    Pass ``tasks`` if the rows may be dealt to more partitions than the session's.
+    """
+    halves = 2 * max(piece_count(rows.sparkSession), tasks)
     counters = sorted([*_SKETCH_SIZES, _COUNTERS_PER_HOT_KEY * halves])[1]
     top = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(halves), F.lit(counters))
     [(row_count, busiest)] = rows.sample(SKETCHED_SHARE, seed=0).agg(F.count("*"), top).collect()

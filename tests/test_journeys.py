@@ -86,6 +86,16 @@ def test_a_pause_of_exactly_the_timeout_continues_the_visit(spark, copies):
     ]
 
 
+@pytest.mark.parametrize("crowd", [0, 1200], ids=["ordinary users", "user beyond one task"])
+def test_visits_of_a_long_log_are_found_in_small_tasks(spark, rows_per_task, crowd):
+    events, found = long_log(spark, 24_000, crowd), []
+    load = load_of(spark, lambda: found.extend(sessionize_by_inactivity(events).collect()))
+    assert load.fullest_task < 3 * rows_per_task
+    expected = Counter({4: (24_000 - crowd) // 4, crowd: int(crowd > 0)})
+    assert Counter(visit.event_count for visit in found) == expected
+    assert {(visit.visit_no, visit.source_sessions) for visit in found} == {(1, 1)}
+
+
 def test_a_burst_excludes_its_sixtieth_second_and_counts_an_event_once(spark):
     def burst(session, last):
         times = [at(seconds=second) for second in range(29)] + [last]
