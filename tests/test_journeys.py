@@ -63,6 +63,16 @@ def test_pay_chances_solve_the_markov_chain(spark, request, shop):
     assert_same_rows(stage_conversion_chances(events).collect(), expected)
 
 
+@pytest.mark.parametrize("crowd", [0, 8000], ids=["short sessions", "hot session"])
+def test_pay_chances_of_a_long_log_are_found_in_small_tasks(spark, rows_per_task, crowd):
+    events, found = long_log(spark, 24_000, crowd), []
+    load = load_of(spark, lambda: found.extend(stage_conversion_chances(events).collect()))
+    assert load.fullest_task < 3 * rows_per_task
+    sessions = (24_000 - crowd) // 4 + bool(crowd)
+    expected = [(stage, sessions, 1.0) for stage in ("Start", *STAGES[:-1])]
+    assert sorted(row[1:] for row in found) == sorted(expected)
+
+
 def test_an_unreachable_payment_has_a_chance_of_exactly_zero(spark):
     rows = journey("loops", "u", "VCVCV", 1) + journey("pays", "u", "KPV", 1)
     chances = stage_conversion_chances(log(spark, rows))
