@@ -16,8 +16,9 @@ from cartpath.operators.csv_loads import (
 from cartpath.operators.currency import convert_currency
 from cartpath.operators.orders import prepare_orders, table_counts
 from cartpath.operators.quality import check_events, control_totals
-from cartpath.plans.ordered import with_position
+from cartpath.plans.ordered import in_order, with_position
 from cartpath.plans.scratch import materialize
+from cartpath.plans.sizing import sort_task_count
 from cartpath.schemas import (
     EVENT_FACT,
     ORDERS,
@@ -163,14 +164,18 @@ def consolidate_event_logs(warehouse: Warehouse, logs: Mapping[str, DataFrame])
         log.select(*EVENT_FACT.names, "received_at", F.lit(name).alias("source"))
         for name, log in logs.items()
     ]
-    checked, passed = materialize(check_events(*labelled)), F.col("reason").isNull()
+    checked, passed = check_events(*labelled), F.col("reason").isNull()
+    counts = checked.groupBy("source").agg(F.count_if(passed), F.count_if(~passed)).collect()
+    tasks = sort_task_count(warehouse.spark, sum(stored for _, stored, _ in counts))
+
     warehouse.replace_table("event_log_quarantine", checked.where(~passed))
     winners = checked.where(passed).select(*EVENT_FACT.names)
-    laid_out = with_position(winners, ["session_id", "event_timestamp", "event_id"], "log_position")
+    log_order = ["session_id", "event_timestamp", "event_id"]
+    laid_out = with_position(winners, log_order, "log_position", tasks=tasks)
     fact = warehouse.replace_table(EVENT_FACT_TABLE, laid_out)
-    warehouse.export_csv(EVENT_FACT_TABLE, fact.orderBy("log_position").drop("log_position"))
+    exported = in_order(fact, ["log_position"], tasks).drop("log_position")
+    warehouse.export_csv(EVENT_FACT_TABLE, exported)
 
-    counts = checked.groupBy("source").agg(F.count_if(passed), F.count_if(~passed)).collect()
     outcomes = dict.fromkeys(logs, (0, 0)) | {source: figures for source, *figures in counts}
     warehouse.write_report(
         "consolidate_event_logs",

@@ -22,6 +22,9 @@ from cartpath.plans.scratch import materialize
 from cartpath.plans.skew import hot_keys, lookup_join, repeat_rows
 from cartpath.schemas import AMOUNT, EVENT_FACT, EVENT_TEXT_LIMITS, TEXT, TIME, TOTAL
 
+# Repeated event ids are marked in a bitmap of at most so many 64-bit words, which is broadcast.
+BITMAP_WORDS = 1 << 20
+
 
 def conform_events(events: DataFrame, *more: Column | str) -> DataFrame:
     """Give a log the event fact's columns and types, followed by ``more`` of its columns.
@@ -49,8 +52,49 @@ def check_events(*logs: DataFrame) -> DataFrame:
     A null amount becomes 0, whereas one that does not fit its type is a reason. Of the valid rows
     with one event id only the first received passes, ties going to the smallest values. So rows
     without a reason have unique ids and no nulls. Further columns pass through.
+
+    Valid rows whose id is certainly unique are neither shuffled nor stored. In return the logs are
+    read more than once, and must be the same each time.
     """
     checked = reduce(DataFrame.unionByName, map(_with_row_rules, logs))
+    screened = _with_id_screening(checked)
+    passes = F.col("reason").isNull() & ~F.col("_may_repeat")
+    clear = screened.where(passes).withColumn("reason", F.lit(None).cast(TEXT))
+    doubtful = screened.where(~passes).select(*checked.columns)
+    return clear.select(*checked.columns).unionByName(_with_repeats_named(doubtful))
+
+
+def _with_id_screening(checked: DataFrame) -> DataFrame:
+    """Add ``_may_repeat``: true for every id that several valid rows have, and for a few others.
+
+    The others share a bit of the bitmap with a repeated id. They cost work, but change no result.
+    """
+    id_hash = F.xxhash64("event_id")
+
+    def word_of(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+
+    def bit_of(hashed: Column) -> Column:
+        place = F.pmod(hashed, F.lit(64)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    bitmap = materialize(
+        checked.where(F.col("reason").isNull())
+        .groupBy(id_hash.alias("hash"))
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy(word_of(F.col("hash")).alias("_word"))
+        .agg(F.bit_or(bit_of(F.col("hash"))).alias("_bits"))
+    )
+    return (
+        checked.withColumn("_word", word_of(id_hash))
+        .join(F.broadcast(bitmap), "_word", "left")
+        .withColumn("_may_repeat", or_zero("_bits").bitwiseAND(bit_of(id_hash)) != 0)
+    )
+
+
+def _with_repeats_named(checked: DataFrame) -> DataFrame:
+    """Give a reason to all but the first of the valid rows that share an event id."""
     receipt = [name for name in checked.columns if name == "received_at"]
     precedence = F.struct(*receipt, *checked.drop("event_id", "reason", *receipt).columns)
     counted = materialize(checked.groupBy(*checked.columns).agg(F.count("*").alias("_copies")))

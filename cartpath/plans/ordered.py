@@ -70,13 +70,19 @@ def _sums_across_ranges(ranged: DataFrame, amounts: Sequence[str], by: Sequence[
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+def in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """The rows sorted into consecutive ranges: ``tasks`` of them, or as many as Spark chooses."""
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
+
+
+def with_position(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, tasks: int | None = None
+) -> DataFrame:
     """Number all rows without gaps from ``first``, at the cost of one sort."""
     # Within a task these ids are consecutive, so each range needs only a shift.
     counters = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
-    ranged = materialize(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(counters)
-    )
+    ranged = materialize(in_order(rows, order, tasks).withColumns(counters))
     earlier_ranges = Window.orderBy("_range").rowsBetween(*_EARLIER_ROWS)
     shift = first + or_zero(F.sum("rows").over(earlier_ranges)) - F.col("lowest")
     one_row_per_range = (

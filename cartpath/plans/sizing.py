@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 200_000
 
+# A plain sort holds its rows only once, and larger tasks write fewer files.
+SORTED_ROWS_PER_TASK = 1_000_000
+
 
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to occupy every core, and to give each about ``ROWS_PER_TASK`` rows at most."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
 
 
+def sort_task_count(spark: SparkSession, row_count: int) -> int:
+    """As :func:`task_count`, for rows that are only sorted and written."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / SORTED_ROWS_PER_TASK))
+
+
 def tasks_for(rows: DataFrame) -> int:
     """The :func:`task_count` of a table, which should be cheap to count."""
     return task_count(rows.sparkSession, rows.count())

@@ -136,3 +136,12 @@ def test_the_contract_names_repeated_ids_and_amounts_that_do_not_fit(spark):
         ("b", 2, 0, None),
         ("c", 1, None, "no valid cart_value_inr"),
     ]
+
+
+def test_unique_ids_pass_even_if_the_bitmap_of_repeats_is_full(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BITMAP_WORDS", 1)
+    rows = [event("s", "V") for _ in range(1000)]
+    checked = quality.check_events(log(spark, rows + rows[:600]))
+    expected = [(row[0], None) for row in rows]
+    expected += [(row[0], "repeated event_id") for row in rows[:600]]
+    assert tuples(checked, "event_id", "reason") == sorted(expected, key=lambda pair: pair[0])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cartpath import cli, schemas
-from cartpath.jobs import merges, retention
+from cartpath.jobs import loads, merges, retention
 from cartpath.operators.event_log import build_event_log
 from cartpath.operators.funnel import funnel_summary
 from cartpath.operators.rfm import rfm_base, rfm_segments
@@ -21,7 +21,8 @@ from cartpath.sources.csv_files import read_csv
 from cartpath.sources.tables import read_events, read_raw_exports
 from tests.support.compare import assert_matches_sql
 from tests.support.faults import run_with_stop, second_commit, stopped_write
-from tests.support.rows import at, awkward_offers, eight_sessions, event, log, tuples
+from tests.support.rows import at, awkward_offers, eight_sessions, event, log, long_log, tuples
+from tests.support.tasks import load_of
 
 RAW_EXPORTS = {
     "orders": """order_status,order_id,customer_id,order_purchase_timestamp
@@ -301,6 +302,18 @@ def test_consolidated_and_quarantined_events_add_up(spark, warehouse, run, awkwa
     assert exported == [event_id for _, event_id in tuples(fact, "log_position", "event_id")]
 
 
+def test_consolidation_stores_no_copies_of_the_log_to_find_repeats(spark, warehouse):
+    logs = {"tracked": long_log(spark, 10_000), "foreign": long_log(spark, 100)}
+    load = load_of(spark, lambda: loads.consolidate_event_logs(warehouse, logs))
+    # Shuffled: the ids' hashes and two sorts. Written: the sorted rows, the table and the export.
+    assert load.shuffled < 3.2 * 10_000
+    assert load.written < 3.2 * 10_000
+    assert warehouse.report("consolidate_event_logs") == {
+        "stored": {"tracked": 9900, "foreign": 100},
+        "quarantined": {"tracked": 100, "foreign": 0},
+    }
+
+
 def test_a_filter_on_the_event_type_changes_only_the_lost_value(spark, warehouse, run):
     with pytest.raises(FileNotFoundError):
         run("kpis")
