@@ -14,6 +14,7 @@ from cartpath.operators.orders import order_owners
 from cartpath.operators.quality import latest_deliveries
 from cartpath.operators.segment_changes import apply_differences, change_feed, dimension_differences
 from cartpath.plans.scratch import materialize
+from cartpath.plans.sizing import tasks_for
 from cartpath.plans.skew import join_matching_nulls
 from cartpath.schemas import EVENT_DELIVERIES
 from cartpath.sources.arrivals import MIN_BATCHES, Arrivals, not_yet_in
@@ -130,7 +131,7 @@ def refresh_daily_kpis(
     new, batch = not_yet_in(ledger, deliveries), len(ledger.batches())
     if not batch or not new.isEmpty():
         filing = {"event_date": date_of("event_timestamp"), "batch": F.lit(batch)}
-        ledger.append(batch, new.withColumns(filing))
+        ledger.append(batch, _in_date_ranges(new.withColumns(filing)))
         _measure_latest_batch(ledger, table)
 
     latest = int(table.batches()[-1])
@@ -141,6 +142,16 @@ def refresh_daily_kpis(
     return table.read().withColumn("refresh_action", action).drop("added_in", "refreshed_in")
 
 
+def _in_date_ranges(dated: DataFrame) -> DataFrame:
+    """Deal deliveries out by date, so that filing them sorts a bounded number in each task.
+
+    Rows that share both times are kept apart by the task that read them.
+    """
+    marked = dated.withColumn("_reader", F.spark_partition_id())
+    ranged = marked.repartitionByRange(tasks_for(dated), "event_date", "received_at", "_reader")
+    return ranged.drop("_reader")
+
+
 def _measure_latest_batch(ledger: BatchTable, table: BatchTable) -> None:
     """Measure afresh the dates in the ledger's last batch, unless the table has that batch."""
     batch = len(ledger.batches()) - 1

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cartpath.functions.clock import DAY, MICROSECOND, elapsed, from_epoch_micros, since_epoch
 from cartpath.plans.literals import constant
 from cartpath.plans.scratch import materialize
+from cartpath.plans.sizing import tasks_for
+from cartpath.plans.skew import hot_keys, is_hot, repeat_rows
 from cartpath.sources.batch_table import BatchTable
 
 MIN_BATCHES = 3
@@ -74,8 +76,20 @@ def not_yet_in(ledger: BatchTable, deliveries: DataFrame) -> DataFrame:
     """
     if not ledger.batches():
         return deliveries
-    held = ledger.read(near=deliveries.select("received_at")).select(*deliveries.columns)
-    return materialize(deliveries.exceptAll(held))
+    columns, balance = deliveries.columns, F.sum("_copies").alias("_copies")
+    held = ledger.read(near=deliveries.select("received_at")).select(*columns)
+    entries = deliveries.withColumn("_copies", F.lit(1)).unionByName(
+        held.withColumn("_copies", F.lit(-1))
+    )
+    # Unlike in ``exceptAll``, rows are dealt out first, so that no task counts a whole file's.
+    tasks = max(tasks_for(deliveries), tasks_for(held))
+    if hot := hot_keys(entries, columns, tasks):
+        crowded = is_hot(columns, hot)
+        counted = entries.where(crowded).groupBy(*columns).agg(balance)
+        entries = entries.where(~crowded).unionByName(counted)
+    balances = entries.repartition(tasks, *columns).groupBy(*columns).agg(balance)
+    surplus = balances.select(F.struct(*columns).alias("row"), "_copies").where("_copies > 0")
+    return repeat_rows(materialize(surplus), "_copies").select("row.*")
 
 
 def as_known_days_ago(deliveries: DataFrame, days: int) -> DataFrame:

@@ -46,6 +46,21 @@ def _as_key(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def _stand_ins(written: DataFrame, indexed: Sequence[str]) -> DataFrame:
+    """Rows with the same ranges of keys in each ``_folder``, each standing for some ``_rows``.
+
+    To find the least text of a group Spark sorts all rows, which it need not do for times. Within
+    a year these are in the order of their texts, so the ends of each year stand for the rest.
+    """
+    kinds = {kind for _, kind in written.select(*indexed).dtypes}
+    if not kinds <= {"date", "timestamp_ntz"}:
+        return written.withColumn("_rows", F.lit(1))
+    first = F.struct(F.count("*").alias("_rows"), *(F.min(n).alias(n) for n in indexed))
+    last = F.struct(F.lit(0).cast("long").alias("_rows"), *(F.max(n).alias(n) for n in indexed))
+    years = written.groupBy("_folder", *map(F.year, indexed))
+    return years.agg(F.array(first, last).alias("_ends")).select("_folder", F.inline("_ends"))
+
+
 class BatchTable:
     """The table at ``location``.
 
@@ -181,7 +196,8 @@ class BatchTable:
             filed.write.partitionBy(_PART).parquet(target.path)
         ranges = [F.array(F.min(_as_key(n)), F.max(_as_key(n))).alias(n) for n in self._indexed]
         written = self._read([attempt], rows.schema).select(_folder_of_row(), *self._indexed)
-        described = written.groupBy("_folder").agg(F.struct(F.count("*").alias("rows"), *ranges))
+        summary = F.struct(F.sum("_rows").alias("rows"), *ranges)
+        described = _stand_ins(written, self._indexed).groupBy("_folder").agg(summary)
         return {folder: figures.asDict() for folder, figures in described.collect()}
 
     def _expire(self) -> None:

@@ -391,3 +391,19 @@ def test_a_load_spares_input_files_that_lie_in_its_output(run, tmp_path, name, t
     with pytest.raises(ValueError, match="holds input"):
         run(name, "--files", file.parent)
     assert file.exists()
+
+
+@pytest.mark.parametrize("copies", [0, 3000], ids=["distinct rows", "hot row"])
+def test_a_long_log_is_refreshed_in_small_tasks(spark, warehouse, rows_per_task, copies):
+    def offer(size, copies):
+        again = log(spark, [event("s", "P", value=1, event_id="again")] * copies)
+        return long_log(spark, size, crowd=size).union(again)
+
+    merges.refresh_daily_kpis(warehouse, offer(12_000, copies))
+    grown, days = offer(16_000, copies + 2), []
+    load = load_of(
+        spark, lambda: days.extend(merges.refresh_daily_kpis(warehouse, grown).collect())
+    )
+    assert load.fullest_task < 3 * rows_per_task
+    assert sum(day.completed_gmv_inr for day in days) == 4000 + copies + 2
+    assert tuples(warehouse.table("daily_kpis_ledger"), *grown.columns) == tuples(grown)
