@@ -2,6 +2,7 @@
 
 1. Texts are cut into pieces by their anchors. A piece whose anchor is unique cannot hold a repeat.
 2. The others are dealt to shards so that equal windows meet, adjoining pieces as one passage.
+   A passage that recurs within a text, as in periodic text, travels once with all its offsets.
 3. Each shard's suffixes are sorted by external induction. Neighbours that share a whole window
    mark the repeats; hashes only decide where bytes are compared, never whether they are equal.
 4. The marked spans return to their documents and are cut out.
@@ -13,13 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.llm.repeats.anchors import anchored_pieces, crowded_anchors
 from cartpath.llm.repeats.external import Spool, Workspace
 from cartpath.llm.repeats.induced_sort import sorted_suffixes
-from cartpath.llm.support.arrays import merge_spans, run_starts
+from cartpath.llm.support.arrays import list_array, merge_spans, run_starts
 from cartpath.llm.support.documents import KEY_TYPE, attach, keyed_texts
 from cartpath.llm.support.tasks import Columns, map_partitions, slices, with_computed
 from cartpath.llm.support.texts import Texts, as_bytes
@@ -42,6 +43,8 @@ _STRETCH_BYTES = 1 << 16
 _SEPARATOR, _FIRST_BYTE = 1, 2
 _DIGEST_WORDS = 2
 
+_SPANS = "array<struct<start: long, stop: long>>"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -59,8 +62,8 @@ def remove_repeats(
     if window < 1:
         raise ValueError("a window has at least one byte")
     spans = _repeated_spans(keyed_texts(docs), window, memory_bytes)
-    gathered = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    schema = "removed_spans array<struct<start: long, stop: long>>"
+    gathered = spans.groupBy("doc").agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    schema = f"removed_spans {_SPANS}"
     merged = materialize(with_computed(gathered, _merge, ["spans"], schema).drop("spans"))
     marked = attach(docs, merged, "removed_spans")
     affected_text = F.when(F.size("removed_spans") > 0, F.col("text"))
@@ -70,23 +73,30 @@ def remove_repeats(
 
 
 def _repeated_spans(texts: DataFrame, window: int, memory_bytes: int) -> DataFrame:
-    """Possibly overlapping spans ``start`` to ``stop`` of repeated windows in each ``doc``."""
+    """Possibly overlapping ``spans`` of repeated windows, per ``doc`` and distinct passage."""
     spark = texts.sparkSession
     passages = materialize(_suspect_passages(texts, window))
     # Two copies of a passage prove as much as a million.
     copies = F.sequence(F.lit(1), F.least("count", F.lit(2)))
     shards = (
         passages.groupBy("shard", "digest", "passage")
-        .count()
+        .agg(F.sum(F.size("offsets")).alias("count"))
         .repartition(piece_count(spark), "shard")
         .select("digest", "passage", F.explode(copies))
     )
     search = partial(
         _search_shard, window=window, folder=scratch_path(spark, "queues"), memory=memory_bytes
     )
-    repeats = map_partitions(shards, search, "digest binary, start long, stop long")
+    repeats = map_partitions(shards, search, f"digest binary, spans {_SPANS}")
+
+    def spans_at(offset: Column) -> Column:
+        return F.transform(
+            "spans",
+            lambda span: F.struct(*((offset + span[end]).alias(end) for end in ("start", "stop"))),
+        )
+
     return passages.join(repeats, "digest").select(
-        "doc", *((F.col("offset") + F.col(name)).alias(name) for name in ("start", "stop"))
+        "doc", F.flatten(F.transform("offsets", spans_at)).alias("spans")
     )
 
 
@@ -116,7 +126,7 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
     return map_partitions(
         texts.join(materialize(suspects), "doc"),
         partial(_cut_passages, window=window),
-        f"doc {KEY_TYPE}, offset long, shard long, digest binary, passage binary",
+        f"doc {KEY_TYPE}, offsets array<long>, shard long, digest binary, passage binary",
     )
 
 
@@ -149,7 +159,10 @@ def _find_pieces(batches: Batches, window: int, crowded: np.ndarray) -> Iterator
 
 
 def _cut_passages(batches: Batches, window: int) -> Iterator[Columns]:
-    """Join adjoining pieces that rare anchors send to one shard, and copy out their bytes."""
+    """Join adjoining pieces that rare anchors send to one shard, and copy out their bytes.
+
+    Equal passages of one text make one row, which lists their ``offsets``.
+    """
     for batch in slices(batches):
         fields = [batch["pieces"].value_parent_indices(), *batch["pieces"].flatten().flatten()]
         pieces = np.array([field.to_numpy(zero_copy_only=False) for field in fields], np.int64)
@@ -160,10 +173,15 @@ def _cut_passages(batches: Batches, window: int) -> Iterator[Columns]:
             rows[opens], starts[opens], stops[np.roll(opens, -1)]
         )
         contents = passages.to_arrow()
+        variants = contents.dictionary_encode().indices.to_numpy()
+        order = np.lexsort([shards[opens], variants, rows[opens]])
+        rows, starts, shards = (field[opens][order] for field in (rows, starts, shards))
+        firsts = np.flatnonzero(run_starts(rows, variants[order], shards))
+        contents = contents.take(order[firsts])
         yield {
-            "doc": batch["doc"].take(rows[opens]),
-            "offset": starts[opens],
-            "shard": shards[opens],
+            "doc": batch["doc"].take(rows[firsts]),
+            "offsets": list_array(np.append(firsts, len(order)), starts),
+            "shard": shards[firsts],
             "digest": [_digest(content) for content in contents.to_pylist()],
             "passage": contents,
         }
@@ -174,7 +192,7 @@ def _digest(content: bytes) -> bytes:
 
 
 def _search_shard(batches: Batches, window: int, folder: str, memory: int) -> Iterator[Columns]:
-    """The spans of repeated windows in each passage of one shard."""
+    """One row of ``spans`` for each distinct passage of a shard that has repeated windows."""
     with Workspace(folder, memory) as workspace:
         text, directory = _lay_out(batches, workspace)
         repeated, last = workspace.array(len(text), np.bool_), 0
@@ -183,14 +201,20 @@ def _search_shard(batches: Batches, window: int, folder: str, memory: int) -> It
             repeated[positions[twins]] = repeated[np.append(last, positions)[twins]] = True
             last = positions[-1]
 
+        previous = None
         for entries in directory.drain():
-            found = {"digest": [], "start": [], "stop": []}
+            found = {"digest": [], "spans": []}
             for entry in entries.T:
+                # The second copy of a passage follows the first, and has the same marks.
+                if (digest := entry[2:].tobytes()) == previous:
+                    continue
+                previous = digest
                 marks = repeated[entry[0] : entry[1] - window + 1]
                 edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))
-                found["digest"] += [entry[2:].tobytes()] * (len(edges) // 2)
-                found["start"] += edges[::2].tolist()
-                found["stop"] += (edges[1::2] + window - 1).tolist()
+                if len(edges):
+                    starts, stops = edges[::2].tolist(), (edges[1::2] + window - 1).tolist()
+                    found["digest"].append(digest)
+                    found["spans"].append(list(zip(starts, stops)))
             yield found
 
 

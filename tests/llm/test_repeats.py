@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 
 from cartpath.llm import queries
 from cartpath.llm.repeats.anchors import anchored_pieces, crowded_anchors
-from cartpath.llm.repeats.dedup import remove_repeats
+from cartpath.llm.repeats.dedup import QUEUE_MEMORY_BYTES, _repeated_spans, remove_repeats
 from cartpath.llm.repeats.external import RadixQueue, Workspace, sorted_by_key
 from cartpath.llm.repeats.induced_sort import sorted_suffixes
+from cartpath.llm.support.documents import keyed_texts
 from cartpath.llm.support.texts import Texts
 from tests.llm.prose import prose, sha256
 
@@ -155,3 +156,20 @@ def test_common_periodic_text_is_not_cut_into_single_windows():
     laid_out = Texts.of(pa.array(texts))
     pieces = anchored_pieces(laid_out, 200, crowded_anchors(laid_out, 200, limit=10))
     assert len(pieces.row) / len(texts) < 680 / 3
+
+
+def rows_of_spans(docs):
+    return _repeated_spans(keyed_texts(docs), 200, QUEUE_MEMORY_BYTES).count()
+
+
+def test_each_copy_of_a_passage_gets_its_spans_once(documents):
+    assert rows_of_spans(documents(["".join(f"{n:04d}" for n in range(50))] * 30)) == 30
+
+
+@pytest.mark.parametrize("unit", ["word pairs ", "a somewhat longer refrain "])
+def test_longer_periodic_text_makes_no_more_rows(documents, unit):
+    def corpus(periods):
+        return documents([f"{prose(9, n)} {unit * periods}{prose(9, -n - 1)}" for n in range(40)])
+
+    assert rows_of_spans(corpus(1200)) < 1.5 * rows_of_spans(corpus(300))
+    assert_exact(corpus(300))
