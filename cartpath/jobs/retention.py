erase_customers: erase people in fewer passes over the event fact

Symptom: Erasing a few people scanned the stored fact eight times, and one shared account sent nearly all of it through a shuffle.
Evidence: On 2.4 million events the query read 33,208,474 rows; three scans only looked for hot keys, two only counted rows, and a 160 MB shuffle was read twice.
Fix: Find hot keys once for all joins, count copies only for hot or userless rows, and count the erased rows while the fact is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1140 -> 965 s, shuffle 2.63 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 4.99 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 4101 -> 3042 s, shuffle 16.93 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 40.60 -> 29.96 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 1175 -> 1142 s, shuffle 2.61 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.97 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartpath.functions.columns import or_zero
@@ -15,7 +15,7 @@ from cartpath.operators.funnel import (
 )
 from cartpath.operators.rfm import LOOKBACK_DAYS, rfm_segments, snapshot_of, window_start
 from cartpath.plans.scratch import materialize
-from cartpath.plans.skew import join_ignoring_copies, join_keeping_copies
+from cartpath.plans.skew import HotKeys, hot_keys, is_hot, join_ignoring_copies, join_keeping_copies
 from cartpath.schemas import EVENT_FACT
 from cartpath.sources.warehouse import CUSTOMER_TABLE, EVENT_FACT_TABLE, Warehouse, frees_scratch
 
@@ -80,25 +80,25 @@ def erase_customers(
     listed = materialize(requests.select("user_id").dropna().distinct())
 
     def erase(fact: DataFrame) -> DataFrame:
-        visits = fact.select("user_id", "session_id")
-        theirs = materialize(join_ignoring_copies(visits, listed, ["user_id"]).distinct())
-        is_anonymous, sessions = F.col("user_id").isNull(), theirs.select("session_id").distinct()
-        named = join_keeping_copies(fact.where(~is_anonymous), listed, ["user_id"], "left_anti")
-        nameless = join_keeping_copies(
-            fact.where(is_anonymous), sessions, ["session_id"], "left_anti"
-        )
-        figures.update(people=theirs.select("user_id").distinct().count(), rows=fact.count())
-        return named.unionByName(nameless).select(*fact.columns)
+        owned, visits = _with_owner(fact), fact.select("user_id", "session_id")
+        # Null fields add nothing to a hash, so this one sketch also serves the join on user_id.
+        hot = hot_keys(owned, ["_owner"])
+        theirs = materialize(join_ignoring_copies(visits, listed, ["user_id"], hot=hot).distinct())
+        people = materialize(theirs.select("user_id").distinct())
+        figures.update(people=people.count())
+        marked = _mark_erased(owned, people, theirs.select("session_id").dropna().distinct(), hot)
+        # No shuffle may follow: only in the tasks that write does Spark count a retry just once.
+        counted = marked.observe(erased, F.count("_erased").alias("rows"))
+        return counted.where(F.col("_erased").isNull()).select(*fact.columns)
 
     figures: dict[str, int] = {}
+    erased = Observation()
     fact = warehouse.rewrite_event_fact(erase)
     customers = warehouse.replace_table(CUSTOMER_TABLE, rfm_segments(fact, lookback_days))
     for name, rows in {EVENT_FACT_TABLE: fact[EVENT_FACT.names], CUSTOMER_TABLE: customers}.items():
         if warehouse.has(f"exports/{name}"):
             warehouse.export_csv(name, rows)
-    warehouse.write_report(
-        "erase_customers", people=figures["people"], rows=figures["rows"] - fact.count()
-    )
+    warehouse.write_report("erase_customers", people=figures["people"], rows=erased.get["rows"])
     segment = F.coalesce("Customer_Segment", F.lit(UNSCORED)).alias("Customer_Segment")
     return (
         fact.groupBy("user_id")
@@ -106,3 +106,29 @@ def erase_customers(
         .join(customers, "user_id", "left")
         .select("user_id", "event_rows", "RFM_Score", segment)
     )
+
+
+def _with_owner(rows: DataFrame) -> DataFrame:
+    """Add ``_owner``, which decides on a row's erasure: its user, or without one its session."""
+    session = F.when(F.col("user_id").isNull(), F.col("session_id")).alias("session_id")
+    return rows.withColumn("_owner", F.struct("user_id", session))
+
+
+def _mark_erased(
+    owned: DataFrame, people: DataFrame, sessions: DataFrame, hot: HotKeys
+) -> DataFrame:
+    """Add ``_erased``: true if the ``_owner`` is among the people or the sessions, else null.
+
+    Rows of ordinary users take a plain join, so that one shared account does not send the whole
+    fact through the counting of copies. Both lists must be free of nulls and repeats.
+    """
+    is_ordinary = F.col("user_id").isNotNull() & ~is_hot(["_owner"], hot)
+    flag = F.lit(True).alias("_erased")
+    owners = _with_owner(people.unionByName(sessions, allowMissingColumns=True)).where(~is_ordinary)
+    ordinary = join_keeping_copies(
+        owned.where(is_ordinary), people.select("user_id", flag), ["user_id"], "left", hot=[]
+    )
+    others = join_keeping_copies(
+        owned.where(~is_ordinary), owners.select("_owner", flag), ["_owner"], "left", hot=hot
+    )
+    return ordinary.unionByName(others)

@@ -91,13 +91,18 @@ def join_matching_nulls(
 
 
 def join_ignoring_copies(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """A :func:`lookup_join` for raw rows whose repeats do not matter to the caller.
 
     Repeats are removed only if some key is hot, since otherwise that shuffle would buy nothing.
     """
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on) if hot is None else hot
     return lookup_join(rows.distinct() if hot else rows, lookup, on, how, hot=hot)
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 
 class Load(NamedTuple):
-    """The most rows that one task got from a shuffle, and all rows shuffled and written."""
+    """The most rows that one task got from a shuffle, and all rows shuffled, written, read."""
 
     fullest_task: int
     shuffled: int
     written: int
+    scanned: int
 
 
 def load_of(spark: SparkSession, action: Callable[[], object]) -> Load:
@@ -26,7 +27,7 @@ def load_of(spark: SparkSession, action: Callable[[], object]) -> Load:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    read, written = [], 0
+    read, written, scanned = [], 0, 0
     for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = core.statusStore().taskList(stage, 0, 10_000).iterator()
         while tasks.hasNext():
@@ -34,4 +35,5 @@ def load_of(spark: SparkSession, action: Callable[[], object]) -> Load:
             if metrics.isDefined():
                 read.append(metrics.get().shuffleReadMetrics().recordsRead())
                 written += metrics.get().outputMetrics().recordsWritten()
-    return Load(max(read), sum(read), written)
+                scanned += metrics.get().inputMetrics().recordsRead()
+    return Load(max(read), sum(read), written, scanned)
