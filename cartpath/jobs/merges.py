event_fact_upsert: scan the deliveries once per batch, not four times

Symptom: Each batch scanned all deliveries up to four times: for its name, twice for its event ids, and for its rows.
Evidence: Merging 2.4 million deliveries in three batches scanned them 11 times and read 31,502,790 rows in 35 stages.
Fix: One pass works out the names of all batches and files their event ids by batch; a merge looks up stored rows from those ids. Batches keep their names, so stopped runs resume as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1021 -> 1123 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.41 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5370 -> 5014 s, shuffle 16.23 -> 16.29 GB, spill 0.00 -> 0.00 GB, read 70.09 -> 39.17 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 979 -> 1007 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 4.31 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from cartpath.functions.clock import date_of, month_of
@@ -13,7 +13,7 @@ from cartpath.operators.kpis import kpis_by_day
 from cartpath.operators.orders import order_owners
 from cartpath.operators.quality import latest_deliveries
 from cartpath.operators.segment_changes import apply_differences, change_feed, dimension_differences
-from cartpath.plans.scratch import materialize
+from cartpath.plans.scratch import materialize, scratch_path
 from cartpath.plans.sizing import tasks_for
 from cartpath.plans.skew import join_matching_nulls
 from cartpath.schemas import EVENT_DELIVERIES
@@ -26,6 +26,7 @@ from cartpath.sources.warehouse import CUSTOMER_TABLE, EVENT_FACT_TABLE, Warehou
 Period = Callable[[str], Column]
 
 
+@frees_scratch
 def upsert_event_fact(
     warehouse: Warehouse,
     deliveries: DataFrame,
@@ -39,14 +40,36 @@ def upsert_event_fact(
     """
     fact = warehouse.batch_table(EVENT_FACT_TABLE, period("received_at"), ["event_id"])
     deliveries = deliveries.select(*EVENT_DELIVERIES.names)
-    row_hash = F.xxhash64(F.struct("*").cast("string")).cast("decimal(28)")
-    for in_batch in Arrivals.of(deliveries, min_batches).batches():
+    arrivals = Arrivals.of(deliveries, min_batches)
+    for in_batch, (content, ids) in zip(arrivals.batches(), _index_batches(deliveries, arrivals)):
         rows = deliveries.where(in_batch)
-        [content] = rows.agg(F.count("*"), F.sum(row_hash)).collect()
-        fact.merge("{}_{}".format(*content), rows, ["event_id"], latest_deliveries)
+        fact.merge("{}_{}".format(*content), rows, ["event_id"], latest_deliveries, replacing=ids)
     return fact.read(EVENT_DELIVERIES)
 
 
+def _index_batches(deliveries: DataFrame, arrivals: Arrivals) -> list[tuple[Row, DataFrame]]:
+    """For each batch its rows' count and summed hashes, and its event ids, all from one pass.
+
+    A merge reads its ids twice to find the folders it must rewrite. They are filed by batch, so
+    that it need not scan the rows of the other batches for them.
+    """
+    numbers, batch = range(len(arrivals.batches())), F.col("batch")
+    row_hash = F.xxhash64(F.struct("*").cast("string"))
+    rows = deliveries.select("event_id", arrivals.batch_no().alias("batch"), row_hash.alias("hash"))
+
+    def content(number: int) -> Column:
+        own = F.when(batch == number, F.col("hash"))
+        return F.struct(F.count(own), F.sum(own.cast("decimal(28)"))).alias(str(number))
+
+    if len(numbers) < 2:
+        return [(rows.agg(content(number)).first()[0], deliveries) for number in numbers]
+    spark, seen = deliveries.sparkSession, Observation()
+    ids, path = rows.observe(seen, *map(content, numbers)).drop("hash"), scratch_path(spark, "ids")
+    ids.write.partitionBy("batch").parquet(path)
+    filed, contents = spark.read.schema(ids.schema).parquet(path), seen.get
+    return [(contents[str(number)], filed.where(batch == number)) for number in numbers]
+
+
 def _payment_sums() -> list[Column]:
     return [
         F.sum("payment_rows").alias("payment_rows"),
