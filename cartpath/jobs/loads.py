@@ -165,21 +165,18 @@ def consolidate_event_logs(warehouse: Warehouse, logs: Mapping[str, DataFrame])
         for name, log in logs.items()
     ]
     checked, passed = check_events(*labelled), F.col("reason").isNull()
-    counts = checked.groupBy("source").agg(F.count_if(passed), F.count_if(~passed)).collect()
-    tasks = sort_task_count(warehouse.spark, sum(stored for _, stored, _ in counts))
+    quarantine = warehouse.replace_table("event_log_quarantine", checked.where(~passed))
+    quarantined = dict.fromkeys(logs, 0) | dict(quarantine.groupBy("source").count().collect())
+    # All other rows are stored. Counting a log reads none of its columns and repeats no check.
+    stored = {name: log.count() - quarantined[name] for name, log in logs.items()}
+    row_count = sum(stored.values())
+    tasks = sort_task_count(warehouse.spark, row_count)
 
-    warehouse.replace_table("event_log_quarantine", checked.where(~passed))
     winners = checked.where(passed).select(*EVENT_FACT.names)
     log_order = ["session_id", "event_timestamp", "event_id"]
     laid_out = with_position(winners, log_order, "log_position", tasks=tasks)
     fact = warehouse.replace_table(EVENT_FACT_TABLE, laid_out)
-    exported = in_order(fact, ["log_position"], tasks).drop("log_position")
+    exported = in_order(fact, ["log_position"], tasks, numbered_to=row_count).drop("log_position")
     warehouse.export_csv(EVENT_FACT_TABLE, exported)
-
-    outcomes = dict.fromkeys(logs, (0, 0)) | {source: figures for source, *figures in counts}
-    warehouse.write_report(
-        "consolidate_event_logs",
-        stored={source: stored for source, (stored, _) in outcomes.items()},
-        quarantined={source: rejected for source, (_, rejected) in outcomes.items()},
-    )
+    warehouse.write_report("consolidate_event_logs", stored=stored, quarantined=quarantined)
     return fact

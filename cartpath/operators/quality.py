@@ -104,9 +104,11 @@ def _with_repeats_named(checked: DataFrame) -> DataFrame:
         .agg(F.min(precedence).alias("_winner"), F.sum("_copies").alias("_rivals"))
         .where(F.col("_rivals") > 1)
     )
-    with_winners = lookup_join(counted, materialize(contested), ["event_id"], "left")
-    rows = repeat_rows(with_winners, "_copies")
-    is_repeat = (precedence != F.col("_winner")) | (F.col("copy_no") > 1)
+    with_winners = lookup_join(counted, contested, ["event_id"], "left")
+    judged = with_winners.withColumn("_lost", precedence != F.col("_winner")).drop("_winner")
+    # Stored, or else every pass over the result would run the join twice.
+    rows = repeat_rows(materialize(judged), "_copies")
+    is_repeat = F.col("_lost") | (F.col("copy_no") > 1)
     reason = F.coalesce("reason", F.when(is_repeat, "repeated event_id"))
     return rows.withColumn("reason", reason).select(*checked.columns)
 

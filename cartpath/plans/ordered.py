@@ -4,6 +4,7 @@ The rows are range-partitioned and stored with the number of their range, which
 all later passes. Each range is then worked on alone and shifted by the sum of the ranges before.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,9 +71,21 @@ def _sums_across_ranges(ranged: DataFrame, amounts: Sequence[str], by: Sequence[
     )
 
 
-def in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
-    """The rows sorted into consecutive ranges: ``tasks`` of them, or as many as Spark chooses."""
-    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+def in_order(
+    rows: DataFrame, order: Sequence[str], tasks: int | None = None, *, numbered_to: int = 0
+) -> DataFrame:
+    """The rows sorted into consecutive ranges: ``tasks`` of them, or as many as Spark chooses.
+
+    Spark reads all rows an extra time to find the cuts. Given ``tasks``, that pass is saved if the
+    first column of ``order`` is known to number the rows from 1 to ``numbered_to``.
+    """
+    if tasks and numbered_to:
+        range_no = F.floor((F.col(order[0]) - 1) / math.ceil(numbered_to / tasks))
+        ranged = rows.repartitionById(tasks, range_no.cast("int"))
+    elif tasks:
+        ranged = rows.repartitionByRange(tasks, *order)
+    else:
+        ranged = rows.repartitionByRange(*order)
     return ranged.sortWithinPartitions(*order)
 
 
